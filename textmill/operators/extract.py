@@ -64,3 +64,18 @@ def extract_pages(pages: DataFrame, stop_words: DataFrame, preset: Preset,
         F.coalesce(F.col("n_bytes"), F.lit(0)).cast("long").alias("n_bytes"),
         F.coalesce(F.col("content"), F.lit("")).alias("content"),
     )
+
+
+def extract_responses(responses: DataFrame, stop_words: DataFrame, preset: Preset,
+                      keys: Sequence[str] = ("page_id",), response: str = "response",
+                      lang: str = DEFAULT_LANG) -> DataFrame:
+    """Main text of HTTP responses given as strings.
+
+    The header is cut at the first CR LF CR LF (status, content type and
+    encodings are not examined); a response without one is rejected.
+    """
+    keys = list(keys)
+    r = F.col(response)
+    bodies = responses.where(F.instr(r, "\r\n\r\n") > 0).select(
+        *keys, F.split(r, "\r\n\r\n", 2).getItem(1).alias("_body"))
+    return extract_pages(bodies, stop_words, preset, keys, "_body", lang)
