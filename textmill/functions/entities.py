@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 _REF = re.compile(r"&(#[xX][0-9A-Fa-f]+;?|#[0-9]+;?|[A-Za-z][A-Za-z0-9]*;?)")
 
@@ -66,6 +66,21 @@ def _decode_batch(values: pd.Series) -> pd.Series:
     return values.map(decode_references, na_action="ignore")
 
 
+@pandas_udf(ArrayType(StringType()))
+def _decode_arrays(values: pd.Series) -> pd.Series:
+    return values.map(lambda arr: None if arr is None else [decode_references(v) for v in arr])
+
+
+def decode_html_reference_arrays(c: Column) -> Column:
+    """Decode every non-null string of an array column (nulls stay null).
+
+    Meant for per-page token arrays: one Arrow row per page, evaluated
+    before the page is exploded, so decoding never splits the page's rows
+    from their partition.
+    """
+    return _decode_arrays(c)
+
+
 def decode_html_references(c: Column | str) -> Column:
     """Column with all character references decoded (null stays null)."""
     c = F.col(c) if isinstance(c, str) else c

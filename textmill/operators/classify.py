@@ -13,14 +13,16 @@ they never match a tag path); ``NAMED`` uses the named thresholds 0.2, 70,
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmill.functions.text import byte_length, pieces
+from textmill.functions.text import WS, WS_CLASS, byte_length, pieces
 from textmill.operators.segment import NAMED_WALK, SHIPPED_WALK, WalkOptions
-from textmill.sources.stopwords import DEFAULT_LANG, MAX_BROADCAST_WORDS
+from textmill.sources.stopwords import DEFAULT_LANG
 
 GOOD, BAD, SHORT, NEARGOOD = "good", "bad", "short", "neargood"
 
@@ -63,28 +65,97 @@ def f32(x: float) -> Column:
     return F.lit(x).cast("float")
 
 
-def stop_array(stop_words: DataFrame, lang: str = DEFAULT_LANG) -> DataFrame:
-    """One row ``(stop_lang, stop_list)``: the distinct words of one list as an array.
+# Lists up to this many distinct words are compiled into one regex; longer
+# lists are matched with an explode and a join instead.
+MAX_REGEX_WORDS = 20_000
 
-    The list is checked to be small before it is broadcast; it is attached to
-    each row by an equi-join on ``stop_lang`` so that hits are counted inside
-    the row with no explode and no shuffle.
+
+def stop_list_words(stop_words: DataFrame, lang: str = DEFAULT_LANG, limit: int = MAX_REGEX_WORDS) -> list[str] | None:
+    """Distinct words of one list, or None when it has more than ``limit`` words.
+
+    At most ``limit + 1`` rows are fetched, so the driver never holds more
+    than that bound.
     """
-    words = stop_words.where(F.col("lang") == lang).select("word").distinct()
-    if words.limit(MAX_BROADCAST_WORDS + 1).count() > MAX_BROADCAST_WORDS:
-        raise ValueError(f"stop list {lang!r} has more than {MAX_BROADCAST_WORDS} words")
-    return F.broadcast(
-        words.agg(F.collect_list("word").alias("stop_list")).select(F.lit(lang).alias("stop_lang"), "stop_list")
-    )
+    words = stop_words.where(F.col("lang") == lang).select("word").distinct().limit(limit + 1).collect()
+    if len(words) > limit:
+        return None
+    return sorted(r.word for r in words)
+
+
+def _lit_char(ch: str) -> str:
+    return ch if ch.isalnum() else "\\x{%X}" % ord(ch)
 
 
-def with_stop_list(df: DataFrame, stop_words: DataFrame, lang: str = DEFAULT_LANG) -> DataFrame:
-    return df.withColumn("stop_lang", F.lit(lang)).join(stop_array(stop_words, lang), "stop_lang").drop("stop_lang")
+def _trie_pattern(words: list[str]) -> str:
+    trie: dict = {}
+    for w in words:
+        node = trie
+        for ch in w:
+            node = node.setdefault(ch, {})
+        node[""] = {}
 
+    def emit(node: dict) -> str:
+        alts = [_lit_char(ch) + emit(child) for ch, child in sorted(node.items()) if ch != ""]
+        if not alts:
+            return ""
+        group = "(?:" + "|".join(alts) + ")"
+        return group + "?" if "" in node else group
+
+    return emit(trie)
+
+
+def piece_match_regex(words: list[str]) -> str | None:
+    """Regex matching exactly the white-space pieces equal to one of ``words``.
+
+    Words are laid out as a trie, so a match costs the length of the piece,
+    not the size of the list; lookarounds pin matches to whole pieces.  Words
+    that contain white space can never equal a piece and are left out; the
+    empty word is counted separately (see ``stopword_hits``).
+    """
+    usable = [w for w in words if w and not re.search(WS, w)]
+    if not usable:
+        return None
+    return f"(?<![^{WS_CLASS}])(?:{_trie_pattern(usable)})(?![^{WS_CLASS}])"
 
-def stopword_hits(text: Column, stop_list: Column) -> Column:
+
+def stopword_hits(text: Column, words: list[str]) -> Column:
     """Pieces (single white-space splits) equal to a listed word, repeats counted."""
-    return F.size(F.filter(pieces(text), lambda w: F.array_contains(stop_list, w))).cast("long")
+    rx = piece_match_regex(words)
+    hits = F.regexp_count(text, F.lit(rx)) if rx else F.lit(0)
+    if "" in words:
+        hits = hits + F.regexp_count(text, F.lit(f"(?<![^{WS_CLASS}])(?![^{WS_CLASS}])"))
+    return F.when(text.isNotNull(), hits.cast("long"))
+
+
+def piece_count(text: Column) -> Column:
+    """Number of white-space pieces: white-space characters + 1."""
+    return (F.regexp_count(text, F.lit(WS)) + 1).cast("long")
+
+
+def stopword_hits_by_join(df: DataFrame, keys: list[str], stop_words: DataFrame,
+                          lang: str = DEFAULT_LANG, text: str = "text") -> DataFrame:
+    """``df`` with a ``stopword_count`` column, for lists too long for one regex.
+
+    Pieces are exploded, joined with the list (Spark picks a broadcast or a
+    shuffle join from its size) and counted per key; the counts are joined
+    back on the keys.
+    """
+    words = stop_words.where(F.col("lang") == lang).select(F.col("word").alias("_w")).distinct()
+    ex = df.select(*keys, F.explode(pieces(F.col(text))).alias("_w"))
+    counts = ex.join(words, "_w", "inner").groupBy(*keys).agg(F.count(F.lit(1)).alias("stopword_count"))
+    return df.join(counts, keys, "left").withColumn(
+        "stopword_count", F.when(F.col(text).isNotNull(), F.coalesce(F.col("stopword_count"), F.lit(0)).cast("long")))
+
+
+def with_stopword_counts(df: DataFrame, keys: list[str], stop_words: DataFrame,
+                         lang: str = DEFAULT_LANG, text: str = "text") -> DataFrame:
+    """Add ``n_pieces`` and ``stopword_count`` of ``text`` against one stop list."""
+    t = F.col(text)
+    words = stop_list_words(stop_words, lang)
+    df = df.withColumn("n_pieces", F.when(t.isNotNull(), piece_count(t)))
+    if words is not None:
+        return df.withColumn("stopword_count", stopword_hits(t, words))
+    return stopword_hits_by_join(df, keys, stop_words, lang, text)
 
 
 def density(hits: Column, n_pieces: Column) -> Column:
@@ -112,16 +183,11 @@ def context_free_class(preset: Preset, length: Column, dens: Column, link_densit
 
 
 def classify_paragraphs(paras: DataFrame, stop_words: DataFrame, preset: Preset,
-                        lang: str = DEFAULT_LANG) -> DataFrame:
+                        lang: str = DEFAULT_LANG, keys: Sequence[str] = ("page_id",)) -> DataFrame:
     """Add length, pieces, stop-word counts, densities, flags and ``cfclass``."""
-    df = with_stop_list(paras, stop_words, lang)
+    df = with_stopword_counts(paras, [*keys, "para_idx"], stop_words, lang)
     text = F.col("text")
-    df = df.select(
-        "*",
-        byte_length(text).alias("length"),
-        F.size(pieces(text)).cast("long").alias("n_pieces"),
-        stopword_hits(text, F.col("stop_list")).alias("stopword_count"),
-    ).drop("stop_list")
+    df = df.withColumn("length", byte_length(text))
     df = df.withColumn("stopword_density", density(F.col("stopword_count"), F.col("n_pieces")))
     df = df.withColumn(
         "link_density",

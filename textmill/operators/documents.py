@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from textmill.functions.text import WS_RUN, byte_length, code_points_plus_two, framed_line, pieces, trim_both
 from textmill.functions.text import trim_both_punct, trim_left, trim_right, words
 from textmill.operators.classify import (
-    AS_SHIPPED, BAD, GOOD, NAMED, context_free_class, density, f32, has_copyright, stopword_hits,
-    with_stop_list,
+    AS_SHIPPED, BAD, GOOD, NAMED, context_free_class, density, f32, has_copyright, with_stopword_counts,
 )
 from textmill.operators.context import revise
 from textmill.sources.stopwords import DEFAULT_LANG, MAX_BROADCAST_WORDS
@@ -68,13 +67,8 @@ def framed_lines(docs: DataFrame) -> DataFrame:
 def stopword_density(docs: DataFrame, stop_words: DataFrame, lang: str = DEFAULT_LANG,
                      extra: tuple[str, ...] = ()) -> DataFrame:
     """Pieces, stop-word hits and density (32-bit float) of each text."""
-    t = F.col("text")
-    df = with_stop_list(docs.select("doc_id", "text", *extra), stop_words, lang)
-    df = df.select(
-        "doc_id", *extra, "text",
-        _null_if_no_text(t, F.size(pieces(t)).cast("long")).alias("n_pieces"),
-        _null_if_no_text(t, stopword_hits(t, F.col("stop_list"))).alias("hits"),
-    )
+    df = with_stopword_counts(docs.select("doc_id", "text", *extra), ["doc_id"], stop_words, lang)
+    df = df.withColumnRenamed("stopword_count", "hits")
     return df.withColumn("density", density(F.col("hits"), F.col("n_pieces")))
 
 

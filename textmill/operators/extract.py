@@ -34,7 +34,7 @@ def classified_paragraphs(pages: DataFrame, stop_words: DataFrame, preset: Prese
     """Paragraphs with features, ``cfclass``, ``finalclass`` and output ``label``."""
     keys = list(keys)
     paras = paragraphs(pages, keys, preset.walk, html)
-    classed = classify_paragraphs(paras, stop_words, preset, lang)
+    classed = classify_paragraphs(paras, stop_words, preset, lang, keys)
     revised = revise(classed, keys, "para_idx", heading="heading", length="length",
                      max_heading_distance=preset.max_heading_distance)
     return revised.withColumn(

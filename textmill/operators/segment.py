@@ -34,7 +34,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textmill.functions.entities import decode_html_references
+from textmill.functions.entities import decode_html_reference_arrays
 from textmill.functions.text import WS_CLASS, WS_RUN
 from textmill.operators.tokens import (
     KIND_CLOSE,
@@ -100,254 +100,269 @@ def _in(c: Column, names: frozenset[str]) -> Column:
     return c.isin(*sorted(names))
 
 
+def _is_tag(t: Column) -> Column:
+    return t.rlike(r"^<[/!?]?[A-Za-z]") | t.startswith("<!--")
+
+
+def _some(a: Column) -> Column:
+    return F.when(F.exists(a, lambda x: x.isNotNull()), a)
+
+
 def page_tokens(pages: DataFrame, keys: Sequence[str], html: str = "html") -> DataFrame:
     """Tokens of each page plus one ``end`` row after the last token.
 
-    Pages are first hash-partitioned by key, so the explode and all later
-    windows stay inside one partition per page.
+    Character references are decoded per page before the explode: text
+    tokens and ``img``/``source`` src values that hold ``&`` go through one
+    Arrow-batched call per page, the rest stay on the JVM.  Pages are then
+    hash-partitioned by key once, so the explode and all later windows stay
+    inside one partition per page.
     """
     keys = list(keys)
     cut = F.regexp_extract_all(strip_dropped_elements(F.col(html)), F.lit(TOKEN_RX), 0)
-    with_end = F.concat(cut, F.array(F.lit(None).cast("string")))
-    exploded = (
-        pages.where(F.col(html).isNotNull())
-        .repartition(*keys)
-        .select(*keys, F.posexplode(with_end).alias("seq", "token"))
+    staged = pages.where(F.col(html).isNotNull()).select(*keys, cut.alias("_cut"))
+    text_cand = F.transform("_cut", lambda t: F.when(~_is_tag(t) & (F.instr(t, "&") > 0), t))
+    src_cand = F.transform("_cut", lambda t: F.when(
+        t.rlike(r"(?i)^<(img|source)[\t\n\f\r />]") & has_src(t) & (F.instr(src_value(t), "&") > 0),
+        src_value(t)))
+    staged = staged.select(
+        *keys, "_cut",
+        decode_html_reference_arrays(_some(text_cand)).alias("_dtext"),
+        decode_html_reference_arrays(_some(src_cand)).alias("_dsrc"),
     )
-    tok = F.col("token")
+    end = F.array(F.lit(None).cast("string"))
+    n = F.size("_cut")
+
+    def padded(a: str) -> Column:
+        return F.concat(F.coalesce(F.col(a), F.array_repeat(F.lit(None).cast("string"), n)), end)
+
+    zipped = F.arrays_zip(
+        F.concat(F.col("_cut"), end).alias("token"), padded("_dtext").alias("dtext"), padded("_dsrc").alias("dsrc"))
+    exploded = staged.repartition(*keys).select(*keys, F.posexplode(zipped).alias("seq", "z"))
+    tok = F.col("z.token")
     kind = F.when(tok.isNull(), F.lit(KIND_END)).otherwise(token_kind(tok))
     name = F.when(kind.isin(KIND_OPEN, KIND_CLOSE), F.lower(F.regexp_extract(tok, NAME_RX, 1)))
-    return exploded.select(*keys, F.col("seq").cast("int").alias("seq"), kind.alias("kind"), name.alias("name"), tok)
+    return exploded.select(
+        *keys, F.col("seq").cast("int").alias("seq"), kind.alias("kind"), name.alias("name"),
+        tok.alias("token"), F.col("z.dtext").alias("dtext"), F.col("z.dsrc").alias("dsrc"),
+    )
 
 
-def _structure(tokens: DataFrame, keys: list[str]) -> DataFrame:
-    """Add element structure: pushes, matched closes, p/b epochs, depths."""
+def walk(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: WalkOptions = SHIPPED_WALK,
+         html: str = "html") -> DataFrame:
+    """Token rows with the walk state and the paragraph each row belongs to.
+
+    Output columns (besides keys, ``seq``, ``kind``, ``name``): ``handled``
+    (row is a tree node the walk visits), ``depth``, ``txt`` (decoded text of
+    text rows), ``node`` (text the row adds to its paragraph, or null),
+    ``linked`` (node bytes inside a link), ``seg`` (paragraph id),
+    ``ends_seg`` / ``implied_ends_seg`` (paragraph a flush at / just before
+    this row ends), ``end_path_len`` / ``implied_path_len`` (length of the
+    element path recorded by that flush), ``ended_by_br``, ``counts_tag``,
+    ``first_tag``, ``pseudo_heading``.
+
+    Window expressions that do not depend on each other are computed in the
+    same step, so the plan has about a dozen window levels over one sort of
+    the page, and only scalar columns (no tag text) are carried through them.
+    """
+    keys = list(keys)
+    tokens = page_tokens(pages, keys, html)
     kind, name, tok = F.col("kind"), F.col("name"), F.col("token")
-    is_open = kind == KIND_OPEN
-    is_close = kind == KIND_CLOSE
+    is_open, is_close, is_text = kind == KIND_OPEN, kind == KIND_CLOSE, kind == KIND_TEXT
+    is_end = kind == KIND_END
     void = _in(name, VOID_TAGS)
     selfclosed = is_open & ~void & tok.endswith("/>")
-    epoch_name = name.isin("p", "b")
+    with_src = is_open & name.isin("img", "source") & has_src(tok)
     df = tokens.select(
-        "*",
+        *keys, "seq", "kind", "name",
         (is_open & ~void & ~selfclosed & (name != "html")).alias("push"),
         selfclosed.alias("selfclosed"),
+        _in(name, BLOCK_TAGS).alias("is_block"),
+        (is_text & (F.regexp_replace(tok, WS_RUN, "") == "")).alias("_blank"),
+        F.when(is_text, F.coalesce(F.col("dtext"), tok)).alias("txt"),
+        F.when(with_src, F.coalesce(F.col("dsrc"), src_value(tok))).alias("src"),
     )
-    push = F.col("push")
+    push, is_block = F.col("push"), F.col("is_block")
+    page = Window.partitionBy(*keys).orderBy("seq")
+    before = page.rowsBetween(Window.unboundedPreceding, -1)
+    upto = page.rowsBetween(Window.unboundedPreceding, 0)
 
-    # Per-name matching of end tags (names other than p and b): clamped
-    # running count; base = min(0, lowest count before the row).
+    # End tags of names other than p and b are matched per name with a
+    # clamped running count: base = min(0, lowest count before the row).
     by_name = Window.partitionBy(*keys, "name").orderBy("seq")
-    tagged = (is_open | is_close) & ~epoch_name & (name != "html")
+    tagged = (is_open | is_close) & ~name.isin("p", "b") & (name != "html")
     delta = F.when(tagged & push, 1).when(tagged & is_close, -1).otherwise(0)
     df = df.withColumn("_p", F.sum(delta).over(by_name.rowsBetween(Window.unboundedPreceding, 0)))
-    df = df.withColumn(
-        "_base",
-        F.least(F.lit(0), F.coalesce(F.min("_p").over(by_name.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))),
-    )
+    df = df.withColumn("_base", F.least(F.lit(0), F.coalesce(
+        F.min("_p").over(by_name.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
     matched = tagged & is_close & (F.col("_p") >= F.col("_base"))
     lvl = F.when(tagged & push, F.col("_p") - F.col("_base")).when(matched, F.col("_p") + 1 - F.col("_base"))
-    df = df.withColumn("matched", matched).withColumn("_lvl", lvl)
+    df = df.withColumn("matched", matched).withColumn("_lvl", lvl).drop("_p", "_base")
     # Open position of the element each matched end tag closes.
     by_level = Window.partitionBy(*keys, "name", "_lvl").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn(
-        "open_of_close",
-        F.when(F.col("matched"), F.last(F.when(push, F.col("seq")), ignorenulls=True).over(by_level)),
+    df = df.withColumn("open_of_close", F.when(
+        F.col("matched"), F.last(F.when(push, F.col("seq")), ignorenulls=True).over(by_level))).drop("_lvl")
+
+    # Level: last p / b opened, style state, neighbouring tags.
+    df = df.select(
+        "*",
+        F.last(F.when(push & (name == "p"), F.col("seq")), ignorenulls=True).over(before).alias("_p_ep"),
+        F.last(F.when(push & (name == "b"), F.col("seq")), ignorenulls=True).over(before).alias("_b_ep"),
+        F.coalesce(F.last(F.when(is_open & (name == "style"), True).when(is_close & (name == "style"), False),
+                          ignorenulls=True).over(before), F.lit(False)).alias("_in_style"),
+        F.last(F.when(is_open | is_close, name).when(is_text, F.lit("#text")),
+               ignorenulls=True).over(before).alias("_prev_tag"),
+        F.lead("kind").over(page).alias("_next_kind"),
+        F.lead("name").over(page).alias("_next_name"),
     )
+    matched, ooc = F.col("matched"), F.col("open_of_close")
 
-    page = Window.partitionBy(*keys).orderBy("seq")
-    before = page.rowsBetween(Window.unboundedPreceding, -1)
-    upto = page.rowsBetween(Window.unboundedPreceding, 0)
-    is_end = kind == KIND_END
+    def closing(x: str, ep: Column, closers: frozenset[str], extra: Column) -> Column:
+        return ep.isNotNull() & ((is_close & (name == x)) | (is_open & _in(name, closers))
+                                 | (matched & (ooc < ep)) | is_end | extra)
 
-    def epoch(x: str, closers: frozenset[str], extra_close: Column | None = None) -> None:
-        nonlocal df
-        opened = F.last(F.when(push & (name == x), F.col("seq")), ignorenulls=True).over(before)
-        df = df.withColumn(f"_{x}_epoch", opened)
-        ep = F.col(f"_{x}_epoch")
-        closing = ep.isNotNull() & (
-            (is_close & (name == x))
-            | (is_open & _in(name, closers))
-            | (F.col("matched") & (F.col("open_of_close") < ep))
-            | is_end
-            | (extra_close if extra_close is not None else F.lit(False))
-        )
-        df = df.withColumn(f"_{x}_closing", closing)
-        df = df.withColumn(f"_{x}_cnt", F.sum(F.col(f"_{x}_closing").cast("int")).over(upto))
-        at_open = F.last(F.when(push & (name == x), F.col(f"_{x}_cnt")), ignorenulls=True).over(before)
-        open_before = ep.isNotNull() & (
-            (F.col(f"_{x}_cnt") - F.col(f"_{x}_closing").cast("int")) == F.coalesce(at_open, F.lit(0))
-        )
-        df = df.withColumn(f"{x}_open_before", open_before)
-        df = df.withColumn(f"{x}_ends", F.col(f"_{x}_closing") & F.col(f"{x}_open_before"))
-
-    epoch("p", P_CLOSERS)
+    p_ep, b_ep = F.col("_p_ep"), F.col("_b_ep")
+    df = df.withColumn("_p_closing", closing("p", p_ep, P_CLOSERS, F.lit(False)))
     # A </p> of a paragraph opened before the bold run also ends the run.
-    epoch("b", B_CLOSERS, (is_close & (name == "p") & F.col("p_ends") & (F.col("_p_epoch") < F.col("_b_epoch"))))
-
-    p_explicit = F.col("p_ends") & is_close & (name == "p")
-    b_explicit = F.col("b_ends") & is_close & (name == "b")
-    implied = (F.col("p_ends") & ~p_explicit).cast("int") + (F.col("b_ends") & ~b_explicit).cast("int")
-    own = F.when(push, 1).when(F.col("matched") | p_explicit | b_explicit, -1).otherwise(0)
-    df = df.withColumn("_own", own).withColumn("_implied", implied)
-    df = df.withColumn("_run", F.sum(F.col("_own") - F.col("_implied")).over(upto))
-    # Depth of the row as a tree node (body = 1: the root element is not counted).
-    df = df.withColumn("depth", F.col("_run") - F.col("_own") + 1)
-    df = df.withColumn("p_implied_end", F.col("p_ends") & ~p_explicit & ~is_end)
-    df = df.withColumn("p_explicit_end", p_explicit)
-    return df
-
-
-def walk(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: WalkOptions = SHIPPED_WALK,
-         html: str = "html") -> DataFrame:
-    """Token rows with the walk state and the paragraph each row belongs to.
-
-    Output columns (besides the keys and token columns): ``handled`` (row is a
-    tree node the walk visits), ``depth``, ``node`` (text the row adds to its
-    paragraph, or null), ``linked`` (node bytes inside a link), ``seg``
-    (paragraph id), ``ends_seg`` (id of the paragraph a flush at this row
-    ends, null if none), ``end_path_len`` / ``end_path_self`` (how the path
-    recorded at that flush is formed), ``ended_by_br``, ``counts_tag``,
-    ``pseudo_heading``.
-    """
-    keys = list(keys)
-    df = _structure(page_tokens(pages, keys, html), keys)
-    kind, name, tok = F.col("kind"), F.col("name"), F.col("token")
-    is_open = kind == KIND_OPEN
-    is_text = kind == KIND_TEXT
-    is_end = kind == KIND_END
-    page = Window.partitionBy(*keys).orderBy("seq")
-    before = page.rowsBetween(Window.unboundedPreceding, -1)
-    upto = page.rowsBetween(Window.unboundedPreceding, 0)
-
-    # Text inside <style> is character data the walk skips.
-    in_style = F.coalesce(
-        F.last(F.when(is_open & (name == "style"), True).when((kind == KIND_CLOSE) & (name == "style"), False),
-               ignorenulls=True).over(before),
-        F.lit(False),
-    )
-    blank = F.regexp_replace(tok, WS_RUN, "") == ""
-    prev_tag = F.last(F.when(kind.isin(KIND_OPEN, KIND_CLOSE), name).when(is_text, F.lit("#text")),
-                      ignorenulls=True).over(before)
-    next_kind = F.lead("kind").over(page)
-    next_name = F.lead("name").over(page)
+    df = df.withColumn("_b_closing", closing("b", b_ep, B_CLOSERS, is_close & (name == "p") & (p_ep < b_ep)))
+    prev_tag = F.col("_prev_tag")
     prev_block_like = prev_tag.isNull() | ((prev_tag != "#text") & ~_in(prev_tag, INLINE_TAGS))
-    next_block_like = (next_kind == KIND_END) | (next_kind.isin(KIND_OPEN, KIND_CLOSE) & ~_in(next_name, INLINE_TAGS))
-    ignorable = blank & prev_block_like & next_block_like
-    df = df.withColumn("_blank", is_text & blank)
-    df = df.withColumn(
-        "handled",
-        (is_open & (name != "html")) | (is_text & ~in_style & ~(blank & ignorable)),
-    )
+    next_kind = F.col("_next_kind")
+    next_block_like = (next_kind == KIND_END) | (
+        next_kind.isin(KIND_OPEN, KIND_CLOSE) & ~_in(F.col("_next_name"), INLINE_TAGS))
+    ignorable = F.col("_blank") & prev_block_like & next_block_like
+    df = df.withColumn("handled", (is_open & (name != "html")) | (is_text & ~F.col("_in_style") & ~ignorable))
+    df = df.drop("_in_style", "_prev_tag", "_next_kind", "_next_name")
     handled = F.col("handled")
-    is_block = _in(name, BLOCK_TAGS)
     elem = handled & is_open
     nonblank_text = handled & is_text & ~F.col("_blank")
     blank_text = handled & F.col("_blank")
+    solid = nonblank_text | (elem & (name == "img") & F.col("src").isNotNull())
 
-    br_event = (
-        F.when(elem & (name == "br"), True)
-        .when(elem & ~is_block, False)
-        .when(nonblank_text, False)
+    # Level: running counts and break / link state.
+    br_event = F.when(elem & (name == "br"), True).when(elem & ~is_block, False).when(nonblank_text, False)
+    link_event = (F.when(elem & (name == "a") & ~F.col("selfclosed"), True)
+                  .when((matched & (name == "a")) | (elem & (name == "a") & F.col("selfclosed")), False))
+    df = df.select(
+        "*",
+        F.sum(F.col("_p_closing").cast("int")).over(upto).alias("_p_cnt"),
+        F.sum(F.col("_b_closing").cast("int")).over(upto).alias("_b_cnt"),
+        F.coalesce(F.last(br_event, ignorenulls=True).over(before), F.lit(False)).alias("br_before"),
+        F.coalesce(F.last(link_event, ignorenulls=True).over(before), F.lit(False)).alias("link_before"),
+        F.last(F.when(elem, name), ignorenulls=True).over(before).alias("_prev_elem"),
+        F.coalesce(F.sum(solid.cast("int")).over(before), F.lit(0)).alias("_cs"),
+        F.sum(F.when(push & is_block & (name != "p"), 1).when(matched & is_block, -1).otherwise(0))
+        .over(upto).alias("_block_level"),
     )
-    df = df.withColumn("br_before", F.coalesce(F.last(br_event, ignorenulls=True).over(before), F.lit(False)))
-    link_event = (
-        F.when(elem & (name == "a") & ~F.col("selfclosed"), True)
-        .when((F.col("matched") & (name == "a")) | (elem & (name == "a") & F.col("selfclosed")), False)
+    # Level: counts at the epoch openings -> is p / b open before the row.
+    df = df.select(
+        "*",
+        F.last(F.when(push & (name == "p"), F.col("_p_cnt")), ignorenulls=True).over(before).alias("_p_at"),
+        F.last(F.when(push & (name == "b"), F.col("_b_cnt")), ignorenulls=True).over(before).alias("_b_at"),
     )
-    df = df.withColumn("link_before", F.coalesce(F.last(link_event, ignorenulls=True).over(before), F.lit(False)))
-    br_before = F.col("br_before")
 
-    # Pseudo heading: blank text right after a <br> inside an open bold run.
-    prev_elem = F.last(F.when(elem, name), ignorenulls=True).over(before)
-    pseudo = (
-        F.lit(options.pseudo_headings) & blank_text & br_before & (prev_elem == "br") & F.col("b_open_before")
-    )
-    df = df.withColumn("_pseudo_cand", pseudo)
+    def open_before(x: str) -> Column:
+        return F.col(f"_{x}_ep").isNotNull() & (
+            (F.col(f"_{x}_cnt") - F.col(f"_{x}_closing").cast("int")) == F.coalesce(F.col(f"_{x}_at"), F.lit(0)))
+
+    df = df.withColumn("p_open_before", open_before("p")).withColumn("b_open_before", open_before("b"))
+    p_ends = F.col("_p_closing") & F.col("p_open_before")
+    b_ends = F.col("_b_closing") & F.col("b_open_before")
+    p_explicit = p_ends & is_close & (name == "p")
+    b_explicit = b_ends & is_close & (name == "b")
+    df = df.withColumn("_own", F.when(push, 1).when(matched | p_explicit | b_explicit, -1).otherwise(0))
+    df = df.withColumn("_implied", (p_ends & ~p_explicit).cast("int") + (b_ends & ~b_explicit).cast("int"))
+    df = df.withColumn("_p_implied_end", p_ends & ~p_explicit & ~is_end)
+    df = df.withColumn("_block_end", (matched & is_block) | p_explicit)
+    df = df.drop("_p_closing", "_b_closing", "_p_cnt", "_b_cnt", "_p_at", "_b_at", "_p_ep", "_b_ep", "open_of_close")
+
+    # Level: element depth (body = 1; the root element is not counted).
+    df = df.withColumn("_run", F.sum(F.col("_own") - F.col("_implied")).over(upto))
+    df = df.withColumn("depth", F.col("_run") - F.col("_own") + 1).drop("_run", "_own", "_implied")
 
     # Flushes: (1) implied end of an open p before the row, (2) the row's own
     # flush, (3) end of a void or self-closed block right after the row.
+    br_before = F.col("br_before")
     double_br = elem & (name == "br") & br_before
-    block_end = (F.col("matched") & is_block) | F.col("p_explicit_end")
-    block_level = F.sum(
-        F.when(F.col("push") & is_block & (name != "p"), 1).when(F.col("matched") & is_block, -1).otherwise(0)
-    ).over(upto)
-    end_flush = is_end & ((block_level > 0) | F.col("p_open_before"))
-    i1 = F.col("p_implied_end").cast("int")
-    i2_static = ((elem & is_block) | double_br | block_end | end_flush).cast("int")
-    i3 = (elem & is_block & (_in(name, VOID_TAGS) | F.col("selfclosed"))).cast("int")
-    df = df.withColumn("_i1", i1).withColumn("_i2s", i2_static).withColumn("_i3", i3)
+    end_flush = is_end & ((F.col("_block_level") > 0) | F.col("p_open_before"))
+    df = df.withColumn("_i1", F.col("_p_implied_end").cast("int"))
+    df = df.withColumn("_i2s", ((elem & is_block) | double_br | F.col("_block_end") | end_flush).cast("int"))
+    df = df.withColumn("_i3", (elem & is_block & (_in(name, VOID_TAGS) | F.col("selfclosed"))).cast("int"))
     df = df.withColumn("_double_br", double_br)
-
-    # Segment ids before the pseudo-heading flushes are known.
-    seg0 = (
-        F.sum(F.col("_i1") + F.col("_i2s")).over(upto)
-        + F.coalesce(F.sum("_i3").over(before), F.lit(0))
+    handled_len = F.when(elem, F.col("depth")).when(handled, F.col("depth") - 1)
+    df = df.select(
+        "*",
+        (F.sum(F.col("_i1") + F.col("_i2s")).over(upto)
+         + F.coalesce(F.sum("_i3").over(before), F.lit(0))).alias("_seg0"),
+        F.coalesce(F.sum(F.col("_i1") + F.col("_i2s") + F.col("_i3")).over(before), F.lit(0)).alias("_seg0_before"),
+        F.coalesce(F.last(handled_len, ignorenulls=True).over(before), F.lit(0)).alias("implied_path_len"),
     )
-    df = df.withColumn("_seg0", seg0)
-    by_seg0 = Window.partitionBy(*keys, "_seg0").orderBy("seq")
-    seg0_before = by_seg0.rowsBetween(Window.unboundedPreceding, -1)
-    # A pseudo heading needs exactly one node in its paragraph so far: the
-    # bold text; with no flush in between it is the first such blank.
-    solid = nonblank_text | (elem & (name == "img") & has_src(tok))
-    df = df.withColumn("_solid", solid)
-    n_solid = F.coalesce(F.sum(F.col("_solid").cast("int")).over(seg0_before), F.lit(0))
-    df = df.withColumn("pseudo_heading", F.col("_pseudo_cand") & (n_solid == 1))
-    df = df.withColumn("_i2", F.col("_i2s") + F.col("pseudo_heading").cast("int"))
-    seg = F.sum(F.col("_i1") + F.col("_i2")).over(upto) + F.coalesce(F.sum("_i3").over(before), F.lit(0))
-    df = df.withColumn("seg", seg)
-    prev_total = F.coalesce(F.sum(F.col("_i1") + F.col("_i2") + F.col("_i3")).over(before), F.lit(0))
-    df = df.withColumn("_seg_before", prev_total)
-
-    # Paragraph-level state: first element (m_tag), pre mode, nodes so far.
-    by_seg = Window.partitionBy(*keys, "seg").orderBy("seq")
-    seg_upto = by_seg.rowsBetween(Window.unboundedPreceding, 0)
-    seg_before = by_seg.rowsBetween(Window.unboundedPreceding, -1)
-    df = df.withColumn("first_tag", F.first(F.when(elem, name), ignorenulls=True).over(seg_upto))
+
+    if options.pseudo_headings:
+        # Blank text right after a <br> inside an open bold run, when the
+        # segment holds exactly one node (the bold text) so far.
+        cand = blank_text & br_before & (F.col("_prev_elem") == "br") & F.col("b_open_before")
+        df = df.withColumn("_seg0_first", F.coalesce(F.lag("_seg0").over(page) != F.col("_seg0"), F.lit(True)))
+        df = df.withColumn("_base_cs", F.last(F.when(F.col("_seg0_first"), F.col("_cs")), ignorenulls=True).over(upto))
+        df = df.withColumn("pseudo_heading", cand & ((F.col("_cs") - F.col("_base_cs")) == 1))
+        df = df.withColumn("_i2", F.col("_i2s") + F.col("pseudo_heading").cast("int"))
+        df = df.select(
+            "*",
+            (F.sum(F.col("_i1") + F.col("_i2")).over(upto)
+             + F.coalesce(F.sum("_i3").over(before), F.lit(0))).alias("seg"),
+            F.coalesce(F.sum(F.col("_i1") + F.col("_i2") + F.col("_i3")).over(before), F.lit(0)).alias("_seg_before"),
+        ).drop("_seg0_first", "_base_cs")
+    else:
+        df = (df.withColumn("pseudo_heading", F.lit(False)).withColumn("_i2", F.col("_i2s"))
+              .withColumn("seg", F.col("_seg0")).withColumn("_seg_before", F.col("_seg0_before")))
+
+    # Paragraph-level state on the same ordering: first element of the
+    # segment (m_tag), pre mode, whether the segment has nodes yet.
+    seg_c = F.col("seg")
+    df = df.withColumn("_prev_elem_seg", F.last(F.when(elem, seg_c), ignorenulls=True).over(before))
+    first_elem = elem & ~F.coalesce(F.col("_prev_elem_seg") == seg_c, F.lit(False))
+    df = df.withColumn("_ft", F.last(F.when(first_elem, F.struct(seg_c.alias("s"), name.alias("n"))),
+                                     ignorenulls=True).over(upto))
+    df = df.withColumn("first_tag", F.when(F.col("_ft.s") == seg_c, F.col("_ft.n"))).drop("_ft", "_prev_elem_seg")
     pre = F.coalesce(F.col("first_tag") == "pre", F.lit(False))
-    text = decode_html_references(tok)
-    if options.collapse_space:
-        text = F.when(pre, F.regexp_replace(text, r"[ \t]+", " ")).otherwise(F.regexp_replace(text, WS_RUN, " "))
-    src = decode_html_references(src_value(tok))
     pre_blank = blank_text & ~br_before & pre
-    df = df.withColumn("_solid_node", (nonblank_text | (elem & (name == "img") & has_src(tok)) | pre_blank))
-    has_nodes = F.coalesce(F.max(F.col("_solid_node").cast("int")).over(seg_before), F.lit(0)) > 0
+    df = df.withColumn("_solid_node", solid | pre_blank)
+    df = df.withColumn("_has_nodes", F.coalesce(
+        F.last(F.when(F.col("_solid_node"), seg_c), ignorenulls=True).over(before) == seg_c, F.lit(False)))
 
-    media = None
+    text = F.col("txt")
+    if options.collapse_space:
+        text = F.when(pre, F.regexp_replace(text, r"[ \t]+", " ")).otherwise(F.regexp_replace(text, WS_RUN, " "))
+    node = (
+        F.when(nonblank_text, F.concat(F.when(br_before, F.lit("\n")).otherwise(F.lit("")), text))
+        .when(elem & (name == "img") & F.col("src").isNotNull(),
+              F.concat(F.lit("<IMAGE>"), F.col("src"), F.lit("</IMAGE>")))
+        .when(blank_text & br_before & F.col("_has_nodes") & ~F.col("pseudo_heading"), F.lit("\n"))
+        .when(pre_blank, F.lit(" "))
+    )
     if options.media_sources:
         in_media = F.last(
             F.when(is_open & name.isin("video", "audio"), name)
-            .when((kind == KIND_CLOSE) & name.isin("video", "audio"), F.lit("")),
+            .when(is_close & name.isin("video", "audio"), F.lit("")),
             ignorenulls=True,
         ).over(before)
-        media = F.when(elem & (name == "source") & has_src(tok) & in_media.isin("video", "audio"),
-                       F.concat(F.lit("<"), F.upper(in_media), F.lit(">"), src, F.lit("</"), F.upper(in_media), F.lit(">")))
-    node = (
-        F.when(nonblank_text, F.concat(F.when(br_before, F.lit("\n")).otherwise(F.lit("")), text))
-        .when(elem & (name == "img") & has_src(tok), F.concat(F.lit("<IMAGE>"), src, F.lit("</IMAGE>")))
-        .when(blank_text & br_before & has_nodes & ~F.col("pseudo_heading"), F.lit("\n"))
-        .when(pre_blank, F.lit(" "))
-    )
-    if media is not None:
+        df = df.withColumn("_media", in_media)
+        media = F.when(elem & (name == "source") & F.col("src").isNotNull() & F.col("_media").isin("video", "audio"),
+                       F.concat(F.lit("<"), F.upper("_media"), F.lit(">"), F.col("src"),
+                                F.lit("</"), F.upper("_media"), F.lit(">")))
         node = F.when(media.isNotNull(), media).otherwise(node)
     df = df.withColumn("node", node)
     df = df.withColumn("linked", F.when(nonblank_text & F.col("link_before"), F.octet_length("node")).otherwise(0))
     df = df.withColumn("counts_tag", elem & ~is_block & ~double_br)
 
-    # Which paragraph each flush ends, and the path it records: the walk's
-    # element stack as the last visited node left it, or including the
+    # Which paragraph each flush ends, and the length of the element path it
+    # records: the stack as the last visited node left it, or including the
     # flushing element itself.
-    handled_len = F.when(elem, F.col("depth")).when(handled, F.col("depth") - 1)
-    left_len = F.coalesce(F.last(handled_len, ignorenulls=True).over(before), F.lit(0))
-    own_flush = F.col("_i2") > 0
     own_self = elem & (is_block | double_br)
     df = df.withColumn("implied_ends_seg", F.when(F.col("_i1") > 0, F.col("_seg_before")))
-    df = df.withColumn("implied_path_len", left_len)
-    df = df.withColumn("ends_seg", F.when(own_flush, F.col("_seg_before") + F.col("_i1")))
-    df = df.withColumn(
-        "end_path_len",
-        F.when(own_self, F.col("depth")).when(F.col("pseudo_heading"), F.col("depth") - 1).otherwise(left_len),
-    )
+    df = df.withColumn("ends_seg", F.when(F.col("_i2") > 0, F.col("_seg_before") + F.col("_i1")))
+    df = df.withColumn("end_path_len", F.when(own_self, F.col("depth"))
+                       .when(F.col("pseudo_heading"), F.col("depth") - 1)
+                       .otherwise(F.col("implied_path_len")))
     df = df.withColumn("ended_by_br", double_br)
     return df
 
@@ -466,7 +481,7 @@ def text_node_paths(pages: DataFrame, keys: Sequence[str] = ("page_id",), html:
     w = walk(pages, keys, SHIPPED_WALK, html)
     is_txt = F.col("handled") & (F.col("kind") == KIND_TEXT)
     items = F.concat(
-        _when_item(is_txt, _item(2, F.lit(-1), F.lit(0), F.col("seq"), node=F.col("token"),
+        _when_item(is_txt, _item(2, F.lit(-1), F.lit(0), F.col("seq"), node=F.col("txt"),
                                  tagc=F.col("depth"))),
         _path_queries(is_txt, F.col("seq"), 0, F.col("depth") - 1),
     )

@@ -76,14 +76,14 @@ def extract_bytes_per_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_pages"), F.sum("n_bytes").cast("long").alias("extract_bytes"))
 
 
-def run_incremental(spark: SparkSession, data_dir: str, root: str, preset: Preset = AS_SHIPPED) -> DataFrame:
+def run_incremental(spark: SparkSession, data_dir: str, root: str, preset: Preset = AS_SHIPPED) -> int:
     """Process the listed archives that have no finished output under ``root``.
 
     Outputs go to ``root/extract`` (one folder per archive, replaced on
     rerun); after they are committed, the processed archive paths are
     appended to ``root/done``.  A stop between the two steps only makes the
-    next run redo (and overwrite) those archives.  Returns the archives
-    processed in this run.
+    next run redo (and overwrite) those archives.  Returns the number of
+    archives processed in this run.
     """
     done_path = os.path.join(root, "done")
     listing = read_table(spark, data_dir, "archive_listing")
@@ -95,10 +95,13 @@ def run_incremental(spark: SparkSession, data_dir: str, root: str, preset: Prese
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
     todo = todo.cache()
-    extracts = archive_extracts(spark, data_dir, preset, paths=todo)
-    _write_outputs(extracts, os.path.join(root, "extract"))
-    todo.write.mode("append").parquet(done_path)
-    return todo
+    n = todo.count()
+    if n:
+        extracts = archive_extracts(spark, data_dir, preset, paths=todo)
+        _write_outputs(extracts, os.path.join(root, "extract"))
+        todo.write.mode("append").parquet(done_path)
+    todo.unpersist()
+    return n
 
 
 def incremental_archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +111,8 @@ def incremental_archive_extract(spark: SparkSession, data_dir: str) -> DataFrame
     name, bytes) after both runs.
     """
     root = shared_scratch(spark, "incremental")
-    first = run_incremental(spark, data_dir, root).count()
-    second = run_incremental(spark, data_dir, root).count()
+    first = run_incremental(spark, data_dir, root)
+    second = run_incremental(spark, data_dir, root)
     outputs = spark.read.option("wholetext", "true").text(os.path.join(root, "extract"))
     return outputs.groupBy("output").agg(
         F.sum(F.octet_length("value")).cast("long").alias("output_bytes"),
