@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 # NARROW NO-BREAK SPACE, MEDIUM MATHEMATICAL SPACE, IDEOGRAPHIC SPACE.
 WS_CLASS = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 WS = f"[{WS_CLASS}]"
+# The same characters as a Python set, for checks on the driver.
+WS_CHARS = frozenset(
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+)
 WS_RUN = f"[{WS_CLASS}]+"
 # The 32 ASCII punctuation characters, as a regex character-class body.
 PUNCT_CLASS = r"!-/:-@\[-`{-~"

@@ -13,14 +13,13 @@ they never match a tag path); ``NAMED`` uses the named thresholds 0.2, 70,
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmill.functions.text import WS, WS_CLASS, byte_length, pieces
+from textmill.functions.text import WS, WS_CHARS, WS_CLASS, byte_length, pieces
 from textmill.operators.segment import NAMED_WALK, SHIPPED_WALK, WalkOptions
 from textmill.sources.stopwords import DEFAULT_LANG
 
@@ -112,7 +111,7 @@ def piece_match_regex(words: list[str]) -> str | None:
     that contain white space can never equal a piece and are left out; the
     empty word is counted separately (see ``stopword_hits``).
     """
-    usable = [w for w in words if w and not re.search(WS, w)]
+    usable = [w for w in words if w and not (set(w) & WS_CHARS)]
     if not usable:
         return None
     return f"(?<![^{WS_CLASS}])(?:{_trie_pattern(usable)})(?![^{WS_CLASS}])"
