@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions.entities import decode_html_reference_arrays
 from textmill.functions.text import WS_CLASS, WS_RUN
+from textmill.session import shuffle_partitions
 from textmill.operators.tokens import (
     KIND_CLOSE,
     KIND_OPEN,
@@ -111,15 +112,19 @@ def _some(a: Column) -> Column:
 def page_tokens(pages: DataFrame, keys: Sequence[str], html: str = "html") -> DataFrame:
     """Tokens of each page plus one ``end`` row after the last token.
 
+    Pages are hash-partitioned by key once, as compact HTML, so the cut,
+    the explode and all later windows stay inside one partition per page.
     Character references are decoded per page before the explode: text
     tokens and ``img``/``source`` src values that hold ``&`` go through one
-    Arrow-batched call per page, the rest stay on the JVM.  Pages are then
-    hash-partitioned by key once, so the explode and all later windows stay
-    inside one partition per page.
+    Arrow-batched call per page, the rest stay on the JVM.
     """
     keys = list(keys)
     cut = F.regexp_extract_all(strip_dropped_elements(F.col(html)), F.lit(TOKEN_RX), 0)
-    staged = pages.where(F.col(html).isNotNull()).select(*keys, cut.alias("_cut"))
+    staged = (
+        pages.where(F.col(html).isNotNull()).select(*keys, html)
+        .repartition(shuffle_partitions(pages.sparkSession), *keys)
+        .select(*keys, cut.alias("_cut"))
+    )
     text_cand = F.transform("_cut", lambda t: F.when(~_is_tag(t) & (F.instr(t, "&") > 0), t))
     src_cand = F.transform("_cut", lambda t: F.when(
         t.rlike(r"(?i)^<(img|source)[\t\n\f\r />]") & has_src(t) & (F.instr(src_value(t), "&") > 0),
@@ -137,7 +142,7 @@ def page_tokens(pages: DataFrame, keys: Sequence[str], html: str = "html") -> Da
 
     zipped = F.arrays_zip(
         F.concat(F.col("_cut"), end).alias("token"), padded("_dtext").alias("dtext"), padded("_dsrc").alias("dsrc"))
-    exploded = staged.repartition(*keys).select(*keys, F.posexplode(zipped).alias("seq", "z"))
+    exploded = staged.select(*keys, F.posexplode(zipped).alias("seq", "z"))
     tok = F.col("z.token")
     kind = F.when(tok.isNull(), F.lit(KIND_END)).otherwise(token_kind(tok))
     name = F.when(kind.isin(KIND_OPEN, KIND_CLOSE), F.lower(F.regexp_extract(tok, NAME_RX, 1)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions.text import framed_line
 from textmill.operators import documents as D
-from textmill.session import read_table, shared_scratch
+from textmill.session import read_table, shared_scratch, spread
 from textmill.sinks.framed import write_framed_outputs, write_framed_text
 
 # Unicode White_Space as a regex class, for the SQL statements.
@@ -20,7 +20,7 @@ WS_SQL = "[\\t-\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
+    return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
 def _stops(spark: SparkSession, data_dir: str) -> DataFrame:

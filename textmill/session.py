@@ -32,15 +32,46 @@ def shared_scratch(spark: SparkSession, purpose: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint dir, setting ``fallback`` only when unset."""
+    """Use the session's checkpoint dir, setting ``fallback`` only when unset.
+
+    ``spark.checkpoint.dir`` cannot be changed on a running session, so the
+    fallback goes to the context's checkpoint folder, which
+    ``shared_scratch`` reads as well.
+    """
     current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    spark.conf.set(CHECKPOINT_CONF, fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Partition count for CPU-heavy stages after a shuffle.
+
+    Token explodes and per-page windows cost far more than the compact
+    HTML that is shuffled, so the count is fixed explicitly (adaptive
+    execution would merge the small shuffle blocks into too few tasks):
+    the session's shuffle partitions, at least one per core.
+    """
+    conf = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(conf, spark.sparkContext.defaultParallelism)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` when its scan has fewer partitions than cores.
+
+    A corpus stored as a few large Parquet row groups scans in a few tasks,
+    and regex work per text would then use a few cores.  On a cluster the
+    scan already has many more splits than cores and ``df`` is returned as
+    it is, so no shuffle is added there.
+    """
+    spark = df.sparkSession
+    n = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n, *keys)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
