@@ -54,15 +54,25 @@ def dedup_stream(stream: DataFrame, event_time_slack: str | None = None) -> Data
     return s.withWatermark("warc_date", event_time_slack).dropDuplicatesWithinWatermark(["record_id"])
 
 
-def streaming_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records arriving as a stream, each record id passed on once."""
-    root = shared_scratch(spark, "stream-dedup")
+def run_dedup(spark: SparkSession, source_dir: str, root: str, event_time_slack: str | None = None) -> DataFrame:
+    """Consume the record files now in ``source_dir``; first copies go to ``root/out``.
+
+    Progress and the seen-id state live in ``root/checkpoint``: a rerun with
+    the same ``root`` reads only files that arrived since and still drops
+    ids seen before the restart.
+    """
     out = os.path.join(root, "out")
-    w = dedup_stream(record_stream(spark, data_dir)).writeStream.format("parquet").option("path", out)
-    _run(w.outputMode("append"), os.path.join(root, "checkpoint"))
+    stream = dedup_stream(record_stream(spark, source_dir), event_time_slack)
+    w = stream.writeStream.format("parquet").option("path", out).outputMode("append")
+    _run(w, os.path.join(root, "checkpoint"))
     return spark.read.parquet(out)
 
 
+def streaming_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records arriving as a stream, each record id passed on once."""
+    return run_dedup(spark, data_dir, shared_scratch(spark, "stream-dedup"))
+
+
 def stage_counts(stream: DataFrame) -> DataFrame:
     """Running count of response records per validation stage."""
     return (
@@ -72,19 +82,29 @@ def stage_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def streaming_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation stage counts kept up to date while records arrive."""
-    root = shared_scratch(spark, "stream-stages")
+def run_stage_counts(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Consume the record files now in ``source_dir`` and publish the stage counts.
+
+    The running counts are streaming state in ``root/checkpoint``; each
+    micro-batch replaces the published table ``root/out`` with the complete
+    counts, so a batch replayed after a failure writes the same table again
+    and a restart continues from the stored counts without double counting.
+    """
     out = os.path.join(root, "out")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
-    w = stage_counts(record_stream(spark, data_dir)).writeStream.outputMode("complete").foreachBatch(publish)
+    w = stage_counts(record_stream(spark, source_dir)).writeStream.outputMode("complete").foreachBatch(publish)
     _run(w, os.path.join(root, "checkpoint"))
     return spark.read.parquet(out)
 
 
+def streaming_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation stage counts kept up to date while records arrive."""
+    return run_stage_counts(spark, data_dir, shared_scratch(spark, "stream-stages"))
+
+
 def streaming_archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of each response record, emitted batch by batch as records arrive."""
     from textmill.plans.jobs import record_extracts
