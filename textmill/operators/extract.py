@@ -54,13 +54,24 @@ def page_contents(classified: DataFrame, keys: Sequence[str] = ("page_id",)) ->
 
 def extract_pages(pages: DataFrame, stop_words: DataFrame, preset: Preset,
                   keys: Sequence[str] = ("page_id",), html: str = "html",
-                  lang: str = DEFAULT_LANG) -> DataFrame:
-    """Main text of every page (``''`` when no paragraph is good)."""
+                  lang: str = DEFAULT_LANG, all_pages: bool = True) -> DataFrame:
+    """Main text of every page: ``keys…, <other columns of pages>, n_bytes, content``.
+
+    With ``all_pages`` every input page gets a row (``''`` when no paragraph
+    is good), which takes one join of the page keys (and any carried
+    columns, the HTML dropped) with the per-page results. Without it only
+    pages with a non-empty text are returned, straight from the paragraph
+    aggregation, and the input is read once.
+    """
     keys = list(keys)
-    contents = page_contents(classified_paragraphs(pages, stop_words, preset, keys, html, lang), keys)
-    base = pages.select(*keys)
+    contents = page_contents(
+        classified_paragraphs(pages.select(*keys, html), stop_words, preset, keys, html, lang), keys)
+    if not all_pages:
+        return contents.select(*keys, "n_bytes", "content")
+    base = pages.drop(html)
+    carried = [c for c in base.columns if c not in keys]
     return base.join(contents, keys, "left").select(
-        *keys,
+        *keys, *carried,
         F.coalesce(F.col("n_bytes"), F.lit(0)).cast("long").alias("n_bytes"),
         F.coalesce(F.col("content"), F.lit("")).alias("content"),
     )

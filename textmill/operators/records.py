@@ -112,19 +112,22 @@ def archive_summary(records: DataFrame) -> DataFrame:
     )
 
 
-def rootless_bodies(bodies: DataFrame) -> DataFrame:
-    """Bodies that give the HTML parser no root element.
+def has_root(body: F.Column) -> F.Column:
+    """True when the HTML parser finds a root element in ``body``.
 
     A root exists as soon as the body holds one element tag or any text that
     is not ASCII blank; an empty body, or one of only blanks, comments and
-    declarations, has none and is rejected at the extraction stage.
+    declarations, has none.
     """
-    no_markup = F.regexp_replace(
-        F.col("body"), r"(?s)<!--.*?(-->|\z)|<[!?][^>]*(>|\z)", ""
-    )
+    no_markup = F.regexp_replace(body, r"(?s)<!--.*?(-->|\z)|<[!?][^>]*(>|\z)", "")
     has_element = no_markup.rlike(r"<[A-Za-z]")
     has_text = F.regexp_replace(no_markup, r"[\t\n\f\r ]+", "") != ""
-    return bodies.where(~(has_element | has_text)).select(
+    return has_element | has_text
+
+
+def rootless_bodies(bodies: DataFrame) -> DataFrame:
+    """Bodies that give the HTML parser no root element, rejected at the extraction stage."""
+    return bodies.where(~has_root(F.col("body"))).select(
         "archive_path", "record_pos", "body_bytes",
         F.lit("extract_content").alias("reject_stage"),
     )

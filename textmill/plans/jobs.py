@@ -20,7 +20,7 @@ from textmill.operators import records as R
 from textmill.operators.archives import listed_paths
 from textmill.operators.classify import AS_SHIPPED, Preset
 from textmill.operators.extract import extract_pages
-from textmill.session import read_table, shared_scratch
+from textmill.session import bounded_broadcast, read_table, shared_scratch
 from textmill.sinks.framed import write_framed_outputs
 from textmill.sinks.warc import write_warc_files
 from textmill.sources.warc import read_warc
@@ -28,20 +28,25 @@ from textmill.sources.warc import read_warc
 KEYS = ("archive_path", "record_pos")
 
 
-def record_extracts(records: DataFrame, stop_words: DataFrame, preset: Preset = AS_SHIPPED) -> DataFrame:
+def record_extracts(records: DataFrame, stop_words: DataFrame, preset: Preset = AS_SHIPPED,
+                    all_records: bool = True) -> DataFrame:
     """Main text of every response record that passes validation.
 
     Records failing a stage (truncated, not UTF-8, no header end) and bodies
     with no root element are left out; the others get ``n_bytes`` and
-    ``content`` (possibly empty).
+    ``content`` (possibly empty). With ``all_records=False`` only records
+    with a non-empty text are returned, and the records are read once.
     """
     staged = R.with_reject_stage(records.select("archive_path", "record_pos", "warc_type", "payload",
                                                 "content_length"))
     ok = staged.where(F.col("reject_stage") == "ok")
-    bodies = R.http_bodies(ok)
-    rootless = R.rootless_bodies(bodies).select(*KEYS)
-    usable = bodies.join(rootless, list(KEYS), "left_anti").select(*KEYS, "body")
-    return extract_pages(usable, stop_words, preset, KEYS, "body")
+    usable = R.http_bodies(ok).where(R.has_root(F.col("body"))).select(*KEYS, "body")
+    return extract_pages(usable, stop_words, preset, KEYS, "body", all_pages=all_records)
+
+
+# Listings name one archive per line; up to this many paths are broadcast to
+# select the records of listed archives, beyond it the selection is a join.
+MAX_BROADCAST_PATHS = 2_000_000
 
 
 def archive_extracts(spark: SparkSession, data_dir: str, preset: Preset = AS_SHIPPED,
@@ -50,10 +55,10 @@ def archive_extracts(spark: SparkSession, data_dir: str, preset: Preset = AS_SHI
     if paths is None:
         paths = listed_paths(read_table(spark, data_dir, "archive_listing"))
     records = read_table(spark, data_dir, "warc_records")
-    mine = records.join(paths.select("archive_path"), "archive_path", "left_semi")
-    out = record_extracts(mine, read_table(spark, data_dir, "stop_words"), preset)
-    return out.where(F.col("n_bytes") > 0).withColumn(
-        "output", F.concat(name_stem(file_name("archive_path")), F.lit("_extract")))
+    wanted = bounded_broadcast(paths.select("archive_path"), MAX_BROADCAST_PATHS)
+    mine = records.join(wanted, "archive_path", "left_semi")
+    out = record_extracts(mine, read_table(spark, data_dir, "stop_words"), preset, all_records=False)
+    return out.withColumn("output", F.concat(name_stem(file_name("archive_path")), F.lit("_extract")))
 
 
 def _write_outputs(extracts: DataFrame, root: str) -> None:
@@ -62,12 +67,19 @@ def _write_outputs(extracts: DataFrame, root: str) -> None:
 
 
 def archive_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole job: listed archives → main text of each HTML response, one framed output per archive."""
-    extracts = archive_extracts(spark, data_dir).cache()
-    _write_outputs(extracts, shared_scratch(spark, "archive-extracts"))
-    result = extracts.select(*KEYS, F.concat(F.lit("extract/"), F.col("output")).alias("output_name"),
-                             "n_bytes", "content")
-    return result
+    """Whole job: listed archives → main text of each HTML response, one framed output per archive.
+
+    The extracts are first written as a table in the shared scratch folder;
+    the framed outputs are written from that table and it is returned, so
+    the extraction runs once and a lost executor never forces it to rerun.
+    """
+    root = shared_scratch(spark, "archive-extracts")
+    table = os.path.join(root, "extracts")
+    archive_extracts(spark, data_dir).write.parquet(table)
+    extracts = spark.read.parquet(table)
+    _write_outputs(extracts, os.path.join(root, "extract"))
+    return extracts.select(*KEYS, F.concat(F.lit("extract/"), F.col("output")).alias("output_name"),
+                           "n_bytes", "content")
 
 
 def extract_bytes_per_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,9 +138,8 @@ def paragraph_classes(spark: SparkSession, data_dir: str, preset: str = "named")
 
 
 def _page_text(spark: SparkSession, data_dir: str, preset: Preset) -> DataFrame:
-    pages = _pages(spark, data_dir)
-    out = extract_pages(pages.select("page_id", "html"), _stops(spark, data_dir), preset)
-    return out.join(pages.select("page_id", "url"), "page_id").select("page_id", "url", "n_bytes", "content")
+    pages = _pages(spark, data_dir).select("page_id", "url", "html")
+    return extract_pages(pages, _stops(spark, data_dir), preset)
 
 
 def page_text_extract_shipped(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,7 +114,7 @@ def streaming_archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     stop_words = read_table(spark, data_dir, "stop_words")
 
     def extract(batch: DataFrame, batch_id: int) -> None:
-        result = record_extracts(batch, stop_words, AS_SHIPPED).where(F.col("n_bytes") > 0)
+        result = record_extracts(batch, stop_words, AS_SHIPPED, all_records=False)
         result.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
 
     stream = record_stream(spark, data_dir).where(H.is_response("warc_type"))
