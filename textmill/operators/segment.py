@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions.entities import decode_html_reference_arrays
 from textmill.functions.text import WS_CLASS, WS_RUN
-from textmill.session import shuffle_partitions
+from textmill.session import shuffle_partitions, spread
 from textmill.operators.tokens import (
     KIND_CLOSE,
     KIND_OPEN,
@@ -112,19 +112,17 @@ def _some(a: Column) -> Column:
 def page_tokens(pages: DataFrame, keys: Sequence[str], html: str = "html") -> DataFrame:
     """Tokens of each page plus one ``end`` row after the last token.
 
-    Pages are hash-partitioned by key once, as compact HTML, so the cut,
-    the explode and all later windows stay inside one partition per page.
     Character references are decoded per page before the explode: text
     tokens and ``img``/``source`` src values that hold ``&`` go through one
-    Arrow-batched call per page, the rest stay on the JVM.
+    Arrow-batched call per page, the rest stay on the JVM.  The cut pages
+    are then hash-partitioned by key once, so the explode and all later
+    windows stay inside one partition per page (a Python step after the
+    shuffle would hide that partitioning from the planner and cost a second
+    exchange of the exploded rows).
     """
     keys = list(keys)
     cut = F.regexp_extract_all(strip_dropped_elements(F.col(html)), F.lit(TOKEN_RX), 0)
-    staged = (
-        pages.where(F.col(html).isNotNull()).select(*keys, html)
-        .repartition(shuffle_partitions(pages.sparkSession), *keys)
-        .select(*keys, cut.alias("_cut"))
-    )
+    staged = spread(pages.where(F.col(html).isNotNull()).select(*keys, html), *keys).select(*keys, cut.alias("_cut"))
     text_cand = F.transform("_cut", lambda t: F.when(~_is_tag(t) & (F.instr(t, "&") > 0), t))
     src_cand = F.transform("_cut", lambda t: F.when(
         t.rlike(r"(?i)^<(img|source)[\t\n\f\r />]") & has_src(t) & (F.instr(src_value(t), "&") > 0),
@@ -142,7 +140,8 @@ def page_tokens(pages: DataFrame, keys: Sequence[str], html: str = "html") -> Da
 
     zipped = F.arrays_zip(
         F.concat(F.col("_cut"), end).alias("token"), padded("_dtext").alias("dtext"), padded("_dsrc").alias("dsrc"))
-    exploded = staged.select(*keys, F.posexplode(zipped).alias("seq", "z"))
+    exploded = staged.repartition(shuffle_partitions(pages.sparkSession), *keys).select(
+        *keys, F.posexplode(zipped).alias("seq", "z"))
     tok = F.col("z.token")
     kind = F.when(tok.isNull(), F.lit(KIND_END)).otherwise(token_kind(tok))
     name = F.when(kind.isin(KIND_OPEN, KIND_CLOSE), F.lower(F.regexp_extract(tok, NAME_RX, 1)))
@@ -161,7 +160,8 @@ def walk(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: WalkOpti
     text rows), ``node`` (text the row adds to its paragraph, or null),
     ``linked`` (node bytes inside a link), ``seg`` (paragraph id),
     ``ends_seg`` / ``implied_ends_seg`` (paragraph a flush at / just before
-    this row ends), ``end_path_len`` / ``implied_path_len`` (length of the
+    this row ends), ``ends_paragraph`` / ``implied_ends_paragraph`` (that
+    segment holds a node), ``end_path_len`` / ``implied_path_len`` (length of the
     element path recorded by that flush), ``ended_by_br``, ``counts_tag``,
     ``first_tag``, ``pseudo_heading``.
 
@@ -182,7 +182,7 @@ def walk(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: WalkOpti
         (is_open & ~void & ~selfclosed & (name != "html")).alias("push"),
         selfclosed.alias("selfclosed"),
         _in(name, BLOCK_TAGS).alias("is_block"),
-        (is_text & (F.regexp_replace(tok, WS_RUN, "") == "")).alias("_blank"),
+        (is_text & tok.rlike(f"^[{WS_CLASS}]*\\z")).alias("_blank"),
         F.when(is_text, F.coalesce(F.col("dtext"), tok)).alias("txt"),
         F.when(with_src, F.coalesce(F.col("dsrc"), src_value(tok))).alias("src"),
     )
@@ -193,22 +193,28 @@ def walk(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: WalkOpti
 
     # End tags of names other than p and b are matched per name with a
     # clamped running count: base = min(0, lowest count before the row).
+    # (Columns are added a window level at a time, several per call, which
+    # keeps the plan that Spark analyses per call small.)
     by_name = Window.partitionBy(*keys, "name").orderBy("seq")
     tagged = (is_open | is_close) & ~name.isin("p", "b") & (name != "html")
     delta = F.when(tagged & push, 1).when(tagged & is_close, -1).otherwise(0)
     df = df.withColumn("_p", F.sum(delta).over(by_name.rowsBetween(Window.unboundedPreceding, 0)))
-    df = df.withColumn("_base", F.least(F.lit(0), F.coalesce(
-        F.min("_p").over(by_name.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    base = F.least(F.lit(0), F.coalesce(F.min("_p").over(by_name.rowsBetween(Window.unboundedPreceding, -1)),
+                                        F.lit(0)))
+    df = df.withColumn("_base", base)
     matched = tagged & is_close & (F.col("_p") >= F.col("_base"))
     lvl = F.when(tagged & push, F.col("_p") - F.col("_base")).when(matched, F.col("_p") + 1 - F.col("_base"))
-    df = df.withColumn("matched", matched).withColumn("_lvl", lvl).drop("_p", "_base")
+    df = df.withColumns({"matched": matched, "_lvl": lvl})
     # Open position of the element each matched end tag closes.
     by_level = Window.partitionBy(*keys, "name", "_lvl").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("open_of_close", F.when(
-        F.col("matched"), F.last(F.when(push, F.col("seq")), ignorenulls=True).over(by_level))).drop("_lvl")
+    matched = F.col("matched")
+    ooc = F.when(matched, F.last(F.when(push, F.col("seq")), ignorenulls=True).over(by_level))
 
     # Level: last p / b opened, style state, neighbouring tags.
     df = df.select(
+        "*",
+        ooc.alias("open_of_close"),
+    ).select(
         "*",
         F.last(F.when(push & (name == "p"), F.col("seq")), ignorenulls=True).over(before).alias("_p_ep"),
         F.last(F.when(push & (name == "b"), F.col("seq")), ignorenulls=True).over(before).alias("_b_ep"),
@@ -219,24 +225,25 @@ def walk(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: WalkOpti
         F.lead("kind").over(page).alias("_next_kind"),
         F.lead("name").over(page).alias("_next_name"),
     )
-    matched, ooc = F.col("matched"), F.col("open_of_close")
+    ooc = F.col("open_of_close")
 
     def closing(x: str, ep: Column, closers: frozenset[str], extra: Column) -> Column:
         return ep.isNotNull() & ((is_close & (name == x)) | (is_open & _in(name, closers))
                                  | (matched & (ooc < ep)) | is_end | extra)
 
     p_ep, b_ep = F.col("_p_ep"), F.col("_b_ep")
-    df = df.withColumn("_p_closing", closing("p", p_ep, P_CLOSERS, F.lit(False)))
-    # A </p> of a paragraph opened before the bold run also ends the run.
-    df = df.withColumn("_b_closing", closing("b", b_ep, B_CLOSERS, is_close & (name == "p") & (p_ep < b_ep)))
     prev_tag = F.col("_prev_tag")
     prev_block_like = prev_tag.isNull() | ((prev_tag != "#text") & ~_in(prev_tag, INLINE_TAGS))
     next_kind = F.col("_next_kind")
     next_block_like = (next_kind == KIND_END) | (
         next_kind.isin(KIND_OPEN, KIND_CLOSE) & ~_in(F.col("_next_name"), INLINE_TAGS))
     ignorable = F.col("_blank") & prev_block_like & next_block_like
-    df = df.withColumn("handled", (is_open & (name != "html")) | (is_text & ~F.col("_in_style") & ~ignorable))
-    df = df.drop("_in_style", "_prev_tag", "_next_kind", "_next_name")
+    df = df.withColumns({
+        "_p_closing": closing("p", p_ep, P_CLOSERS, F.lit(False)),
+        # A </p> of a paragraph opened before the bold run also ends the run.
+        "_b_closing": closing("b", b_ep, B_CLOSERS, is_close & (name == "p") & (p_ep < b_ep)),
+        "handled": (is_open & (name != "html")) | (is_text & ~F.col("_in_style") & ~ignorable),
+    })
     handled = F.col("handled")
     elem = handled & is_open
     nonblank_text = handled & is_text & ~F.col("_blank")
@@ -269,30 +276,35 @@ def walk(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: WalkOpti
         return F.col(f"_{x}_ep").isNotNull() & (
             (F.col(f"_{x}_cnt") - F.col(f"_{x}_closing").cast("int")) == F.coalesce(F.col(f"_{x}_at"), F.lit(0)))
 
-    df = df.withColumn("p_open_before", open_before("p")).withColumn("b_open_before", open_before("b"))
-    p_ends = F.col("_p_closing") & F.col("p_open_before")
-    b_ends = F.col("_b_closing") & F.col("b_open_before")
+    p_ends = F.col("_p_closing") & open_before("p")
+    b_ends = F.col("_b_closing") & open_before("b")
     p_explicit = p_ends & is_close & (name == "p")
     b_explicit = b_ends & is_close & (name == "b")
-    df = df.withColumn("_own", F.when(push, 1).when(matched | p_explicit | b_explicit, -1).otherwise(0))
-    df = df.withColumn("_implied", (p_ends & ~p_explicit).cast("int") + (b_ends & ~b_explicit).cast("int"))
-    df = df.withColumn("_p_implied_end", p_ends & ~p_explicit & ~is_end)
-    df = df.withColumn("_block_end", (matched & is_block) | p_explicit)
-    df = df.drop("_p_closing", "_b_closing", "_p_cnt", "_b_cnt", "_p_at", "_b_at", "_p_ep", "_b_ep", "open_of_close")
+    own = F.when(push, 1).when(matched | p_explicit | b_explicit, -1).otherwise(0)
+    implied = (p_ends & ~p_explicit).cast("int") + (b_ends & ~b_explicit).cast("int")
+    df = df.withColumns({
+        "p_open_before": open_before("p"),
+        "b_open_before": open_before("b"),
+        "_own": own,
+        "_implied": implied,
+        "_p_implied_end": p_ends & ~p_explicit & ~is_end,
+        "_block_end": (matched & is_block) | p_explicit,
+    })
 
     # Level: element depth (body = 1; the root element is not counted).
-    df = df.withColumn("_run", F.sum(F.col("_own") - F.col("_implied")).over(upto))
-    df = df.withColumn("depth", F.col("_run") - F.col("_own") + 1).drop("_run", "_own", "_implied")
+    depth = F.sum(F.col("_own") - F.col("_implied")).over(upto) - F.col("_own") + 1
+    df = df.withColumn("depth", depth)
 
     # Flushes: (1) implied end of an open p before the row, (2) the row's own
     # flush, (3) end of a void or self-closed block right after the row.
     br_before = F.col("br_before")
     double_br = elem & (name == "br") & br_before
     end_flush = is_end & ((F.col("_block_level") > 0) | F.col("p_open_before"))
-    df = df.withColumn("_i1", F.col("_p_implied_end").cast("int"))
-    df = df.withColumn("_i2s", ((elem & is_block) | double_br | F.col("_block_end") | end_flush).cast("int"))
-    df = df.withColumn("_i3", (elem & is_block & (_in(name, VOID_TAGS) | F.col("selfclosed"))).cast("int"))
-    df = df.withColumn("_double_br", double_br)
+    df = df.withColumns({
+        "_i1": F.col("_p_implied_end").cast("int"),
+        "_i2s": ((elem & is_block) | double_br | F.col("_block_end") | end_flush).cast("int"),
+        "_i3": (elem & is_block & (_in(name, VOID_TAGS) | F.col("selfclosed"))).cast("int"),
+    })
     handled_len = F.when(elem, F.col("depth")).when(handled, F.col("depth") - 1)
     df = df.select(
         "*",
@@ -308,31 +320,41 @@ def walk(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: WalkOpti
         cand = blank_text & br_before & (F.col("_prev_elem") == "br") & F.col("b_open_before")
         df = df.withColumn("_seg0_first", F.coalesce(F.lag("_seg0").over(page) != F.col("_seg0"), F.lit(True)))
         df = df.withColumn("_base_cs", F.last(F.when(F.col("_seg0_first"), F.col("_cs")), ignorenulls=True).over(upto))
-        df = df.withColumn("pseudo_heading", cand & ((F.col("_cs") - F.col("_base_cs")) == 1))
-        df = df.withColumn("_i2", F.col("_i2s") + F.col("pseudo_heading").cast("int"))
+        ph = cand & ((F.col("_cs") - F.col("_base_cs")) == 1)
+        df = df.withColumns({"pseudo_heading": ph, "_i2": F.col("_i2s") + ph.cast("int")})
         df = df.select(
             "*",
             (F.sum(F.col("_i1") + F.col("_i2")).over(upto)
              + F.coalesce(F.sum("_i3").over(before), F.lit(0))).alias("seg"),
             F.coalesce(F.sum(F.col("_i1") + F.col("_i2") + F.col("_i3")).over(before), F.lit(0)).alias("_seg_before"),
-        ).drop("_seg0_first", "_base_cs")
+        )
     else:
-        df = (df.withColumn("pseudo_heading", F.lit(False)).withColumn("_i2", F.col("_i2s"))
-              .withColumn("seg", F.col("_seg0")).withColumn("_seg_before", F.col("_seg0_before")))
+        df = df.withColumns({"pseudo_heading": F.lit(False), "_i2": F.col("_i2s"), "seg": F.col("_seg0"),
+                             "_seg_before": F.col("_seg0_before")})
 
     # Paragraph-level state on the same ordering: first element of the
     # segment (m_tag), pre mode, whether the segment has nodes yet.
     seg_c = F.col("seg")
-    df = df.withColumn("_prev_elem_seg", F.last(F.when(elem, seg_c), ignorenulls=True).over(before))
+    level = [F.last(F.when(elem, seg_c), ignorenulls=True).over(before).alias("_prev_elem_seg")]
+    if options.media_sources:
+        level.append(F.last(
+            F.when(is_open & name.isin("video", "audio"), name)
+            .when(is_close & name.isin("video", "audio"), F.lit("")),
+            ignorenulls=True,
+        ).over(before).alias("_media"))
+    df = df.select("*", *level)
     first_elem = elem & ~F.coalesce(F.col("_prev_elem_seg") == seg_c, F.lit(False))
     df = df.withColumn("_ft", F.last(F.when(first_elem, F.struct(seg_c.alias("s"), name.alias("n"))),
                                      ignorenulls=True).over(upto))
-    df = df.withColumn("first_tag", F.when(F.col("_ft.s") == seg_c, F.col("_ft.n"))).drop("_ft", "_prev_elem_seg")
-    pre = F.coalesce(F.col("first_tag") == "pre", F.lit(False))
+    first_tag = F.when(F.col("_ft.s") == seg_c, F.col("_ft.n"))
+    pre = F.coalesce(first_tag == "pre", F.lit(False))
     pre_blank = blank_text & ~br_before & pre
-    df = df.withColumn("_solid_node", solid | pre_blank)
-    df = df.withColumn("_has_nodes", F.coalesce(
-        F.last(F.when(F.col("_solid_node"), seg_c), ignorenulls=True).over(before) == seg_c, F.lit(False)))
+    df = df.withColumns({"first_tag": first_tag, "_pre_blank": pre_blank})
+    pre_blank = F.col("_pre_blank")
+    pre = F.coalesce(F.col("first_tag") == "pre", F.lit(False))
+    has_nodes = F.coalesce(
+        F.last(F.when(solid | pre_blank, seg_c), ignorenulls=True).over(before) == seg_c, F.lit(False))
+    df = df.withColumn("_has_nodes", has_nodes)
 
     text = F.col("txt")
     if options.collapse_space:
@@ -345,31 +367,37 @@ def walk(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: WalkOpti
         .when(pre_blank, F.lit(" "))
     )
     if options.media_sources:
-        in_media = F.last(
-            F.when(is_open & name.isin("video", "audio"), name)
-            .when(is_close & name.isin("video", "audio"), F.lit("")),
-            ignorenulls=True,
-        ).over(before)
-        df = df.withColumn("_media", in_media)
         media = F.when(elem & (name == "source") & F.col("src").isNotNull() & F.col("_media").isin("video", "audio"),
                        F.concat(F.lit("<"), F.upper("_media"), F.lit(">"), F.col("src"),
                                 F.lit("</"), F.upper("_media"), F.lit(">")))
         node = F.when(media.isNotNull(), media).otherwise(node)
-    df = df.withColumn("node", node)
-    df = df.withColumn("linked", F.when(nonblank_text & F.col("link_before"), F.octet_length("node")).otherwise(0))
-    df = df.withColumn("counts_tag", elem & ~is_block & ~double_br)
 
     # Which paragraph each flush ends, and the length of the element path it
     # records: the stack as the last visited node left it, or including the
     # flushing element itself.
     own_self = elem & (is_block | double_br)
-    df = df.withColumn("implied_ends_seg", F.when(F.col("_i1") > 0, F.col("_seg_before")))
-    df = df.withColumn("ends_seg", F.when(F.col("_i2") > 0, F.col("_seg_before") + F.col("_i1")))
-    df = df.withColumn("end_path_len", F.when(own_self, F.col("depth"))
-                       .when(F.col("pseudo_heading"), F.col("depth") - 1)
-                       .otherwise(F.col("implied_path_len")))
-    df = df.withColumn("ended_by_br", double_br)
-    return df
+    df = df.withColumns({
+        "node": node,
+        "implied_ends_seg": F.when(F.col("_i1") > 0, F.col("_seg_before")),
+        "ends_seg": F.when(F.col("_i2") > 0, F.col("_seg_before") + F.col("_i1")),
+    })
+    # Most flushes end a segment with no node (a block start right after a
+    # block end); only flushes that end a paragraph need its path.
+    last_node_seg = F.last(F.when(F.col("node").isNotNull(), seg_c), ignorenulls=True).over(before)
+    df = df.withColumn("_last_node_seg", last_node_seg)
+    return df.select(
+        *keys, "seq", "kind", "name", "push", "selfclosed", "is_block", "txt", "src", "matched", "handled",
+        "br_before", "link_before", "p_open_before", "b_open_before", "depth", "implied_path_len",
+        "pseudo_heading", "seg", "first_tag", "node", "implied_ends_seg", "ends_seg",
+        F.when(nonblank_text & F.col("link_before"), F.octet_length("node")).otherwise(0).alias("linked"),
+        (elem & ~is_block & ~double_br).alias("counts_tag"),
+        F.coalesce(F.col("_last_node_seg") == F.col("ends_seg"), F.lit(False)).alias("ends_paragraph"),
+        F.coalesce(F.col("_last_node_seg") == F.col("implied_ends_seg"), F.lit(False)).alias(
+            "implied_ends_paragraph"),
+        F.when(own_self, F.col("depth")).when(F.col("pseudo_heading"), F.col("depth") - 1)
+        .otherwise(F.col("implied_path_len")).alias("end_path_len"),
+        double_br.alias("ended_by_br"),
+    )
 
 
 _ITEM_TYPE = (
@@ -443,9 +471,9 @@ def paragraphs(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: Wa
         _when_item(node_row, _item(2, F.lit(-1), F.lit(0), F.col("seg"), node=F.col("node"),
                                    linked=F.col("linked"), tagc=F.col("counts_tag").cast("int"),
                                    ftag=F.col("first_tag"))),
-        _path_queries(F.col("implied_ends_seg").isNotNull(), F.col("implied_ends_seg"), 0,
+        _path_queries(F.col("implied_ends_paragraph"), F.col("implied_ends_seg"), 0,
                       F.col("implied_path_len"), ebr=F.lit(False), ph=F.lit(False)),
-        _path_queries(F.col("ends_seg").isNotNull(), F.col("ends_seg"), 1, F.col("end_path_len"),
+        _path_queries(F.col("ends_paragraph"), F.col("ends_seg"), 1, F.col("end_path_len"),
                       ebr=F.col("ended_by_br"), ph=F.col("pseudo_heading")),
     )
     ex = _as_of_ancestors(w, keys, items).where(F.col("role") > 0)
