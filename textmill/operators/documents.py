@@ -23,7 +23,7 @@ from textmill.operators.classify import (
 )
 from textmill.operators.context import revise
 from textmill.sources.stopwords import DEFAULT_LANG, MAX_BROADCAST_WORDS
-from textmill.session import bounded_broadcast
+from textmill.session import bounded_broadcast, materialize
 
 # Width (in doc_id units) of the buckets a large group is cut into.
 DEFAULT_BUCKET_WIDTH = 1 << 14
@@ -179,12 +179,21 @@ def rank_in_group(df: DataFrame, group: list[str], order: str, bucket_width: int
     )
 
 
-def revised_documents(docs: DataFrame, stop_words: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Documents of each source as paragraphs of one page: context-free and final classes."""
+def revised_documents(docs: DataFrame, stop_words: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                      with_text: bool = True) -> DataFrame:
+    """Documents of each source as paragraphs of one page: context-free and final classes.
+
+    The context-free classes (the costly stop-word step) are computed once
+    and checkpointed, because the bucketed neighbour lookups read them in
+    several branches; ``with_text=False`` keeps the text out of that
+    checkpoint when only classes are wanted.
+    """
     d = docs.where(F.col("source").isNotNull())
     classes = document_classes(d, stop_words, extra=("source",)).select(
-        "doc_id", "source", "text", F.coalesce(F.col("class_named"), F.lit(BAD)).alias("class_cf")
+        "doc_id", "source", *(["text"] if with_text else []),
+        F.coalesce(F.col("class_named"), F.lit(BAD)).alias("class_cf"),
     )
+    classes = materialize(classes)
     ranked = rank_in_group(classes, ["source"], "doc_id", bucket_width)
     revised = revise(ranked, ["source"], "doc_id", cls="class_cf", heading=None, bucket_width=bucket_width)
     return revised.withColumnRenamed("finalclass", "class_final")

@@ -150,7 +150,7 @@ CONTEXT_REVISION_SQL = f"WITH {_CONTEXT} SELECT doc_id, source, position, class_
 
 def context_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final classes of documents revised from their neighbours within a source."""
-    return D.revised_documents(_docs(spark, data_dir), _stops(spark, data_dir)).select(
+    return D.revised_documents(_docs(spark, data_dir), _stops(spark, data_dir), with_text=False).select(
         "doc_id", "source", "position", "class_cf", "class_final")
 
 

@@ -72,6 +72,19 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *keys)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where a costly intermediate result feeds several branches of a plan
+    (a self-join would otherwise recompute it per branch). The checkpoint
+    files go to the session's checkpoint folder, which must be shared
+    storage on a cluster, so a lost executor does not lose them.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at shared storage before running this job")
+    return df.checkpoint(eager=True)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
