@@ -7,20 +7,16 @@ and ``sf0.1`` table folders; there is no default.
 from __future__ import annotations
 
 import os
-import sys
 
 import pytest
+from pyspark.sql import SparkSession
+
+from textmill.session import ensure_checkpoint_dir
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if ROOT not in sys.path:
-    sys.path.insert(0, ROOT)
 # Python workers import the library too.
 os.environ["PYTHONPATH"] = ROOT + os.pathsep + os.environ.get("PYTHONPATH", "")
 
-from pyspark.sql import SparkSession  # noqa: E402
-
-from textmill.session import ensure_checkpoint_dir  # noqa: E402
-
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 SMALL = os.path.join(DATA_DIR, "sf0.001")
 MEDIUM = os.path.join(DATA_DIR, "sf0.01")
