@@ -11,6 +11,7 @@ import pytest
 
 from tests.conftest import MEDIUM, ODD, SMALL
 from textmill.functions.entities import decode_references
+from textmill.functions.text import WS_CHARS
 from textmill.operators.tokens import DROPPED_ELEMENTS_RX
 from textmill.plans.pages import entity_decode
 from textmill.plans.records import http_body_split, image_markers, media_markers_named
@@ -73,3 +74,81 @@ def test_entity_decode_of_pages(spark, folder):
     for pid, text in pages.items():
         assert got[pid] == (None if text is None else html.unescape(text)), pid
         assert got[pid] == decode_references(text)
+
+
+class _Chunks(HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.chunks, self.style, self.video = [], False, False
+
+    def handle_starttag(self, tag, attrs):
+        src = next((v if v is not None else "" for k, v in attrs if k == "src"), None)
+        if tag == "style":
+            self.style = True
+        elif tag == "video":
+            self.video = True
+        elif tag == "img" and src is not None:
+            self.chunks.append(("img", src))
+        elif tag == "source" and src is not None and self.video:
+            self.chunks.append(("video", src))
+
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+
+    def handle_endtag(self, tag):
+        if tag == "style":
+            self.style = False
+        elif tag == "video":
+            self.video = False
+
+    def handle_data(self, data):
+        text = data.strip(WHITE_SPACE)
+        if text and not self.style:
+            self.chunks.append(("text", text))
+
+
+WHITE_SPACE = "".join(sorted(WS_CHARS))
+
+
+def _threshold_extract(chunks):
+    lengths = sorted((len(v.encode()) for k, v in chunks if k == "text"), reverse=True)
+    total = sum(lengths)
+    if total < 2:
+        threshold = total
+    else:
+        i, before = 0, 0
+        while i < len(lengths) - 1 and before / total < 0.5:
+            before += lengths[i]
+            i += 1
+        threshold = max(lengths[i], 100)
+    out, kept = "", 0
+    for k, v in chunks:
+        if k == "text" and len(v.encode()) >= threshold:
+            out += f" {v} "
+            kept += 1
+        elif k == "img" and kept:
+            out += f" <IMAGE>{v}</IMAGE> "
+        elif k == "video" and kept:
+            out += f" <VIDEO>{v}</VIDEO> "
+    return len(lengths), total, threshold, out
+
+
+def test_page_threshold_extract_matches_parser_model(spark):
+    from textmill.operators.threshold import page_threshold_extract
+
+    pages = spark.read.parquet(f"{SMALL}/pages.parquet").select("page_id", "html")
+    made_up = spark.createDataFrame([
+        (-1, '<html><body><p>short</p><img src="a.png"><p>' + "long text " * 20 + "</p>"
+             '<video><source src="v.mp4"></video><style>p{}</style><p>tail</p></body></html>'),
+        (-2, "<html><body><img src=x></body></html>"),
+    ], "page_id long, html string")
+    rows = pages.unionByName(made_up)
+    html_of = {r.page_id: r.html for r in rows.collect()}
+    got = {r.page_id: (r.n_chunks, r.total_bytes, r.threshold, r.extract)
+           for r in page_threshold_extract(rows).collect()}
+    assert got.keys() == html_of.keys()
+    for pid, text in html_of.items():
+        p = _Chunks()
+        p.feed(DROPPED.sub("", text))
+        p.close()
+        assert got[pid] == _threshold_extract(p.chunks), pid

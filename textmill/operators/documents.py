@@ -22,6 +22,7 @@ from textmill.operators.classify import (
     AS_SHIPPED, BAD, GOOD, NAMED, context_free_class, density, f32, has_copyright, with_stopword_counts,
 )
 from textmill.operators.context import revise
+from textmill.operators.threshold import TEXT, threshold_extract
 from textmill.sources.stopwords import DEFAULT_LANG, MAX_BROADCAST_WORDS
 from textmill.session import bounded_broadcast, materialize
 
@@ -223,36 +224,15 @@ def source_good_text(revised: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDT
 
 
 def alt_threshold_extract(docs: DataFrame) -> DataFrame:
-    """Length-threshold extractor: keep lines at least as long as a per-text threshold.
+    """Length-threshold extractor on texts: a text's chunks are its trimmed, non-blank lines.
 
-    A text's chunks are its trimmed, non-blank lines.  The threshold is the
-    length (bytes) of the first chunk, in descending length order, whose
-    predecessors make up at least half of all chunk bytes (or the last one),
-    raised to at least 100; a total under 2 bytes is its own threshold.
+    See ``textmill.operators.threshold``; a text without chunks (null, or
+    only blank lines) gets 0 chunks, threshold 0 and an empty extract.
     """
     d = docs.select("doc_id", "text").repartition("doc_id")
-    ex = d.select("doc_id", F.posexplode_outer(F.split(F.col("text"), "\n", -1)).alias("line_no", "raw"))
-    ex = ex.withColumn("chunk", F.regexp_replace(F.col("raw"), f"^{WS_RUN}|{WS_RUN}\\z", ""))
-    ex = ex.withColumn("is_chunk", F.col("chunk").isNotNull() & (F.col("chunk") != ""))
-    ex = ex.withColumn("len", F.when(F.col("is_chunk"), F.octet_length("chunk")))
-    per_doc = Window.partitionBy("doc_id")
-    ex = ex.withColumn("total", F.coalesce(F.sum("len").over(per_doc), F.lit(0)))
-    ex = ex.withColumn("n_chunks", F.count("len").over(per_doc))
-    by_len = Window.partitionBy("doc_id").orderBy(F.col("len").desc_nulls_last(), F.col("line_no"))
-    ex = ex.withColumn("_rank", F.row_number().over(by_len))
-    ex = ex.withColumn("_before", F.coalesce(
-        F.sum("len").over(by_len.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    ratio = F.try_divide(F.col("_before").cast("float"), F.col("total").cast("float")).cast("float")
-    qualifies = F.col("is_chunk") & ((ratio >= F.lit(0.5).cast("float")) | (F.col("_rank") == F.col("n_chunks")))
-    ex = ex.withColumn("_cand", F.when(qualifies, F.struct(F.col("_rank"), F.col("len"))))
-    ex = ex.withColumn("_pick", F.min("_cand").over(per_doc))
-    threshold = F.when(F.col("total") < 2, F.col("total")).otherwise(F.greatest(F.col("_pick.len"), F.lit(100)))
-    ex = ex.withColumn("threshold", threshold.cast("long"))
-    kept = F.when(F.col("is_chunk") & (F.col("len") >= F.col("threshold")),
-                  F.struct(F.col("line_no").alias("o"), F.concat(F.lit(" "), F.col("chunk"), F.lit(" ")).alias("t")))
-    return ex.groupBy("doc_id").agg(
-        F.first("n_chunks").cast("int").alias("n_chunks"),
-        F.first("total").cast("long").alias("total_bytes"),
-        F.first("threshold").alias("threshold"),
-        F.array_join(F.transform(F.array_sort(F.collect_list(kept)), lambda x: x["t"]), "").alias("extract"),
-    )
+    ex = d.select("doc_id", F.posexplode_outer(F.split(F.col("text"), "\n", -1)).alias("pos", "raw"))
+    chunk = F.regexp_replace(F.col("raw"), f"^{WS_RUN}|{WS_RUN}\\z", "")
+    is_chunk = chunk.isNotNull() & (chunk != "")
+    chunks = ex.select(
+        "doc_id", "pos", F.when(is_chunk, F.lit(TEXT)).alias("kind"), F.when(is_chunk, chunk).alias("value"))
+    return threshold_extract(chunks, ["doc_id"])

@@ -14,6 +14,7 @@ from textmill.operators.classify import AS_SHIPPED, NAMED, PRESETS, Preset
 from textmill.operators.extract import classified_paragraphs, extract_pages
 from textmill.operators.segment import NAMED_WALK, SHIPPED_WALK, paragraphs, text_node_paths
 from textmill.operators.tokens import DROPPED_ELEMENTS_RX, NAME_RX, TOKEN_RX, html_tokens as _html_tokens, tag_balance
+from textmill.operators.threshold import page_threshold_extract as _page_threshold_extract
 from textmill.session import read_table
 
 
@@ -151,3 +152,9 @@ def page_text_extract_named(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page with the named thresholds and intended patterns."""
     return _page_text(spark, data_dir, NAMED)
 
+
+
+def page_threshold_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alternative extractor on pages: text chunks at least as long as the page's length threshold."""
+    pages = _pages(spark, data_dir).select("page_id", "html")
+    return _page_threshold_extract(pages).select("page_id", "n_chunks", "total_bytes", "threshold", "extract")
