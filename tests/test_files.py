@@ -120,3 +120,28 @@ def test_stop_list_files(spark, tmp_path):
     got = {(r.lang, r.word) for r in read_stop_lists(spark, str(tmp_path)).collect()}
     assert got == {("English", "the"), ("English", "The"), ("English", "of,"), ("Hungarian", "a"),
                    ("Hungarian", "az")}
+
+
+def test_record_type_filter_is_taken_by_the_reader(spark, tmp_path):
+    root = str(tmp_path / "warcs")
+    write_warc_files(_records(spark), root).collect()
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    try:
+        df = read_warc(spark, root).where(F.col("warc_type").isin("response", "continuation"))
+        got = [(r.archive_path, r.record_seq, r.record_id) for r in df.orderBy("archive_path", "record_seq").collect()]
+    finally:
+        spark.conf.unset("spark.sql.python.filterPushdown.enabled")
+    assert got == [("a/one.warc.gz", 2, "<urn:uuid:3>"), ("a/one.warc.gz", 3, "<urn:uuid:4>"),
+                   ("b/two.warc.gz", 0, "<urn:uuid:5>")]
+
+
+def test_skipping_records_keeps_positions(tmp_path):
+    def rec(kind, body):
+        return (b"WARC/1.1\r\nWARC-Type: %s\r\nContent-Length: %d\r\n\r\n" % (kind, len(body))) + body + b"\r\n\r\n"
+
+    path = tmp_path / "y.warc.gz"
+    path.write_bytes(b"".join(gzip.compress(rec(k, b)) for k, b in [
+        (b"request", b"GET /"), (b"response", b"HTTP/1.1 200 OK\r\n\r\nx"), (b"metadata", b"m" * 5000)]))
+    with gzip.open(path, "rb") as fh:
+        rows = list(iter_records(fh, "y", frozenset({"response"})))
+    assert [(r[1], r[3]) for r in rows] == [(1, "response")]

@@ -13,6 +13,11 @@ returned, the cut record and anything after it are not.
 
 ``root`` is a folder; every ``*.warc.gz`` (or ``*.warc``) file below it is
 read, and ``archive_path`` is the file's path relative to ``root``.
+
+A filter on the record type (``warc_type = …`` or ``warc_type IN (…)``) is
+taken over by the reader when the session enables Python filter pushdown
+(``spark.sql.python.filterPushdown.enabled``): payloads of other records
+are then skipped in the stream instead of being loaded and sent to Spark.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ import zlib
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 from pyspark.sql.types import StructType
 
 WARC_SCHEMA = (
@@ -47,8 +52,27 @@ def _parse_date(value: str) -> dt.datetime:
     return dt.datetime.fromisoformat(v)
 
 
-def iter_records(stream, rel: str) -> Iterator[tuple]:
-    """Records of one decompressed WARC stream, stopping at a truncated record."""
+# Payload bytes of skipped records are read and dropped in pieces of this size.
+SKIP_CHUNK = 1 << 20
+
+
+def _skip(stream, length: int) -> int:
+    """Read and drop ``length`` bytes; returns how many were there."""
+    done = 0
+    while done < length:
+        piece = stream.read(min(SKIP_CHUNK, length - done))
+        if not piece:
+            break
+        done += len(piece)
+    return done
+
+
+def iter_records(stream, rel: str, types: frozenset[str] | None = None) -> Iterator[tuple]:
+    """Records of one decompressed WARC stream, stopping at a truncated record.
+
+    With ``types``, records of other types are skipped without keeping
+    their payload (they still count in ``record_seq``).
+    """
     seq = 0
     while True:
         try:
@@ -69,11 +93,16 @@ def iter_records(stream, rel: str) -> Iterator[tuple]:
                 name, _, value = h.decode("utf-8").partition(":")
                 headers[name.strip().lower()] = value.strip()
             length = int(headers.get("content-length", "0"))
-            payload = stream.read(length)
+            wanted = types is None or headers.get("warc-type") in types
+            payload = stream.read(length) if wanted else b""
+            got = len(payload) if wanted else _skip(stream, length)
         except (EOFError, OSError, zlib.error):
             return
-        if len(payload) < length:
+        if got < length:
             return
+        if not wanted:
+            seq += 1
+            continue
         date = headers.get("warc-date")
         yield (
             rel, seq, headers.get("warc-record-id"), headers.get("warc-type"), headers.get("warc-target-uri"),
@@ -85,6 +114,7 @@ def iter_records(stream, rel: str) -> Iterator[tuple]:
 class _Reader(DataSourceReader):
     def __init__(self, root: str):
         self.root = root
+        self.types: frozenset[str] | None = None
 
     def partitions(self) -> list[InputPartition]:
         files = []
@@ -100,7 +130,26 @@ class _Reader(DataSourceReader):
             return
         opener = gzip.open if partition.path.endswith(".gz") else open
         with opener(partition.path, "rb") as raw:
-            yield from iter_records(raw, partition.rel)
+            yield from iter_records(raw, partition.rel, self.types)
+
+
+class _FilteringReader(_Reader):
+    """Reader that also takes over record-type filters (Spark only accepts a
+    reader with ``pushFilters`` when Python filter pushdown is enabled)."""
+
+    def pushFilters(self, filters: list[Filter]) -> list[Filter]:
+        """Take over equality and IN filters on ``warc_type``; leave the rest to Spark."""
+        rest = []
+        for f in filters:
+            if isinstance(f, EqualTo) and f.attribute == ("warc_type",):
+                allowed = frozenset([f.value])
+            elif isinstance(f, In) and f.attribute == ("warc_type",):
+                allowed = frozenset(f.value)
+            else:
+                rest.append(f)
+                continue
+            self.types = allowed if self.types is None else self.types & allowed
+        return rest
 
 
 class WarcDataSource(DataSource):
@@ -114,10 +163,13 @@ class WarcDataSource(DataSource):
         return WARC_SCHEMA
 
     def reader(self, schema: StructType) -> DataSourceReader:
+        if self.options.get("pushdown", "false").lower() == "true":
+            return _FilteringReader(self.options["path"])
         return _Reader(self.options["path"])
 
 
 def read_warc(spark: SparkSession, root: str) -> DataFrame:
     """All complete records of the archives below ``root``."""
     spark.dataSource.register(WarcDataSource)
-    return spark.read.format("warc").load(root)
+    pushdown = spark.conf.get("spark.sql.python.filterPushdown.enabled", "false")
+    return spark.read.format("warc").option("pushdown", pushdown).load(root)
