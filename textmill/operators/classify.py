@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmill.functions.text import WS, WS_CHARS, WS_CLASS, byte_length, pieces
+from textmill.functions.text import WS, byte_length, pieces
 from textmill.operators.segment import NAMED_WALK, SHIPPED_WALK, WalkOptions
 from textmill.sources.stopwords import DEFAULT_LANG
 
@@ -64,12 +64,12 @@ def f32(x: float) -> Column:
     return F.lit(x).cast("float")
 
 
-# Lists up to this many distinct words are compiled into one regex; longer
+# Lists up to this many distinct words are matched as an inline set; longer
 # lists are matched with an explode and a join instead.
-MAX_REGEX_WORDS = 20_000
+MAX_INLINE_WORDS = 20_000
 
 
-def stop_list_words(stop_words: DataFrame, lang: str = DEFAULT_LANG, limit: int = MAX_REGEX_WORDS) -> list[str] | None:
+def stop_list_words(stop_words: DataFrame, lang: str = DEFAULT_LANG, limit: int = MAX_INLINE_WORDS) -> list[str] | None:
     """Distinct words of one list, or None when it has more than ``limit`` words.
 
     At most ``limit + 1`` rows are fetched, so the driver never holds more
@@ -81,48 +81,14 @@ def stop_list_words(stop_words: DataFrame, lang: str = DEFAULT_LANG, limit: int
     return sorted(r.word for r in words)
 
 
-def _lit_char(ch: str) -> str:
-    return ch if ch.isalnum() else "\\x{%X}" % ord(ch)
-
-
-def _trie_pattern(words: list[str]) -> str:
-    trie: dict = {}
-    for w in words:
-        node = trie
-        for ch in w:
-            node = node.setdefault(ch, {})
-        node[""] = {}
-
-    def emit(node: dict) -> str:
-        alts = [_lit_char(ch) + emit(child) for ch, child in sorted(node.items()) if ch != ""]
-        if not alts:
-            return ""
-        group = "(?:" + "|".join(alts) + ")"
-        return group + "?" if "" in node else group
-
-    return emit(trie)
-
-
-def piece_match_regex(words: list[str]) -> str | None:
-    """Regex matching exactly the white-space pieces equal to one of ``words``.
+def stopword_hits(text: Column, words: list[str]) -> Column:
+    """Pieces (single white-space splits) equal to a listed word, repeats counted.
 
-    Words are laid out as a trie, so a match costs the length of the piece,
-    not the size of the list; lookarounds pin matches to whole pieces.  Words
-    that contain white space can never equal a piece and are left out; the
-    empty word is counted separately (see ``stopword_hits``).
+    The list becomes a hash set inside the expression, so each piece costs
+    one lookup; a word holding white space can never equal a piece, and the
+    empty word matches the empty pieces between adjacent separators.
     """
-    usable = [w for w in words if w and not (set(w) & WS_CHARS)]
-    if not usable:
-        return None
-    return f"(?<![^{WS_CLASS}])(?:{_trie_pattern(usable)})(?![^{WS_CLASS}])"
-
-
-def stopword_hits(text: Column, words: list[str]) -> Column:
-    """Pieces (single white-space splits) equal to a listed word, repeats counted."""
-    rx = piece_match_regex(words)
-    hits = F.regexp_count(text, F.lit(rx)) if rx else F.lit(0)
-    if "" in words:
-        hits = hits + F.regexp_count(text, F.lit(f"(?<![^{WS_CLASS}])(?![^{WS_CLASS}])"))
+    hits = F.size(F.filter(pieces(text), lambda p: p.isin(*words))) if words else F.lit(0)
     return F.when(text.isNotNull(), hits.cast("long"))
 
 
