@@ -145,3 +145,17 @@ def test_skipping_records_keeps_positions(tmp_path):
     with gzip.open(path, "rb") as fh:
         rows = list(iter_records(fh, "y", frozenset({"response"})))
     assert [(r[1], r[3]) for r in rows] == [(1, "response")]
+
+
+def test_listing_numbers_lines_across_splits(spark, tmp_path):
+    lines = [f"crawl/{i:05d}.warc.gz" for i in range(3000)]
+    path = tmp_path / "big.txt"
+    path.write_text("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        df = read_listing(spark, str(path))
+        assert df.rdd.getNumPartitions() > 1
+        got = [(r.line_no, r.archive_path) for r in df.orderBy("line_no").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == list(enumerate(lines))

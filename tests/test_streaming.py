@@ -62,3 +62,15 @@ def test_dedup_with_watermark_keeps_one_copy(spark, tmp_path):
     pq.write_table(rest, second)
     out = run_dedup(spark, str(src), str(tmp_path / "job"), event_time_slack="4 days")
     assert out.groupBy("record_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_rejected_records_are_kept_with_their_stage(spark, tmp_path):
+    from textmill.operators.records import write_rejected
+
+    records = spark.read.parquet(f"{ODD}/warc_records.parquet")
+    out = str(tmp_path / "rejected")
+    write_rejected(records, out)
+    kept = spark.read.parquet(out)
+    counts = {r.reject_stage: r.n_records for r in reject_report(records).collect() if r.reject_stage != "ok"}
+    assert {r.reject_stage: r["count"] for r in kept.groupBy("reject_stage").count().collect()} == counts
+    assert set(kept.columns) >= {"record_id", "archive_path", "record_pos", "payload", "reject_stage"}

@@ -40,6 +40,16 @@ def with_reject_stage(records: DataFrame) -> DataFrame:
     return response_records(records).withColumn("reject_stage", H.reject_stage())
 
 
+def write_rejected(records: DataFrame, path: str) -> None:
+    """Set the response records that fail a stage aside, whole, with their stage.
+
+    They are written as Parquet below ``path``, one folder per stage, so a
+    bad archive can be inspected or its records reprocessed later.
+    """
+    rejected = with_reject_stage(records).where(F.col("reject_stage") != H.STAGE_OK)
+    rejected.write.partitionBy("reject_stage").mode("overwrite").parquet(path)
+
+
 def reject_report(records: DataFrame) -> DataFrame:
     """How many response records fall out at each validation stage."""
     return (

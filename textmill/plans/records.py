@@ -14,7 +14,7 @@ from textmill.functions.entities import decode_html_references
 from textmill.functions.http import sniff_charset
 from textmill.operators import records as R
 from textmill.operators.tokens import KIND_CLOSE, KIND_OPEN, has_src, html_tokens, src_value
-from textmill.session import read_table
+from textmill.session import read_table, shared_scratch
 from textmill.sources.stopwords import stop_word_sets as _stop_word_sets
 
 
@@ -75,8 +75,14 @@ RECORD_REJECT_REPORT_SQL = f"""SELECT reject_stage, count(*) AS n_records FROM (
 
 
 def record_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many response records fall out at each validation stage."""
-    return R.reject_report(_records(spark, data_dir))
+    """How many response records fall out at each validation stage.
+
+    The rejected records themselves are set aside, with their stage, in a
+    folder below the session's checkpoint folder.
+    """
+    records = _records(spark, data_dir)
+    R.write_rejected(records, shared_scratch(spark, "rejected-records"))
+    return R.reject_report(records)
 
 
 REJECT_STAGE_BY_ARCHIVE_SQL = f"""SELECT archive_path, reject_stage, count(*) AS n_records FROM (
