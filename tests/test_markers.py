@@ -23,23 +23,23 @@ DROPPED = re.compile(DROPPED_ELEMENTS_RX.replace("(?is)", ""), re.I | re.S)
 class _Marks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.images, self.media, self.inside = [], [], None
+        self.images, self.media, self.opened, self.tick = [], [], {}, 0
 
     def handle_starttag(self, tag, attrs):
+        self.tick += 1
         src = next((v if v is not None else "" for k, v in attrs if k == "src"), None)
         if tag == "img" and src is not None:
             self.images.append(src)
-        if tag in ("video", "audio") and self.inside is None:
-            self.inside = tag
-        if tag == "source" and src is not None and self.inside:
-            self.media.append((self.inside, src))
+        if tag in ("video", "audio"):
+            self.opened[tag] = self.tick
+        if tag == "source" and src is not None and self.opened:
+            self.media.append((max(self.opened, key=self.opened.get), src))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if tag == self.inside:
-            self.inside = None
+        self.opened.pop(tag, None)
 
 
 def _parsed(body: str) -> _Marks:

@@ -78,6 +78,13 @@ def test_media_sources_only_in_named_walk(spark):
     assert shipped == []
 
 
+def test_media_marks_take_the_innermost_open_element(spark):
+    html = ('<html><body><p><video><audio><source src="a"></audio><source src="v"></video>'
+            '<source src="none"></p></body></html>')
+    df = spark.createDataFrame([(1, html)], "page_id long, html string")
+    assert [r.text for r in paragraphs(df, options=NAMED_WALK).collect()] == ["<AUDIO>a</AUDIO><VIDEO>v</VIDEO>"]
+
+
 def test_pseudo_heading_in_named_walk(spark):
     html = "<html><body><p><b>Bold title<br> </b>Body text follows here</p></body></html>"
     df = spark.createDataFrame([(1, html)], "page_id long, html string")

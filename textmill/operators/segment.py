@@ -47,6 +47,7 @@ from textmill.operators.tokens import (
     strip_dropped_elements,
     token_kind,
     NAME_RX,
+    enclosing_media,
 )
 
 KIND_END = "end"
@@ -337,11 +338,7 @@ def walk(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: WalkOpti
     seg_c = F.col("seg")
     level = [F.last(F.when(elem, seg_c), ignorenulls=True).over(before).alias("_prev_elem_seg")]
     if options.media_sources:
-        level.append(F.last(
-            F.when(is_open & name.isin("video", "audio"), name)
-            .when(is_close & name.isin("video", "audio"), F.lit("")),
-            ignorenulls=True,
-        ).over(before).alias("_media"))
+        level.append(enclosing_media(kind, name, before).alias("_media"))
     df = df.select("*", *level)
     first_elem = elem & ~F.coalesce(F.col("_prev_elem_seg") == seg_c, F.lit(False))
     df = df.withColumn("_ft", F.last(F.when(first_elem, F.struct(seg_c.alias("s"), name.alias("n"))),

@@ -88,3 +88,25 @@ def src_value(tok: F.Column) -> F.Column:
         F.regexp_extract(tok, SRC_ATTR_RX, 2),
         F.regexp_extract(tok, SRC_ATTR_RX, 3),
     )
+
+
+def enclosing_media(kind: F.Column, name: F.Column, before) -> F.Column:
+    """'video' or 'audio' when a row lies inside such an element, else null.
+
+    An element lasts from its start tag to the next end tag of the same name;
+    when a video and an audio element are both open, the one opened last
+    encloses the row. ``before`` is the page's window of the rows before.
+    """
+    def opened_at(media: str) -> F.Column:
+        state = F.last(
+            F.when((kind == KIND_OPEN) & (name == media), F.col("seq"))
+            .when((kind == KIND_CLOSE) & (name == media), F.lit(-1)),
+            ignorenulls=True,
+        ).over(before)
+        return F.when(state >= 0, state)
+
+    video, audio = opened_at("video"), opened_at("audio")
+    return (
+        F.when(video.isNotNull() & (audio.isNull() | (video > audio)), F.lit("video"))
+        .when(audio.isNotNull(), F.lit("audio"))
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from textmill.functions.entities import decode_html_references
 from textmill.functions.http import sniff_charset
 from textmill.operators import records as R
-from textmill.operators.tokens import KIND_CLOSE, KIND_OPEN, has_src, html_tokens, src_value
+from textmill.operators.tokens import KIND_OPEN, enclosing_media, has_src, html_tokens, src_value
 from textmill.session import read_table, shared_scratch
 from textmill.sources.stopwords import stop_word_sets as _stop_word_sets
 
@@ -175,11 +175,7 @@ def media_markers_named(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _body_tokens(spark, data_dir)
     page = Window.partitionBy("archive_path", "record_pos").orderBy("seq")
     kind, name = F.col("kind"), F.col("name")
-    state = F.last(
-        F.when((kind == KIND_OPEN) & name.isin("video", "audio"), name)
-        .when((kind == KIND_CLOSE) & name.isin("video", "audio"), F.lit("")),
-        ignorenulls=True,
-    ).over(page.rowsBetween(Window.unboundedPreceding, -1))
+    state = enclosing_media(kind, name, page.rowsBetween(Window.unboundedPreceding, -1))
     t = t.withColumn("media", state)
     marks = t.where((kind == KIND_OPEN) & (name == "source") & has_src(F.col("token"))
                     & F.col("media").isin("video", "audio"))
