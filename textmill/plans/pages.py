@@ -117,9 +117,17 @@ def _classified(spark: SparkSession, data_dir: str, preset: Preset) -> DataFrame
 
 
 def good_paragraph_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label h / l / p of every paragraph finally classed good (named preset)."""
-    c = _classified(spark, data_dir, NAMED)
-    return c.where(F.col("label").isNotNull()).select("page_id", "para_idx", "label", "text")
+    """Label h / l / p of every paragraph finally classed good, in both presets.
+
+    As shipped the path patterns never match, so every label is p; the named
+    preset labels headings h and list items l.
+    """
+    labelled = [
+        _classified(spark, data_dir, preset).where(F.col("label").isNotNull()).select(
+            F.lit(preset.name).alias("preset"), "page_id", "para_idx", "label", "text")
+        for preset in (AS_SHIPPED, NAMED)
+    ]
+    return labelled[0].unionByName(labelled[1])
 
 
 def heading_revision(spark: SparkSession, data_dir: str) -> DataFrame:
