@@ -152,3 +152,49 @@ def test_page_threshold_extract_matches_parser_model(spark):
         p.feed(DROPPED.sub("", text))
         p.close()
         assert got[pid] == _threshold_extract(p.chunks), pid
+
+
+class _Root(HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.root = False
+
+    def handle_starttag(self, tag, attrs):
+        self.root = True
+
+    def handle_startendtag(self, tag, attrs):
+        self.root = True
+
+    def handle_data(self, data):
+        if data.strip("\t\n\f\r "):
+            self.root = True
+
+
+@pytest.mark.parametrize("folder", FOLDERS, ids=os.path.basename)
+def test_rootless_bodies(spark, folder):
+    from textmill.plans.records import rootless_bodies
+
+    bodies = {(r.archive_path, r.record_pos): r.body for r in http_body_split(spark, folder).collect()}
+    got = {(r.archive_path, r.record_pos) for r in rootless_bodies(spark, folder).collect()}
+    want = set()
+    for key, body in bodies.items():
+        p = _Root()
+        p.feed(body)
+        p.close()
+        if not p.root:
+            want.add(key)
+    assert got == want
+
+
+def test_link_density_and_path_flags(spark):
+    from textmill.plans.pages import paragraph_flags, paragraph_link_density
+
+    for r in paragraph_link_density(spark, SMALL).collect():
+        assert r.length > 0
+        assert abs(r.link_density - r.linked_char_count / r.length) < 1e-6
+    for r in paragraph_flags(spark, SMALL).collect():
+        heading = re.search(r"(^h\d|\.h\d)", r.dom_path) is not None
+        assert r.heading_named == heading
+        assert r.bullet_named == (not heading and re.search(r"(^li|\.li)", r.dom_path) is not None)
+        assert r.select_named == (re.search(r"(^select|\.select)", r.dom_path) is not None)
+        assert not (r.heading_as_shipped or r.bullet_as_shipped or r.select_as_shipped)
