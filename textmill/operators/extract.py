@@ -4,7 +4,8 @@
 segmentation, features and context-free class, context revision, and the
 ordered concatenation of good paragraphs (each followed by one space).  All
 steps keep the page partitioning made once before the token explode, so the
-only exchange in the plan is that first repartition of the HTML.
+page work has a single exchange (the cut pages); with ``all_pages`` the page
+keys are then joined with the results.
 """
 
 from __future__ import annotations

@@ -22,8 +22,8 @@ elements are matched with their end tags per name with a clamped running
 count, so a stray end tag never closes anything.
 
 Everything is partitioned by the page key; after one hash repartition of
-the compact HTML, every window, explode and aggregation below runs inside
-the page's partition with no further exchange.
+the cut pages (token arrays), every explode, window and aggregation below
+runs inside the page's partition with no further exchange.
 """
 
 from __future__ import annotations
