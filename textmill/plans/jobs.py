@@ -20,7 +20,7 @@ from textmill.operators import records as R
 from textmill.operators.archives import listed_paths
 from textmill.operators.classify import AS_SHIPPED, Preset
 from textmill.operators.extract import extract_pages
-from textmill.session import bounded_broadcast, read_table, shared_scratch, spread
+from textmill.session import bounded_broadcast, read_table, shared_scratch, shuffle_partitions, spread
 from textmill.sinks.framed import write_framed_outputs
 from textmill.sinks.warc import write_warc_files
 from textmill.sources.warc import read_warc
@@ -63,7 +63,14 @@ def archive_extracts(spark: SparkSession, data_dir: str, preset: Preset = AS_SHI
 
 
 def _write_outputs(extracts: DataFrame, root: str) -> None:
-    ordered = extracts.repartition("output").sortWithinPartitions("output", "record_pos")
+    """One framed output folder per archive, records in file order.
+
+    Range partitioning on (output, record_pos) keeps each archive's records
+    in order across the part files of its folder and splits an archive that
+    holds a large share of all records over several tasks.
+    """
+    n = shuffle_partitions(extracts.sparkSession)
+    ordered = extracts.repartitionByRange(n, "output", "record_pos").sortWithinPartitions("output", "record_pos")
     write_framed_outputs(ordered, root, "output", "content")
 
 
