@@ -403,40 +403,41 @@ _ITEM_TYPE = (
 )
 
 
-def _item(role: int, k: Column, sub: Column, target: Column, nm: Column | None = None,
-          node: Column | None = None, linked: Column | None = None, tagc: Column | None = None,
-          ftag: Column | None = None, ebr: Column | None = None, ph: Column | None = None) -> Column:
-    def nz(c: Column | None, t: str) -> Column:
-        return (c if c is not None else F.lit(None)).cast(t)
-    return F.struct(
-        F.lit(role).alias("role"), k.cast("int").alias("k"), sub.cast("int").alias("sub"),
-        nz(nm, "string").alias("nm"), target.cast("long").alias("target"), nz(node, "string").alias("node"),
-        nz(linked, "long").alias("linked"), nz(tagc, "int").alias("tagc"), nz(ftag, "string").alias("ftag"),
-        nz(ebr, "boolean").alias("ebr"), nz(ph, "boolean").alias("ph"),
-    )
+# Fields of the items that one exploded row set carries: element pushes
+# (role 0), path queries (role 1) and paragraph nodes (role 2).
+_ITEM_FIELDS = (
+    ("role", "int"), ("k", "int"), ("sub", "int"), ("nm", "string"), ("target", "bigint"), ("node", "string"),
+    ("linked", "bigint"), ("tagc", "int"), ("ftag", "string"), ("ebr", "boolean"), ("ph", "boolean"),
+)
+
+
+def _item(**fields: str) -> str:
+    """SQL for one item struct; values are SQL expressions, missing fields null.
+
+    Items are written as SQL text so that each item list is one expression
+    built in one call, not dozens of column objects.
+    """
+    return "named_struct(" + ", ".join(
+        f"'{n}', CAST({fields.get(n, 'NULL')} AS {t})" for n, t in _ITEM_FIELDS) + ")"
 
 
-def _when_item(cond: Column, item: Column) -> Column:
-    return F.when(cond, F.array(item)).otherwise(F.array().cast(_ITEM_TYPE))
+def _when_item(cond: str, item: str) -> str:
+    return f"IF({cond}, array({item}), CAST(array() AS {_ITEM_TYPE}))"
 
 
-def _path_queries(cond: Column, target: Column, sub: int, plen: Column, ebr: Column | None = None,
-                  ph: Column | None = None) -> Column:
+def _path_queries(cond: str, target: str, sub: int, plen: str, ebr: str = "NULL", ph: str = "NULL") -> str:
     """Items asking for the ancestors at depths 0..plen (0 is a marker) at this row."""
-    return F.when(
-        cond,
-        F.transform(F.sequence(F.lit(0), plen.cast("int")),
-                    lambda k: _item(1, k, F.lit(sub), target, ebr=ebr, ph=ph)),
-    ).otherwise(F.array().cast(_ITEM_TYPE))
+    item = _item(role="1", k="k", sub=str(sub), target=target, ebr=ebr, ph=ph)
+    return f"IF({cond}, transform(sequence(0, CAST({plen} AS INT)), k -> {item}), CAST(array() AS {_ITEM_TYPE}))"
 
 
-def _as_of_ancestors(df: DataFrame, keys: list[str], items: Column) -> DataFrame:
+def _as_of_ancestors(df: DataFrame, keys: list[str], items: list[str]) -> DataFrame:
     """Explode items and resolve every path query: the ancestor at depth k of a
     row is the last element visited at depth k up to that row (per page and
     depth, ordered by position; element items sort before queries)."""
-    elem = F.col("handled") & (F.col("kind") == KIND_OPEN)
-    push = _when_item(elem, _item(0, F.col("depth"), F.lit(1), F.lit(None), nm=F.col("name")))
-    ex = df.select(*keys, "seq", F.explode(F.concat(push, items)).alias("it")).select(*keys, "seq", "it.*")
+    push = _when_item(f"handled AND kind = '{KIND_OPEN}'", _item(role="0", k="depth", sub="1", nm="name"))
+    every = F.expr("concat(" + ", ".join([push, *items]) + ")")
+    ex = df.select(*keys, "seq", F.explode(every).alias("it")).select(*keys, "seq", "it.*")
     by_depth = (
         Window.partitionBy(*keys, "k").orderBy("seq", "sub", "role")
         .rowsBetween(Window.unboundedPreceding, 0)
@@ -463,16 +464,13 @@ def paragraphs(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: Wa
     """
     keys = list(keys)
     w = walk(pages, keys, options, html)
-    node_row = F.col("node").isNotNull() | F.col("counts_tag")
-    items = F.concat(
-        _when_item(node_row, _item(2, F.lit(-1), F.lit(0), F.col("seg"), node=F.col("node"),
-                                   linked=F.col("linked"), tagc=F.col("counts_tag").cast("int"),
-                                   ftag=F.col("first_tag"))),
-        _path_queries(F.col("implied_ends_paragraph"), F.col("implied_ends_seg"), 0,
-                      F.col("implied_path_len"), ebr=F.lit(False), ph=F.lit(False)),
-        _path_queries(F.col("ends_paragraph"), F.col("ends_seg"), 1, F.col("end_path_len"),
-                      ebr=F.col("ended_by_br"), ph=F.col("pseudo_heading")),
-    )
+    items = [
+        _when_item("node IS NOT NULL OR counts_tag",
+                   _item(role="2", k="-1", sub="0", target="seg", node="node", linked="linked",
+                         tagc="CAST(counts_tag AS INT)", ftag="first_tag")),
+        _path_queries("implied_ends_paragraph", "implied_ends_seg", 0, "implied_path_len", ebr="false", ph="false"),
+        _path_queries("ends_paragraph", "ends_seg", 1, "end_path_len", ebr="ended_by_br", ph="pseudo_heading"),
+    ]
     ex = _as_of_ancestors(w, keys, items).where(F.col("role") > 0)
     is_node = F.col("role") == 2
     is_q = F.col("role") == 1
@@ -509,12 +507,11 @@ def text_node_paths(pages: DataFrame, keys: Sequence[str] = ("page_id",), html:
     """Dotted path of enclosing elements (root excluded) of every text node the walk visits."""
     keys = list(keys)
     w = walk(pages, keys, SHIPPED_WALK, html)
-    is_txt = F.col("handled") & (F.col("kind") == KIND_TEXT)
-    items = F.concat(
-        _when_item(is_txt, _item(2, F.lit(-1), F.lit(0), F.col("seq"), node=F.col("txt"),
-                                 tagc=F.col("depth"))),
-        _path_queries(is_txt, F.col("seq"), 0, F.col("depth") - 1),
-    )
+    is_txt = f"handled AND kind = '{KIND_TEXT}'"
+    items = [
+        _when_item(is_txt, _item(role="2", k="-1", sub="0", target="seq", node="txt", tagc="depth")),
+        _path_queries(is_txt, "seq", 0, "depth - 1"),
+    ]
     ex = _as_of_ancestors(w, keys, items).where(F.col("role") > 0)
     return ex.groupBy(*keys, F.col("target").cast("int").alias("seq")).agg(
         F.max(F.when(F.col("role") == 2, F.col("tagc"))).alias("depth"),
