@@ -99,7 +99,7 @@ def piece_count(text: Column) -> Column:
 
 def stopword_hits_by_join(df: DataFrame, keys: list[str], stop_words: DataFrame,
                           lang: str = DEFAULT_LANG, text: str = "text") -> DataFrame:
-    """``df`` with a ``stopword_count`` column, for lists too long for one regex.
+    """``df`` with a ``stopword_count`` column, for lists too long to inline as a set.
 
     Pieces are exploded, joined with the list (Spark picks a broadcast or a
     shuffle join from its size) and counted per key; the counts are joined
