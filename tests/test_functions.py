@@ -87,3 +87,14 @@ def test_framed_line_counts_bytes(spark):
 def test_charset_patterns(spark, body, charset):
     df = spark.createDataFrame([(body,)], "b string")
     assert df.select(sniff_charset(F.col("b")).alias("c")).first().c == charset
+
+
+def test_join_fallback_counts_like_the_inline_set(spark):
+    from tests.conftest import SMALL
+    from textmill.operators.classify import stop_list_words, stopword_hits_by_join
+
+    docs = spark.read.parquet(f"{SMALL}/documents.parquet").select("doc_id", "text")
+    stops = spark.read.parquet(f"{SMALL}/stop_words.parquet")
+    inline = docs.select("doc_id", stopword_hits(F.col("text"), stop_list_words(stops)).alias("n"))
+    joined = stopword_hits_by_join(docs, ["doc_id"], stops).select("doc_id", F.col("stopword_count").alias("n"))
+    assert sorted(map(tuple, inline.collect())) == sorted(map(tuple, joined.collect()))
