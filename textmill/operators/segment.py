@@ -98,8 +98,10 @@ SHIPPED_WALK = WalkOptions()
 NAMED_WALK = WalkOptions(collapse_space=True, media_sources=True, pseudo_headings=True)
 
 
-def _in(c: Column, names: frozenset[str]) -> Column:
-    return c.isin(*sorted(names))
+def _in(column: str, names: frozenset[str]) -> Column:
+    """``column IN (names…)`` as one SQL expression (a hash-set test once optimised)."""
+    listed = ", ".join(f"'{n}'" for n in sorted(names))
+    return F.expr(f"`{column}` IN ({listed})")
 
 
 def _is_tag(t: Column) -> Column:
@@ -175,14 +177,14 @@ def walk(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: WalkOpti
     kind, name, tok = F.col("kind"), F.col("name"), F.col("token")
     is_open, is_close, is_text = kind == KIND_OPEN, kind == KIND_CLOSE, kind == KIND_TEXT
     is_end = kind == KIND_END
-    void = _in(name, VOID_TAGS)
+    void = _in("name", VOID_TAGS)
     selfclosed = is_open & ~void & tok.endswith("/>")
     with_src = is_open & name.isin("img", "source") & has_src(tok)
     df = tokens.select(
         *keys, "seq", "kind", "name",
         (is_open & ~void & ~selfclosed & (name != "html")).alias("push"),
         selfclosed.alias("selfclosed"),
-        _in(name, BLOCK_TAGS).alias("is_block"),
+        _in("name", BLOCK_TAGS).alias("is_block"),
         (is_text & tok.rlike(f"^[{WS_CLASS}]*\\z")).alias("_blank"),
         F.when(is_text, F.coalesce(F.col("dtext"), tok)).alias("txt"),
         F.when(with_src, F.coalesce(F.col("dsrc"), src_value(tok))).alias("src"),
@@ -229,15 +231,15 @@ def walk(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: WalkOpti
     ooc = F.col("open_of_close")
 
     def closing(x: str, ep: Column, closers: frozenset[str], extra: Column) -> Column:
-        return ep.isNotNull() & ((is_close & (name == x)) | (is_open & _in(name, closers))
+        return ep.isNotNull() & ((is_close & (name == x)) | (is_open & _in("name", closers))
                                  | (matched & (ooc < ep)) | is_end | extra)
 
     p_ep, b_ep = F.col("_p_ep"), F.col("_b_ep")
     prev_tag = F.col("_prev_tag")
-    prev_block_like = prev_tag.isNull() | ((prev_tag != "#text") & ~_in(prev_tag, INLINE_TAGS))
+    prev_block_like = prev_tag.isNull() | ((prev_tag != "#text") & ~_in("_prev_tag", INLINE_TAGS))
     next_kind = F.col("_next_kind")
     next_block_like = (next_kind == KIND_END) | (
-        next_kind.isin(KIND_OPEN, KIND_CLOSE) & ~_in(F.col("_next_name"), INLINE_TAGS))
+        next_kind.isin(KIND_OPEN, KIND_CLOSE) & ~_in("_next_name", INLINE_TAGS))
     ignorable = F.col("_blank") & prev_block_like & next_block_like
     df = df.withColumns({
         "_p_closing": closing("p", p_ep, P_CLOSERS, F.lit(False)),
@@ -304,7 +306,7 @@ def walk(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: WalkOpti
     df = df.withColumns({
         "_i1": F.col("_p_implied_end").cast("int"),
         "_i2s": ((elem & is_block) | double_br | F.col("_block_end") | end_flush).cast("int"),
-        "_i3": (elem & is_block & (_in(name, VOID_TAGS) | F.col("selfclosed"))).cast("int"),
+        "_i3": (elem & is_block & (_in("name", VOID_TAGS) | F.col("selfclosed"))).cast("int"),
     })
     handled_len = F.when(elem, F.col("depth")).when(handled, F.col("depth") - 1)
     df = df.select(
