@@ -46,9 +46,8 @@ def _neighbours(df: DataFrame, group: list[str], order: str, lookups: dict[str,
     if bucket_width is None:
         asc = Window.partitionBy(*group).orderBy(F.col(order).asc()).rowsBetween(Window.unboundedPreceding, -1)
         desc = Window.partitionBy(*group).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, -1)
-        for name, (expr, after) in lookups.items():
-            df = df.withColumn(name, F.last(expr, ignorenulls=True).over(desc if after else asc))
-        return df
+        return df.select("*", *[F.last(expr, ignorenulls=True).over(desc if after else asc).alias(name)
+                                for name, (expr, after) in lookups.items()])
 
     df = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_width)))
     part = [*group, "_bucket"]
