@@ -80,6 +80,13 @@ def test_near_components(docs, size):
     assert {tuple(r) for r in near_dedup.near_components(docs, words=size).collect()} == expected_near(docs.collect(), size)
 
 
+def test_near_components_of_large_families(odd_docs, monkeypatch):
+    """With tiny limits every bucket is compared in several blocks."""
+    for name, value in (("FEW", 2), ("ASKERS", 2), ("MEMBERS", 3)):
+        monkeypatch.setattr(near_dedup, name, value)
+    assert {tuple(r) for r in near_dedup.near_components(odd_docs, words=2).collect()} == expected_near(odd_docs.collect(), 2)
+
+
 def test_near_links_that_only_a_third_document_makes(spark):
     """A chain in which each text differs a little more from the first."""
     words = [f"w{i}" for i in range(300)]

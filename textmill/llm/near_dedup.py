@@ -10,8 +10,8 @@ similar enough, and the rest are compared on their full shingle sets.
 Documents with equal sets are one class from the start and only its smallest
 id is compared.  In a bucket of candidates, all members are first compared
 with one of them; what is then still apart is compared with every member of
-other components, so no link is lost and no group is expanded into all its
-pairs.
+other components, in large buckets a block at a time, so no link is lost and
+no group is expanded into rows for all its pairs.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ BASE = 1.001
 LARGEST_REGISTER = (1 << 16) - 2
 # Log-likelihood that a pair may lose at the wanted similarity before it is dropped (five standard deviations).
 DOUBT = 12.5
+# Buckets of up to this many members are compared pair by pair, larger ones in blocks of these sizes.
+FEW, ASKERS, MEMBERS = 16, 256, 2048
 
 
 def shingles(text: bytes, size: int) -> np.ndarray:
@@ -120,6 +122,59 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(sketched, "id long, n long, digest binary, registers binary")
 
 
+def full_sets(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """``id`` and ``shingles`` of the documents whose ids are in the column ``needed``."""
+
+    def texts_as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                sets = [shingles(text.as_py(), words).view(np.int64) for text in part["text"]]
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
+
+    texts = docs.join(ids, docs["id"] == ids["needed"], "left_semi")
+    return stored(texts.mapInArrow(texts_as_sets, "id long, shingles array<long>"), "near-sets").dropDuplicates(["id"])
+
+
+def linked_in_blocks(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between large families' members that are still in different components.
+
+    ``members`` has the family (``main``, its largest component), ``id`` and
+    ``component``.  Members outside the largest component ask all members, a
+    block of askers and a block of members at a time.  Only links leave a
+    block.
+    """
+    place = F.xxhash64("id")
+    sizes = members.groupBy("main").agg(
+        F.ceil(F.count_if(F.col("component") != F.col("main")) / ASKERS).alias("ask_blocks"), F.ceil(F.count(F.lit(1)) / MEMBERS).alias("blocks"))
+    placed = stored(
+        members.join(sizes, "main").withColumn("ask", F.pmod(place, "ask_blocks")).withColumn("block", F.pmod(place, "blocks")), "near-families")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    asking = placed.where("component <> main").select("main", "ask", every("blocks").alias("block"), "id", "component", F.lit(True).alias("asks"))
+    asked = placed.select("main", every("ask_blocks").alias("ask"), "block", "id", "component", F.lit(False).alias("asks"))
+    sets = full_sets(placed.select(F.col("id").alias("needed")).distinct(), docs, words)
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        asks = table["asks"].to_numpy()
+        ids, component = table["id"].to_numpy(), table["component"].to_numpy()
+        shingles_ = table["shingles"].combine_chunks()
+        sizes = shingles_.value_lengths().to_numpy()
+        ends = np.cumsum(sizes)
+        codes = np.unique(shingles_.flatten().to_numpy(), return_inverse=True)[1]
+        has, links = np.zeros(len(codes), bool), []
+        for k in np.flatnonzero(asks):
+            own = codes[ends[k] - sizes[k] : ends[k]]
+            has[own] = True
+            common = np.add.reduceat(has[codes], ends - sizes, dtype=np.int64)
+            has[own] = False
+            close = ~asks & (component != component[k]) & (100 * common >= percent * (sizes + sizes[k] - common))
+            links += [(ids[k], i) for i in ids[close]]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": pa.array(a), "b": pa.array(b)})
+
+    return asking.union(asked).join(sets, "id").groupBy("main", "ask", "block").applyInArrow(compare, "a long, b long")
+
+
 def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full shingle sets are similar enough."""
 
@@ -131,13 +186,6 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
                 fits = pa.array(plausible(left, right, *sizes, percent / 100))
                 yield batch.select(["a", "b"]).filter(fits)
 
-    def texts_as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                sets = [shingles(text.as_py(), words).view(np.int64) for text in part["text"]]
-                yield pa.RecordBatch.from_arrays([part["id"], pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
-
     side = {c: classes.select(F.col("id").alias(c), F.col("n").alias(f"n{c}"), F.col("registers").alias(f"r{c}")) for c in "ab"}
     sized = pairs.join(side["a"], "a").join(side["b"], "b").where(
         # The smaller set can't be below the wanted share of the larger.
@@ -145,10 +193,7 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
     )
     likely = stored(sized.select("a", "b", "na", "nb", "ra", "rb").mapInArrow(kept, "a long, b long"), "near-likely")
     needed = stored(likely.select("a").union(likely.select("b")).distinct().toDF("needed"), "near-compared")
-    sets = stored(
-        docs.join(needed, docs["id"] == needed["needed"], "left_semi").mapInArrow(texts_as_sets, "id long, shingles array<long>"),
-        "near-sets",
-    ).dropDuplicates(["id"])
+    sets = full_sets(needed, docs, words)
     full = {c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab"}
     common = F.size(F.array_intersect("sa", "sb"))
     return (
@@ -185,23 +230,27 @@ def near_components(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     first = members.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     links = stored(confirmed(first, classes, texts, words, percent), "near-links")
     found = stored(components(links), "near-first-components")
+    placed = stored(
+        members.join(found, F.col("id") == F.col("node"), "left").select(
+            "bucket", "id", "pivot", F.coalesce("component", "id").alias("component")),
+        "near-placed",
+    )
 
     # What is still apart: members outside their bucket's largest component, against all outside their own.
-    placed = members.join(found, F.col("id") == F.col("node"), "left").select(
-        "bucket", "id", "pivot", F.coalesce("component", "id").alias("component"))
     parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
-    largest = stored(
-        parts.groupBy("bucket").agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.sum("size").alias("total"),
-                                    F.count(F.lit(1)).alias("parts")).where("parts > 1 and total > 2").select("bucket", "main"),
-        "near-open-buckets",
-    )
-    left_over = stored(placed.join(largest, "bucket"), "near-left-over")
-    apart = left_over.where("component <> main").select("bucket", F.col("id").alias("x"), F.col("component").alias("of_x"))
-    pairs = apart.join(left_over, "bucket").where(
+    main = F.max(F.struct("size", "component"))["component"]
+    open_ = parts.groupBy("bucket").agg(main.alias("main"), F.sum("size").alias("total"), F.count(F.lit(1)).alias("parts"))
+    open_ = stored(open_.where("parts > 1 and total > 2").select("bucket", "main", "total"), "near-open-buckets")
+    left_over = stored(placed.join(open_, "bucket"), "near-left-over")
+    few = left_over.where(F.col("total") <= FEW)
+    apart = few.where("component <> main").select("bucket", F.col("id").alias("x"), F.col("component").alias("of_x"))
+    pairs = apart.join(few, "bucket").where(
         # Pairs with the pivot are compared already; two members that are both apart meet once.
         "of_x <> component and x <> pivot and id <> pivot and (component = main or x < id)"
     )
     rest = pairs.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
+    many = left_over.where(F.col("total") > FEW).select("main", "id", "component").distinct()
+    links = links.union(stored(linked_in_blocks(many, texts, words, percent), "near-block-links"))
     links = links.union(stored(confirmed(rest, classes, texts, words, percent), "near-more-links"))
     found = stored(components(links), "near-components")
 
