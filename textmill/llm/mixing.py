@@ -66,28 +66,41 @@ def repeats(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total_share:
     own.  Texts without words have size 0 and follow their source's rate.
     ``max_repeats`` should be whole: then no document goes over it.
     """
+    sizes, targets = measured(docs, weights, total_share, max_repeats, id_col, text_col, source_col)
+    return sizes.join(targets, sizes["source"].eqNullSafe(targets["of_source"])).withColumn("copies", copies(F.col("id"), seed)).select(
+        F.col("id").alias(id_col), "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"),
+    )
+
+
+def measured(docs: DataFrame, weights: Sequence[float], total_share: float, max_repeats: float,
+             id_col: str, text_col: str, source_col: str) -> tuple[DataFrame, DataFrame]:
+    """The size of each document, and the targets of the sources."""
     sizes = stored(
         docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")),
         "mix-sizes",
     )
     targets = stored(source_targets(sizes, weights, total_share, max_repeats), "mix-targets")
+    return sizes, targets.withColumnRenamed("source", "of_source")
+
+
+def copies(id_: Column, seed: int) -> Column:
+    """How often a document with this id is taken at its source's ``rate``."""
     # 52 bits of the hash as a number from 0 up to 1, without 1.
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 12) / F.lit(float(1 << 52))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_), 12) / F.lit(float(1 << 52))
     whole = F.floor("rate")
-    copies = whole + F.when(draw < F.col("rate") - whole, 1).otherwise(0)
-    own = targets.withColumnRenamed("source", "of_source")
-    return sizes.join(own, sizes["source"].eqNullSafe(own["of_source"])).select(
-        F.col("id").alias(id_col), "source", "size", "source_size", "target",
-        copies.cast("long").alias("copies"), (copies * F.col("size")).cast("long").alias("taken"),
-    )
+    return (whole + F.when(draw < F.col("rate") - whole, 1).otherwise(0)).cast("long")
 
 
-def mixed(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with every row repeated as often as the mix takes it."""
-    taken = repeats(docs, id_col=id_col, **options).where("copies > 0")
-    times = stored(taken.groupBy(F.col(id_col).alias("taken_id")).agg(F.max("copies").alias("taken_copies")), "mix-copies")
+def mixed(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total_share: float = 1.5, max_repeats: float = 2,
+          id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 17) -> DataFrame:
+    """``docs`` with every row repeated as often as the mix takes it.
+
+    Only the table of sources is joined, so the texts stay where they are read.
+    """
+    _, targets = measured(docs, weights, total_share, max_repeats, id_col, text_col, source_col)
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     return (
-        docs.join(times, docs[id_col].eqNullSafe(times["taken_id"]))
-        .select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.explode(F.sequence(F.lit(1), times["taken_copies"])))
-        .select("row.*")
+        rows.join(targets, F.col("row")[source_col].eqNullSafe(F.col("of_source")))
+        .withColumn("copies", copies(F.col("row")[id_col], seed)).where("copies > 0")
+        .select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
     )
