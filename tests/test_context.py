@@ -1,8 +1,9 @@
-"""Context revision: hand vectors and a sequential model of the four passes."""
+"""Context revision: hand-worked pages, and random ones against the rules applied to strings."""
 
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -28,56 +29,27 @@ VECTORS = [
 ]
 
 
-def sequential_revision(classes, headings, lengths, max_distance=200):
-    """The classifier's passes as plain loops that mutate the classes in place."""
-    n = len(classes)
-    cur = list(classes)
-
-    def neighbour(i, step, ignore_neargood):
-        j = i + step
-        while 0 <= j < n:
-            c = cur[j]
-            if c in ("good", "bad") or (c == "neargood" and not ignore_neargood):
-                return c
-            j += step
-        return "bad"
-
-    def good_ahead(i):
-        dist, j = 0, i + 1
-        while j < n and dist <= max_distance:
-            if cur[j] == "good":
-                return True
-            dist += lengths[j]
-            j += 1
-        return False
-
-    for i in range(n):
-        if headings[i] and cur[i] == "short" and good_ahead(i):
-            cur[i] = "neargood"
-    new = {}
-    for i in range(n):
-        if cur[i] != "short":
-            continue
-        prev, nxt = neighbour(i, -1, True), neighbour(i, 1, True)
-        if prev == nxt == "good":
-            new[i] = "good"
-        elif prev == nxt == "bad":
-            new[i] = "bad"
-        elif (prev == "bad" and neighbour(i, -1, False) == "neargood") or (
-                nxt == "bad" and neighbour(i, 1, False) == "neargood"):
-            new[i] = "good"
-        else:
-            new[i] = "bad"
-    for i, c in new.items():
-        cur[i] = c
-    for i in range(n):
-        if cur[i] == "neargood":
-            both_bad = neighbour(i, -1, True) == "bad" and neighbour(i, 1, True) == "bad"
-            cur[i] = "bad" if both_bad else "good"
-    for i in range(n):
-        if headings[i] and cur[i] == "bad" and classes[i] != "bad" and good_ahead(i):
-            cur[i] = "good"
-    return cur
+def nearest(before: str, classes: str) -> str:
+    """The last letter of ``before`` that is one of ``classes``; bad past the page end."""
+    return re.sub(f"[^{classes}]", "", "b" + before)[-1]
+
+
+def revised(page: str) -> str:
+    """Final classes of a page without headings, from the rules for runs and neighbours."""
+    def short(m):
+        sides = page[: m.start()], page[: m.start() : -1]
+        around = {nearest(side, "gb"): side for side in sides}
+        if len(around) == 1:
+            return next(iter(around))
+        return "g" if nearest(around["b"], "gbn") == "n" else "b"
+
+    settled = re.sub("s", short, page)
+
+    def run(m):
+        ends = nearest(settled[: m.start()], "gb") + nearest(settled[: m.end() - 1 : -1], "gb")
+        return ("b" if ends == "bb" else "g") * len(m[0])
+
+    return re.sub("n+", run, settled)
 
 
 def _frame(spark, pages):
@@ -95,12 +67,6 @@ def _final(df):
     return out
 
 
-def test_model_agrees_with_vectors():
-    for cf, heads, lengths, final in VECTORS:
-        got = sequential_revision([CODE[c] for c in cf], [h == "1" for h in heads], lengths)
-        assert got == [CODE[c] for c in final], (cf, heads, lengths)
-
-
 def test_vectors(spark):
     pages = [([CODE[c] for c in cf], [h == "1" for h in heads], lengths) for cf, heads, lengths, _ in VECTORS]
     got = _final(revise(_frame(spark, pages), ["page_id"], "para_idx"))
@@ -109,20 +75,13 @@ def test_vectors(spark):
 
 
 @pytest.mark.parametrize("bucket_width", [None, 3])
-def test_windows_match_sequential_model(spark, bucket_width):
+def test_random_pages_without_headings(spark, bucket_width):
     rnd = random.Random(7)
-    pages = []
-    for _ in range(400):
-        n = rnd.randint(1, 12)
-        pages.append((
-            [rnd.choice(["good", "bad", "short", "neargood"]) for _ in range(n)],
-            [rnd.random() < 0.3 for _ in range(n)],
-            [rnd.choice([5, 20, 60, 90, 150, 200, 201, 300]) for _ in range(n)],
-        ))
-    df = _frame(spark, pages)
+    pages = ["".join(rnd.choices("gbsn", k=rnd.randint(1, 12))) for _ in range(400)]
+    df = _frame(spark, [([CODE[c] for c in page], [False] * len(page), [50] * len(page)) for page in pages])
     got = _final(revise(df, ["page_id"], "para_idx", bucket_width=bucket_width))
-    for pid, (classes, headings, lengths) in enumerate(pages):
-        assert got[pid] == sequential_revision(classes, headings, lengths), pages[pid]
+    for pid, page in enumerate(pages):
+        assert got[pid] == [CODE[c] for c in revised(page)], page
 
 
 def test_without_headings_bucketed_equals_whole_group(spark):

@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import gzip
+import io
 import os
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import ODD
 from textmill.sinks.framed import parse_framed, write_framed_outputs, write_framed_text
-from textmill.sinks.warc import write_warc_files
+from textmill.sinks.warc import _record_bytes, write_warc_files
 from textmill.sources.listing import clean_listing, read_listing
 from textmill.sources.stopwords import read_stop_lists
 from textmill.sources.warc import iter_records, read_warc
@@ -159,3 +162,22 @@ def test_listing_numbers_lines_across_splits(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == list(enumerate(lines))
+
+
+def test_record_cut_by_two_bytes_is_not_read():
+    """A made-up record that declares ten bytes and has eight."""
+    def read(payload):
+        row = SimpleNamespace(warc_type="response", record_id="<x>", warc_date=None, target_uri=None, content_length=10, payload=payload)
+        return [r[-1] for r in iter_records(io.BytesIO(_record_bytes(row)), "x")]
+
+    assert read(b"0123456789") == [b"0123456789"]
+    assert read(b"01234567") == []
+
+
+def test_read_errors_are_not_taken_for_the_end():
+    class Broken(io.BytesIO):
+        def readline(self, *args):
+            raise OSError("connection lost")
+
+    with pytest.raises(OSError, match="connection lost"):
+        list(iter_records(Broken(), "x"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions.entities import decode_html_references, decode_references
 from textmill.functions.http import sniff_charset
-from textmill.functions.text import WS_CHARS, framed_line, piece_count, trim_text
+from textmill.functions.text import WS_CHARS, framed_line, piece_count, trim_both, trim_both_punct, trim_right, trim_text
 from textmill.operators.classify import density, piece_count as regex_piece_count, stopword_hits
 
 WS_SPLIT = re.compile("[" + "".join(sorted(WS_CHARS)) + "]")
@@ -98,3 +98,14 @@ def test_join_fallback_counts_like_the_inline_set(spark):
     inline = docs.select("doc_id", stopword_hits(F.col("text"), stop_list_words(stops)).alias("n"))
     joined = stopword_hits_by_join(docs, ["doc_id"], stops).select("doc_id", F.col("stopword_count").alias("n"))
     assert sorted(map(tuple, inline.collect())) == sorted(map(tuple, joined.collect()))
+
+
+def test_very_long_decimal_reference():
+    assert decode_references("a&#" + "9" * 5000 + ";b&#" + "0" * 5000 + "65;") == "a\ufffdbA"
+
+
+def test_trims_skip_long_inner_blanks(spark):
+    """A million blanks inside a text take no time to speak of."""
+    text = "a" + " " * 1_000_000 + "b"
+    row = spark.createDataFrame([(f" {text} ",)], "t string").select(trim_both("t"), trim_right("t"), trim_both_punct("t")).first()
+    assert tuple(row) == (text, f" {text}", text)

@@ -6,6 +6,7 @@ import html
 import os
 import re
 from html.parser import HTMLParser
+from itertools import accumulate, dropwhile
 
 import pytest
 
@@ -111,26 +112,16 @@ WHITE_SPACE = "".join(sorted(WS_CHARS))
 
 
 def _threshold_extract(chunks):
+    """The threshold is the longest length that half of all bytes lie before, at least 100."""
     lengths = sorted((len(v.encode()) for k, v in chunks if k == "text"), reverse=True)
     total = sum(lengths)
-    if total < 2:
-        threshold = total
-    else:
-        i, before = 0, 0
-        while i < len(lengths) - 1 and before / total < 0.5:
-            before += lengths[i]
-            i += 1
-        threshold = max(lengths[i], 100)
-    out, kept = "", 0
-    for k, v in chunks:
-        if k == "text" and len(v.encode()) >= threshold:
-            out += f" {v} "
-            kept += 1
-        elif k == "img" and kept:
-            out += f" <IMAGE>{v}</IMAGE> "
-        elif k == "video" and kept:
-            out += f" <VIDEO>{v}</VIDEO> "
-    return len(lengths), total, threshold, out
+    before = accumulate(lengths, initial=0)
+    half = next((n for n, longer in zip(lengths, before) if 2 * longer >= total), min(lengths, default=0))
+    threshold = max(half, 100) if total > 1 else total
+    marked = {"text": "{}", "img": "<IMAGE>{}</IMAGE>", "video": "<VIDEO>{}</VIDEO>"}
+    chosen = [(k, v) for k, v in chunks if k != "text" or len(v.encode()) >= threshold]
+    from_first_text = dropwhile(lambda chunk: chunk[0] != "text", chosen)
+    return len(lengths), total, threshold, "".join(f" {marked[k].format(v)} " for k, v in from_first_text)
 
 
 def test_page_threshold_extract_matches_parser_model(spark):

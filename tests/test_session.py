@@ -1,17 +1,8 @@
-"""Session helpers: spreading small scans, bounded broadcasts, checkpoints, scratch folders."""
+"""Session helpers: bounded broadcasts, checkpoints, scratch folders."""
 
 from __future__ import annotations
 
-from textmill.session import bounded_broadcast, materialize, shared_scratch, shuffle_partitions, spread
-
-
-def test_spread_only_when_fewer_partitions_than_cores(spark):
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    assert spread(small, "id").rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread(wide, "id") is wide
-    assert sorted(r.id for r in spread(small, "id").collect()) == list(range(100))
+from textmill.session import bounded_broadcast, materialize, shared_scratch, shuffle_partitions
 
 
 def test_shuffle_partitions_at_least_one_per_core(spark):

@@ -43,7 +43,8 @@ def _replace(m: re.Match) -> str:
         digits = ref[1:].rstrip(";")
         if digits[0] in "xX":
             return _numeric(int(digits[1:], 16))
-        return _numeric(int(digits))
+        digits = digits.lstrip("0")
+        return _numeric(int(digits or "0") if len(digits) <= 7 else 0x110000)
     if ref in _NAMED:
         return _NAMED[ref]
     # Longest legacy name (listed without ';') that prefixes the run.

@@ -66,16 +66,16 @@ def trim_left(c: Column | str) -> Column:
 
 
 def trim_right(c: Column | str) -> Column:
-    return F.regexp_replace(col_(c), f"{WS_RUN}\\z", "")
+    return F.regexp_replace(col_(c), f"(?<![{WS_CLASS}]){WS_RUN}\\z", "")
 
 
 def trim_both(c: Column | str) -> Column:
-    return F.regexp_replace(col_(c), f"^{WS_RUN}|{WS_RUN}\\z", "")
+    return F.regexp_replace(col_(c), f"^{WS_RUN}|(?<![{WS_CLASS}]){WS_RUN}\\z", "")
 
 
 def trim_both_punct(c: Column | str) -> Column:
-    run = f"[{WS_CLASS}{PUNCT_CLASS}]+"
-    return F.regexp_replace(col_(c), f"^{run}|{run}\\z", "")
+    trimmed = f"[{WS_CLASS}{PUNCT_CLASS}]"
+    return F.regexp_replace(col_(c), f"^{trimmed}+|(?<!{trimmed}){trimmed}+\\z", "")
 
 
 def trim_text(c: Column | str, side: str = "b", punctuation: bool = False) -> Column:

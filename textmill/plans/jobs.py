@@ -20,7 +20,7 @@ from textmill.operators import records as R
 from textmill.operators.archives import listed_paths
 from textmill.operators.classify import AS_SHIPPED, Preset
 from textmill.operators.extract import extract_pages
-from textmill.session import bounded_broadcast, read_table, shared_scratch, shuffle_partitions, spread
+from textmill.session import bounded_broadcast, read_table, shared_scratch, shuffle_partitions
 from textmill.sinks.framed import write_framed_outputs
 from textmill.sinks.warc import write_warc_files
 from textmill.sources.warc import read_warc
@@ -39,7 +39,7 @@ def record_extracts(records: DataFrame, stop_words: DataFrame, preset: Preset =
     """
     responses = R.response_records(records.select("archive_path", "record_pos", "warc_type", "payload",
                                                   "content_length"))
-    staged = R.with_reject_stage(spread(responses, *KEYS))
+    staged = R.with_reject_stage(responses)
     ok = staged.where(F.col("reject_stage") == "ok")
     usable = R.http_bodies(ok).where(R.has_root(F.col("body"))).select(*KEYS, "body")
     return extract_pages(usable, stop_words, preset, KEYS, "body", all_pages=all_records)

@@ -57,21 +57,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(conf, spark.sparkContext.defaultParallelism)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` when its scan has fewer partitions than cores.
-
-    A corpus stored as a few large Parquet row groups scans in a few tasks,
-    and regex work per text would then use a few cores.  On a cluster the
-    scan already has many more splits than cores and ``df`` is returned as
-    it is, so no shuffle is added there.
-    """
-    spark = df.sparkSession
-    n = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= n:
-        return df
-    return df.repartition(n, *keys)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 

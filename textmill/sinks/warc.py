@@ -24,15 +24,15 @@ from pyspark.sql import functions as F
 def _record_bytes(row) -> bytes:
     lines = ["WARC/1.1", f"WARC-Type: {row.warc_type}", f"WARC-Record-ID: {row.record_id}"]
     if row.warc_date is not None and not pd.isna(row.warc_date):
-        ts = pd.Timestamp(row.warc_date)
-        if ts.tzinfo is not None:
-            ts = ts.tz_convert("UTC").tz_localize(None)
+        ts = pd.Timestamp(int(row.warc_date), unit="us")
         lines.append(f"WARC-Date: {ts.strftime('%Y-%m-%dT%H:%M:%S.%f')}Z")
     if row.target_uri is not None and not pd.isna(row.target_uri):
         lines.append(f"WARC-Target-URI: {row.target_uri}")
     lines.append(f"Content-Length: {int(row.content_length)}")
     head = ("\r\n".join(lines) + "\r\n\r\n").encode("utf-8")
-    return head + bytes(row.payload) + b"\r\n\r\n"
+    payload = bytes(row.payload)
+    # A record that was cut short has no end mark, so readers see that it is incomplete.
+    return head + payload + (b"\r\n\r\n" if len(payload) >= int(row.content_length) else b"")
 
 
 def _writer(root: str):
@@ -77,6 +77,8 @@ def write_warc_files(records: DataFrame, root: str) -> DataFrame:
     """
     cols = ["archive_path", "record_pos", "record_id", "warc_type", "target_uri", "warc_date",
             "content_length", "payload"]
-    ordered = records.select(*cols).repartition("archive_path").sortWithinPartitions("archive_path", "record_pos")
+    # Microseconds since 1970 are the same in every session time zone.
+    rows = records.withColumn("warc_date", F.unix_micros("warc_date")).select(*cols)
+    ordered = rows.repartition("archive_path").sortWithinPartitions("archive_path", "record_pos")
     return ordered.mapInPandas(_writer(root), "archive_path string, n_written long").where(
         F.col("archive_path").isNotNull())

@@ -90,13 +90,13 @@ def iter_records(stream, rel: str, types: frozenset[str] | None = None) -> Itera
                     return
                 if h in (b"\r\n", b"\n"):
                     break
-                name, _, value = h.decode("utf-8").partition(":")
+                name, _, value = h.decode("utf-8", "replace").partition(":")
                 headers[name.strip().lower()] = value.strip()
             length = int(headers.get("content-length", "0"))
             wanted = types is None or headers.get("warc-type") in types
             payload = stream.read(length) if wanted else b""
             got = len(payload) if wanted else _skip(stream, length)
-        except (EOFError, OSError, zlib.error):
+        except (EOFError, gzip.BadGzipFile, zlib.error):
             return
         if got < length:
             return

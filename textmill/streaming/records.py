@@ -33,9 +33,8 @@ def record_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1
     schema = read_table(spark, data_dir, "warc_records").schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", "warc_records*.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(data_dir)
+        .parquet(f"{data_dir}/warc_records*.parquet")
     )
 
 
