@@ -9,11 +9,12 @@ from html.parser import HTMLParser
 from itertools import accumulate, dropwhile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import MEDIUM, ODD, SMALL
 from textmill.functions.entities import decode_references
 from textmill.functions.text import WS_CHARS
-from textmill.operators.tokens import DROPPED_ELEMENTS_RX
+from textmill.operators.tokens import DROPPED_ELEMENTS_RX, has_src, src_value
 from textmill.plans.pages import entity_decode
 from textmill.plans.records import http_body_split, image_markers, media_markers_named
 
@@ -67,6 +68,22 @@ def test_image_and_media_marks(spark, folder):
     assert set(images) <= set(bodies) and set(media) <= set(bodies)
 
 
+def test_first_src_attribute(spark):
+    tags = {
+        '<img alt="use src=x.png here" src="real.png">': "real.png",
+        '<img alt="a"src="b.png">': "b.png",
+        "<img src=>": "",
+        "<IMG data-src=no SRC = 'yes' src=later>": "yes",
+        "<img src alt=x src=b>": "b",
+        "<img/src=a/b.png/>": "a/b.png/",
+        "<img data-src=no alt='src=no'>": None,
+        "<img " + "a=1 " * 5000 + "src=far>": "far",
+    }
+    df = spark.createDataFrame([(t,) for t in tags], "tag string")
+    got = df.select("tag", F.when(has_src(F.col("tag")), src_value(F.col("tag"))).alias("src")).collect()
+    assert {r.tag: r.src for r in got} == tags
+
+
 @pytest.mark.parametrize("folder", FOLDERS, ids=os.path.basename)
 def test_entity_decode_of_pages(spark, folder):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}

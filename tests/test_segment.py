@@ -48,6 +48,40 @@ def test_unclosed_paragraphs_are_closed_by_the_next_block(spark):
     assert got == [("one", "body.p"), ("two", "body.p"), ("head", "body.h2"), ("tail", "body.p")]
 
 
+# A page body with end tags left out, and the same body with every element closed.
+OPEN_AND_CLOSED = {
+    "option": ("<select><option>A<option>B</select><p>text</p>",
+               "<select><option>A</option><option>B</option></select><p>text</p>"),
+    "li": ("<ul><li>A<li>B</ul><footer>foot</footer>", "<ul><li>A</li><li>B</li></ul><footer>foot</footer>"),
+    "nested li": ("<ul><li>A<ul><li>B<li>C</ul><li>D</ul>tail<p>x",
+                  "<ul><li>A<ul><li>B</li><li>C</li></ul></li><li>D</li></ul>tail<p>x</p>"),
+    "a": ('<p><a name="t">Title</p><p>one</p>', '<p><a name="t">Title</a></p><p>one</p>'),
+    "a in a": ('<p><a href="x">one<a href="y">two</a>three</p>', '<p><a href="x">one</a><a href="y">two</a>three</p>'),
+    "td and tr": ("<table><tr><td>1<td><a>2<tr><th>3<td>4</table><p>x</p>",
+                  "<table><tr><td>1</td><td><a>2</a></td></tr><tr><th>3</th><td>4</td></tr></table><p>x</p>"),
+    "dd": ("<dl><dt>t<dd>d<dt>u<dd>e</dl>rest<p>x</p>", "<dl><dt>t</dt><dd>d</dd><dt>u</dt><dd>e</dd></dl>rest<p>x</p>"),
+    "hr": ("<p>one<hr>two<p>x", "<p>one</p><hr>two<p>x</p>"),
+    "stray end tags": ("<div>a</b></li>b</div></p></td><p>x</p>", "<div>ab</div><p>x</p>"),
+    "end tag in a cell": ("<div><table><tr><td>1</div>2</td></tr></table>3</div>",
+                          "<div><table><tr><td>12</td></tr></table>3</div>"),
+}
+
+
+def test_unclosed_elements_read_like_closed_ones(spark):
+    rows = [(name, k, f"<html><body>{body}</body></html>") for name, pair in OPEN_AND_CLOSED.items()
+            for k, body in enumerate(pair)]
+    df = spark.createDataFrame(rows, "example string, side int, html string")
+    got = {}
+    for r in paragraphs(df, ("example", "side")).orderBy("para_idx").collect():
+        got.setdefault((r.example, r.side), []).append(
+            (r.text, r.linked_char_count, r.tag_count, r.first_tag, r.dom_path))
+    for name in OPEN_AND_CLOSED:
+        assert got[name, 0] == got[name, 1], name
+    assert [p[0] for p in got["li", 0]] == ["A", "B"]
+    assert got["option", 0][-1] == ("text", 0, 0, "p", "body.p")
+    assert [p[1] for p in got["a", 0]] == [5, 0]
+
+
 def test_text_after_last_block_is_lost(spark):
     html = "<html><body><p>kept</p><footer>lost footer</footer></body></html>"
     df = spark.createDataFrame([(1, html)], "page_id long, html string")

@@ -9,17 +9,13 @@ token table of a page, ordered by token position:
 * link state    – ``last(<a> open / </a>)`` before a row;
 * segment id    – running count of flushes;
 * ``pre`` mode  – first element name of the segment;
-* element depth – running sum of opens and effective closes;
+* element depth – running sum of start and end tags;
 * paths         – an as-of lookup: the ancestor at depth *k* of a row is the
   last element opened at depth *k* before it (window per page and depth).
 
-HTML written by hand leaves ``<p>`` and bold runs unclosed.  The tree the
-extractor walks closes them implicitly; this is imitated for ``p`` and ``b``
-by per-element "epochs": an element opened at position *s* ends at the first
-later row that closes it (its own end tag, a start tag that implies its end,
-the end tag of an element opened before it, or the end of the page).  Other
-elements are matched with their end tags per name with a clamped running
-count, so a stray end tag never closes anything.
+HTML leaves many elements unclosed.  Before a page is exploded, its token array
+gets the missing end tags and loses the stray ones, so every element that the
+windows see is closed exactly once, inside its parent.
 
 Everything is partitioned by the page key; after one hash repartition of
 the cut pages (token arrays), every explode, window and aggregation below
@@ -34,6 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textmill.functions.elements import INLINE_TAGS, element_end_arrays
 from textmill.functions.entities import decode_html_reference_arrays
 from textmill.functions.text import WS_CLASS, WS_RUN
 from textmill.session import shuffle_partitions
@@ -63,21 +60,6 @@ VOID_TAGS = frozenset(
     "area base basefont br col embed frame hr img input isindex keygen link "
     "meta param source track wbr".split()
 )
-# Phrasing elements: blank text next to them is kept by the parser.
-INLINE_TAGS = frozenset(
-    "a abbr acronym b bdo big br button cite code del dfn em font i img input "
-    "ins kbd label map object q s samp select small span strike strong sub sup "
-    "textarea tt u var wbr".split()
-)
-# Start tags that end an open p element.
-P_CLOSERS = frozenset(
-    "address blockquote caption center col colgroup dd dir div dl dt fieldset "
-    "form h1 h2 h3 h4 h5 h6 hr li listing menu ol p pre table tbody td tfoot "
-    "th thead tr ul xmp".split()
-)
-# Start tags that end an open b element.
-B_CLOSERS = frozenset("p td th center".split())
-
 
 @dataclass(frozen=True)
 class WalkOptions:
@@ -108,20 +90,31 @@ def _is_tag(t: Column) -> Column:
     return t.rlike(r"^<[/!?]?[A-Za-z]") | t.startswith("<!--")
 
 
+def _tag_mark(tok: Column) -> Column:
+    """``name`` of a start tag, ``name/`` if it has no content, ``/name`` of an end tag, null for other tokens."""
+    name = F.lower(F.regexp_extract(tok, NAME_RX, 1))
+    bare = name.isin("html", *sorted(VOID_TAGS)) | tok.endswith("/>")
+    return F.when(tok.rlike("^</[A-Za-z]"), F.concat(F.lit("/"), name)).when(
+        tok.rlike("^<[A-Za-z]"), F.when(bare, F.concat(name, F.lit("/"))).otherwise(name))
+
+
 def _some(a: Column) -> Column:
     return F.when(F.exists(a, lambda x: x.isNotNull()), a)
 
 
 def page_tokens(pages: DataFrame, keys: Sequence[str], html: str = "html") -> DataFrame:
-    """Tokens of each page plus one ``end`` row after the last token.
-
-    Character references are decoded per page before the explode: text
-    tokens and ``img``/``source`` src values that hold ``&`` go through one
-    Arrow-batched call per page, the rest stay on the JVM.  The cut pages
-    are then hash-partitioned by key once, so the explode and all later
-    windows stay inside one partition per page (a Python step after the
-    shuffle would hide that partitioning from the planner and cost a second
-    exchange of the exploded rows).
+    """Tokens of each page, every element closed, plus one ``end`` row after the last token.
+
+    ``at`` is the place of a row's token in the page as written; an end tag
+    that was left out has the place of the token that it stands before.
+
+    Character references and element ends are worked out per page before
+    the explode: text tokens and ``img``/``source`` src values that hold
+    ``&``, and the names of tags, go through one Arrow-batched step, the rest
+    stays on the JVM.  The cut pages are then hash-partitioned by key once, so
+    the explode and all later windows stay inside one partition per page (a
+    Python step after the shuffle would hide that partitioning from the
+    planner and cost a second exchange of the exploded rows).
     """
     keys = list(keys)
     cut = F.regexp_extract_all(strip_dropped_elements(F.col(html)), F.lit(TOKEN_RX), 0)
@@ -134,6 +127,7 @@ def page_tokens(pages: DataFrame, keys: Sequence[str], html: str = "html") -> Da
         *keys, "_cut",
         decode_html_reference_arrays(_some(text_cand)).alias("_dtext"),
         decode_html_reference_arrays(_some(src_cand)).alias("_dsrc"),
+        element_end_arrays(F.transform("_cut", _tag_mark)).alias("_ends"),
     )
     end = F.array(F.lit(None).cast("string"))
     n = F.size("_cut")
@@ -142,14 +136,26 @@ def page_tokens(pages: DataFrame, keys: Sequence[str], html: str = "html") -> Da
         return F.concat(F.coalesce(F.col(a), F.array_repeat(F.lit(None).cast("string"), n)), end)
 
     zipped = F.arrays_zip(
-        F.concat(F.col("_cut"), end).alias("token"), padded("_dtext").alias("dtext"), padded("_dsrc").alias("dsrc"))
+        F.concat(F.col("_cut"), end).alias("token"), padded("_dtext").alias("dtext"), padded("_dsrc").alias("dsrc"),
+        F.col("_ends").alias("ends"))
+
+    def with_ends(z: Column, at: Column) -> Column:
+        def row(token: Column, dtext: Column, dsrc: Column) -> Column:
+            return F.struct(at.alias("at"), token.alias("token"), dtext.alias("dtext"), dsrc.alias("dsrc"))
+
+        null = F.lit(None).cast("string")
+        own = F.array(row(z["token"], z["dtext"], z["dsrc"]))
+        ends = F.transform(F.split(z["ends"], " "), lambda e: row(F.concat(F.lit("</"), e, F.lit(">")), null, null))
+        return F.when(z["token"].rlike("^</[A-Za-z]"), F.coalesce(ends, F.slice(own, 1, 0))).when(
+            z["ends"].isNull(), own).otherwise(F.concat(ends, own))
+
     exploded = staged.repartition(shuffle_partitions(pages.sparkSession), *keys).select(
-        *keys, F.posexplode(zipped).alias("seq", "z"))
+        *keys, F.posexplode(F.flatten(F.transform(zipped, with_ends))).alias("seq", "z"))
     tok = F.col("z.token")
     kind = F.when(tok.isNull(), F.lit(KIND_END)).otherwise(token_kind(tok))
     name = F.when(kind.isin(KIND_OPEN, KIND_CLOSE), F.lower(F.regexp_extract(tok, NAME_RX, 1)))
     return exploded.select(
-        *keys, F.col("seq").cast("int").alias("seq"), kind.alias("kind"), name.alias("name"),
+        *keys, F.col("seq").cast("int").alias("seq"), F.col("z.at").alias("at"), kind.alias("kind"), name.alias("name"),
         tok.alias("token"), F.col("z.dtext").alias("dtext"), F.col("z.dsrc").alias("dsrc"),
     )
 
@@ -158,31 +164,28 @@ def walk(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: WalkOpti
          html: str = "html") -> DataFrame:
     """Token rows with the walk state and the paragraph each row belongs to.
 
-    Output columns (besides keys, ``seq``, ``kind``, ``name``): ``handled``
-    (row is a tree node the walk visits), ``depth``, ``txt`` (decoded text of
-    text rows), ``node`` (text the row adds to its paragraph, or null),
-    ``linked`` (node bytes inside a link), ``seg`` (paragraph id),
-    ``ends_seg`` / ``implied_ends_seg`` (paragraph a flush at / just before
-    this row ends), ``ends_paragraph`` / ``implied_ends_paragraph`` (that
-    segment holds a node), ``end_path_len`` / ``implied_path_len`` (length of the
-    element path recorded by that flush), ``ended_by_br``, ``counts_tag``,
-    ``first_tag``, ``pseudo_heading``.
+    Output columns (besides keys, ``seq``, ``at``, ``kind``, ``name``):
+    ``handled`` (row is a tree node the walk visits), ``depth``, ``txt``
+    (decoded text of text rows), ``node`` (text the row adds to its paragraph,
+    or null), ``linked`` (node bytes inside a link), ``seg`` (paragraph id),
+    ``ends_seg`` (paragraph a flush at this row ends), ``ends_paragraph``
+    (that segment holds a node), ``end_path_len`` (length of the element path
+    recorded by that flush), ``ended_by_br``, ``counts_tag``, ``first_tag``,
+    ``pseudo_heading``.
 
     Window expressions that do not depend on each other are computed in the
-    same step, so the plan has about a dozen window levels over one sort of
-    the page, and only scalar columns (no tag text) are carried through them.
+    same step, all over one sort of the page, and only scalar columns (no tag
+    text) are carried through them.
     """
     keys = list(keys)
     tokens = page_tokens(pages, keys, html)
     kind, name, tok = F.col("kind"), F.col("name"), F.col("token")
     is_open, is_close, is_text = kind == KIND_OPEN, kind == KIND_CLOSE, kind == KIND_TEXT
-    is_end = kind == KIND_END
-    void = _in("name", VOID_TAGS)
-    selfclosed = is_open & ~void & tok.endswith("/>")
+    selfclosed = is_open & ~_in("name", VOID_TAGS) & tok.endswith("/>")
     with_src = is_open & name.isin("img", "source") & has_src(tok)
     df = tokens.select(
-        *keys, "seq", "kind", "name",
-        (is_open & ~void & ~selfclosed & (name != "html")).alias("push"),
+        *keys, "seq", "at", "kind", "name",
+        (is_open & ~_in("name", VOID_TAGS) & ~selfclosed & (name != "html")).alias("push"),
         selfclosed.alias("selfclosed"),
         _in("name", BLOCK_TAGS).alias("is_block"),
         (is_text & tok.rlike(f"^[{WS_CLASS}]*\\z")).alias("_blank"),
@@ -194,59 +197,30 @@ def walk(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: WalkOpti
     before = page.rowsBetween(Window.unboundedPreceding, -1)
     upto = page.rowsBetween(Window.unboundedPreceding, 0)
 
-    # End tags of names other than p and b are matched per name with a
-    # clamped running count: base = min(0, lowest count before the row).
-    # (Columns are added a window level at a time, several per call, which
-    # keeps the plan that Spark analyses per call small.)
-    by_name = Window.partitionBy(*keys, "name").orderBy("seq")
-    tagged = (is_open | is_close) & ~name.isin("p", "b") & (name != "html")
-    delta = F.when(tagged & push, 1).when(tagged & is_close, -1).otherwise(0)
-    df = df.withColumn("_p", F.sum(delta).over(by_name.rowsBetween(Window.unboundedPreceding, 0)))
-    base = F.least(F.lit(0), F.coalesce(F.min("_p").over(by_name.rowsBetween(Window.unboundedPreceding, -1)),
-                                        F.lit(0)))
-    df = df.withColumn("_base", base)
-    matched = tagged & is_close & (F.col("_p") >= F.col("_base"))
-    lvl = F.when(tagged & push, F.col("_p") - F.col("_base")).when(matched, F.col("_p") + 1 - F.col("_base"))
-    df = df.withColumns({"matched": matched, "_lvl": lvl})
-    # Open position of the element each matched end tag closes.
-    by_level = Window.partitionBy(*keys, "name", "_lvl").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    matched = F.col("matched")
-    ooc = F.when(matched, F.last(F.when(push, F.col("seq")), ignorenulls=True).over(by_level))
-
-    # Level: last p / b opened, style state, neighbouring tags.
+    # Level: style state, neighbouring tags, open elements.
+    def n_open(of: Column) -> Column:
+        change = F.when(of & push, 1).when(of & is_close, -1).otherwise(0)
+        return F.coalesce(F.sum(change).over(before), F.lit(0))
+
     df = df.select(
         "*",
-        ooc.alias("open_of_close"),
-    ).select(
-        "*",
-        F.last(F.when(push & (name == "p"), F.col("seq")), ignorenulls=True).over(before).alias("_p_ep"),
-        F.last(F.when(push & (name == "b"), F.col("seq")), ignorenulls=True).over(before).alias("_b_ep"),
-        F.coalesce(F.last(F.when(is_open & (name == "style"), True).when(is_close & (name == "style"), False),
-                          ignorenulls=True).over(before), F.lit(False)).alias("_in_style"),
+        (n_open(name == "style") > 0).alias("_in_style"),
         F.last(F.when(is_open | is_close, name).when(is_text, F.lit("#text")),
                ignorenulls=True).over(before).alias("_prev_tag"),
         F.lead("kind").over(page).alias("_next_kind"),
         F.lead("name").over(page).alias("_next_name"),
+        # Depth of an element that starts here (body = 1; the root element is not counted).
+        (n_open(F.lit(True)) + 1).alias("depth"),
+        *([(n_open(name == "b") > 0).alias("b_open_before")] if options.pseudo_headings else []),
     )
-    ooc = F.col("open_of_close")
-
-    def closing(x: str, ep: Column, closers: frozenset[str], extra: Column) -> Column:
-        return ep.isNotNull() & ((is_close & (name == x)) | (is_open & _in("name", closers))
-                                 | (matched & (ooc < ep)) | is_end | extra)
-
-    p_ep, b_ep = F.col("_p_ep"), F.col("_b_ep")
     prev_tag = F.col("_prev_tag")
     prev_block_like = prev_tag.isNull() | ((prev_tag != "#text") & ~_in("_prev_tag", INLINE_TAGS))
     next_kind = F.col("_next_kind")
     next_block_like = (next_kind == KIND_END) | (
         next_kind.isin(KIND_OPEN, KIND_CLOSE) & ~_in("_next_name", INLINE_TAGS))
     ignorable = F.col("_blank") & prev_block_like & next_block_like
-    df = df.withColumns({
-        "_p_closing": closing("p", p_ep, P_CLOSERS, F.lit(False)),
-        # A </p> of a paragraph opened before the bold run also ends the run.
-        "_b_closing": closing("b", b_ep, B_CLOSERS, is_close & (name == "p") & (p_ep < b_ep)),
-        "handled": (is_open & (name != "html")) | (is_text & ~F.col("_in_style") & ~ignorable),
-    })
+    df = df.withColumn(
+        "handled", (is_open & (name != "html")) | (is_text & ~F.col("_in_style") & ~ignorable))
     handled = F.col("handled")
     elem = handled & is_open
     nonblank_text = handled & is_text & ~F.col("_blank")
@@ -256,84 +230,45 @@ def walk(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: WalkOpti
     # Level: running counts and break / link state.
     br_event = F.when(elem & (name == "br"), True).when(elem & ~is_block, False).when(nonblank_text, False)
     link_event = (F.when(elem & (name == "a") & ~F.col("selfclosed"), True)
-                  .when((matched & (name == "a")) | (elem & (name == "a") & F.col("selfclosed")), False))
+                  .when((is_close | F.col("selfclosed")) & (name == "a"), False))
     df = df.select(
         "*",
-        F.sum(F.col("_p_closing").cast("int")).over(upto).alias("_p_cnt"),
-        F.sum(F.col("_b_closing").cast("int")).over(upto).alias("_b_cnt"),
         F.coalesce(F.last(br_event, ignorenulls=True).over(before), F.lit(False)).alias("br_before"),
         F.coalesce(F.last(link_event, ignorenulls=True).over(before), F.lit(False)).alias("link_before"),
         F.last(F.when(elem, name), ignorenulls=True).over(before).alias("_prev_elem"),
         F.coalesce(F.sum(solid.cast("int")).over(before), F.lit(0)).alias("_cs"),
-        F.sum(F.when(push & is_block & (name != "p"), 1).when(matched & is_block, -1).otherwise(0))
-        .over(upto).alias("_block_level"),
+        F.coalesce(F.last(F.when(elem, F.col("depth")).when(handled, F.col("depth") - 1), ignorenulls=True)
+                   .over(before), F.lit(0)).alias("_path_len"),
     )
-    # Level: counts at the epoch openings -> is p / b open before the row.
-    df = df.select(
-        "*",
-        F.last(F.when(push & (name == "p"), F.col("_p_cnt")), ignorenulls=True).over(before).alias("_p_at"),
-        F.last(F.when(push & (name == "b"), F.col("_b_cnt")), ignorenulls=True).over(before).alias("_b_at"),
-    )
-
-    def open_before(x: str) -> Column:
-        return F.col(f"_{x}_ep").isNotNull() & (
-            (F.col(f"_{x}_cnt") - F.col(f"_{x}_closing").cast("int")) == F.coalesce(F.col(f"_{x}_at"), F.lit(0)))
-
-    p_ends = F.col("_p_closing") & open_before("p")
-    b_ends = F.col("_b_closing") & open_before("b")
-    p_explicit = p_ends & is_close & (name == "p")
-    b_explicit = b_ends & is_close & (name == "b")
-    own = F.when(push, 1).when(matched | p_explicit | b_explicit, -1).otherwise(0)
-    implied = (p_ends & ~p_explicit).cast("int") + (b_ends & ~b_explicit).cast("int")
-    df = df.withColumns({
-        "p_open_before": open_before("p"),
-        "b_open_before": open_before("b"),
-        "_own": own,
-        "_implied": implied,
-        "_p_implied_end": p_ends & ~p_explicit & ~is_end,
-        "_block_end": (matched & is_block) | p_explicit,
-    })
 
-    # Level: element depth (body = 1; the root element is not counted).
-    depth = F.sum(F.col("_own") - F.col("_implied")).over(upto) - F.col("_own") + 1
-    df = df.withColumn("depth", depth)
-
-    # Flushes: (1) implied end of an open p before the row, (2) the row's own
-    # flush, (3) end of a void or self-closed block right after the row.
+    # Flushes: (1) the row's own flush, (2) end of a void or self-closed block
+    # right after the row.
     br_before = F.col("br_before")
     double_br = elem & (name == "br") & br_before
-    end_flush = is_end & ((F.col("_block_level") > 0) | F.col("p_open_before"))
     df = df.withColumns({
-        "_i1": F.col("_p_implied_end").cast("int"),
-        "_i2s": ((elem & is_block) | double_br | F.col("_block_end") | end_flush).cast("int"),
-        "_i3": (elem & is_block & (_in("name", VOID_TAGS) | F.col("selfclosed"))).cast("int"),
+        "_own": (((elem | is_close) & is_block) | double_br).cast("int"),
+        "_after": (elem & is_block & (_in("name", VOID_TAGS) | F.col("selfclosed"))).cast("int"),
     })
-    handled_len = F.when(elem, F.col("depth")).when(handled, F.col("depth") - 1)
-    df = df.select(
-        "*",
-        (F.sum(F.col("_i1") + F.col("_i2s")).over(upto)
-         + F.coalesce(F.sum("_i3").over(before), F.lit(0))).alias("_seg0"),
-        F.coalesce(F.sum(F.col("_i1") + F.col("_i2s") + F.col("_i3")).over(before), F.lit(0)).alias("_seg0_before"),
-        F.coalesce(F.last(handled_len, ignorenulls=True).over(before), F.lit(0)).alias("implied_path_len"),
-    )
+
+    def segments(own: Column) -> list[Column]:
+        """The segment of a row, and the one that a flush at the row ends."""
+        after = F.coalesce(F.sum("_after").over(before), F.lit(0))
+        upto_row = F.sum(own).over(upto) + after
+        return [upto_row.alias("seg"), (upto_row - own).alias("_seg_before")]
+
+    df = df.select("*", *segments(F.col("_own")))
 
     if options.pseudo_headings:
         # Blank text right after a <br> inside an open bold run, when the
         # segment holds exactly one node (the bold text) so far.
         cand = blank_text & br_before & (F.col("_prev_elem") == "br") & F.col("b_open_before")
-        df = df.withColumn("_seg0_first", F.coalesce(F.lag("_seg0").over(page) != F.col("_seg0"), F.lit(True)))
-        df = df.withColumn("_base_cs", F.last(F.when(F.col("_seg0_first"), F.col("_cs")), ignorenulls=True).over(upto))
-        ph = cand & ((F.col("_cs") - F.col("_base_cs")) == 1)
-        df = df.withColumns({"pseudo_heading": ph, "_i2": F.col("_i2s") + ph.cast("int")})
-        df = df.select(
-            "*",
-            (F.sum(F.col("_i1") + F.col("_i2")).over(upto)
-             + F.coalesce(F.sum("_i3").over(before), F.lit(0))).alias("seg"),
-            F.coalesce(F.sum(F.col("_i1") + F.col("_i2") + F.col("_i3")).over(before), F.lit(0)).alias("_seg_before"),
-        )
+        df = df.withColumn("_seg_first", F.coalesce(F.lag("seg").over(page) != F.col("seg"), F.lit(True)))
+        df = df.withColumn("_base_cs", F.last(F.when(F.col("_seg_first"), F.col("_cs")), ignorenulls=True).over(upto))
+        df = df.withColumn("pseudo_heading", cand & ((F.col("_cs") - F.col("_base_cs")) == 1))
+        df = df.withColumn("_own", F.col("_own") + F.col("pseudo_heading").cast("int"))
+        df = df.drop("seg", "_seg_before").select("*", *segments(F.col("_own")))
     else:
-        df = df.withColumns({"pseudo_heading": F.lit(False), "_i2": F.col("_i2s"), "seg": F.col("_seg0"),
-                             "_seg_before": F.col("_seg0_before")})
+        df = df.withColumn("pseudo_heading", F.lit(False))
 
     # Paragraph-level state on the same ordering: first element of the
     # segment (m_tag), pre mode, whether the segment has nodes yet.
@@ -377,24 +312,20 @@ def walk(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: WalkOpti
     own_self = elem & (is_block | double_br)
     df = df.withColumns({
         "node": node,
-        "implied_ends_seg": F.when(F.col("_i1") > 0, F.col("_seg_before")),
-        "ends_seg": F.when(F.col("_i2") > 0, F.col("_seg_before") + F.col("_i1")),
+        "ends_seg": F.when(F.col("_own") > 0, F.col("_seg_before")),
     })
     # Most flushes end a segment with no node (a block start right after a
     # block end); only flushes that end a paragraph need its path.
     last_node_seg = F.last(F.when(F.col("node").isNotNull(), seg_c), ignorenulls=True).over(before)
     df = df.withColumn("_last_node_seg", last_node_seg)
     return df.select(
-        *keys, "seq", "kind", "name", "push", "selfclosed", "is_block", "txt", "src", "matched", "handled",
-        "br_before", "link_before", "p_open_before", "b_open_before", "depth", "implied_path_len",
-        "pseudo_heading", "seg", "first_tag", "node", "implied_ends_seg", "ends_seg",
+        *keys, "seq", "at", "kind", "name", "txt", "handled", "depth", "pseudo_heading", "seg", "first_tag", "node",
+        "ends_seg",
         F.when(nonblank_text & F.col("link_before"), F.octet_length("node")).otherwise(0).alias("linked"),
         (elem & ~is_block & ~double_br).alias("counts_tag"),
         F.coalesce(F.col("_last_node_seg") == F.col("ends_seg"), F.lit(False)).alias("ends_paragraph"),
-        F.coalesce(F.col("_last_node_seg") == F.col("implied_ends_seg"), F.lit(False)).alias(
-            "implied_ends_paragraph"),
         F.when(own_self, F.col("depth")).when(F.col("pseudo_heading"), F.col("depth") - 1)
-        .otherwise(F.col("implied_path_len")).alias("end_path_len"),
+        .otherwise(F.col("_path_len")).alias("end_path_len"),
         double_br.alias("ended_by_br"),
     )
 
@@ -470,7 +401,6 @@ def paragraphs(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: Wa
         _when_item("node IS NOT NULL OR counts_tag",
                    _item(role="2", k="-1", sub="0", target="seg", node="node", linked="linked",
                          tagc="CAST(counts_tag AS INT)", ftag="first_tag")),
-        _path_queries("implied_ends_paragraph", "implied_ends_seg", 0, "implied_path_len", ebr="false", ph="false"),
         _path_queries("ends_paragraph", "ends_seg", 1, "end_path_len", ebr="ended_by_br", ph="pseudo_heading"),
     ]
     ex = _as_of_ancestors(w, keys, items).where(F.col("role") > 0)
@@ -511,8 +441,8 @@ def text_node_paths(pages: DataFrame, keys: Sequence[str] = ("page_id",), html:
     w = walk(pages, keys, SHIPPED_WALK, html)
     is_txt = f"handled AND kind = '{KIND_TEXT}'"
     items = [
-        _when_item(is_txt, _item(role="2", k="-1", sub="0", target="seq", node="txt", tagc="depth")),
-        _path_queries(is_txt, "seq", 0, "depth - 1"),
+        _when_item(is_txt, _item(role="2", k="-1", sub="0", target="at", node="txt", tagc="depth")),
+        _path_queries(is_txt, "at", 0, "depth - 1"),
     ]
     ex = _as_of_ancestors(w, keys, items).where(F.col("role") > 0)
     return ex.groupBy(*keys, F.col("target").cast("int").alias("seq")).agg(

@@ -72,9 +72,15 @@ def tag_balance(tokens: DataFrame, keys: Sequence[str] = ("page_id",)) -> DataFr
     )
 
 
-# An attribute named src: blanks, '=', blanks, then a double-quoted,
+# The first attribute named src that has a value: the tag's name, any other
+# attributes one after another, then src, '=' and a double-quoted,
 # single-quoted or unquoted value.
-SRC_ATTR_RX = r"""(?i)[\t\n\f\r /]src[\t\n\f\r ]*=[\t\n\f\r ]*(?:"([^"]*)"|'([^']*)'|([^\t\n\f\r >]+))"""
+_BLANKS = r"[\t\n\f\r ]*+"
+SRC_ATTR_RX = (
+    r"(?i)^<[a-z][^\t\n\f\r />]*+"
+    rf"""(?:[\t\n\f\r /]++|(?!src{_BLANKS}=)[^\t\n\f\r />][^\t\n\f\r />=]*+(?:{_BLANKS}={_BLANKS}(?:"[^"]*+"|'[^']*+'|[^\t\n\f\r >]*+))?+)*+"""
+    rf"""src{_BLANKS}={_BLANKS}(?:"([^"]*)"|'([^']*)'|([^\t\n\f\r >]*))"""
+)
 
 
 def has_src(tok: F.Column) -> F.Column:
