@@ -5,12 +5,15 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import SMALL
+from textmill.operators.archives import output_names
 from textmill.operators.classify import AS_SHIPPED, NAMED
 from textmill.operators.documents import derive_stop_lists
 from textmill.operators.extract import classified_paragraphs, extract_pages, extract_responses
+from textmill.plans import jobs
 from textmill.plans.jobs import archive_extracts, run_incremental
 from textmill.sinks.framed import parse_framed
 
@@ -59,16 +62,79 @@ def test_response_strings(spark):
     assert got == {1: "Main text here. "}
 
 
-def test_incremental_rerun_redoes_nothing(spark, tmp_path):
-    root = str(tmp_path / "run")
-    first = run_incremental(spark, SMALL, root)
-    files = sorted(glob.glob(os.path.join(root, "extract", "output=*", "part-*")))
-    before = {f: open(f, "rb").read() for f in files}
-    assert first > 0 and run_incremental(spark, SMALL, root) == 0
-    assert {f: open(f, "rb").read() for f in files} == before
-    texts = [t for data in before.values() for t in parse_framed(data)]
-    want = archive_extracts(spark, SMALL).select("content").collect()
-    assert sorted(texts) == sorted(r.content.encode() for r in want)
+def _outputs(root):
+    """The bytes of every framed output below a run's folder."""
+    out = {}
+    for f in sorted(glob.glob(os.path.join(root, "extract", "output=*", "part-*"))):
+        folder = os.path.basename(os.path.dirname(f))
+        out[folder] = out.get(folder, b"") + open(f, "rb").read()
+    return out
+
+
+@pytest.fixture(scope="module")
+def working_folder(spark, tmp_path_factory):
+    """One archive's records dealt over five archives: one is finished, two share a file name."""
+    folder = str(tmp_path_factory.mktemp("crawl"))
+    paths = ["a/0.warc.gz", "a/1.warc.gz", "b/1.warc.gz", "a/3.warc.gz", "a/4.warc.gz"]
+    records = spark.read.parquet(f"{SMALL}/warc_records.parquet")
+    records = records.where(F.col("archive_path") == records.agg(F.min("archive_path")).first()[0])
+    dealt = F.element_at(F.array(*map(F.lit, paths)), (F.pmod(F.xxhash64("record_pos"), F.lit(5)) + 1).cast("int"))
+    records = records.withColumn("archive_path", dealt)
+    records.write.parquet(f"{folder}/warc_records.parquet")
+    spark.read.parquet(f"{SMALL}/stop_words.parquet").write.parquet(f"{folder}/stop_words.parquet")
+    spark.createDataFrame(list(enumerate(paths)), "line_no long, archive_path string").write.parquet(f"{folder}/archive_listing.parquet")
+    finished = output_names(spark.read.parquet(f"{folder}/archive_listing.parquet")).where(F.col("archive_path") == paths[0])
+    finished.select(F.col("output_name").alias("file_path"), F.lit(7).cast("long").alias("byte_size"),
+                    F.current_timestamp().alias("modified_at")).write.parquet(f"{folder}/local_files.parquet")
+    return folder
+
+
+def test_incremental_run_survives_a_stop(spark, tmp_path, monkeypatch, working_folder):
+    whole, stopped = str(tmp_path / "whole"), str(tmp_path / "stopped")
+    n = run_incremental(spark, working_folder, whole, groups=2)
+    assert n > 0 and run_incremental(spark, working_folder, whole, groups=2) == 0
+    write, calls = jobs._write_outputs, []
+
+    def stop_at_second(extracts, root):
+        calls.append(root)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        write(extracts, root)
+
+    monkeypatch.setattr(jobs, "_write_outputs", stop_at_second)
+    with pytest.raises(KeyboardInterrupt):
+        run_incremental(spark, working_folder, stopped, groups=2)
+    monkeypatch.undo()
+    assert 0 < run_incremental(spark, working_folder, stopped, groups=2) < n
+    assert _outputs(stopped) == _outputs(whole)
+
+    # Every text of an archive without a finished extract is there, those of archives that share a name too.
+    finished = {r.file_path for r in spark.read.parquet(f"{working_folder}/local_files.parquet").collect()}
+    want = [r.content.encode() for r in archive_extracts(spark, working_folder).select("output", "content").collect()
+            if f"extract/{r.output}" not in finished]
+    assert sorted(t for data in _outputs(whole).values() for t in parse_framed(data)) == sorted(want)
+
+
+def test_incremental_extract_lists_old_and_new_outputs(spark, working_folder):
+    rows = jobs.incremental_archive_extract(spark, working_folder).collect()
+    listing = output_names(spark.read.parquet(f"{working_folder}/archive_listing.parquet")).collect()
+    assert sorted(r.output_name for r in rows) == sorted({r.output_name for r in listing})
+    assert [r.output_bytes for r in rows if not r.made_now] == [7]
+
+
+def test_latest_text_by_url(spark):
+    got = {r.target_uri: r for r in jobs.latest_text_by_url(spark, SMALL).collect()}
+    records = spark.read.parquet(f"{SMALL}/warc_records.parquet")
+    texts = {(r.archive_path, r.record_pos): r.content
+             for r in archive_extracts(spark, SMALL, paths=records.select("archive_path").distinct()).collect()}
+    want = {}
+    for r in records.where("target_uri is not null").select("target_uri", "warc_date", "archive_path", "record_pos").collect():
+        if (r.archive_path, r.record_pos) in texts:
+            rank = (-r.warc_date.timestamp(), r.archive_path, r.record_pos)
+            want[r.target_uri] = min(want.get(r.target_uri, rank), rank)
+    assert want and got.keys() == want.keys()
+    for uri, (_, path, pos) in want.items():
+        assert (got[uri].archive_path, got[uri].record_pos, got[uri].content) == (path, pos, texts[path, pos])
 
 
 def test_bucketed_top_words_equal_plain_ranking(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions.text import framed_line
 from textmill.operators import documents as D
-from textmill.session import read_table, shared_scratch
+from textmill.session import read_table, shared_folder, shared_scratch
 from textmill.sinks.framed import write_framed_outputs, write_framed_text
 
 # Unicode White_Space as a regex class, for the SQL statements.
@@ -173,7 +173,11 @@ SELECT source, 'extract/' || source || '_extract' AS output_name,
 
 
 def page_good_text_framed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page contents per source as framed lines, written one output per source."""
+    """Page contents per source as framed lines, written one output per source.
+
+    Outputs go to ``page-extracts`` below the shared checkpoint folder; a rerun
+    replaces the outputs that it writes and leaves others as they are.
+    """
     content = D.source_good_text(D.revised_documents(_docs(spark, data_dir), _stops(spark, data_dir)))
     framed = content.select(
         "source",
@@ -182,7 +186,7 @@ def page_good_text_framed(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat(F.col("source"), F.lit("_extract")).alias("output"),
         "content",
     )
-    write_framed_outputs(framed, shared_scratch(spark, "page-extracts"), "output", "content")
+    write_framed_outputs(framed, shared_folder(spark, "page-extracts"), "output", "content")
     return framed.select("source", "output_name", "line")
 
 

@@ -4,23 +4,25 @@
 records → validation stages → HTTP bodies → paragraphs, classes, context →
 main text per record.  ``archive_text_extract`` also writes one framed text
 output per archive; ``incremental_archive_extract`` processes only archives
-that have no finished output yet, so a rerun after a stop redoes nothing
-that is done and ends with the same outputs.
+that have no finished output yet, a group of outputs at a time, so a rerun
+after a stop redoes at most one group and ends with the same outputs.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.functions.text import file_name, name_stem
 from textmill.operators import records as R
-from textmill.operators.archives import listed_paths
+from textmill.operators.archives import EXTRACT_DIR, listed_paths, output_names
 from textmill.operators.classify import AS_SHIPPED, Preset
 from textmill.operators.extract import extract_pages
-from textmill.session import bounded_broadcast, read_table, shared_scratch, shuffle_partitions
+from textmill.session import read_table, shared_scratch, shuffle_partitions
 from textmill.sinks.framed import write_framed_outputs
 from textmill.sinks.warc import write_warc_files
 from textmill.sources.warc import read_warc
@@ -45,32 +47,27 @@ def record_extracts(records: DataFrame, stop_words: DataFrame, preset: Preset =
     return extract_pages(usable, stop_words, preset, KEYS, "body", all_pages=all_records)
 
 
-# Listings name one archive per line; up to this many paths are broadcast to
-# select the records of listed archives, beyond it the selection is a join.
-MAX_BROADCAST_PATHS = 2_000_000
-
-
 def archive_extracts(spark: SparkSession, data_dir: str, preset: Preset = AS_SHIPPED,
                      paths: DataFrame | None = None) -> DataFrame:
     """Non-empty main text of every response of the listed archives (or of ``paths``)."""
     if paths is None:
         paths = listed_paths(read_table(spark, data_dir, "archive_listing"))
     records = read_table(spark, data_dir, "warc_records")
-    wanted = bounded_broadcast(paths.select("archive_path"), MAX_BROADCAST_PATHS)
-    mine = records.join(wanted, "archive_path", "left_semi")
+    mine = records.join(paths.select("archive_path"), "archive_path", "left_semi")
     out = record_extracts(mine, read_table(spark, data_dir, "stop_words"), preset, all_records=False)
     return out.withColumn("output", F.concat(name_stem(file_name("archive_path")), F.lit("_extract")))
 
 
 def _write_outputs(extracts: DataFrame, root: str) -> None:
-    """One framed output folder per archive, records in file order.
+    """One framed output folder per archive name, records in file order.
 
-    Range partitioning on (output, record_pos) keeps each archive's records
-    in order across the part files of its folder and splits an archive that
-    holds a large share of all records over several tasks.
+    Archives of different folders can have the same name; their records then
+    follow each other in one output.  Range partitioning keeps an output's
+    records in order across the part files of its folder and splits an
+    archive that holds a large share of all records over several tasks.
     """
-    n = shuffle_partitions(extracts.sparkSession)
-    ordered = extracts.repartitionByRange(n, "output", "record_pos").sortWithinPartitions("output", "record_pos")
+    n, order = shuffle_partitions(extracts.sparkSession), ("output", *KEYS)
+    ordered = extracts.repartitionByRange(n, *order).sortWithinPartitions(*order)
     write_framed_outputs(ordered, root, "output", "content")
 
 
@@ -96,47 +93,100 @@ def extract_bytes_per_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_pages"), F.sum("n_bytes").cast("long").alias("extract_bytes"))
 
 
-def run_incremental(spark: SparkSession, data_dir: str, root: str, preset: Preset = AS_SHIPPED) -> int:
-    """Process the listed archives that have no finished output under ``root``.
+def latest_text_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each URL's latest capture that has any.
 
-    Outputs go to ``root/extract`` (one folder per archive, replaced on
-    rerun); after they are committed, the processed archive paths are
-    appended to ``root/done``.  A stop between the two steps only makes the
-    next run redo (and overwrite) those archives.  Returns the number of
-    archives processed in this run.
+    Captures of one time are told apart by archive path, then position.  The
+    latest capture of a URL is chosen without its text; texts are joined to
+    the chosen ones only.  The result is written as a table and read back.
     """
-    done_path = os.path.join(root, "done")
-    listing = read_table(spark, data_dir, "archive_listing")
-    todo = listed_paths(listing)
+    root = shared_scratch(spark, "latest-text")
+    captures, latest_path = os.path.join(root, "captures"), os.path.join(root, "latest")
+    paths = read_table(spark, data_dir, "warc_records").select("archive_path").distinct()
+    archive_extracts(spark, data_dir, paths=paths).select(*KEYS, "n_bytes", "content").write.parquet(captures)
+    texts = spark.read.parquet(captures)
+    records = R.response_records(read_table(spark, data_dir, "warc_records")).where(F.col("target_uri").isNotNull())
+    newest_first = F.struct((-F.unix_micros("warc_date")).alias("age"), *KEYS, "warc_date")
+    latest = (
+        records.select(*KEYS, "target_uri", "warc_date").join(texts.select(*KEYS), list(KEYS), "left_semi")
+        .groupBy("target_uri").agg(F.min(newest_first).alias("capture"))
+        .select("target_uri", "capture.warc_date", *(f"capture.{k}" for k in KEYS))
+    )
+    latest.join(texts, list(KEYS)).select("target_uri", "warc_date", *KEYS, "n_bytes", "content").write.parquet(latest_path)
+    return spark.read.parquet(latest_path)
+
+
+def _if_written(load: Callable[[], DataFrame]) -> DataFrame | None:
+    """The files that ``load`` reads, or None where nothing was written yet."""
     try:
-        done = spark.read.parquet(done_path).select("archive_path")
-        todo = todo.join(done, "archive_path", "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+        return load()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    todo = todo.cache()
-    n = todo.count()
-    if n:
-        extracts = archive_extracts(spark, data_dir, preset, paths=todo)
-        _write_outputs(extracts, os.path.join(root, "extract"))
-        todo.write.mode("append").parquet(done_path)
-    todo.unpersist()
-    return n
+        return None
+
+
+def _unfinished(spark: SparkSession, data_dir: str, done_path: str) -> DataFrame:
+    """Listed archives (``archive_path``, ``output_name``) whose output is not finished.
+
+    An output is finished when the working folder already holds its extract,
+    or when an earlier run noted all its archives in ``done_path``.  Archives
+    that share an output are redone together.
+    """
+    archives = output_names(read_table(spark, data_dir, "archive_listing")).select("archive_path", "output_name")
+    present = read_table(spark, data_dir, "local_files").where(F.col("file_path").startswith(EXTRACT_DIR))
+    archives = archives.join(present, archives["output_name"] == present["file_path"], "left_anti")
+    done = _if_written(lambda: spark.read.parquet(done_path))
+    if done is None:
+        return archives
+    missing = archives.join(done, "archive_path", "left_anti").select("output_name").distinct()
+    return archives.join(missing, "output_name", "left_semi")
+
+
+def run_incremental(spark: SparkSession, data_dir: str, root: str, preset: Preset = AS_SHIPPED, groups: int = 4) -> int:
+    """Process the listed archives that have no finished output under ``root``.
+
+    Outputs go to ``root/extract`` (one folder per archive name, replaced on
+    rerun).  They are made in ``groups`` parts; once a part's outputs are
+    committed, its archive paths are added to ``root/done``, so that a stop
+    costs the current part only.  More groups lose less, but each reads the
+    record table once.  Returns the number of archives processed in this run.
+    """
+    done_path, scratch = os.path.join(root, "done"), shared_scratch(spark, "incremental-run")
+    todo_path = os.path.join(scratch, "todo")
+    group = F.pmod(F.xxhash64("output_name"), F.lit(groups)).alias("part")
+    _unfinished(spark, data_dir, done_path).select("archive_path", group).write.parquet(todo_path)
+    todo = spark.read.parquet(todo_path)
+    for part in sorted(r["part"] for r in todo.select("part").distinct().collect()):
+        paths = todo.where(F.col("part") == part).select("archive_path")
+        table = os.path.join(scratch, f"extracts-{part}")
+        archive_extracts(spark, data_dir, preset, paths=paths).write.parquet(table)
+        _write_outputs(spark.read.parquet(table), os.path.join(root, "extract"))
+        paths.write.mode("append").parquet(done_path)
+    return todo.count()
 
 
 def incremental_archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restartable extraction: a first run does every archive, a rerun finds nothing to do.
+    """Restartable extraction: the extracts of the working folder once every archive is done.
 
-    Returns the finished outputs (one row per output file: archive output
-    name, bytes) after both runs.
+    Extracts that the folder already holds stay as they are, the others are
+    made; a second run finds nothing to do.  One row per output: its name, its
+    size, and whether this job made it.
     """
     root = shared_scratch(spark, "incremental")
-    first = run_incremental(spark, data_dir, root)
-    second = run_incremental(spark, data_dir, root)
-    outputs = spark.read.option("wholetext", "true").text(os.path.join(root, "extract"))
-    return outputs.groupBy("output").agg(
-        F.sum(F.octet_length("value")).cast("long").alias("output_bytes"),
-    ).withColumn("archives_first_run", F.lit(first)).withColumn("archives_second_run", F.lit(second))
+    run_incremental(spark, data_dir, root)
+    if run_incremental(spark, data_dir, root):
+        raise RuntimeError("a rerun found archives to do again")
+    extracts = os.path.join(root, "extract")
+    present = output_names(read_table(spark, data_dir, "archive_listing")).select("output_name").distinct().join(
+        read_table(spark, data_dir, "local_files"), F.col("output_name") == F.col("file_path"))
+    finished = present.select("output_name", F.col("byte_size").cast("long").alias("output_bytes"), F.lit(False).alias("made_now"))
+    files = _if_written(lambda: spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(extracts))
+    if files is None:
+        return finished
+    folder = F.regexp_extract(F.url_decode("path"), "/output=([^/]*)/[^/]*$", 1)
+    made = files.groupBy(F.concat(F.lit(EXTRACT_DIR), folder).alias("output_name")).agg(F.sum("length").alias("output_bytes"))
+    return finished.union(made.where(F.col("output_name") != EXTRACT_DIR).withColumn("made_now", F.lit(True)))
 
 
 def warc_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def shared_scratch(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for this run below the cluster's shared checkpoint dir.
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """The folder ``name`` below the cluster's shared checkpoint dir, the same in every run.
 
-    Intermediate files (stream checkpoints, written archive files, lineage
-    cuts) must live on storage every executor can reach, so the folder is
-    taken from ``spark.checkpoint.dir``; the library never falls back to a
-    machine-local temporary folder.
+    Written files must live on storage every executor can reach, so the
+    folder is taken from ``spark.checkpoint.dir``; the library never falls
+    back to a machine-local temporary folder.
     """
     base = spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
@@ -28,7 +27,12 @@ def shared_scratch(spark: SparkSession, purpose: str) -> str:
             "(for example an HDFS or object-store folder) before running jobs "
             "that write intermediate files"
         )
-    return os.path.join(base.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(base.rstrip("/"), name)
+
+
+def shared_scratch(spark: SparkSession, purpose: str) -> str:
+    """A fresh shared folder for this run's intermediate files (stream checkpoints, lineage cuts)."""
+    return shared_folder(spark, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
