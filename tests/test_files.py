@@ -181,3 +181,23 @@ def test_read_errors_are_not_taken_for_the_end():
 
     with pytest.raises(OSError, match="connection lost"):
         list(iter_records(Broken(), "x"))
+
+
+def test_unreadable_headers_cost_one_record_and_cuts_are_told():
+    # Made-up records: bad length, bad date, Latin-1 address, no fields, then one cut by a byte.
+    def record(fields, payload=b"ab"):
+        return b"WARC/1.1\r\n" + fields + b"\r\n" + payload + b"\r\n\r\n"
+
+    data = (record(b"WARC-Record-ID: 1\r\nContent-Length: x2\r\n") + record(b"WARC-Record-ID: 2\r\nContent-Length: 2\r\nWARC-Date: soon\r\n")
+            + record(b"WARC-Record-ID: 3\r\nContent-Length: 2\r\nWARC-Target-URI: http://x/\xe9\r\n") + record(b"", b"")
+            + record(b"WARC-Record-ID: 4\r\nContent-Length: 2\r\n"))
+    for size, ending in [(len(data), (4, False, None, None, None)), (len(data) - 5, (3, True, "4", 2, 1)),
+                         (len(data) - 6, (3, True, "4", 2, 0)), (len(data) - 8, (3, True, "4", 2, 0))]:
+        end = []
+        ids = [r[2] for r in iter_records(io.BufferedReader(io.BytesIO(data[:size])), "a", end=end)]
+        assert ids == ["2", "3", None] + ["4"] * (size == len(data))
+        assert end == [ending]
+    packed = gzip.compress(data)
+    end = []
+    list(iter_records(gzip.open(io.BytesIO(packed[:-20])), "a", end=end))
+    assert end[0][1]

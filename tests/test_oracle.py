@@ -15,6 +15,7 @@ import pandas as pd
 import pytest
 
 from tests.conftest import ODD, SMALL
+from textmill.plans import jobs
 from textmill.plans import archives as A
 from textmill.plans import documents as D
 from textmill.plans import pages as P
@@ -43,6 +44,7 @@ CASES = {
     "interrupted_downloads": (A.interrupted_downloads, A.INTERRUPTED_DOWNLOADS_SQL),
     "stale_extracts": (A.stale_extracts, A.STALE_EXTRACTS_SQL),
     "unread_listed_archives": (A.unread_listed_archives, A.UNREAD_LISTED_ARCHIVES_SQL),
+    "archive_end_report": (jobs.archive_end_report, jobs.ARCHIVE_END_REPORT_SQL),
     "unlisted_record_archives": (A.unlisted_record_archives, A.UNLISTED_RECORD_ARCHIVES_SQL),
     "response_records": (R.response_records, R.RESPONSE_RECORDS_SQL),
     "utf8_responses": (R.utf8_responses, R.UTF8_RESPONSES_SQL),

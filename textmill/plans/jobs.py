@@ -25,7 +25,7 @@ from textmill.operators.extract import extract_pages
 from textmill.session import read_table, shared_scratch, shuffle_partitions
 from textmill.sinks.framed import write_framed_outputs
 from textmill.sinks.warc import write_warc_files
-from textmill.sources.warc import read_warc
+from textmill.sources.warc import read_archive_ends, read_warc
 
 KEYS = ("archive_path", "record_pos")
 
@@ -194,3 +194,23 @@ def warc_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     root = shared_scratch(spark, "warc-files")
     write_warc_files(read_table(spark, data_dir, "warc_records"), root).collect()
     return read_warc(spark, root)
+
+
+ARCHIVE_END_REPORT_SQL = """WITH r AS (
+  SELECT *, octet_length(payload) AS present FROM warc_records
+), c AS (
+  SELECT archive_path, min(record_pos) AS cut_pos FROM r WHERE present < content_length GROUP BY archive_path
+)
+SELECT r.archive_path, count(*) FILTER (c.cut_pos IS NULL OR r.record_pos < c.cut_pos) AS n_complete,
+       c.cut_pos IS NOT NULL AS ended_early,
+       min(r.record_id) FILTER (r.record_pos = c.cut_pos) AS cut_record_id,
+       min(r.content_length) FILTER (r.record_pos = c.cut_pos) AS declared_bytes,
+       min(r.present) FILTER (r.record_pos = c.cut_pos) AS present_bytes
+FROM r LEFT JOIN c ON r.archive_path = c.archive_path GROUP BY r.archive_path, c.cut_pos"""
+
+
+def archive_end_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each archive file ended, so that files cut short can be fetched again."""
+    root = shared_scratch(spark, "warc-files")
+    write_warc_files(read_table(spark, data_dir, "warc_records"), root).collect()
+    return read_archive_ends(spark, root)

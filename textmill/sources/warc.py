@@ -6,7 +6,9 @@ followed by ``Content-Length`` bytes of payload.  The source makes one input
 partition per file and streams it: one record is held in memory at a time,
 so archive size does not matter.  A file that ends inside a record (a
 truncated download) stops cleanly there: the records before it are
-returned, the cut record and anything after it are not.
+returned, the cut record and anything after it are not.  ``read_archive_ends``
+tells how each file ended.  A record with an unreadable header is passed over;
+errors of the storage fail the task.
 
     spark.dataSource.register(WarcDataSource)
     spark.read.format("warc").load(root)
@@ -38,6 +40,13 @@ WARC_SCHEMA = (
 )
 
 
+END_SCHEMA = (
+    "archive_path string, n_complete bigint, ended_early boolean, cut_record_id string, "
+    "declared_bytes bigint, present_bytes bigint"
+)
+CUT_FILE = (EOFError, gzip.BadGzipFile, zlib.error)
+
+
 class _File(InputPartition):
     def __init__(self, path: str, rel: str):
         super().__init__(rel)
@@ -45,70 +54,81 @@ class _File(InputPartition):
         self.rel = rel
 
 
-def _parse_date(value: str) -> dt.datetime:
-    v = value.strip()
-    if v.endswith("Z"):
-        v = v[:-1] + "+00:00"
-    return dt.datetime.fromisoformat(v)
-
-
-# Payload bytes of skipped records are read and dropped in pieces of this size.
-SKIP_CHUNK = 1 << 20
-
-
-def _skip(stream, length: int) -> int:
-    """Read and drop ``length`` bytes; returns how many were there."""
-    done = 0
-    while done < length:
-        piece = stream.read(min(SKIP_CHUNK, length - done))
-        if not piece:
-            break
-        done += len(piece)
-    return done
+def _parse_date(value: str | None) -> dt.datetime | None:
+    """The time of a header, null if it can't be read."""
+    try:
+        return dt.datetime.fromisoformat(value.strip()) if value else None
+    except ValueError:
+        return None
+
+
+# Payloads are read in pieces of at most this size.
+CHUNK = 1 << 20
+
+
+def _payload(stream, length: int, keep: bool) -> tuple[bytes, int]:
+    """The next ``length`` bytes (empty unless ``keep``) and how many of them the file holds."""
+    pieces, got = [], 0
+    try:
+        while got < length and (piece := stream.read1(min(CHUNK, length - got))):
+            got += len(piece)
+            if keep:
+                pieces.append(piece)
+    except CUT_FILE:
+        pass
+    return b"".join(pieces), got
+
+
+def _headers(stream) -> tuple[dict[str, str] | None, bool]:
+    """The header fields of the next record and whether they are complete; None at the end of the file."""
+    headers: dict[str, str] = {}
+    started = False
+    try:
+        while line := stream.readline():
+            if not started:
+                started = line.startswith(b"WARC/")
+            elif line in (b"\r\n", b"\n"):
+                return headers, True
+            else:
+                name, _, value = line.decode("utf-8", "replace").partition(":")
+                headers[name.strip().lower()] = value.strip()
+    except CUT_FILE:
+        return headers, False
+    return (headers, False) if started else (None, True)
 
 
-def iter_records(stream, rel: str, types: frozenset[str] | None = None) -> Iterator[tuple]:
+def iter_records(stream, rel: str, types: frozenset[str] | None = None, end: list | None = None) -> Iterator[tuple]:
     """Records of one decompressed WARC stream, stopping at a truncated record.
 
     With ``types``, records of other types are skipped without keeping
-    their payload (they still count in ``record_seq``).
+    their payload (they still count in ``record_seq``).  ``end`` receives how
+    the stream ended: complete records, whether it was cut, and the cut
+    record's id, declared and present bytes.
     """
-    seq = 0
-    while True:
-        try:
-            line = stream.readline()
-            while line in (b"\r\n", b"\n"):
-                line = stream.readline()
-            if not line:
-                return
-            if not line.startswith(b"WARC/"):
-                return
-            headers: dict[str, str] = {}
-            while True:
-                h = stream.readline()
-                if not h:
-                    return
-                if h in (b"\r\n", b"\n"):
-                    break
-                name, _, value = h.decode("utf-8", "replace").partition(":")
-                headers[name.strip().lower()] = value.strip()
-            length = int(headers.get("content-length", "0"))
+    seq, ending = 0, None
+    while ending is None:
+        headers, complete = _headers(stream)
+        if headers is None:
+            ending = (False, None, None, None)
+            break
+        declared = headers.get("content-length", "0")
+        length = int(declared) if declared.isascii() and declared.isdigit() else None
+        if not complete:
+            ending = (True, headers.get("warc-record-id"), length if "content-length" in headers else None, 0)
+        elif length is not None:
             wanted = types is None or headers.get("warc-type") in types
-            payload = stream.read(length) if wanted else b""
-            got = len(payload) if wanted else _skip(stream, length)
-        except (EOFError, gzip.BadGzipFile, zlib.error):
-            return
-        if got < length:
-            return
-        if not wanted:
+            payload, got = _payload(stream, length, wanted)
+            if got < length:
+                ending = (True, headers.get("warc-record-id"), length, got)
+                break
+            if wanted:
+                yield (
+                    rel, seq, headers.get("warc-record-id"), headers.get("warc-type"), headers.get("warc-target-uri"),
+                    _parse_date(headers.get("warc-date")), length, payload,
+                )
             seq += 1
-            continue
-        date = headers.get("warc-date")
-        yield (
-            rel, seq, headers.get("warc-record-id"), headers.get("warc-type"), headers.get("warc-target-uri"),
-            _parse_date(date) if date else None, length, payload,
-        )
-        seq += 1
+    if end is not None:
+        end.append((seq, *ending))
 
 
 class _Reader(DataSourceReader):
@@ -133,6 +153,19 @@ class _Reader(DataSourceReader):
             yield from iter_records(raw, partition.rel, self.types)
 
 
+class _EndReader(_Reader):
+    """Reader of one row per archive that says how the file ended."""
+
+    def read(self, partition: _File) -> Iterator[tuple]:
+        if partition.path:
+            end: list[tuple] = []
+            opener = gzip.open if partition.path.endswith(".gz") else open
+            with opener(partition.path, "rb") as raw:
+                for _ in iter_records(raw, partition.rel, frozenset(), end):
+                    pass
+            yield (partition.rel, *end[0])
+
+
 class _FilteringReader(_Reader):
     """Reader that also takes over record-type filters (Spark only accepts a
     reader with ``pushFilters`` when Python filter pushdown is enabled)."""
@@ -160,9 +193,11 @@ class WarcDataSource(DataSource):
         return "warc"
 
     def schema(self) -> str | StructType:
-        return WARC_SCHEMA
+        return END_SCHEMA if self.options.get("rows") == "ends" else WARC_SCHEMA
 
     def reader(self, schema: StructType) -> DataSourceReader:
+        if self.options.get("rows") == "ends":
+            return _EndReader(self.options["path"])
         if self.options.get("pushdown", "false").lower() == "true":
             return _FilteringReader(self.options["path"])
         return _Reader(self.options["path"])
@@ -173,3 +208,9 @@ def read_warc(spark: SparkSession, root: str) -> DataFrame:
     spark.dataSource.register(WarcDataSource)
     pushdown = spark.conf.get("spark.sql.python.filterPushdown.enabled", "false")
     return spark.read.format("warc").option("pushdown", pushdown).load(root)
+
+
+def read_archive_ends(spark: SparkSession, root: str) -> DataFrame:
+    """How each archive below ``root`` ended: complete records, and the record that the file was cut in, if any."""
+    spark.dataSource.register(WarcDataSource)
+    return spark.read.format("warc").option("rows", "ends").load(root)
