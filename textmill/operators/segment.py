@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from textmill.functions.elements import INLINE_TAGS, element_end_arrays
 from textmill.functions.entities import decode_html_reference_arrays
 from textmill.functions.text import WS_CLASS, WS_RUN
-from textmill.session import shuffle_partitions
+from textmill.session import input_partitions
 from textmill.operators.tokens import (
     KIND_CLOSE,
     KIND_OPEN,
@@ -149,7 +149,7 @@ def page_tokens(pages: DataFrame, keys: Sequence[str], html: str = "html") -> Da
         return F.when(z["token"].rlike("^</[A-Za-z]"), F.coalesce(ends, F.slice(own, 1, 0))).when(
             z["ends"].isNull(), own).otherwise(F.concat(ends, own))
 
-    exploded = staged.repartition(shuffle_partitions(pages.sparkSession), *keys).select(
+    exploded = staged.repartition(input_partitions(pages), *keys).select(
         *keys, F.posexplode(F.flatten(F.transform(zipped, with_ends))).alias("seq", "z"))
     tok = F.col("z.token")
     kind = F.when(tok.isNull(), F.lit(KIND_END)).otherwise(token_kind(tok))
