@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -38,6 +38,7 @@ def counter():
 
 @settings(max_examples=200, deadline=None)
 @given(parts=st.lists(st.one_of(PARTS, st.text("abcde ,.\n", max_size=9)), max_size=12))
+@example(parts=[" ", "\xa0", "\x1c"])
 def test_counts_of_every_prefix(counter, parts):
     text, counts, base = "".join(parts), [0], 0
     for piece in counter.counts(text.encode()):

@@ -24,6 +24,8 @@ from textmill.llm.pieces import PieceEncoder, UnsafeCut, byte_alphabet
 
 NEVER = 1 << 60
 REMEMBERED = 1 << 18
+# White space as split patterns know it: without the separators U+001C to U+001F, which Python strips too.
+BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
 final = itemgetter(-1)
 
 
@@ -126,7 +128,7 @@ class PrefixCounter(PieceEncoder):
         for word in words:
             own = self.word(word)
             ends = [base + n for n in own]
-            blanks = len(word) - len(word.lstrip())
+            blanks = len(word) - len(word.lstrip(BLANKS))
             if run and blanks:
                 # A prefix that ends in white space has the whole run as one word.
                 ends_of_run = self.word(run + word[:blanks])[len(run.encode()):]
