@@ -19,7 +19,8 @@ from tokenizers import Tokenizer
 
 # The split pattern built into byte-level pre-tokenizers whose file names none.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 1 << 20
+# How many pieces a worker remembers before it lets go of those not used lately, and how many words inside pieces.
+PIECES_REMEMBERED, WORDS_REMEMBERED = 1 << 18, 1 << 18
 LONGEST = 200
 LAST_LATIN = "\u024f"
 
@@ -60,6 +61,8 @@ class PieceEncoder(dict):
         self.tokenize = self.tokenizer.model.tokenize
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.dtype = np.dtype(self.code)
+        self.older: dict[bytes, bytes] = {}
+        self.word_ids: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -79,22 +82,31 @@ class PieceEncoder(dict):
             if token in text:
                 return self.whole(text)
         if not self.keeps_space:
-            text = text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
-        if text.isascii():
-            parts = [part.translate(self.letters) for part in self.pattern.findall(text)]
-        else:
-            parts = [part.encode().decode("latin-1").translate(self.letters) for part in self.split(text)]
-        return array(self.code, [t.id for part in parts for t in self.tokenize(part)]).tobytes()
+            # Latin letters are in composed form already.
+            text = text.lower() if text.isascii() or max(text) <= LAST_LATIN else self.tokenizer.normalizer.normalize_str(text)
+        return b"".join([self.word_ids.get(word) or self.new_word(word) for word in self.split(text)])
+
+    def new_word(self, word: str) -> bytes:
+        """The ids of a word that the split pattern leaves whole, remembered from now on."""
+        if len(self.word_ids) >= WORDS_REMEMBERED:
+            self.word_ids.clear()
+        tokens = self.tokenize(word.encode().decode("latin-1").translate(self.letters))
+        ids = self.word_ids[word] = array(self.code, [t.id for t in tokens]).tobytes()
+        return ids
 
     def __missing__(self, piece: bytes) -> bytes:
-        text = piece.decode()
-        if self.keeps_space:
-            if not text or text[0].isspace() or text[-1].isspace():
-                raise UnsafeCut
-            text = " " + text
-        if len(self) >= REMEMBERED:
+        value = self.older.get(piece)
+        if value is None:
+            text = piece.decode()
+            if self.keeps_space:
+                if not text or text[0].isspace() or text[-1].isspace():
+                    raise UnsafeCut
+                text = " " + text
+            value = self.merged(text)
+        if len(self) >= PIECES_REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        value = self[piece] = self.merged(text)
+        self[piece] = value
         return value
 
     def encode(self, text: bytes) -> bytes:
