@@ -63,6 +63,14 @@ def test_quality_measures(docs):
     assert not any(r.kept and r.base_failed for r in got)
 
 
+def test_poor_rows_take_no_good_ones_along(spark):
+    """Made-up good and poor texts that share a null or a repeated id."""
+    good = [" ".join(f"word{i}{k}" for k in "abcdefghijklmnopqrstuvwxyz" * 3) + f" {i}" for i in range(2)]
+    good = [" ".join(dict.fromkeys(text.split())) + " " + " ".join(f"other{k}x" for k in "abcdefghijklmnopqrstuvwxyz") for text in good]
+    docs = spark.createDataFrame([(i, t) for i in (None, 7) for t in (*good, "poor", None)], "doc_id long, text string")
+    assert sorted(map(str, quality.drop_poor(docs).collect())) == sorted(map(str, docs.where("length(text) > 4").collect()))
+
+
 def test_votes_find_the_reliable_rules():
     """Votes made up from known accuracies: the estimate must beat the majority."""
     draw = np.random.default_rng(1)

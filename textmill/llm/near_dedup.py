@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from textmill.llm.graph import components
+from textmill.llm.keys import row_key, without_rows
 from textmill.llm.store import stored
 from textmill.llm.words import mixed_bits, run_hashes, word_hashes
 
@@ -265,7 +266,19 @@ def near_components(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each near-duplicate component, all columns kept."""
-    dropped = near_components(docs, id_col=id_col, text_col=text_col, **options).where(~F.col("kept"))
-    dropped = stored(dropped.select(F.col(id_col).alias("dropped_id")), "near-dropped")
-    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
+    """``docs`` with one document of each near-duplicate component, all columns kept.
+
+    The smallest id stays.  Rows are compared by their own texts, also where
+    ids are null or repeat; of rows equal in id and text one stays.
+    """
+    keyed = docs.select(row_key(docs, id_col, text_col).alias("key"), docs[id_col].alias("id"), docs[text_col].alias("text"))
+    every = stored(near_components(keyed, id_col="key", text_col="text", **options).select("key", "component_id"), "near-rows")
+    linked = every.where("key <> component_id")
+    linked = stored(linked.union(linked.select("component_id", "component_id")).distinct(), "near-linked")
+    # A null id stays only where its component has no other.
+    best = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key"))
+    first = linked.join(keyed.select("key", "id"), "key").groupBy("component_id").agg(best["key"].alias("key"))
+    dropped = stored(linked.join(first, "key", "left_anti").select("key"), "near-dropped")
+    repeated = every.groupBy("key").count().where("count > 1").select("key")
+    repeated = stored(repeated.join(dropped, "key", "left_anti"), "near-repeated")
+    return without_rows(docs, dropped, id_col, text_col, repeated)

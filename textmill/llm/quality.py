@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textmill.llm.keys import row_key, without_rows
 from textmill.llm.store import stored
 from textmill.llm.words import run_hashes, word_hashes
 
@@ -132,6 +133,10 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
 
 def drop_poor(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents of poor quality, all columns kept."""
-    dropped = stored(quality(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("dropped_id")), "quality-dropped")
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    """``docs`` without the documents of poor quality, all columns kept.
+
+    Each row is judged by its own text, also where ids are null or repeat.
+    """
+    keyed = docs.select(row_key(docs, id_col, text_col).alias("key"), docs[text_col].alias("text"))
+    dropped = stored(quality(keyed, "key", "text").where(~F.col("kept")).select("key"), "quality-dropped")
+    return without_rows(docs, dropped, id_col, text_col)
