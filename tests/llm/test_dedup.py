@@ -50,6 +50,22 @@ def test_drop_copies_keeps_columns(odd_docs):
     assert sorted(r.doc_id for r in left.collect()) == sorted(d for d, _, _, kept, _ in expected_exact(odd_docs.collect()) if kept)
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Made-up copies under null and repeated ids, beside other texts with the same ids."""
+    rows = [(None, "a b", 1), (None, "ab", 2), (None, "a b", 3), (None, "c", 4), (5, "d", 5), (5, "d", 6), (5, "e", 7), (6, "e", 8), (6, "f", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n long")
+    assert sorted(r.n for r in exact_dedup.drop_copies(docs).collect()) == [1, 4, 5, 7, 9]
+
+
+def test_one_document_of_each_component_stays(spark):
+    """Made-up near copies under null and repeated ids, beside other texts with the same ids."""
+    text = lambda name, end="": " ".join(f"{name}{i}" for i in range(60)) + end
+    rows = [(None, text("a"), 1), (None, text("a", " x"), 2), (None, text("b"), 3), (5, text("b", " x"), 4), (5, text("c"), 5),
+            (5, text("c"), 6), (4, text("c", " x"), 7), (5, text("d"), 8), (None, text("e"), 9), (None, text("e"), 10)]
+    left = sorted(r.n for r in near_dedup.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string, n long")).collect())
+    assert left in [[a, 4, 7, 8, e] for a in (1, 2) for e in (9, 10)]
+
+
 def shingle_set(text, size):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
     if len(words) < size:
