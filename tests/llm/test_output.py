@@ -91,6 +91,14 @@ def test_mixture_of_many_documents(spark):
         assert r["sum(taken)"] == pytest.approx(r["first(target)"], rel=0.03)
 
 
+def test_mixture_of_documents_without_ids(spark):
+    docs = spark.range(40_000).selectExpr("if(id % 2 = 0, null, 1L) as doc_id", "concat('a b ', id) as text", "if(id % 10 < 2, 'small', 'large') as source")
+    got = mixing.repeats(docs)
+    for r in got.groupBy("source").agg({"taken": "sum", "target": "first"}).collect():
+        assert r["sum(taken)"] == pytest.approx(r["first(target)"], rel=0.03)
+    assert mixing.mixed(docs).count() == got.agg({"copies": "sum"}).first()[0]
+
+
 def test_empty_and_null_rows(spark, no_docs, null_rows, tmp_path):
     assert mixing.repeats(no_docs).count() == sharding.write_shards(no_docs, str(tmp_path / "a")).count() == 0
     assert {r.taken for r in mixing.repeats(null_rows).collect()} == {0}

@@ -61,34 +61,38 @@ def repeats(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total_share:
 
     Returns the id, ``source``, ``size`` in words, ``source_size``,
     ``target``, ``copies`` and ``taken`` (size times copies).  The draw for
-    the fraction hashes the seed and the id, so a rerun takes the same copies;
-    rows that repeat an id are drawn alike.  A null source is a source of its
-    own.  Texts without words have size 0 and follow their source's rate.
+    the fraction hashes the seed, the id and the text, so a rerun takes the
+    same copies, and different texts are drawn apart where ids are null or
+    repeat.  A null source is a source of its own.  Texts without words have size 0 and follow their source's rate.
     ``max_repeats`` should be whole: then no document goes over it.
     """
-    sizes, targets = measured(docs, weights, total_share, max_repeats, id_col, text_col, source_col)
-    return sizes.join(targets, sizes["source"].eqNullSafe(targets["of_source"])).withColumn("copies", copies(F.col("id"), seed)).select(
+    sizes, targets = measured(docs, weights, total_share, max_repeats, id_col, text_col, source_col, draw(F.col(id_col), F.col(text_col), seed).alias("draw"))
+    return sizes.join(targets, sizes["source"].eqNullSafe(targets["of_source"])).withColumn("copies", copies(F.col("draw"))).select(
         F.col("id").alias(id_col), "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"),
     )
 
 
 def measured(docs: DataFrame, weights: Sequence[float], total_share: float, max_repeats: float,
-             id_col: str, text_col: str, source_col: str) -> tuple[DataFrame, DataFrame]:
-    """The size of each document, and the targets of the sources."""
+             id_col: str, text_col: str, source_col: str, *more: Column) -> tuple[DataFrame, DataFrame]:
+    """The size of each document with the columns ``more``, and the targets of the sources."""
     sizes = stored(
-        docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")),
+        docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), *more),
         "mix-sizes",
     )
     targets = stored(source_targets(sizes, weights, total_share, max_repeats), "mix-targets")
     return sizes, targets.withColumnRenamed("source", "of_source")
 
 
-def copies(id_: Column, seed: int) -> Column:
-    """How often a document with this id is taken at its source's ``rate``."""
-    # 52 bits of the hash as a number from 0 up to 1, without 1.
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_), 12) / F.lit(float(1 << 52))
+def draw(id_: Column, text: Column, seed: int) -> Column:
+    """A document's random number from 0 up to 1, without 1."""
+    # 52 bits of the hash.
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_, text), 12) / F.lit(float(1 << 52))
+
+
+def copies(drawn: Column) -> Column:
+    """How often a document with this random number is taken at its source's ``rate``."""
     whole = F.floor("rate")
-    return (whole + F.when(draw < F.col("rate") - whole, 1).otherwise(0)).cast("long")
+    return (whole + F.when(drawn < F.col("rate") - whole, 1).otherwise(0)).cast("long")
 
 
 def mixed(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total_share: float = 1.5, max_repeats: float = 2,
@@ -101,6 +105,6 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total_share: fl
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     return (
         rows.join(targets, F.col("row")[source_col].eqNullSafe(F.col("of_source")))
-        .withColumn("copies", copies(F.col("row")[id_col], seed)).where("copies > 0")
+        .withColumn("copies", copies(draw(F.col("row")[id_col], F.col("row")[text_col], seed))).where("copies > 0")
         .select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
     )
