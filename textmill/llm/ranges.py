@@ -2,33 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import json
+from base64 import b64encode
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.llm.store import stored
 
-BINS_PER_RANGE = 16
-
 
-def with_ranges(rows: DataFrame, sizes: DataFrame, key: str, size: str, range_bytes: int) -> DataFrame:
+def with_ranges(rows: DataFrame, sizes: DataFrame, key: str, size: str, range_bytes: int, tie: Column) -> DataFrame:
     """``rows`` with ``range``: numbered in order of ``key``, each of about ``range_bytes``.
 
-    ``sizes`` has the key and size of every row.  The cuts depend on the data
-    alone, not on a sample, so a rerun makes the same ranges.  They fall
-    between equal steps of the key's span; a step that holds more than a range
-    stays whole.  Null keys come first.
+    ``sizes`` has the key, size and ``tie`` of every row.  Rows that share a
+    key stay together up to a range's size; beyond it they are cut in order of
+    ``tie``, a binary value, and only rows equal in both stay together.  The
+    cuts depend on the data alone, not on a sample, so a rerun makes the same
+    ranges.  Null keys come first.
     """
-    total, low, high = sizes.agg(F.sum(size), F.min(key), F.max(key)).first()
-    if low is None:
-        return rows.withColumn("range", F.lit(0).cast("long"))
-    n_bins = BINS_PER_RANGE * (1 + total // range_bytes)
-    place = (F.col(key).cast("double") - F.lit(float(low))) / F.lit(float(high - low + 1)) * F.lit(float(n_bins))
-    # A whole number above the largest bin can only come from rounding.
-    step = F.when(F.col(key).isNull(), -1).otherwise(F.least(F.floor(place), F.lit(n_bins - 1)))
-    before = F.sum("bytes").over(Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1))
-    bins = stored(
-        sizes.groupBy(step.alias("step")).agg(F.sum(size).alias("bytes"))
-        .select("step", F.floor(F.coalesce(before, F.lit(0)) / F.lit(range_bytes)).alias("range")),
-        "key-ranges",
-    )
-    return rows.withColumn("step", step).join(bins, "step").drop("step")
+    by_key = stored(sizes.groupBy(F.col(key).alias("key")).agg(F.sum(size).alias("bytes"), F.count(F.lit(1)).alias("n")), "range-keys")
+    is_large = (F.col("bytes") > range_bytes) & (F.col("n") > 1)
+    large = by_key.where(is_large).select("key")
+    has_large = not large.isEmpty()
+    places = by_key.where(~is_large).select("key", F.lit(b"").alias("tie"), "bytes")
+    if has_large:
+        shared = sizes.join(large, sizes[key].eqNullSafe(large["key"]), "left_semi")
+        places = places.union(shared.groupBy(key, "tie").agg(F.sum(size)))
+    # The sample behind these parts decides where the sums are added up, not their values.
+    places = stored(places.repartitionByRange("key", "tie").withColumn("part", F.spark_partition_id()), "range-places")
+    before = lambda window: F.coalesce(F.sum("bytes").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = places.groupBy("part").agg(F.sum("bytes").alias("bytes")).select("part", before(Window.orderBy("part")).alias("start"))
+    own = places.select("part", "key", "tie", before(Window.partitionBy("part").orderBy("key", "tie")).alias("at"))
+    number = F.floor((F.col("start") + F.col("at")) / F.lit(range_bytes))
+    first = F.min(F.struct("key", "tie"))
+    cuts = sorted(own.join(parts, "part").groupBy(number.alias("number")).agg(first.alias("first")).collect())
+    listed = json.dumps([{"key": c["first"]["key"], "tie": b64encode(c["first"]["tie"]).decode()} for c in cuts])
+    firsts = F.from_json(F.lit(listed), "array<struct<key: bigint, tie: binary>>")
+    place = F.struct(F.col(key).cast("long").alias("key"), (tie if has_large else F.lit(b"")).alias("tie"))
+    # Binary search for the last range that starts at or before the row.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))] or [F.lit(1)])
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(firsts, at + step - 1) <= place, at + step).otherwise(at))
+    return rows.withColumn("range", (found - 1).cast("long"))

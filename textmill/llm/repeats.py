@@ -122,8 +122,8 @@ def without_repeats(docs: DataFrame, window: int = 20, range_bytes: int = 8 << 2
     totals[counted["code"]] = counted["n"]
     groups = Groups(totals, group_suffixes)
 
-    sizes = rows.select("id", F.octet_length("text").cast("long").alias("size"))
-    ranged = with_ranges(rows, sizes, "id", "size", range_bytes).select("range", "id", "text")
+    sizes = rows.select("id", F.octet_length("text").cast("long").alias("size"), F.col("text").alias("tie"))
+    ranged = with_ranges(rows, sizes, "id", "size", range_bytes, F.col("text")).select("range", "id", "text")
 
     def in_order(docs_of_range: pa.Table) -> pa.Table:
         return docs_of_range.sort_by([("id", "ascending"), ("text", "ascending")]) if docs_of_range.num_rows else docs_of_range

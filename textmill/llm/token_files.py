@@ -140,8 +140,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, rang
     counts the ids of all files before it.  An empty table writes no files.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
-    sizes = rows.select("id", F.octet_length("text").cast("long").alias("size"))
-    ordered = with_ranges(rows, sizes, "id", "size", range_bytes).repartition("range").sortWithinPartitions("range", "id", "text")
+    sizes = rows.select("id", F.octet_length("text").cast("long").alias("size"), F.col("text").alias("tie"))
+    ordered = with_ranges(rows, sizes, "id", "size", range_bytes, F.col("text")).repartition("range").sortWithinPartitions("range", "id", "text")
     target = qualified(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -91,8 +91,10 @@ def write_archives(pages: DataFrame, folder: str, range_bytes: int = 128 << 20,
     marks = revisits.select("id", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("url"),
                             F.col("digest").alias("payload"), F.col("first").alias("refers_to")).distinct()
     both = marks.union(rows.select("id", F.lit(1), "url", "payload", F.lit(None).cast("long")))
+    # Where a page id is divided, its marks go where their payloads go.
+    digest = F.when(F.col("kind") == 0, F.col("payload")).otherwise(F.unhex(F.sha1("payload")))
     ordered = (
-        with_ranges(both, contents, "id", "size", range_bytes)
+        with_ranges(both, contents.withColumnRenamed("digest", "tie"), "id", "size", range_bytes, digest)
         .repartition("range").sortWithinPartitions("range", "id", "kind", "url", "payload")
     )
     target = qualified(pages.sparkSession, folder)
