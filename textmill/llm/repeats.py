@@ -1,9 +1,10 @@
 """Removing passages that repeat across a corpus.
 
-The suffixes of all texts, taken word by word, form a tree whose nodes of at
-least ``window`` words are the repeated passages.  The tree is built in
-parts: the first words of a suffix, as many as it takes, decide its group, so
-that a group fits in memory.  A range of documents sends every suffix once to
+A passage repeats when its first ``window`` words also start earlier.  No
+suffix tree is built, so longest repeats are not reported: suffixes are
+compared by their first ``window`` words only.  The first words of a suffix
+decide its group, and large groups are split by fingerprint, so that a group
+fits in memory.  A range of documents sends every suffix once to
 its group, as the fingerprint of its first ``window`` words; the group answers
 which of them an earlier range has too.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from textmill.llm.ranges import with_ranges
 from textmill.llm.words import FOLD, mixed_bits, word_hashes
 
-# A suffix's place in the tree: four bits for each of its prefixes of these many words.
+# A suffix's prefix code: four bits for each of its prefixes of these many words.
 PREFIX_WORDS = (1, 2, 4, 8)
 PREFIX_CODES = 16 ** len(PREFIX_WORDS)
 
@@ -50,7 +51,7 @@ class Groups:
     def __init__(self, per_code: np.ndarray, group_suffixes: int):
         before = np.cumsum(per_code) - per_code
         self.of_code = before // group_suffixes
-        # A prefix that is still too large is split on by the words that follow.
+        # A prefix that is still too large is split by the fingerprints of whole windows.
         self.splits = np.uint64(max(1, -(-int(per_code.max(initial=0)) // group_suffixes)))
 
     def of(self, code: np.ndarray, prints: np.ndarray) -> np.ndarray:
