@@ -6,12 +6,14 @@ in the folder that the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textmill.llm import (exact_dedup, mixing, near_dedup, packing, quality, repeats, sharding, token_counts, token_files, warc)
+from textmill.llm import (
+    centroids, exact_dedup, mixing, near_dedup, near_vectors, packing, quality, repeats, sharding, token_counts, token_files, warc)
 from textmill.session import read_table, shared_scratch
 
 
@@ -90,3 +92,19 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mixture of weighted sources takes."""
     return mixing.repeats(read_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings in 16 clusters, with how tightly each cluster and all of them lie around their centroids."""
+    assigned, found = centroids.clustered(read_table(spark, data_dir, "embeddings"))
+    digests = [(k, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for k, c in enumerate(found)]
+    inertia = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(1))))  # one row per cluster
+    clusters = spark.createDataFrame(digests, "cluster int, centroid_sha256 string").join(inertia, "cluster")
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of embeddings that point the same way, with a cosine of at least 0.9."""
+    return near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
