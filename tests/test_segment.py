@@ -155,3 +155,36 @@ def test_paragraphs_independent_of_partitioning(spark):
     b = paragraphs(pages.repartition(3)).select(*cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.where(F.col("text") == "").count() == 0
+
+
+# A page whose markup is easily misread -> its paragraphs and their paths.
+MARKUP = {
+    "head left open": ("<head><title>T</title><body><p>x</p>", [("x", "body.p")]),
+    "head and body left open": ("<html><head><title>T</title><style>p{}</style><p>x<p>y", [("x", "body.p"), ("y", "body.p")]),
+    "no head at all": ("<title>T</title><meta name=a><div>x</div>", [("x", "body.div")]),
+    "head only": ("<html><head><title>T</title></head></html>", []),
+    "script in a comment": ("<body><p>a</p><!-- <script> --><p>good</p><script>x</script><p>b</p>",
+                            [("a", "body.p"), ("good", "body.p"), ("b", "body.p")]),
+    "comment left open": ("<body><p>a</p><!-- <p>b</p>", [("a", "body.p")]),
+    "empty comment": ("<body><!--><p>a</p><!---><p>b</p>", [("a", "body.p"), ("b", "body.p")]),
+    "tags in a script": ("<body><script>'</p><p>no</p>'</script ><p>a</p><SCRIPT src='x>y'>no</scriptx></SCRIPT>", [("a", "body.p")]),
+    "> in double quotes": ('<body><p title="a>b">q</p>', [("q", "body.p")]),
+    "> in single quotes": ("<body><p title = 'a>\"b'>q</p>", [("q", "body.p")]),
+    "quotes in names and values": ("<body><p don't>a</p><p title=it's>b</p><p a=b='c>d</p>", [("a", "body.p"), ("b", "body.p"), ("d", "body.p")]),
+    "quotes left open": ('<body><p title="a>b</p><p>c</p>', [("b", "body.p"), ("c", "body.p")]),
+    "text that looks like tags": ("<body><p>1 < 2 <3 </p><textarea>a<b>c</b> &amp;</textarea>", [("1 < 2 <3 ", "body.p"), ("a<b>c</b> &", "body.textarea")]),
+    "tag left open": ("<body><p>a</p><p>b</p><a href=x", [("a", "body.p"), ("b", "body.p")]),
+    "second body": ("<body><div>a<body><b>b</b></div>", [("ab", "body.div.b")]),
+    "text after the body": ("<body><p>a</p></body></html><p>b</p>", [("a", "body.p"), ("b", "body.p")]),
+    "declarations": ("<!DOCTYPE html><?xml version='1.0'?><body><p>a</p><![CDATA[x]]></>", [("a", "body.p")]),
+    "empty": ("", []),
+    "many open elements": ("<body>" + "<i>" * 20000 + "x<p>y</p>", [("x", "body" + ".i" * 20000 + ".p"), ("y", "body" + ".i" * 20000 + ".p")]),
+}
+
+
+def test_markup_is_cut_by_the_rules_of_html(spark):
+    df = spark.createDataFrame([*((name, html) for name, (html, _) in MARKUP.items()), ("null", None)], "page string, html string")
+    got = {name: [] for name in MARKUP}
+    for r in paragraphs(df, ("page",)).orderBy("para_idx").collect():
+        got[r.page].append((r.text, r.dom_path))
+    assert got == {name: want for name, (_, want) in MARKUP.items()}

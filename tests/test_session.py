@@ -27,11 +27,3 @@ def test_materialize_keeps_rows_and_cuts_lineage(spark):
 def test_scratch_folders_are_fresh(spark):
     a, b = shared_scratch(spark, "x"), shared_scratch(spark, "x")
     assert a != b
-
-
-def test_partitions_grow_with_the_input(spark):
-    least = session.shuffle_partitions(spark)
-    pages = spark.read.parquet(f"{SMALL}/pages.parquet").where("page_id > 0")
-    assert session.input_partitions(pages) == least
-    assert session.input_partitions(pages, 1000) > least
-    assert session.input_partitions(spark.createDataFrame([(1,)], "x int"), 1) >= least

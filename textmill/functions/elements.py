@@ -1,19 +1,12 @@
 """Where the elements of a page end.
 
-HTML leaves out many end tags, and authors forget more.  ``element_ends`` says
-for every token of a page which open elements end there, so that the token
-table can carry one end tag for every element, as a tree would.
+HTML leaves out many end tags, and authors forget more.  These rules say which
+of the open elements end at a tag.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
-
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType
 
 # Phrasing elements.
 INLINE_TAGS = frozenset(
@@ -49,7 +42,7 @@ ITEM_ENDS = {
 RANK = {"td": 2, "th": 2, "tr": 3, "thead": 4, "tbody": 4, "tfoot": 4, "table": 5, "body": 6}
 
 
-def _ended_by_start(name: str, stack: list[str], n_open: Counter) -> int:
+def ended_by_start(name: str, stack: list[str], n_open: Counter) -> int:
     """How many elements of ``stack`` stay open when ``name`` starts."""
     stay = len(stack)
     ended = TEXT_ENDS.get(name, set()) | ({"p"} if name in P_CLOSERS else set())
@@ -69,7 +62,7 @@ def _ended_by_start(name: str, stack: list[str], n_open: Counter) -> int:
     return stay
 
 
-def _ended_by_end_tag(name: str, stack: list[str], n_open: Counter) -> int:
+def ended_by_end_tag(name: str, stack: list[str], n_open: Counter) -> int:
     """How many elements of ``stack`` stay open after ``</name>``; a stray end tag ends nothing."""
     if n_open[name]:
         rank = RANK.get(name, 1)
@@ -79,40 +72,3 @@ def _ended_by_end_tag(name: str, stack: list[str], n_open: Counter) -> int:
             if RANK.get(stack[k], 0) > rank or (stack[k] == "div" and name in INLINE_TAGS):
                 break
     return len(stack)
-
-
-def element_ends(tags: Sequence[str | None]) -> list[str | None]:
-    """The elements that end before each tag, and before the end of the page (one more item).
-
-    ``tags`` has ``name`` for a start tag, ``name/`` for one without content,
-    ``/name`` for an end tag and null for every other token.  Names are joined by a space, innermost first.  An end
-    tag stands for the ends listed at its place.
-    """
-    stack: list[str] = []
-    n_open: Counter = Counter()
-    out: list[str | None] = []
-    for tag in tags:
-        if tag is None:
-            out.append(None)
-            continue
-        starts = not tag.startswith("/")
-        name = tag.strip("/")
-        stay = _ended_by_start(name, stack, n_open) if starts else _ended_by_end_tag(name, stack, n_open)
-        ended = stack[stay:][::-1]
-        del stack[stay:]
-        n_open.subtract(ended)
-        out.append(" ".join(ended) or None)
-        if starts and not tag.endswith("/"):
-            stack.append(name)
-            n_open[name] += 1
-    return [*out, " ".join(stack[::-1]) or None]
-
-
-@pandas_udf(ArrayType(StringType()))
-def _ends_of_pages(pages: pd.Series) -> pd.Series:
-    return pages.map(lambda tags: None if tags is None else element_ends(tags))
-
-
-def element_end_arrays(tags: Column) -> Column:
-    """``element_ends`` of an array column with the tags of one page a row."""
-    return _ends_of_pages(tags)

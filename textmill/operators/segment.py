@@ -1,53 +1,24 @@
-"""Paragraph segmentation: HTML tokens → paragraphs, by ordered window functions.
-
-The extractor walks the element tree of a page and starts a new paragraph at
-the opening and at the end of each of 31 block elements and at a second
-``<br>`` in a row.  Each piece of walk state is a window expression over the
-token table of a page, ordered by token position:
-
-* break state   – ``last(br / other element / non-blank text)`` before a row;
-* link state    – ``last(<a> open / </a>)`` before a row;
-* segment id    – running count of flushes;
-* ``pre`` mode  – first element name of the segment;
-* element depth – running sum of start and end tags;
-* paths         – an as-of lookup: the ancestor at depth *k* of a row is the
-  last element opened at depth *k* before it (window per page and depth).
-
-HTML leaves many elements unclosed.  Before a page is exploded, its token array
-gets the missing end tags and loses the stray ones, so every element that the
-windows see is closed exactly once, inside its parent.
-
-Everything is partitioned by the page key; after one hash repartition of
-the cut pages (token arrays), every explode, window and aggregation below
-runs inside the page's partition with no further exchange.
+"""Paragraph segmentation: the nodes of a page cut into paragraphs.
+
+A paragraph ends at the start and at the end of each of 31 block elements and
+at a second ``<br>`` in a row.  Pages are read where they lie, a batch of them
+at a time, and only their paragraphs leave the Python step; no page's HTML is
+shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from textmill.functions.elements import INLINE_TAGS, element_end_arrays
-from textmill.functions.entities import decode_html_reference_arrays
-from textmill.functions.text import WS_CLASS, WS_RUN
-from textmill.session import input_partitions
-from textmill.operators.tokens import (
-    KIND_CLOSE,
-    KIND_OPEN,
-    KIND_TEXT,
-    TOKEN_RX,
-    has_src,
-    src_value,
-    strip_dropped_elements,
-    token_kind,
-    NAME_RX,
-    enclosing_media,
-)
-
-KIND_END = "end"
+from textmill.functions.markup import END, START, TEXT, Node, Place, page_nodes, without_layout_blanks
+from textmill.functions.text import WS_CHARS
 
 # Elements whose start and end both end the current paragraph.
 BLOCK_TAGS = frozenset(
@@ -55,11 +26,10 @@ BLOCK_TAGS = frozenset(
     "optgroup option p pre table td textarea tfoot th thead tr ul li "
     "h1 h2 h3 h4 h5 h6".split()
 )
-# Elements that never have content or an end tag.
-VOID_TAGS = frozenset(
-    "area base basefont br col embed frame hr img input isindex keygen link "
-    "meta param source track wbr".split()
-)
+MEDIA_TAGS = ("video", "audio")
+_WHITE_SPACE = re.compile(f"[{''.join(sorted(WS_CHARS))}]+")
+_TABS_AND_SPACES = re.compile(r"[ \t]+")
+
 
 @dataclass(frozen=True)
 class WalkOptions:
@@ -80,373 +50,135 @@ SHIPPED_WALK = WalkOptions()
 NAMED_WALK = WalkOptions(collapse_space=True, media_sources=True, pseudo_headings=True)
 
 
-def _in(column: str, names: frozenset[str]) -> Column:
-    """``column IN (names…)`` as one SQL expression (a hash-set test once optimised)."""
-    listed = ", ".join(f"'{n}'" for n in sorted(names))
-    return F.expr(f"`{column}` IN ({listed})")
-
+@dataclass
+class Segment:
+    """What lies between two cuts of a page."""
 
-def _is_tag(t: Column) -> Column:
-    return t.rlike(r"^<[/!?]?[A-Za-z]") | t.startswith("<!--")
+    pieces: list[str] = field(default_factory=list)
+    linked: int = 0
+    tags: int = 0
+    first_tag: str = ""
 
+    def text(self, node: Node, options: WalkOptions) -> str:
+        if not options.collapse_space:
+            return node.value
+        return (_TABS_AND_SPACES if self.first_tag == "pre" else _WHITE_SPACE).sub(" ", node.value)
 
-def _tag_mark(tok: Column) -> Column:
-    """``name`` of a start tag, ``name/`` if it has no content, ``/name`` of an end tag, null for other tokens."""
-    name = F.lower(F.regexp_extract(tok, NAME_RX, 1))
-    bare = name.isin("html", *sorted(VOID_TAGS)) | tok.endswith("/>")
-    return F.when(tok.rlike("^</[A-Za-z]"), F.concat(F.lit("/"), name)).when(
-        tok.rlike("^<[A-Za-z]"), F.when(bare, F.concat(name, F.lit("/"))).otherwise(name))
 
+def enclosing(place: Place | None, names: tuple[str, ...]) -> str | None:
+    while place is not None and place.name not in names:
+        place = place.parent
+    return place and place.name
 
-def _some(a: Column) -> Column:
-    return F.when(F.exists(a, lambda x: x.isNotNull()), a)
 
+def _mark(node: Node, options: WalkOptions) -> str | None:
+    """The piece that an image, or a source of a video or audio element, adds to a paragraph."""
+    if node.value is None:
+        return None
+    if node.place.name == "img":
+        return f"<IMAGE>{node.value}</IMAGE>"
+    media = options.media_sources and enclosing(node.place, MEDIA_TAGS)
+    return f"<{media.upper()}>{node.value}</{media.upper()}>" if media else None
 
-def page_tokens(pages: DataFrame, keys: Sequence[str], html: str = "html") -> DataFrame:
-    """Tokens of each page, every element closed, plus one ``end`` row after the last token.
 
-    ``at`` is the place of a row's token in the page as written; an end tag
-    that was left out has the place of the token that it stands before.
+def page_paragraphs(html: str, options: WalkOptions) -> Iterator[dict]:
+    """The paragraphs of a page; text after its last cut belongs to none.
 
-    Character references and element ends are worked out per page before
-    the explode: text tokens and ``img``/``source`` src values that hold
-    ``&``, and the names of tags, go through one Arrow-batched step, the rest
-    stays on the JVM.  The cut pages are then hash-partitioned by key once, so
-    the explode and all later windows stay inside one partition per page (a
-    Python step after the shuffle would hide that partitioning from the
-    planner and cost a second exchange of the exploded rows).
+    A line break shows as a line feed before the next text.  ``dom_path`` is
+    the path of the last element or text before the cut, or of the element
+    that makes the cut by its start.
     """
-    keys = list(keys)
-    cut = F.regexp_extract_all(strip_dropped_elements(F.col(html)), F.lit(TOKEN_RX), 0)
-    staged = pages.where(F.col(html).isNotNull()).select(*keys, cut.alias("_cut"))
-    text_cand = F.transform("_cut", lambda t: F.when(~_is_tag(t) & (F.instr(t, "&") > 0), t))
-    src_cand = F.transform("_cut", lambda t: F.when(
-        t.rlike(r"(?i)^<(img|source)[\t\n\f\r />]") & has_src(t) & (F.instr(src_value(t), "&") > 0),
-        src_value(t)))
-    staged = staged.select(
-        *keys, "_cut",
-        decode_html_reference_arrays(_some(text_cand)).alias("_dtext"),
-        decode_html_reference_arrays(_some(src_cand)).alias("_dsrc"),
-        element_end_arrays(F.transform("_cut", _tag_mark)).alias("_ends"),
-    )
-    end = F.array(F.lit(None).cast("string"))
-    n = F.size("_cut")
-
-    def padded(a: str) -> Column:
-        return F.concat(F.coalesce(F.col(a), F.array_repeat(F.lit(None).cast("string"), n)), end)
-
-    zipped = F.arrays_zip(
-        F.concat(F.col("_cut"), end).alias("token"), padded("_dtext").alias("dtext"), padded("_dsrc").alias("dsrc"),
-        F.col("_ends").alias("ends"))
-
-    def with_ends(z: Column, at: Column) -> Column:
-        def row(token: Column, dtext: Column, dsrc: Column) -> Column:
-            return F.struct(at.alias("at"), token.alias("token"), dtext.alias("dtext"), dsrc.alias("dsrc"))
-
-        null = F.lit(None).cast("string")
-        own = F.array(row(z["token"], z["dtext"], z["dsrc"]))
-        ends = F.transform(F.split(z["ends"], " "), lambda e: row(F.concat(F.lit("</"), e, F.lit(">")), null, null))
-        return F.when(z["token"].rlike("^</[A-Za-z]"), F.coalesce(ends, F.slice(own, 1, 0))).when(
-            z["ends"].isNull(), own).otherwise(F.concat(ends, own))
-
-    exploded = staged.repartition(input_partitions(pages), *keys).select(
-        *keys, F.posexplode(F.flatten(F.transform(zipped, with_ends))).alias("seq", "z"))
-    tok = F.col("z.token")
-    kind = F.when(tok.isNull(), F.lit(KIND_END)).otherwise(token_kind(tok))
-    name = F.when(kind.isin(KIND_OPEN, KIND_CLOSE), F.lower(F.regexp_extract(tok, NAME_RX, 1)))
-    return exploded.select(
-        *keys, F.col("seq").cast("int").alias("seq"), F.col("z.at").alias("at"), kind.alias("kind"), name.alias("name"),
-        tok.alias("token"), F.col("z.dtext").alias("dtext"), F.col("z.dsrc").alias("dsrc"),
-    )
-
-
-def walk(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: WalkOptions = SHIPPED_WALK,
-         html: str = "html") -> DataFrame:
-    """Token rows with the walk state and the paragraph each row belongs to.
-
-    Output columns (besides keys, ``seq``, ``at``, ``kind``, ``name``):
-    ``handled`` (row is a tree node the walk visits), ``depth``, ``txt``
-    (decoded text of text rows), ``node`` (text the row adds to its paragraph,
-    or null), ``linked`` (node bytes inside a link), ``seg`` (paragraph id),
-    ``ends_seg`` (paragraph a flush at this row ends), ``ends_paragraph``
-    (that segment holds a node), ``end_path_len`` (length of the element path
-    recorded by that flush), ``ended_by_br``, ``counts_tag``, ``first_tag``,
-    ``pseudo_heading``.
-
-    Window expressions that do not depend on each other are computed in the
-    same step, all over one sort of the page, and only scalar columns (no tag
-    text) are carried through them.
+    here, after_break, in_link, last = Segment(), False, False, None
+    last_started = None
+
+    def cut(path: Place | None, tags: int = 0, heading: bool = False) -> Iterator[dict]:
+        if here.pieces:
+            yield {"text": "".join(here.pieces), "dom_path": path.path() if path else "", "linked_char_count": here.linked,
+                   "tag_count": here.tags + tags, "first_tag": here.first_tag, "pseudo_heading": heading}
+
+    for node in without_layout_blanks(page_nodes(html)):
+        name = node.place.name if node.place else None
+        if node.kind == END:
+            in_link = in_link and name != "a"
+            if name in BLOCK_TAGS:
+                yield from cut(last)
+                here = Segment()
+            continue
+        last = node.place
+        if node.kind == START:
+            last_started = name
+            if name in BLOCK_TAGS or (name == "br" and after_break):
+                yield from cut(last, tags=-(name == "br"))
+                here = Segment()
+            else:
+                after_break, in_link = name == "br", in_link or name == "a"
+                here.tags += 1
+            here.first_tag = here.first_tag or name
+            mark = _mark(node, options)
+            if mark is not None:
+                here.pieces.append(mark)
+        elif not node.blank:
+            piece = "\n" * after_break + here.text(node, options)
+            here.pieces.append(piece)
+            here.linked += len(piece.encode()) * in_link
+            after_break = False
+        elif not after_break:
+            here.pieces += [" "] * (here.first_tag == "pre")
+        elif options.pseudo_headings and len(here.pieces) == 1 and last_started == "br" and enclosing(last, ("b",)):
+            yield from cut(last, heading=True)
+            here = Segment()
+        elif here.pieces:
+            here.pieces.append("\n")
+
+
+PARAGRAPH = "text string, dom_path string, linked_char_count long, tag_count long, first_tag string, pseudo_heading boolean"
+
+
+def rows_of_pages(pages: DataFrame, keys: Sequence[str], html: str, rows: Callable[[str], Iterable[dict]], schema: str) -> DataFrame:
+    """The rows that ``rows`` gives for each page: ``keys…, position`` (from 0 in each page) and the columns of ``schema``.
+
+    Pages with null HTML have none.
     """
     keys = list(keys)
-    tokens = page_tokens(pages, keys, html)
-    kind, name, tok = F.col("kind"), F.col("name"), F.col("token")
-    is_open, is_close, is_text = kind == KIND_OPEN, kind == KIND_CLOSE, kind == KIND_TEXT
-    selfclosed = is_open & ~_in("name", VOID_TAGS) & tok.endswith("/>")
-    with_src = is_open & name.isin("img", "source") & has_src(tok)
-    df = tokens.select(
-        *keys, "seq", "at", "kind", "name",
-        (is_open & ~_in("name", VOID_TAGS) & ~selfclosed & (name != "html")).alias("push"),
-        selfclosed.alias("selfclosed"),
-        _in("name", BLOCK_TAGS).alias("is_block"),
-        (is_text & tok.rlike(f"^[{WS_CLASS}]*\\z")).alias("_blank"),
-        F.when(is_text, F.coalesce(F.col("dtext"), tok)).alias("txt"),
-        F.when(with_src, F.coalesce(F.col("dsrc"), src_value(tok))).alias("src"),
-    )
-    push, is_block = F.col("push"), F.col("is_block")
-    page = Window.partitionBy(*keys).orderBy("seq")
-    before = page.rowsBetween(Window.unboundedPreceding, -1)
-    upto = page.rowsBetween(Window.unboundedPreceding, 0)
-
-    # Level: style state, neighbouring tags, open elements.
-    def n_open(of: Column) -> Column:
-        change = F.when(of & push, 1).when(of & is_close, -1).otherwise(0)
-        return F.coalesce(F.sum(change).over(before), F.lit(0))
-
-    df = df.select(
-        "*",
-        (n_open(name == "style") > 0).alias("_in_style"),
-        F.last(F.when(is_open | is_close, name).when(is_text, F.lit("#text")),
-               ignorenulls=True).over(before).alias("_prev_tag"),
-        F.lead("kind").over(page).alias("_next_kind"),
-        F.lead("name").over(page).alias("_next_name"),
-        # Depth of an element that starts here (body = 1; the root element is not counted).
-        (n_open(F.lit(True)) + 1).alias("depth"),
-        *([(n_open(name == "b") > 0).alias("b_open_before")] if options.pseudo_headings else []),
-    )
-    prev_tag = F.col("_prev_tag")
-    prev_block_like = prev_tag.isNull() | ((prev_tag != "#text") & ~_in("_prev_tag", INLINE_TAGS))
-    next_kind = F.col("_next_kind")
-    next_block_like = (next_kind == KIND_END) | (
-        next_kind.isin(KIND_OPEN, KIND_CLOSE) & ~_in("_next_name", INLINE_TAGS))
-    ignorable = F.col("_blank") & prev_block_like & next_block_like
-    df = df.withColumn(
-        "handled", (is_open & (name != "html")) | (is_text & ~F.col("_in_style") & ~ignorable))
-    handled = F.col("handled")
-    elem = handled & is_open
-    nonblank_text = handled & is_text & ~F.col("_blank")
-    blank_text = handled & F.col("_blank")
-    solid = nonblank_text | (elem & (name == "img") & F.col("src").isNotNull())
-
-    # Level: running counts and break / link state.
-    br_event = F.when(elem & (name == "br"), True).when(elem & ~is_block, False).when(nonblank_text, False)
-    link_event = (F.when(elem & (name == "a") & ~F.col("selfclosed"), True)
-                  .when((is_close | F.col("selfclosed")) & (name == "a"), False))
-    df = df.select(
-        "*",
-        F.coalesce(F.last(br_event, ignorenulls=True).over(before), F.lit(False)).alias("br_before"),
-        F.coalesce(F.last(link_event, ignorenulls=True).over(before), F.lit(False)).alias("link_before"),
-        F.last(F.when(elem, name), ignorenulls=True).over(before).alias("_prev_elem"),
-        F.coalesce(F.sum(solid.cast("int")).over(before), F.lit(0)).alias("_cs"),
-        F.coalesce(F.last(F.when(elem, F.col("depth")).when(handled, F.col("depth") - 1), ignorenulls=True)
-                   .over(before), F.lit(0)).alias("_path_len"),
-    )
-
-    # Flushes: (1) the row's own flush, (2) end of a void or self-closed block
-    # right after the row.
-    br_before = F.col("br_before")
-    double_br = elem & (name == "br") & br_before
-    df = df.withColumns({
-        "_own": (((elem | is_close) & is_block) | double_br).cast("int"),
-        "_after": (elem & is_block & (_in("name", VOID_TAGS) | F.col("selfclosed"))).cast("int"),
-    })
-
-    def segments(own: Column) -> list[Column]:
-        """The segment of a row, and the one that a flush at the row ends."""
-        after = F.coalesce(F.sum("_after").over(before), F.lit(0))
-        upto_row = F.sum(own).over(upto) + after
-        return [upto_row.alias("seg"), (upto_row - own).alias("_seg_before")]
-
-    df = df.select("*", *segments(F.col("_own")))
-
-    if options.pseudo_headings:
-        # Blank text right after a <br> inside an open bold run, when the
-        # segment holds exactly one node (the bold text) so far.
-        cand = blank_text & br_before & (F.col("_prev_elem") == "br") & F.col("b_open_before")
-        df = df.withColumn("_seg_first", F.coalesce(F.lag("seg").over(page) != F.col("seg"), F.lit(True)))
-        df = df.withColumn("_base_cs", F.last(F.when(F.col("_seg_first"), F.col("_cs")), ignorenulls=True).over(upto))
-        df = df.withColumn("pseudo_heading", cand & ((F.col("_cs") - F.col("_base_cs")) == 1))
-        df = df.withColumn("_own", F.col("_own") + F.col("pseudo_heading").cast("int"))
-        df = df.drop("seg", "_seg_before").select("*", *segments(F.col("_own")))
-    else:
-        df = df.withColumn("pseudo_heading", F.lit(False))
-
-    # Paragraph-level state on the same ordering: first element of the
-    # segment (m_tag), pre mode, whether the segment has nodes yet.
-    seg_c = F.col("seg")
-    level = [F.last(F.when(elem, seg_c), ignorenulls=True).over(before).alias("_prev_elem_seg")]
-    if options.media_sources:
-        level.append(enclosing_media(kind, name, before).alias("_media"))
-    df = df.select("*", *level)
-    first_elem = elem & ~F.coalesce(F.col("_prev_elem_seg") == seg_c, F.lit(False))
-    df = df.withColumn("_ft", F.last(F.when(first_elem, F.struct(seg_c.alias("s"), name.alias("n"))),
-                                     ignorenulls=True).over(upto))
-    first_tag = F.when(F.col("_ft.s") == seg_c, F.col("_ft.n"))
-    pre = F.coalesce(first_tag == "pre", F.lit(False))
-    pre_blank = blank_text & ~br_before & pre
-    df = df.withColumns({"first_tag": first_tag, "_pre_blank": pre_blank})
-    pre_blank = F.col("_pre_blank")
-    pre = F.coalesce(F.col("first_tag") == "pre", F.lit(False))
-    has_nodes = F.coalesce(
-        F.last(F.when(solid | pre_blank, seg_c), ignorenulls=True).over(before) == seg_c, F.lit(False))
-    df = df.withColumn("_has_nodes", has_nodes)
-
-    text = F.col("txt")
-    if options.collapse_space:
-        text = F.when(pre, F.regexp_replace(text, r"[ \t]+", " ")).otherwise(F.regexp_replace(text, WS_RUN, " "))
-    node = (
-        F.when(nonblank_text, F.concat(F.when(br_before, F.lit("\n")).otherwise(F.lit("")), text))
-        .when(elem & (name == "img") & F.col("src").isNotNull(),
-              F.concat(F.lit("<IMAGE>"), F.col("src"), F.lit("</IMAGE>")))
-        .when(blank_text & br_before & F.col("_has_nodes") & ~F.col("pseudo_heading"), F.lit("\n"))
-        .when(pre_blank, F.lit(" "))
-    )
-    if options.media_sources:
-        media = F.when(elem & (name == "source") & F.col("src").isNotNull() & F.col("_media").isin("video", "audio"),
-                       F.concat(F.lit("<"), F.upper("_media"), F.lit(">"), F.col("src"),
-                                F.lit("</"), F.upper("_media"), F.lit(">")))
-        node = F.when(media.isNotNull(), media).otherwise(node)
-
-    # Which paragraph each flush ends, and the length of the element path it
-    # records: the stack as the last visited node left it, or including the
-    # flushing element itself.
-    own_self = elem & (is_block | double_br)
-    df = df.withColumns({
-        "node": node,
-        "ends_seg": F.when(F.col("_own") > 0, F.col("_seg_before")),
-    })
-    # Most flushes end a segment with no node (a block start right after a
-    # block end); only flushes that end a paragraph need its path.
-    last_node_seg = F.last(F.when(F.col("node").isNotNull(), seg_c), ignorenulls=True).over(before)
-    df = df.withColumn("_last_node_seg", last_node_seg)
-    return df.select(
-        *keys, "seq", "at", "kind", "name", "txt", "handled", "depth", "pseudo_heading", "seg", "first_tag", "node",
-        "ends_seg",
-        F.when(nonblank_text & F.col("link_before"), F.octet_length("node")).otherwise(0).alias("linked"),
-        (elem & ~is_block & ~double_br).alias("counts_tag"),
-        F.coalesce(F.col("_last_node_seg") == F.col("ends_seg"), F.lit(False)).alias("ends_paragraph"),
-        F.when(own_self, F.col("depth")).when(F.col("pseudo_heading"), F.col("depth") - 1)
-        .otherwise(F.col("_path_len")).alias("end_path_len"),
-        double_br.alias("ended_by_br"),
-    )
-
-
-_ITEM_TYPE = (
-    "array<struct<role:int,k:int,sub:int,nm:string,target:bigint,node:string,linked:bigint,"
-    "tagc:int,ftag:string,ebr:boolean,ph:boolean>>"
-)
-
-
-# Fields of the items that one exploded row set carries: element pushes
-# (role 0), path queries (role 1) and paragraph nodes (role 2).
-_ITEM_FIELDS = (
-    ("role", "int"), ("k", "int"), ("sub", "int"), ("nm", "string"), ("target", "bigint"), ("node", "string"),
-    ("linked", "bigint"), ("tagc", "int"), ("ftag", "string"), ("ebr", "boolean"), ("ph", "boolean"),
-)
-
-
-def _item(**fields: str) -> str:
-    """SQL for one item struct; values are SQL expressions, missing fields null.
-
-    Items are written as SQL text so that each item list is one expression
-    built in one call, not dozens of column objects.
-    """
-    return "named_struct(" + ", ".join(
-        f"'{n}', CAST({fields.get(n, 'NULL')} AS {t})" for n, t in _ITEM_FIELDS) + ")"
-
-
-def _when_item(cond: str, item: str) -> str:
-    return f"IF({cond}, array({item}), CAST(array() AS {_ITEM_TYPE}))"
-
-
-def _path_queries(cond: str, target: str, sub: int, plen: str, ebr: str = "NULL", ph: str = "NULL") -> str:
-    """Items asking for the ancestors at depths 0..plen (0 is a marker) at this row."""
-    item = _item(role="1", k="k", sub=str(sub), target=target, ebr=ebr, ph=ph)
-    return f"IF({cond}, transform(sequence(0, CAST({plen} AS INT)), k -> {item}), CAST(array() AS {_ITEM_TYPE}))"
-
-
-def _as_of_ancestors(df: DataFrame, keys: list[str], items: list[str]) -> DataFrame:
-    """Explode items and resolve every path query: the ancestor at depth k of a
-    row is the last element visited at depth k up to that row (per page and
-    depth, ordered by position; element items sort before queries)."""
-    push = _when_item(f"handled AND kind = '{KIND_OPEN}'", _item(role="0", k="depth", sub="1", nm="name"))
-    every = F.expr("concat(" + ", ".join([push, *items]) + ")")
-    ex = df.select(*keys, "seq", F.explode(every).alias("it")).select(*keys, "seq", "it.*")
-    by_depth = (
-        Window.partitionBy(*keys, "k").orderBy("seq", "sub", "role")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return ex.withColumn("anc", F.when(F.col("role") == 1, F.last("nm", ignorenulls=True).over(by_depth)))
-
-
-def _joined_path(entries: Column) -> Column:
-    """Dotted path from collected (k, anc) structs, k = 0 being a marker."""
-    ordered = F.array_sort(F.filter(entries, lambda e: e["k"] > 0))
-    return F.array_join(F.transform(ordered, lambda e: F.coalesce(e["anc"], F.lit(""))), ".")
+    pages = pages.select(*keys, F.col(html).alias("_html")).where(F.col("_html").isNotNull())
+    fields = StructType.fromDDL(f"position int, {schema}")
+    out = StructType([*pages.schema[: len(keys)], *fields])
+    arrow = {"int": pa.int32(), "bigint": pa.int64(), "string": pa.string(), "boolean": pa.bool_()}
+    types = pa.schema([(f.name, arrow[f.dataType.simpleString()]) for f in fields])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # A few pages at a time, so that a batch of long pages is never held as rows as a whole.
+            for at in range(0, batch.num_rows, 64):
+                part = batch.slice(at, 64)
+                found, page = [], []
+                for k, html in enumerate(part["_html"]):
+                    found += [{"position": i, **row} for i, row in enumerate(rows(html.as_py()))]
+                    page += [k] * (len(found) - len(page))
+                made = pa.RecordBatch.from_pylist(found, types)
+                yield pa.RecordBatch.from_arrays([*(part[k].take(pa.array(page, pa.int64())) for k in keys), *made.columns], names=out.names)
+
+    return pages.mapInArrow(read, out)
 
 
 def paragraphs(pages: DataFrame, keys: Sequence[str] = ("page_id",), options: WalkOptions = SHIPPED_WALK,
                html: str = "html") -> DataFrame:
     """One row per paragraph: ``keys…, para_idx, text, dom_path, linked_char_count,
-    tag_count, first_tag, word_count_shipped, pseudo_heading``.
+    tag_count, first_tag, word_count_shipped, pseudo_heading``."""
+    found = rows_of_pages(pages, keys, html, lambda page: page_paragraphs(page, options), PARAGRAPH)
+    return found.select(
+        *keys, F.col("position").alias("para_idx"), "text", "dom_path", "linked_char_count", "tag_count", "first_tag",
+        (F.length("text") + 2).cast("long").alias("word_count_shipped"), "pseudo_heading")
 
-    A paragraph is the non-empty text of a segment that a flush closes; text
-    after the last flush of a page (for example a footer outside any block
-    element) belongs to no paragraph and is dropped, as in the tree walk.
-    Node rows and path lookups are exploded into one row set and gathered by
-    a single aggregation per (page, paragraph), so no join is needed.
-    """
-    keys = list(keys)
-    w = walk(pages, keys, options, html)
-    items = [
-        _when_item("node IS NOT NULL OR counts_tag",
-                   _item(role="2", k="-1", sub="0", target="seg", node="node", linked="linked",
-                         tagc="CAST(counts_tag AS INT)", ftag="first_tag")),
-        _path_queries("ends_paragraph", "ends_seg", 1, "end_path_len", ebr="ended_by_br", ph="pseudo_heading"),
-    ]
-    ex = _as_of_ancestors(w, keys, items).where(F.col("role") > 0)
-    is_node = F.col("role") == 2
-    is_q = F.col("role") == 1
-    agg = ex.groupBy(*keys, F.col("target").alias("seg")).agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.when(is_node & F.col("node").isNotNull(),
-                                                           F.struct("seq", "node")))),
-                        lambda x: x["node"]), ""
-        ).alias("text"),
-        F.count(F.when(is_node, F.col("node"))).alias("n_nodes"),
-        F.coalesce(F.sum(F.when(is_node, F.col("linked"))), F.lit(0)).cast("long").alias("linked_char_count"),
-        F.coalesce(F.sum(F.when(is_node, F.col("tagc"))), F.lit(0)).cast("long").alias("tag_count"),
-        F.max(F.when(is_node, F.col("ftag"))).alias("first_tag"),
-        _joined_path(F.collect_list(F.when(is_q, F.struct("k", "anc")))).alias("dom_path"),
-        F.max(F.when(is_q, F.lit(1))).alias("has_end"),
-        F.coalesce(F.max(F.when(is_q, F.col("ebr"))), F.lit(False)).alias("ended_by_br"),
-        F.coalesce(F.max(F.when(is_q, F.col("ph"))), F.lit(False)).alias("pseudo_heading"),
-    ).where((F.col("n_nodes") > 0) & F.col("has_end").isNotNull())
-    para_idx = F.row_number().over(Window.partitionBy(*keys).orderBy("seg")) - 1
-    return agg.select(
-        *keys,
-        para_idx.cast("int").alias("para_idx"),
-        "text",
-        "dom_path",
-        "linked_char_count",
-        (F.col("tag_count") - F.col("ended_by_br").cast("long")).alias("tag_count"),
-        F.coalesce(F.col("first_tag"), F.lit("")).alias("first_tag"),
-        (F.length("text") + 2).cast("long").alias("word_count_shipped"),
-        "pseudo_heading",
-    )
+
+def _page_texts(html: str) -> Iterator[dict]:
+    for node in without_layout_blanks(page_nodes(html)):
+        if node.kind == TEXT:
+            path = node.place.path() if node.place else ""
+            yield {"depth": path.count(".") + 2, "text": node.value, "dom_path": path}
 
 
 def text_node_paths(pages: DataFrame, keys: Sequence[str] = ("page_id",), html: str = "html") -> DataFrame:
-    """Dotted path of enclosing elements (root excluded) of every text node the walk visits."""
-    keys = list(keys)
-    w = walk(pages, keys, SHIPPED_WALK, html)
-    is_txt = f"handled AND kind = '{KIND_TEXT}'"
-    items = [
-        _when_item(is_txt, _item(role="2", k="-1", sub="0", target="at", node="txt", tagc="depth")),
-        _path_queries(is_txt, "at", 0, "depth - 1"),
-    ]
-    ex = _as_of_ancestors(w, keys, items).where(F.col("role") > 0)
-    return ex.groupBy(*keys, F.col("target").cast("int").alias("seq")).agg(
-        F.max(F.when(F.col("role") == 2, F.col("tagc"))).alias("depth"),
-        F.max(F.when(F.col("role") == 2, F.col("node"))).alias("text"),
-        _joined_path(F.collect_list(F.when(F.col("role") == 1, F.struct("k", "anc")))).alias("dom_path"),
-    )
+    """Dotted path of enclosing elements (root excluded) of every text node the walk visits; ``seq`` numbers them."""
+    found = rows_of_pages(pages, keys, html, _page_texts, "depth int, text string, dom_path string")
+    return found.withColumnRenamed("position", "seq")

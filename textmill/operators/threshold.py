@@ -15,16 +15,17 @@ texts, and one ordered concatenation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textmill.functions.text import WS_RUN
-from textmill.operators.segment import page_tokens
-from textmill.operators.tokens import KIND_CLOSE, KIND_OPEN, KIND_TEXT, has_src, src_value
+from textmill.functions.markup import START, TEXT, page_nodes
+from textmill.functions.text import WS_CHARS
+from textmill.operators.segment import enclosing, rows_of_pages
 
-TEXT, IMAGE, VIDEO = "text", "img", "video"
+IMAGE, VIDEO = "img", "video"
+_WHITE_SPACE = "".join(WS_CHARS)
 # Share of all text bytes that the chunks longer than the threshold hold.
 HALF = 0.5
 MIN_THRESHOLD = 100
@@ -75,40 +76,33 @@ def threshold_extract(chunks: DataFrame, keys: Sequence[str], order: str = "pos"
     )
 
 
+def _chunks(html: str) -> Iterator[dict]:
+    for node in page_nodes(html):
+        if node.kind == TEXT:
+            text = node.value.strip(_WHITE_SPACE)
+            if text:
+                yield {"kind": TEXT, "value": text}
+        elif node.kind == START and node.value is not None:
+            if node.place.name == "img":
+                yield {"kind": IMAGE, "value": node.value}
+            elif enclosing(node.place, (VIDEO,)):
+                yield {"kind": VIDEO, "value": node.value}
+
+
+def _chunks_or_none(html: str) -> Iterable[dict]:
+    return list(_chunks(html)) or [{"kind": None, "value": None}]
+
+
 def page_chunks(pages: DataFrame, keys: Sequence[str] = ("page_id",), html: str = "html") -> DataFrame:
     """Chunks of each page in document order: text, image and video sources.
 
-    Text is each text node outside ``style`` (head and script are removed
-    with the tokens), references decoded, trimmed of white space, blank ones
-    dropped; an ``img`` with a ``src`` gives an image chunk and a ``source``
-    with a ``src`` inside ``video`` a video chunk. Every page keeps one
-    placeholder row (kind null) so that pages without chunks are reported.
+    Text is each text node of the body outside ``style``, references decoded,
+    trimmed of white space, blank ones dropped; an ``img`` with a ``src``
+    gives an image chunk and a ``source`` with a ``src`` inside ``video`` a
+    video chunk. A page without chunks has one row with a null kind, so that
+    it is reported.
     """
-    keys = list(keys)
-    t = page_tokens(pages, keys, html)
-    kind, name, tok = F.col("kind"), F.col("name"), F.col("token")
-    page = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    t = t.select(
-        "*",
-        F.coalesce(F.last(F.when((kind == KIND_OPEN) & (name == "style"), True)
-                          .when((kind == KIND_CLOSE) & (name == "style"), False), ignorenulls=True).over(page),
-                   F.lit(False)).alias("_in_style"),
-        F.coalesce(F.last(F.when((kind == KIND_OPEN) & (name == "video"), True)
-                          .when((kind == KIND_CLOSE) & (name == "video"), False), ignorenulls=True).over(page),
-                   F.lit(False)).alias("_in_video"),
-    )
-    text = F.regexp_replace(F.coalesce(F.col("dtext"), tok), f"^{WS_RUN}|{WS_RUN}\\z", "")
-    src = F.coalesce(F.col("dsrc"), src_value(tok))
-    is_tag = (kind == KIND_OPEN) & has_src(tok)
-    chunk_kind = (
-        F.when((kind == KIND_TEXT) & ~F.col("_in_style") & (text != ""), F.lit(TEXT))
-        .when(is_tag & (name == "img"), F.lit(IMAGE))
-        .when(is_tag & (name == "source") & F.col("_in_video"), F.lit(VIDEO))
-    )
-    value = F.when(chunk_kind == TEXT, text).when(chunk_kind.isNotNull(), src)
-    placeholder = F.col("token").isNull()
-    return t.select(*keys, F.col("seq").alias("pos"), chunk_kind.alias("kind"), value.alias("value")).where(
-        F.col("kind").isNotNull() | placeholder)
+    return rows_of_pages(pages, keys, html, _chunks_or_none, "kind string, value string").withColumnRenamed("position", "pos")
 
 
 def page_threshold_extract(pages: DataFrame, keys: Sequence[str] = ("page_id",), html: str = "html") -> DataFrame:

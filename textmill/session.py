@@ -61,18 +61,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(conf, spark.sparkContext.defaultParallelism)
 
 
-def input_partitions(df: DataFrame, partition_bytes: int = 128 << 20) -> int:
-    """``shuffle_partitions``, or more where the files that ``df`` reads hold more than ``partition_bytes`` for each.
-
-    The sizes come from the planner's statistics; no job runs.
-    """
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = [int(leaves.apply(k).stats().sizeInBytes()) for k in range(leaves.size())]
-    # The planner gives the largest long for inputs of unknown size.
-    known = sum(size for size in sizes if size < 2**63 - 1)
-    return max(shuffle_partitions(df.sparkSession), -(-known // partition_bytes))
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
