@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import glob
+import io
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import SMALL
+from textmill.functions.text import WS_CHARS
 from textmill.operators.archives import output_names
 from textmill.operators.classify import AS_SHIPPED, NAMED
 from textmill.operators.documents import derive_stop_lists
 from textmill.operators.extract import classified_paragraphs, extract_pages, extract_responses
 from textmill.plans import jobs
 from textmill.plans.jobs import archive_extracts, run_incremental
-from textmill.sinks.framed import parse_framed
+from textmill.sources.framed import frames
+
+
+WHITE_SPACE = f"[{''.join(WS_CHARS)}]"
 
 
 def _inputs(spark):
@@ -64,11 +70,7 @@ def test_response_strings(spark):
 
 def _outputs(root):
     """The bytes of every framed output below a run's folder."""
-    out = {}
-    for f in sorted(glob.glob(os.path.join(root, "extract", "output=*", "part-*"))):
-        folder = os.path.basename(os.path.dirname(f))
-        out[folder] = out.get(folder, b"") + open(f, "rb").read()
-    return out
+    return {os.path.basename(f): open(f, "rb").read() for f in glob.glob(os.path.join(root, "extract", "*"))}
 
 
 @pytest.fixture(scope="module")
@@ -112,7 +114,7 @@ def test_incremental_run_survives_a_stop(spark, tmp_path, monkeypatch, working_f
     finished = {r.file_path for r in spark.read.parquet(f"{working_folder}/local_files.parquet").collect()}
     want = [r.content.encode() for r in archive_extracts(spark, working_folder).select("output", "content").collect()
             if f"extract/{r.output}" not in finished]
-    assert sorted(t for data in _outputs(whole).values() for t in parse_framed(data)) == sorted(want)
+    assert sorted(t for data in _outputs(whole).values() for _, t in frames(io.BytesIO(data), "", 0, len(data))) == sorted(want)
 
 
 def test_incremental_extract_lists_old_and_new_outputs(spark, working_folder):
@@ -126,7 +128,7 @@ def test_latest_text_by_url(spark):
     got = {r.target_uri: r for r in jobs.latest_text_by_url(spark, SMALL).collect()}
     records = spark.read.parquet(f"{SMALL}/warc_records.parquet")
     texts = {(r.archive_path, r.record_pos): r.content
-             for r in archive_extracts(spark, SMALL, paths=records.select("archive_path").distinct()).collect()}
+             for r in jobs.record_extracts(records, _inputs(spark)[1], NAMED).where("content <> ''").collect()}
     want = {}
     for r in records.where("target_uri is not null").select("target_uri", "warc_date", "archive_path", "record_pos").collect():
         if (r.archive_path, r.record_pos) in texts:
@@ -137,6 +139,35 @@ def test_latest_text_by_url(spark):
         assert (got[uri].archive_path, got[uri].record_pos, got[uri].content) == (path, pos, texts[path, pos])
 
 
+def test_pages_are_judged_with_the_list_that_fits_best(spark):
+    pages = spark.read.parquet(f"{SMALL}/web_pages.parquet").select("page_id", F.col("html").alias("body")).where("html is not null")
+    stops = _inputs(spark)[1]
+    words = {}
+    for r in stops.collect():
+        words.setdefault(r.lang, set()).add(r.word)
+    paragraphs_, hits = {}, {}
+    for r in classified_paragraphs(pages, stops, NAMED, html="body").select("page_id", "text").collect():
+        paragraphs_.setdefault(r.page_id, []).append(r.text)
+    for page, texts in paragraphs_.items():
+        found = [w for t in texts for w in re.split(WHITE_SPACE, t)]
+        hits[page] = min((-sum(w in listed for w in found), lang) for lang, listed in words.items())[1]
+    assert len(set(hits.values())) == len(words) > 1
+    want = {(r.page_id, lang, r.content) for lang in words
+            for r in extract_pages(pages, stops, NAMED, html="body", lang=lang, all_pages=False).collect() if hits[r.page_id] == lang}
+    got = jobs.texts_by_language(pages, stops, keys=("page_id",))
+    assert {(r.page_id, r.lang, r.content) for r in got.collect()} == want
+    assert jobs.texts_by_language(pages, stops.limit(0), keys=("page_id",)).count() == 0
+
+
+def test_archive_texts_with_one_list_are_those_of_the_run_report(spark, tmp_path):
+    records, stops = spark.read.parquet(f"{SMALL}/warc_records.parquet"), _inputs(spark)[1]
+    records.write.parquet(f"{tmp_path}/warc_records.parquet")
+    stops.where("lang = 'English'").write.parquet(f"{tmp_path}/stop_words.parquet")
+    rows = jobs.archive_text_by_language(spark, str(tmp_path)).collect()
+    report = {r.archive_path: (r.n_pages, r.extract_bytes) for r in jobs.extract_bytes_per_archive(spark, str(tmp_path)).collect()}
+    assert report and report == {a: (sum(r.archive_path == a for r in rows), sum(r.n_bytes for r in rows if r.archive_path == a)) for a in report}
+
+
 def test_bucketed_top_words_equal_plain_ranking(spark):
     docs = spark.read.parquet(f"{SMALL}/documents.parquet")
     got = [tuple(r) for r in derive_stop_lists(docs, top_n=20, n_buckets=7).orderBy("lang", "rank").collect()]

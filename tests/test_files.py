@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import ODD
-from textmill.sinks.framed import parse_framed, write_framed_outputs, write_framed_text
+from textmill.sinks.framed import file_name_of, write_framed_outputs, write_framed_text
+from textmill.sources.framed import DamagedFrame, frames, read_framed
 from textmill.sinks.warc import _record_bytes, write_warc_files
 from textmill.sources.listing import clean_listing, read_listing
 from textmill.sources.stopwords import read_stop_lists
@@ -85,26 +86,59 @@ def test_reader_handles_bare_streams(tmp_path):
     assert [(r[1], r[7]) for r in rows] == [(0, b"abc")]
 
 
+def _framed(data: bytes) -> list[bytes]:
+    return [text for _, text in frames(io.BytesIO(data), "data", 0, len(data))]
+
+
 def test_framed_text_round_trip(spark, tmp_path):
     texts = ["plain", "two\nlines\tand tab", "ünïcödé ©", "", None]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, content string")
     out = str(tmp_path / "framed")
     write_framed_text(df.coalesce(1), out)
     data = b"".join(open(f, "rb").read() for f in sorted(glob.glob(f"{out}/part-*")))
-    assert sorted(parse_framed(data)) == sorted(t.encode() for t in texts if t)
+    assert sorted(_framed(data)) == sorted(t.encode() for t in texts if t)
 
 
-def test_framed_outputs_replace_only_their_own(spark, tmp_path):
-    root = str(tmp_path / "extract")
-    first = spark.createDataFrame([("a", "one"), ("b", "two")], "output string, content string")
-    write_framed_outputs(first, root, "output")
-    write_framed_outputs(spark.createDataFrame([("a", "uno")], "output string, content string"), root, "output")
+def _all_files(root) -> dict[str, bytes]:
+    return {str(f.relative_to(root)): f.read_bytes() for f in root.rglob("*") if f.is_file()}
 
-    def read(name):
-        return b"".join(open(f, "rb").read() for f in glob.glob(f"{root}/output={name}/part-*"))
 
-    assert parse_framed(read("a")) == [b"uno"]
-    assert parse_framed(read("b")) == [b"two"]
+def test_framed_outputs_replace_only_their_own(spark, tmp_path):
+    schema = "name string, at int, content string"
+    write_framed_outputs(spark.createDataFrame(
+        [("x/a", 2, "one"), ("b", 0, "two"), ("x/a", 1, "3\tthree\n"), ("b", 1, ""), ("b", 2, None), (None, 0, "lost"), ("c", 0, "")], schema).repartition(3),
+        str(tmp_path), "name", order=("at",))
+    assert _all_files(tmp_path) == {"x/a": b"8\t3\tthree\n\n3\tone\n", "b": b"3\ttwo\n"}
+    write_framed_outputs(spark.createDataFrame([("b", 0, "deux")], schema), str(tmp_path), "name")
+    assert _all_files(tmp_path) == {"x/a": b"8\t3\tthree\n\n3\tone\n", "b": b"4\tdeux\n"}
+    with pytest.raises(ValueError):
+        write_framed_outputs(spark.createDataFrame([("../b", 0, "out")], schema), str(tmp_path), "name")
+
+
+def test_failed_write_leaves_outputs_as_they_were(spark, tmp_path):
+    write_framed_outputs(spark.createDataFrame([("a", "old")], "name string, content string"), str(tmp_path), "name")
+    rows = spark.createDataFrame([("a", "new", 1), ("b", "new", 0)], "name string, content string, divisor int")
+    failing = rows.withColumn("content", F.when(F.lit(1) / F.col("divisor") > 0, F.col("content")))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_framed_outputs(failing, str(tmp_path), "name")
+    assert _all_files(tmp_path) == {"a": b"3\told\n"} and [p.name for p in tmp_path.iterdir()] == ["a"]
+
+
+@pytest.mark.parametrize("part_bytes", [1, 50, 1 << 20])
+def test_framed_files_read_back_whole_or_in_parts(spark, tmp_path, part_bytes):
+    texts = [("a %+é/b", k, t) for k, t in enumerate(["12\tx", "\n", " \r\n7\t", "é" * 100, "same", "same", "\t\n" * 40])] + [
+        (None, 0, "none"), ("null", 0, "word"), ("", 0, "empty"), (".", 0, "dot")]
+    rows = spark.createDataFrame(texts, "source string, at int, content string").withColumn("file", file_name_of("source"))
+    write_framed_outputs(rows, str(tmp_path), "file", order=("at",))
+    names = {r.file: r.source for r in rows.collect()}
+    got = [(names[r.file], r.record_no, r.n_bytes, r.content) for r in read_framed(spark, str(tmp_path), part_bytes).collect()]
+    assert sorted(got, key=str) == sorted(((s, k, len(t.encode()), t) for s, k, t in texts), key=str)
+
+
+@pytest.mark.parametrize("data", [b"3\tab", b"x\ta\n", b"2\tab", b"2\tabc\n", b"1" * 30])
+def test_damaged_frames_are_errors(data):
+    with pytest.raises(DamagedFrame):
+        _framed(b"1\ta\n" + data)
 
 
 def test_listing_text_plain_and_gzip(spark, tmp_path):

@@ -30,6 +30,7 @@ CASES = {
     "stopword_list_derivation": (D.stopword_list_derivation, D.STOPWORD_LIST_DERIVATION_SQL),
     "class_vs_quality": (D.class_vs_quality, D.CLASS_VS_QUALITY_SQL),
     "framed_extract_lines": (D.framed_extract_lines, D.FRAMED_EXTRACT_LINES_SQL),
+    "framed_extract_read": (D.framed_extract_read, D.FRAMED_EXTRACT_READ_SQL),
     "trim_text": (D.trim_text, D.TRIM_TEXT_SQL),
     "document_text_features": (D.document_text_features, D.DOCUMENT_TEXT_FEATURES_SQL),
     "page_good_text_framed": (D.page_good_text_framed, D.PAGE_GOOD_TEXT_FRAMED_SQL),

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.functions.text import WS, byte_length, pieces
@@ -123,6 +123,24 @@ def with_stopword_counts(df: DataFrame, keys: list[str], stop_words: DataFrame,
     return stopword_hits_by_join(df, keys, stop_words, lang, text)
 
 
+def with_best_fitting_list(paras: DataFrame, stop_words: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``lang``, the stop list with the most hits in all paragraphs of a page, and ``n_pieces`` and ``stopword_count`` against it.
+
+    Ties go to the smallest name.  Hits are counted for all lists in one pass
+    over the paragraphs; only the counts are summed up over a page.
+    """
+    langs = [r["lang"] for r in stop_words.select("lang").distinct().collect()]  # one row per list
+    if not langs:
+        return paras.withColumns({"lang": F.lit(None).cast("string"), "n_pieces": piece_count(F.col("text")), "stopword_count": F.lit(0).cast("long")})
+    for k, lang in enumerate(langs):
+        paras = with_stopword_counts(paras, [*keys, "para_idx"], stop_words, lang).withColumnRenamed("stopword_count", f"_hits{k}")
+    page = Window.partitionBy(*keys)
+    fits = [F.struct((-F.sum(f"_hits{k}").over(page)).alias("order"), F.lit(lang).alias("lang"), F.col(f"_hits{k}").alias("hits"))
+            for k, lang in enumerate(langs)]
+    best = paras.withColumn("_best", F.array_min(F.array(*fits)))
+    return best.withColumns({"lang": F.col("_best.lang"), "stopword_count": F.col("_best.hits")}).drop("_best", *(f"_hits{k}" for k in range(len(langs))))
+
+
 def density(hits: Column, n_pieces: Column) -> Column:
     """hits / pieces as a 32-bit float (the double quotient rounds to the float one)."""
     return (hits.cast("float") / n_pieces.cast("float")).cast("float")
@@ -148,9 +166,16 @@ def context_free_class(preset: Preset, length: Column, dens: Column, link_densit
 
 
 def classify_paragraphs(paras: DataFrame, stop_words: DataFrame, preset: Preset,
-                        lang: str = DEFAULT_LANG, keys: Sequence[str] = ("page_id",)) -> DataFrame:
-    """Add length, pieces, stop-word counts, densities, flags and ``cfclass``."""
-    df = with_stopword_counts(paras, [*keys, "para_idx"], stop_words, lang)
+                        lang: str | None = DEFAULT_LANG, keys: Sequence[str] = ("page_id",)) -> DataFrame:
+    """Add length, pieces, stop-word counts, densities, flags and ``cfclass``.
+
+    Without a ``lang``, each page is judged with the list that fits it best,
+    and a column ``lang`` names it.
+    """
+    if lang is None:
+        df = with_best_fitting_list(paras, stop_words, keys)
+    else:
+        df = with_stopword_counts(paras, [*keys, "para_idx"], stop_words, lang)
     text = F.col("text")
     df = df.withColumn("length", byte_length(text))
     df = df.withColumn("stopword_density", density(F.col("stopword_count"), F.col("n_pieces")))

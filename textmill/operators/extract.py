@@ -2,10 +2,9 @@
 
 ``extract_pages`` composes the whole per-page pipeline: paragraph
 segmentation, features and context-free class, context revision, and the
-ordered concatenation of good paragraphs (each followed by one space).  All
-steps keep the page partitioning made once before the token explode, so the
-page work has a single exchange (the cut pages); with ``all_pages`` the page
-keys are then joined with the results.
+ordered concatenation of good paragraphs (each followed by one space).  The
+paragraphs are partitioned by page once, and all further page work keeps that
+partitioning; with ``all_pages`` the page keys are then joined with the results.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ def ordered_concat(order: Column | str, text: Column | str, suffix: str = " ") -
 
 def classified_paragraphs(pages: DataFrame, stop_words: DataFrame, preset: Preset,
                           keys: Sequence[str] = ("page_id",), html: str = "html",
-                          lang: str = DEFAULT_LANG) -> DataFrame:
+                          lang: str | None = DEFAULT_LANG) -> DataFrame:
     """Paragraphs with features, ``cfclass``, ``finalclass`` and output ``label``."""
     keys = list(keys)
     paras = paragraphs(pages, keys, preset.walk, html)

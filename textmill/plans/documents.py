@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from textmill.functions.text import framed_line
 from textmill.operators import documents as D
 from textmill.session import read_table, shared_folder, shared_scratch
-from textmill.sinks.framed import write_framed_outputs, write_framed_text
+from textmill.sinks.framed import file_name_of, write_framed_outputs, write_framed_text
+from textmill.sources.framed import read_framed
 
 # Unicode White_Space as a regex class, for the SQL statements.
 WS_SQL = "[\\t-\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
@@ -55,6 +56,19 @@ FRAMED_EXTRACT_LINES_SQL = """SELECT doc_id, strlen(text) AS n_bytes,
 FROM documents WHERE text IS NOT NULL AND text <> ''"""
 
 
+FRAMED_EXTRACT_READ_SQL = """SELECT source, row_number() OVER (PARTITION BY source ORDER BY doc_id) - 1 AS record_no,
+       strlen(text) AS n_bytes, text AS content FROM documents WHERE text <> ''"""
+
+
+def framed_extract_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts of each source's extract file, as read back from the files."""
+    root = shared_scratch(spark, "source-extracts")
+    docs = _docs(spark, data_dir).select("source", file_name_of("source").alias("file"), "doc_id", "text")
+    write_framed_outputs(docs, root, "file", "text", order=("doc_id",))
+    files = docs.select("source", "file").distinct()
+    return read_framed(spark, root).join(files, "file").select("source", "record_no", "n_bytes", "content")
+
+
 def framed_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length-framed lines of all non-empty texts, also written as text files."""
     docs = _docs(spark, data_dir)
@@ -175,18 +189,18 @@ SELECT source, 'extract/' || source || '_extract' AS output_name,
 def page_good_text_framed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page contents per source as framed lines, written one output per source.
 
-    Outputs go to ``page-extracts`` below the shared checkpoint folder; a rerun
-    replaces the outputs that it writes and leaves others as they are.
+    ``output_name`` is the file's path in the folder ``page-extracts`` below the
+    shared checkpoint folder; a rerun replaces the outputs that it writes and
+    leaves others as they are.
     """
     content = D.source_good_text(D.revised_documents(_docs(spark, data_dir), _stops(spark, data_dir)))
     framed = content.select(
         "source",
         F.concat(F.lit("extract/"), F.col("source"), F.lit("_extract")).alias("output_name"),
         framed_line(F.col("content")).alias("line"),
-        F.concat(F.col("source"), F.lit("_extract")).alias("output"),
         "content",
     )
-    write_framed_outputs(framed, shared_folder(spark, "page-extracts"), "output", "content")
+    write_framed_outputs(framed, shared_folder(spark, "page-extracts"), "output_name")
     return framed.select("source", "output_name", "line")
 
 

@@ -20,16 +20,23 @@ from pyspark.sql import functions as F
 from textmill.functions.text import file_name, name_stem
 from textmill.operators import records as R
 from textmill.operators.archives import EXTRACT_DIR, listed_paths, output_names
-from textmill.operators.classify import AS_SHIPPED, Preset
-from textmill.operators.extract import extract_pages
-from textmill.session import read_table, shared_scratch, shuffle_partitions
-from textmill.sinks.framed import write_framed_outputs
+from textmill.operators.classify import AS_SHIPPED, NAMED, Preset
+from textmill.operators.extract import classified_paragraphs, extract_pages, page_contents
+from textmill.session import read_table, shared_scratch
+from textmill.sinks.framed import write_framed_outputs, write_framed_text
 from textmill.sinks.warc import write_warc_files
 from textmill.sources.warc import read_archive_ends, read_warc
 
 KEYS = ("archive_path", "record_pos")
 
 
+def usable_bodies(records: DataFrame) -> DataFrame:
+    """The HTML bodies of the response records that pass every validation stage: ``archive_path, record_pos, body``."""
+    responses = R.response_records(records.select("archive_path", "record_pos", "warc_type", "payload", "content_length"))
+    ok = R.with_reject_stage(responses).where(F.col("reject_stage") == "ok")
+    return R.http_bodies(ok).where(R.has_root(F.col("body"))).select(*KEYS, "body")
+
+
 def record_extracts(records: DataFrame, stop_words: DataFrame, preset: Preset = AS_SHIPPED,
                     all_records: bool = True) -> DataFrame:
     """Main text of every response record that passes validation.
@@ -39,12 +46,24 @@ def record_extracts(records: DataFrame, stop_words: DataFrame, preset: Preset =
     ``content`` (possibly empty). With ``all_records=False`` only records
     with a non-empty text are returned, and the records are read once.
     """
-    responses = R.response_records(records.select("archive_path", "record_pos", "warc_type", "payload",
-                                                  "content_length"))
-    staged = R.with_reject_stage(responses)
-    ok = staged.where(F.col("reject_stage") == "ok")
-    usable = R.http_bodies(ok).where(R.has_root(F.col("body"))).select(*KEYS, "body")
-    return extract_pages(usable, stop_words, preset, KEYS, "body", all_pages=all_records)
+    return extract_pages(usable_bodies(records), stop_words, preset, KEYS, "body", all_pages=all_records)
+
+
+def texts_by_language(bodies: DataFrame, stop_words: DataFrame, preset: Preset = NAMED, keys: tuple[str, ...] = KEYS) -> DataFrame:
+    """Non-empty main text of each page, judged with the stop list that fits it best, which ``lang`` names."""
+    classified = classified_paragraphs(bodies, stop_words, preset, keys, "body", lang=None)
+    return page_contents(classified, (*keys, "lang")).select(*keys, "lang", "n_bytes", "content")
+
+
+def archive_text_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole job for multilingual crawls: main texts judged with the best-fitting stop list, one framed output per language."""
+    root = shared_scratch(spark, "texts-by-language")
+    table = os.path.join(root, "texts")
+    bodies = usable_bodies(read_table(spark, data_dir, "warc_records"))
+    texts_by_language(bodies, read_table(spark, data_dir, "stop_words")).write.parquet(table)
+    texts = spark.read.parquet(table)
+    write_framed_text(texts, os.path.join(root, "languages"), partition_by=("lang",))
+    return texts
 
 
 def archive_extracts(spark: SparkSession, data_dir: str, preset: Preset = AS_SHIPPED,
@@ -59,16 +78,12 @@ def archive_extracts(spark: SparkSession, data_dir: str, preset: Preset = AS_SHI
 
 
 def _write_outputs(extracts: DataFrame, root: str) -> None:
-    """One framed output folder per archive name, records in file order.
+    """One framed output file per archive name, records in file order.
 
     Archives of different folders can have the same name; their records then
-    follow each other in one output.  Range partitioning keeps an output's
-    records in order across the part files of its folder and splits an
-    archive that holds a large share of all records over several tasks.
+    follow each other in one output.
     """
-    n, order = shuffle_partitions(extracts.sparkSession), ("output", *KEYS)
-    ordered = extracts.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    write_framed_outputs(ordered, root, "output", "content")
+    write_framed_outputs(extracts, root, "output", order=KEYS)
 
 
 def archive_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +102,14 @@ def archive_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
                            "n_bytes", "content")
 
 
+def _record_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty main text of every response record under the named thresholds, listed archive or not."""
+    return record_extracts(read_table(spark, data_dir, "warc_records"), read_table(spark, data_dir, "stop_words"), NAMED, all_records=False)
+
+
 def extract_bytes_per_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run report: pages with non-empty extract and extracted bytes per archive."""
-    return archive_extracts(spark, data_dir).groupBy("archive_path").agg(
+    """Run report: pages with non-empty main text and its bytes per archive, named preset."""
+    return _record_texts(spark, data_dir).groupBy("archive_path").agg(
         F.count(F.lit(1)).alias("n_pages"), F.sum("n_bytes").cast("long").alias("extract_bytes"))
 
 
@@ -102,8 +122,7 @@ def latest_text_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = shared_scratch(spark, "latest-text")
     captures, latest_path = os.path.join(root, "captures"), os.path.join(root, "latest")
-    paths = read_table(spark, data_dir, "warc_records").select("archive_path").distinct()
-    archive_extracts(spark, data_dir, paths=paths).select(*KEYS, "n_bytes", "content").write.parquet(captures)
+    _record_texts(spark, data_dir).write.parquet(captures)
     texts = spark.read.parquet(captures)
     records = R.response_records(read_table(spark, data_dir, "warc_records")).where(F.col("target_uri").isNotNull())
     newest_first = F.struct((-F.unix_micros("warc_date")).alias("age"), *KEYS, "warc_date")
@@ -146,7 +165,7 @@ def _unfinished(spark: SparkSession, data_dir: str, done_path: str) -> DataFrame
 def run_incremental(spark: SparkSession, data_dir: str, root: str, preset: Preset = AS_SHIPPED, groups: int = 4) -> int:
     """Process the listed archives that have no finished output under ``root``.
 
-    Outputs go to ``root/extract`` (one folder per archive name, replaced on
+    Outputs go to ``root/extract`` (one file per archive name, replaced on
     rerun).  They are made in ``groups`` parts; once a part's outputs are
     committed, its archive paths are added to ``root/done``, so that a stop
     costs the current part only.  More groups lose less, but each reads the
@@ -181,12 +200,11 @@ def incremental_archive_extract(spark: SparkSession, data_dir: str) -> DataFrame
     present = output_names(read_table(spark, data_dir, "archive_listing")).select("output_name").distinct().join(
         read_table(spark, data_dir, "local_files"), F.col("output_name") == F.col("file_path"))
     finished = present.select("output_name", F.col("byte_size").cast("long").alias("output_bytes"), F.lit(False).alias("made_now"))
-    files = _if_written(lambda: spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(extracts))
+    files = _if_written(lambda: spark.read.format("binaryFile").load(extracts))
     if files is None:
         return finished
-    folder = F.regexp_extract(F.url_decode("path"), "/output=([^/]*)/[^/]*$", 1)
-    made = files.groupBy(F.concat(F.lit(EXTRACT_DIR), folder).alias("output_name")).agg(F.sum("length").alias("output_bytes"))
-    return finished.union(made.where(F.col("output_name") != EXTRACT_DIR).withColumn("made_now", F.lit(True)))
+    made = files.select(F.concat(F.lit(EXTRACT_DIR), file_name("path")), F.col("length"), F.lit(True))
+    return finished.union(made)
 
 
 def warc_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
