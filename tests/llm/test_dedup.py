@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from textmill.llm import exact_dedup, near_dedup, queries
+from textmill.llm import exact_dedup, near_dedup, quality, queries
 from textmill.llm.graph import components
 
 BLANKS = re.compile(r"[\x20\x09-\x0D]")
@@ -124,6 +124,28 @@ def test_sketch_estimates(spark):
         assert near_dedup.plausible(left[None], right[None], size, size, 0.8)[0] == fits
 
 
+@pytest.mark.parametrize("common, own", [(4, 1), (8, 2), (9, 1), (8, 1), (4, 0)])
+def test_small_sets_meet_in_a_band(common, own):
+    """Pairs that share ``common`` shingles, of which one set has ``own`` more."""
+    draw = np.random.default_rng(common * 10 + own)
+    n, size = 20_000, near_dedup.BAND_REGISTERS
+    sets = draw.integers(0, 1 << 63, (n, common + own), dtype=np.uint64)
+    met = np.zeros(n, bool)
+    for at in range(0, n, 2000):
+        left, right = (near_dedup.sketch(list(part)) for part in (sets[at : at + 2000], sets[at : at + 2000, :common]))
+        equal = (left == right)[:, : near_dedup.BANDS * size].reshape(-1, near_dedup.BANDS, size)
+        met[at : at + 2000] = equal.all(axis=2).any(axis=1)
+    assert met.sum() >= n - 1
+
+
+def test_columns_with_the_names_of_keys(spark):
+    rows = [(1, "a b c d e f", "x", 0), (1, "a b c d e f", "x", 0), (2, "a b c d e f g", "y", 1), (None, "other words", "z", 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key string, key int")
+    for drop in (exact_dedup.drop_copies, near_dedup.drop_near_copies, quality.drop_poor):
+        assert drop(docs).columns == docs.columns
+    assert sorted(r.row_key for r in exact_dedup.drop_copies(docs).collect()) == ["x", "y", "z"]
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(200, 200), (301, 300)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -64,6 +64,14 @@ def test_token_counts(docs, tokenizer_dir):
         assert r.limit_bytes == within[-1]
 
 
+def test_many_special_strings(counter):
+    """Each is one token; the library counts them the same way."""
+    text = "<|endoftext|>\na" * 50_000 + "<|endoftext|>" * 50_000 + "<|endoftext"
+    pieces = counter.counts(text.encode())
+    assert sum(p[-1] for p in pieces) == len(counter.tokenizer.encode(text, add_special_tokens=False).ids)
+    assert sum(map(len, pieces)) == len(text)
+
+
 def test_token_files_round_trip(docs, tokenizer_dir, tmp_path):
     ids, start, want = ids_of(docs, BYTES, [2]), 0, []
     for doc in sorted(ids):

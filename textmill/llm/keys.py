@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 
 def row_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
-    """A 64-bit hash of a row's id and text; a null text counts as empty."""
-    return F.xxhash64(docs[id_col], F.coalesce(docs[text_col], F.lit("")))
+    """Two 64-bit hashes of a row's id and text, ``first`` and ``second``; a null text counts as empty."""
+    text = F.coalesce(docs[text_col], F.lit(""))
+    return F.struct(F.xxhash64(docs[id_col], text).alias("first"), F.xxhash64(text, docs[id_col]).alias("second"))
 
 
 def without_rows(docs: DataFrame, dropped: DataFrame, id_col: str, text_col: str, repeated: DataFrame | None = None) -> DataFrame:
@@ -18,9 +19,11 @@ def without_rows(docs: DataFrame, dropped: DataFrame, id_col: str, text_col: str
     order of all its columns, so a rerun keeps the same one.
     """
     key = row_key(docs, id_col, text_col)
+    # A column name that the table doesn't have.
+    name = "key" + "_" * max(map(len, docs.columns))
     if repeated is None or repeated.isEmpty():
-        return docs.join(dropped.toDF("row_key"), key == F.col("row_key"), "left_anti")
-    rows = docs.join(repeated.toDF("row_key"), key == F.col("row_key"), "left_semi")
+        return docs.join(dropped.toDF(name), key == F.col(name), "left_anti")
+    rows = docs.join(repeated.toDF(name), key == F.col(name), "left_semi")
     rows = rows.select(key.alias("key"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     single = rows.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return docs.join(dropped.union(repeated).toDF("row_key"), key == F.col("row_key"), "left_anti").union(single.select("row.*"))
+    return docs.join(dropped.union(repeated).toDF(name), key == F.col(name), "left_anti").union(single.select("row.*"))

@@ -30,9 +30,12 @@ from textmill.llm.keys import row_key, without_rows
 from textmill.llm.store import stored
 from textmill.llm.words import mixed_bits, run_hashes, word_hashes
 
-# At a similarity of 0.8, 42 bands of 6 miss a pair with a probability of 3 in a million.
+# At a similarity of 0.8, 42 bands of 6 miss a pair with a probability of 3 in a million; sets of up to ten shingles,
+# whose registers depend on each other, up to 1 in 100,000.
 BANDS, BAND_REGISTERS = 42, 6
 REGISTERS = 256
+# An element visits registers at equal steps, so the registers of a band are taken from all over the sketch.
+SCATTERED = np.argsort(mixed_bits(np.arange(REGISTERS, dtype=np.uint64)))
 BASE = 1.001
 # Registers are cut off at 0 and here; a third of the scale is for minima above 1, the rest for those of large sets.
 LARGEST_REGISTER = (1 << 16) - 2
@@ -79,7 +82,7 @@ def sketch(sets: list[np.ndarray]) -> np.ndarray:
         place = (place[open_] + stride) % np.uint64(REGISTERS)
     with np.errstate(divide="ignore"):
         scale = np.floor(1 - np.log(lowest) / math.log(BASE)) + LARGEST_REGISTER // 3
-    return np.clip(scale, 0, LARGEST_REGISTER).astype("<u2")
+    return np.clip(scale, 0, LARGEST_REGISTER).astype("<u2")[:, SCATTERED]
 
 
 def plausible(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray, similarity: float) -> np.ndarray:
@@ -271,7 +274,8 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     The smallest id stays.  Rows are compared by their own texts, also where
     ids are null or repeat; of rows equal in id and text one stays.
     """
-    keyed = docs.select(row_key(docs, id_col, text_col).alias("key"), docs[id_col].alias("id"), docs[text_col].alias("text"))
+    key = row_key(docs, id_col, text_col)
+    keyed = docs.select(key["first"].alias("key"), key.alias("whole_key"), docs[id_col].alias("id"), docs[text_col].alias("text"))
     every = stored(near_components(keyed, id_col="key", text_col="text", **options).select("key", "component_id"), "near-rows")
     linked = every.where("key <> component_id")
     linked = stored(linked.union(linked.select("component_id", "component_id")).distinct(), "near-linked")
@@ -281,4 +285,8 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     dropped = stored(linked.join(first, "key", "left_anti").select("key"), "near-dropped")
     repeated = every.groupBy("key").count().where("count > 1").select("key")
     repeated = stored(repeated.join(dropped, "key", "left_anti"), "near-repeated")
+    # Rows that share half a key by chance can't be told apart here, so they stay.
+    decided = stored(keyed.select("key", "whole_key").join(dropped.union(repeated), "key", "left_semi").distinct(), "near-decided")
+    single = decided.groupBy("key").agg(F.min("whole_key").alias("whole_key"), F.count(F.lit(1)).alias("rows")).where("rows = 1")
+    dropped, repeated = (keys.join(single, "key").select("whole_key") for keys in (dropped, repeated))
     return without_rows(docs, dropped, id_col, text_col, repeated)

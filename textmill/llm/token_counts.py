@@ -9,6 +9,7 @@ without encoding anything again.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -111,14 +112,19 @@ class PrefixCounter(PieceEncoder):
 
     def merged(self, text: str) -> bytes | array:
         """Counts after each byte of a text that is complete in itself."""
-        for token in self.special:
-            if token in text:
-                before, after = text.split(token, 1)
-                # Inside the special string a prefix is ordinary text.
-                counts = list(self.merged(before + token[:-1]))
-                total = (self.merged(before)[-1] if before else 0) + 1
-                rest = self.merged(after) if after else ()
-                return packed([*counts, total, *(total + n for n in rest)])
+        if not any(token in text for token in self.special):
+            return self.ordinary(text)
+        # Every second part is a special string.
+        parts, counts, total = re.split(f"({'|'.join(map(re.escape, self.special))})", text), [], 0
+        for before, token in zip(parts[::2], parts[1::2]):
+            # Inside the special string a prefix is ordinary text.
+            counts += [total + n for n in self.ordinary(before + token[:-1])]
+            total += (self.ordinary(before)[-1] if before else 0) + 1
+            counts.append(total)
+        return packed(counts + [total + n for n in (self.ordinary(parts[-1]) if parts[-1] else ())])
+
+    def ordinary(self, text: str) -> bytes | array:
+        """Counts after each byte of a text without special strings."""
         words = self.split(text)
         if len(words) == 1 and text[0] != "'":
             return self.word(text)
