@@ -12,7 +12,6 @@ and ends its file, the way an interrupted download ends.
 from __future__ import annotations
 
 import gzip
-import os
 import uuid
 from collections.abc import Iterator
 
@@ -20,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textmill.storage import opened, qualified
+
 
 def _record_bytes(row) -> bytes:
     lines = ["WARC/1.1", f"WARC-Type: {row.warc_type}", f"WARC-Record-ID: {row.record_id}"]
@@ -37,6 +38,7 @@ def _record_bytes(row) -> bytes:
 
 def _writer(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, folder = opened(root)
         current, fh, tmp, n, stopped = None, None, None, 0, False
         done = []
 
@@ -44,7 +46,7 @@ def _writer(root: str):
             nonlocal fh
             if fh is not None:
                 fh.close()
-                os.replace(tmp, os.path.join(root, current))
+                store.move(tmp, f"{folder}/{current}")
                 done.append((current, n))
                 fh = None
 
@@ -53,10 +55,9 @@ def _writer(root: str):
                 if row.archive_path != current:
                     finish()
                     current, n, stopped = row.archive_path, 0, False
-                    final = os.path.join(root, current)
-                    os.makedirs(os.path.dirname(final) or ".", exist_ok=True)
-                    tmp = f"{final}.{uuid.uuid4().hex}.inprogress"
-                    fh = open(tmp, "wb")
+                    tmp = f"{folder}/{current}.{uuid.uuid4().hex}.inprogress"
+                    store.create_dir(tmp.rpartition("/")[0])
+                    fh = store.open_output_stream(tmp, compression=None)
                 if stopped:
                     continue
                 fh.write(gzip.compress(_record_bytes(row)))
@@ -80,5 +81,5 @@ def write_warc_files(records: DataFrame, root: str) -> DataFrame:
     # Microseconds since 1970 are the same in every session time zone.
     rows = records.withColumn("warc_date", F.unix_micros("warc_date")).select(*cols)
     ordered = rows.repartition("archive_path").sortWithinPartitions("archive_path", "record_pos")
-    return ordered.mapInPandas(_writer(root), "archive_path string, n_written long").where(
+    return ordered.mapInPandas(_writer(qualified(records.sparkSession, root)), "archive_path string, n_written long").where(
         F.col("archive_path").isNotNull())

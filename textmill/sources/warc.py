@@ -26,14 +26,17 @@ from __future__ import annotations
 
 import datetime as dt
 import gzip
-import os
+import io
 import zlib
 from collections.abc import Iterator
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 from pyspark.sql.types import StructType
 
+from textmill.storage import opened, qualified
+
 WARC_SCHEMA = (
     "archive_path string, record_seq bigint, record_id string, warc_type string, target_uri string, "
     "warc_date timestamp, content_length bigint, payload binary"
@@ -131,26 +134,28 @@ def iter_records(stream, rel: str, types: frozenset[str] | None = None, end: lis
         end.append((seq, *ending))
 
 
+def archive_stream(root: str, path: str) -> io.BufferedIOBase:
+    """The decompressed content of an archive; ``root`` names its storage."""
+    raw = opened(root)[0].open_input_stream(path, compression=None)
+    return gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else io.BufferedReader(raw)
+
+
 class _Reader(DataSourceReader):
     def __init__(self, root: str):
         self.root = root
         self.types: frozenset[str] | None = None
 
     def partitions(self) -> list[InputPartition]:
-        files = []
-        for d, _, names in os.walk(self.root):
-            for n in names:
-                if n.endswith((".warc.gz", ".warc")) and not n.startswith((".", "_")):
-                    p = os.path.join(d, n)
-                    files.append(_File(p, os.path.relpath(p, self.root)))
-        return sorted(files, key=lambda f: f.rel) or [_File("", "")]
+        store, folder = opened(self.root)
+        files = store.get_file_info(fs.FileSelector(folder, recursive=True))
+        found = [_File(f.path, f.path[len(folder) + 1 :]) for f in files
+                 if f.is_file and f.base_name.endswith((".warc.gz", ".warc")) and not f.base_name.startswith((".", "_"))]
+        return sorted(found, key=lambda f: f.rel) or [_File("", "")]
 
     def read(self, partition: _File) -> Iterator[tuple]:
-        if not partition.path:
-            return
-        opener = gzip.open if partition.path.endswith(".gz") else open
-        with opener(partition.path, "rb") as raw:
-            yield from iter_records(raw, partition.rel, self.types)
+        if partition.path:
+            with archive_stream(self.root, partition.path) as raw:
+                yield from iter_records(raw, partition.rel, self.types)
 
 
 class _EndReader(_Reader):
@@ -159,8 +164,7 @@ class _EndReader(_Reader):
     def read(self, partition: _File) -> Iterator[tuple]:
         if partition.path:
             end: list[tuple] = []
-            opener = gzip.open if partition.path.endswith(".gz") else open
-            with opener(partition.path, "rb") as raw:
+            with archive_stream(self.root, partition.path) as raw:
                 for _ in iter_records(raw, partition.rel, frozenset(), end):
                     pass
             yield (partition.rel, *end[0])
@@ -207,10 +211,10 @@ def read_warc(spark: SparkSession, root: str) -> DataFrame:
     """All complete records of the archives below ``root``."""
     spark.dataSource.register(WarcDataSource)
     pushdown = spark.conf.get("spark.sql.python.filterPushdown.enabled", "false")
-    return spark.read.format("warc").option("pushdown", pushdown).load(root)
+    return spark.read.format("warc").option("pushdown", pushdown).load(qualified(spark, root))
 
 
 def read_archive_ends(spark: SparkSession, root: str) -> DataFrame:
     """How each archive below ``root`` ended: complete records, and the record that the file was cut in, if any."""
     spark.dataSource.register(WarcDataSource)
-    return spark.read.format("warc").option("rows", "ends").load(root)
+    return spark.read.format("warc").option("rows", "ends").load(qualified(spark, root))
