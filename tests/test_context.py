@@ -8,6 +8,7 @@ import re
 import pytest
 
 from textmill.operators.context import revise
+from textmill.operators.ordered import PART, in_parts
 
 CODE = {"g": "good", "b": "bad", "s": "short", "n": "neargood"}
 
@@ -74,21 +75,28 @@ def test_vectors(spark):
         assert got[pid] == [CODE[c] for c in final], VECTORS[pid]
 
 
-@pytest.mark.parametrize("bucket_width", [None, 3])
-def test_random_pages_without_headings(spark, bucket_width):
+@pytest.mark.parametrize("n_parts", [None, 7])
+def test_random_pages_without_headings(spark, n_parts):
     rnd = random.Random(7)
     pages = ["".join(rnd.choices("gbsn", k=rnd.randint(1, 12))) for _ in range(400)]
     df = _frame(spark, [([CODE[c] for c in page], [False] * len(page), [50] * len(page)) for page in pages])
-    got = _final(revise(df, ["page_id"], "para_idx", bucket_width=bucket_width))
+    if n_parts:
+        df = in_parts(df, ["page_id"], ["para_idx"], n_parts)
+    got = _final(revise(df, ["page_id"], "para_idx", part=n_parts and PART))
     for pid, page in enumerate(pages):
         assert got[pid] == [CODE[c] for c in revised(page)], page
 
 
-def test_without_headings_bucketed_equals_whole_group(spark):
+@pytest.mark.parametrize("heading", [None, "heading"])
+def test_a_group_in_many_parts_gives_the_same_classes(spark, heading):
     rnd = random.Random(11)
-    rows = [(i % 3, i, rnd.choice(["good", "bad", "short", "neargood"]), False, 50) for i in range(600)]
+    # Keys far apart, as hashed ids are.
+    places = sorted(rnd.sample(range(1 << 31), 600))
+    rows = [(i % 2, at, rnd.choice(["good", "bad", "short", "neargood"]), rnd.random() < 0.3, rnd.randint(0, 150)) for i, at in enumerate(places)]
     df = spark.createDataFrame(rows, "page_id long, para_idx int, cfclass string, heading boolean, length long")
-    a = revise(df, ["page_id"], "para_idx", heading=None)
-    b = revise(df, ["page_id"], "para_idx", heading=None, bucket_width=16)
+    parts = in_parts(df, ["page_id"], ["para_idx"], 16)
+    assert parts.groupBy(PART).count().agg({"count": "max"}).first()[0] < 100
     cols = ["page_id", "para_idx", "finalclass"]
-    assert a.select(*cols).exceptAll(b.select(*cols)).count() == 0
+    whole = revise(df, ["page_id"], "para_idx", heading=heading)
+    cut = revise(parts, ["page_id"], "para_idx", heading=heading, part=PART)
+    assert sorted(whole.select(*cols).collect()) == sorted(cut.select(*cols).collect())

@@ -19,71 +19,33 @@ windows (each pass reads one snapshot of the previous classes):
 Look-ahead uses ``last(ignoreNulls)`` over the descending order, never a
 ``1 following .. unbounded following`` frame, so each lookup is one pass.
 
-Neighbour lookups run per group (a page).  When groups can be very large
-(documents of one source taken as one page), pass ``bucket_width``: rows are
-then cut into buckets of the order key, lookups run per bucket, and a small
-per-bucket summary carries the nearest class across bucket borders, so no
-task ever holds a whole group.
+Neighbour lookups run per group (a page).  Where groups can be very large
+(documents of one source taken as one page), cut the rows with
+``ordered.in_parts`` first and pass its column as ``part``; no task then holds
+a whole group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmill.operators.classify import BAD, GOOD, NEARGOOD, SHORT
+from textmill.operators.ordered import neighbours, running_sum
 
 GB = (GOOD, BAD)
 GBN = (GOOD, BAD, NEARGOOD)
 
 
-def _neighbours(df: DataFrame, group: list[str], order: str, lookups: dict[str, tuple[Column, bool]],
-                bucket_width: int | None) -> DataFrame:
-    """Add, per name, the nearest non-null value of an expression strictly
-    before (``forward=False``: earlier rows) or after the row in ``order``."""
-    if bucket_width is None:
-        asc = Window.partitionBy(*group).orderBy(F.col(order).asc()).rowsBetween(Window.unboundedPreceding, -1)
-        desc = Window.partitionBy(*group).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, -1)
-        return df.select("*", *[F.last(expr, ignorenulls=True).over(desc if after else asc).alias(name)
-                                for name, (expr, after) in lookups.items()])
-
-    df = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_width)))
-    part = [*group, "_bucket"]
-    asc = Window.partitionBy(*part).orderBy(F.col(order).asc()).rowsBetween(Window.unboundedPreceding, -1)
-    desc = Window.partitionBy(*part).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    for name, (expr, after) in lookups.items():
-        df = df.withColumn(f"_v_{name}", expr)
-        df = df.withColumn(f"_l_{name}", F.last(F.col(f"_v_{name}"), ignorenulls=True).over(desc if after else asc))
-    # Per bucket: first and last non-null value of each expression.
-    summary_aggs = []
-    for name, (_, after) in lookups.items():
-        v = F.col(f"_v_{name}")
-        o = F.when(v.isNotNull(), F.col(order))
-        summary_aggs.append((F.min_by(v, o) if after else F.max_by(v, o)).alias(f"_s_{name}"))
-    summary = df.groupBy(*part).agg(*summary_aggs)
-    s_asc = Window.partitionBy(*group).orderBy(F.col("_bucket").asc()).rowsBetween(Window.unboundedPreceding, -1)
-    s_desc = Window.partitionBy(*group).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
-        *part,
-        *[F.last(F.col(f"_s_{n}"), ignorenulls=True).over(s_desc if after else s_asc).alias(f"_c_{n}")
-          for n, (_, after) in lookups.items()],
-    )
-    df = df.join(carry, part, "left")
-    for name in lookups:
-        df = df.withColumn(name, F.coalesce(F.col(f"_l_{name}"), F.col(f"_c_{name}")))
-    drop = ["_bucket"] + [f"_{p}_{n}" for n in lookups for p in ("v", "l", "c")]
-    return df.drop(*drop)
-
-
 def _in(c: Column, values: Sequence[str]) -> Column:
     return c.isin(*values)
 
 
 def revise(df: DataFrame, group: Sequence[str], order: str, cls: str = "cfclass",
            heading: str | None = "heading", length: str = "length", max_heading_distance: int = 200,
-           bucket_width: int | None = None) -> DataFrame:
+           part: str | None = None) -> DataFrame:
     """Add ``finalclass`` to classified paragraphs (see module docstring).
 
     ``heading=None`` switches the heading passes off.
@@ -93,23 +55,22 @@ def revise(df: DataFrame, group: Sequence[str], order: str, cls: str = "cfclass"
     use_headings = heading is not None
 
     if use_headings:
-        cum = F.sum(F.col(length)).over(
-            Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
-        df = df.withColumn("_cum", cum).withColumn("_before", F.col("_cum") - F.col(length))
-        df = _neighbours(df, group, order, {"_next_good0": (F.when(c0 == GOOD, F.col("_before")), True)},
-                         bucket_width)
+        df = running_sum(df, group, [order], F.col(length), "_cum", part)
+        df = df.withColumn("_before", F.col("_cum") - F.col(length))
+        df = neighbours(df, group, [order], {"_next_good0": (F.when(c0 == GOOD, F.col("_before")), True)},
+                         part)
         near = F.col("_next_good0").isNotNull() & (F.col("_next_good0") - F.col("_cum") <= max_heading_distance)
         df = df.withColumn("_c1", F.when(F.col(heading) & (c0 == SHORT) & near, F.lit(NEARGOOD)).otherwise(c0))
     else:
         df = df.withColumn("_c1", c0)
 
     c1 = F.col("_c1")
-    df = _neighbours(df, group, order, {
+    df = neighbours(df, group, [order], {
         "_p_gb": (F.when(_in(c1, GB), c1), False),
         "_n_gb": (F.when(_in(c1, GB), c1), True),
         "_p_gbn": (F.when(_in(c1, GBN), c1), False),
         "_n_gbn": (F.when(_in(c1, GBN), c1), True),
-    }, bucket_width)
+    }, part)
     p_gb, n_gb = F.coalesce(F.col("_p_gb"), F.lit(BAD)), F.coalesce(F.col("_n_gb"), F.lit(BAD))
     p_gbn, n_gbn = F.coalesce(F.col("_p_gbn"), F.lit(BAD)), F.coalesce(F.col("_n_gbn"), F.lit(BAD))
     short_new = (
@@ -121,17 +82,17 @@ def revise(df: DataFrame, group: Sequence[str], order: str, cls: str = "cfclass"
     df = df.withColumn("_c2", F.when(c1 == SHORT, short_new).otherwise(c1))
 
     c2 = F.col("_c2")
-    df = _neighbours(df, group, order, {
+    df = neighbours(df, group, [order], {
         "_p2": (F.when(_in(c2, GB), c2), False),
         "_n2": (F.when(_in(c2, GB), c2), True),
-    }, bucket_width)
+    }, part)
     both_bad = (F.coalesce(F.col("_p2"), F.lit(BAD)) == BAD) & (F.coalesce(F.col("_n2"), F.lit(BAD)) == BAD)
     df = df.withColumn("_c3", F.when(c2 == NEARGOOD, F.when(both_bad, F.lit(BAD)).otherwise(F.lit(GOOD))).otherwise(c2))
 
     if use_headings:
         c3 = F.col("_c3")
-        df = _neighbours(df, group, order, {"_next_good3": (F.when(c3 == GOOD, F.col("_before")), True)},
-                         bucket_width)
+        df = neighbours(df, group, [order], {"_next_good3": (F.when(c3 == GOOD, F.col("_before")), True)},
+                         part)
         near3 = F.col("_next_good3").isNotNull() & (F.col("_next_good3") - F.col("_cum") <= max_heading_distance)
         df = df.withColumn(
             "finalclass",

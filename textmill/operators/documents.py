@@ -22,13 +22,12 @@ from textmill.operators.classify import (
     AS_SHIPPED, BAD, GOOD, NAMED, context_free_class, density, f32, has_copyright, with_stopword_counts,
 )
 from textmill.operators.context import revise
+from textmill.operators.extract import ordered_concat
+from textmill.operators.ordered import PART, in_parts, running_sum
 from textmill.operators.threshold import TEXT, threshold_extract
 from textmill.sources.stopwords import DEFAULT_LANG, MAX_BROADCAST_WORDS
 from textmill.session import bounded_broadcast, materialize
 
-# Width (in doc_id units) of the buckets a large group is cut into.
-DEFAULT_BUCKET_WIDTH = 1 << 14
-
 
 def _null_if_no_text(text: Column, value: Column) -> Column:
     return F.when(text.isNotNull(), value)
@@ -153,72 +152,35 @@ def derive_stop_lists(docs: DataFrame, top_n: int = 100, n_buckets: int = 64) ->
     )
 
 
-def rank_in_group(df: DataFrame, group: list[str], order: str, bucket_width: int = DEFAULT_BUCKET_WIDTH,
-                  name: str = "position") -> DataFrame:
-    """0-based rank of each row by ``order`` within its group, bucket by bucket.
+def revised_documents(docs: DataFrame, stop_words: DataFrame, with_text: bool = True) -> DataFrame:
+    """Documents of each source as paragraphs of one page: context-free and final classes, and the 0-based ``position``.
 
-    Rows are numbered inside (group, bucket of ``order``); each bucket's
-    offset is the running row count of the buckets before it, computed on a
-    per-bucket summary that is ``bucket_width`` times smaller than the data.
-    """
-    df = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_width)))
-    local = F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(order)) - 1
-    df = df.withColumn("_local", local)
-    sizes = df.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        *group, "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy(*group).orderBy("_bucket")
-                             .rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
-    return (
-        df.join(offsets, [*group, "_bucket"], "left")
-        .withColumn(name, (F.col("_local") + F.col("_off")).cast("int"))
-        .drop("_bucket", "_local", "_off")
-    )
-
-
-def revised_documents(docs: DataFrame, stop_words: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
-                      with_text: bool = True) -> DataFrame:
-    """Documents of each source as paragraphs of one page: context-free and final classes.
-
-    The context-free classes (the costly stop-word step) are computed once
-    and checkpointed, because the bucketed neighbour lookups read them in
-    several branches; ``with_text=False`` keeps the text out of that
-    checkpoint when only classes are wanted.
+    The context-free classes, the costly step, are computed once.  Neighbours
+    are looked up without the texts, which ``with_text`` joins back.
     """
     d = docs.where(F.col("source").isNotNull())
     classes = document_classes(d, stop_words, extra=("source",)).select(
-        "doc_id", "source", *(["text"] if with_text else []),
+        F.monotonically_increasing_id().alias("row"), "doc_id", "source", *(["text"] if with_text else []),
         F.coalesce(F.col("class_named"), F.lit(BAD)).alias("class_cf"),
     )
     classes = materialize(classes)
-    ranked = rank_in_group(classes, ["source"], "doc_id", bucket_width)
-    revised = revise(ranked, ["source"], "doc_id", cls="class_cf", heading=None, bucket_width=bucket_width)
-    return revised.withColumnRenamed("finalclass", "class_final")
-
+    parts = in_parts(classes.drop("text"), ["source"], ["doc_id", "row"])
+    ranked = running_sum(parts, ["source"], ["doc_id", "row"], F.lit(1), "position", PART)
+    ranked = ranked.withColumn("position", (F.col("position") - 1).cast("int"))
+    revised = revise(ranked, ["source"], "position", cls="class_cf", heading=None, part=PART).withColumnRenamed("finalclass", "class_final")
+    return revised.join(classes.select("row", "text"), "row") if with_text else revised
 
-def ordered_concat(order: Column | str, text: Column | str, suffix: str) -> Column:
-    order = F.col(order) if isinstance(order, str) else order
-    text = F.col(text) if isinstance(text, str) else text
-    items = F.array_sort(F.collect_list(F.struct(order.alias("o"), text.alias("t"))))
-    return F.array_join(F.transform(items, lambda x: F.concat(x["t"], F.lit(suffix))), "")
 
-
-def source_good_text(revised: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def source_good_text(revised: DataFrame) -> DataFrame:
     """Per source with a good document: the good texts in doc_id order, each + one space.
 
-    Concatenated per bucket first, then bucket pieces in order, so the work
-    of a large source is spread over many tasks.
+    Concatenated per part first, then the parts in order, so the work of a
+    large source is spread over many tasks.
     """
-    good = revised.where(F.col("class_final") == GOOD).withColumn(
-        "_bucket", F.floor(F.col("doc_id") / F.lit(bucket_width))
-    )
-    parts = good.groupBy("source", "_bucket").agg(ordered_concat("doc_id", "text", " ").alias("_part"))
+    good = revised.where(F.col("class_final") == GOOD)
+    parts = good.groupBy("source", PART).agg(ordered_concat("position", "text").alias("joined"))
     return (
-        parts.groupBy("source").agg(ordered_concat("_bucket", "_part", "").alias("content"))
+        parts.groupBy("source").agg(ordered_concat(PART, "joined", "").alias("content"))
         .select("source", F.octet_length("content").cast("long").alias("n_bytes"), "content")
     )
 
