@@ -51,7 +51,7 @@ def http_header(text: Column) -> Column:
 
 def http_body(text: Column) -> Column:
     """Text after the first CR LF CR LF (null when there is none)."""
-    return F.split(text, HEADER_END, 2).getItem(1)
+    return F.get(F.split(text, HEADER_END, 2), F.lit(1))
 
 
 def reject_stage(payload: str = "payload", content_length: str = "content_length") -> Column:

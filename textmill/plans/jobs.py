@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textmill.functions.http import STAGE_OK, http_body, payload_text
 from textmill.functions.text import file_name, name_stem
 from textmill.operators import records as R
 from textmill.operators.archives import EXTRACT_DIR, listed_paths, output_names
@@ -30,23 +31,24 @@ from textmill.sources.warc import read_archive_ends, read_warc
 KEYS = ("archive_path", "record_pos")
 
 
-def usable_bodies(records: DataFrame) -> DataFrame:
-    """The HTML bodies of the response records that pass every validation stage: ``archive_path, record_pos, body``."""
-    responses = R.response_records(records.select("archive_path", "record_pos", "warc_type", "payload", "content_length"))
-    ok = R.with_reject_stage(responses).where(F.col("reject_stage") == "ok")
-    return R.http_bodies(ok).where(R.has_root(F.col("body"))).select(*KEYS, "body")
+def usable_bodies(records: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """The HTML bodies of the response records that pass every validation stage: ``archive_path, record_pos``, ``carried`` and ``body``."""
+    responses = records.select(*KEYS, *carried, "warc_type", "payload", "content_length")
+    ok = R.with_reject_stage(responses).where(F.col("reject_stage") == STAGE_OK)
+    return ok.select(*KEYS, *carried, http_body(payload_text()).alias("body")).where(R.has_root(F.col("body")))
 
 
 def record_extracts(records: DataFrame, stop_words: DataFrame, preset: Preset = AS_SHIPPED,
-                    all_records: bool = True) -> DataFrame:
+                    all_records: bool = True, carried: tuple[str, ...] = ()) -> DataFrame:
     """Main text of every response record that passes validation.
 
     Records failing a stage (truncated, not UTF-8, no header end) and bodies
     with no root element are left out; the others get ``n_bytes`` and
     ``content`` (possibly empty). With ``all_records=False`` only records
     with a non-empty text are returned, and the records are read once.
+    Columns in ``carried`` come along.
     """
-    return extract_pages(usable_bodies(records), stop_words, preset, KEYS, "body", all_pages=all_records)
+    return extract_pages(usable_bodies(records, carried), stop_words, preset, (*KEYS, *carried), "body", all_pages=all_records)
 
 
 def texts_by_language(bodies: DataFrame, stop_words: DataFrame, preset: Preset = NAMED, keys: tuple[str, ...] = KEYS) -> DataFrame:
@@ -102,36 +104,37 @@ def archive_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
                            "n_bytes", "content")
 
 
-def _record_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-empty main text of every response record under the named thresholds, listed archive or not."""
-    return record_extracts(read_table(spark, data_dir, "warc_records"), read_table(spark, data_dir, "stop_words"), NAMED, all_records=False)
-
-
 def extract_bytes_per_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run report: pages with non-empty main text and its bytes per archive, named preset."""
-    return _record_texts(spark, data_dir).groupBy("archive_path").agg(
+    texts = record_extracts(read_table(spark, data_dir, "warc_records"), read_table(spark, data_dir, "stop_words"), NAMED, all_records=False)
+    return texts.groupBy("archive_path").agg(
         F.count(F.lit(1)).alias("n_pages"), F.sum("n_bytes").cast("long").alias("extract_bytes"))
 
 
-def latest_text_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of each URL's latest capture that has any.
+def latest_texts(texts: DataFrame) -> DataFrame:
+    """Of the texts of each URL, the one captured last.
 
-    Captures of one time are told apart by archive path, then position.  The
-    latest capture of a URL is chosen without its text; texts are joined to
-    the chosen ones only.  The result is written as a table and read back.
+    Captures of one time are told apart by archive path, then position.  They
+    are chosen without their texts.  ``texts`` should be a stored table, as it
+    is read twice.
     """
+    newest_first = F.struct((-F.unix_micros("warc_date")).alias("age"), *KEYS)
+    latest = texts.groupBy("target_uri").agg(F.min(newest_first).alias("capture")).select(*(f"capture.{k}" for k in KEYS))
+    return texts.join(latest, list(KEYS), "left_semi").select("target_uri", "warc_date", *KEYS, "n_bytes", "content")
+
+
+def captured_texts(records: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Non-empty main text of the records that have a URL, with ``target_uri`` and ``warc_date``, named preset."""
+    named = records.where(F.col("target_uri").isNotNull())
+    return record_extracts(named, stop_words, NAMED, all_records=False, carried=("target_uri", "warc_date"))
+
+
+def latest_text_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each URL's latest capture that has any, written as a table and read back."""
     root = shared_scratch(spark, "latest-text")
     captures, latest_path = os.path.join(root, "captures"), os.path.join(root, "latest")
-    _record_texts(spark, data_dir).write.parquet(captures)
-    texts = spark.read.parquet(captures)
-    records = R.response_records(read_table(spark, data_dir, "warc_records")).where(F.col("target_uri").isNotNull())
-    newest_first = F.struct((-F.unix_micros("warc_date")).alias("age"), *KEYS, "warc_date")
-    latest = (
-        records.select(*KEYS, "target_uri", "warc_date").join(texts.select(*KEYS), list(KEYS), "left_semi")
-        .groupBy("target_uri").agg(F.min(newest_first).alias("capture"))
-        .select("target_uri", "capture.warc_date", *(f"capture.{k}" for k in KEYS))
-    )
-    latest.join(texts, list(KEYS)).select("target_uri", "warc_date", *KEYS, "n_bytes", "content").write.parquet(latest_path)
+    captured_texts(read_table(spark, data_dir, "warc_records"), read_table(spark, data_dir, "stop_words")).write.parquet(captures)
+    latest_texts(spark.read.parquet(captures)).write.parquet(latest_path)
     return spark.read.parquet(latest_path)
 
 
@@ -210,7 +213,7 @@ def incremental_archive_extract(spark: SparkSession, data_dir: str) -> DataFrame
 def warc_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the record table as gzip WARC files (one per archive), then read them back."""
     root = shared_scratch(spark, "warc-files")
-    write_warc_files(read_table(spark, data_dir, "warc_records"), root).collect()
+    write_warc_files(read_table(spark, data_dir, "warc_records"), root).write.format("noop").mode("overwrite").save()
     return read_warc(spark, root)
 
 
@@ -230,5 +233,5 @@ FROM r LEFT JOIN c ON r.archive_path = c.archive_path GROUP BY r.archive_path, c
 def archive_end_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each archive file ended, so that files cut short can be fetched again."""
     root = shared_scratch(spark, "warc-files")
-    write_warc_files(read_table(spark, data_dir, "warc_records"), root).collect()
+    write_warc_files(read_table(spark, data_dir, "warc_records"), root).write.format("noop").mode("overwrite").save()
     return read_archive_ends(spark, root)

@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 import gzip
 import io
+import json
 import zlib
 from collections.abc import Iterator
 
@@ -50,7 +51,9 @@ END_SCHEMA = (
 CUT_FILE = (EOFError, gzip.BadGzipFile, zlib.error)
 
 
-class _File(InputPartition):
+class ArchiveFile(InputPartition):
+    """An archive below the folder that is read; ``rel`` is its path there."""
+
     def __init__(self, path: str, rel: str):
         super().__init__(rel)
         self.path = path
@@ -140,28 +143,33 @@ def archive_stream(root: str, path: str) -> io.BufferedIOBase:
     return gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else io.BufferedReader(raw)
 
 
-class _Reader(DataSourceReader):
-    def __init__(self, root: str):
+class ArchiveReader(DataSourceReader):
+    """One partition per archive below ``root``, or per one of the archives ``names``."""
+
+    def __init__(self, root: str, names: list[str] | None = None):
         self.root = root
+        self.names = names
         self.types: frozenset[str] | None = None
 
     def partitions(self) -> list[InputPartition]:
         store, folder = opened(self.root)
+        if self.names is not None:
+            return [ArchiveFile(f"{folder}/{name}", name) for name in self.names] or [ArchiveFile("", "")]
         files = store.get_file_info(fs.FileSelector(folder, recursive=True))
-        found = [_File(f.path, f.path[len(folder) + 1 :]) for f in files
+        found = [ArchiveFile(f.path, f.path[len(folder) + 1 :]) for f in files
                  if f.is_file and f.base_name.endswith((".warc.gz", ".warc")) and not f.base_name.startswith((".", "_"))]
-        return sorted(found, key=lambda f: f.rel) or [_File("", "")]
+        return sorted(found, key=lambda f: f.rel) or [ArchiveFile("", "")]
 
-    def read(self, partition: _File) -> Iterator[tuple]:
+    def read(self, partition: ArchiveFile) -> Iterator[tuple]:
         if partition.path:
             with archive_stream(self.root, partition.path) as raw:
                 yield from iter_records(raw, partition.rel, self.types)
 
 
-class _EndReader(_Reader):
+class _EndReader(ArchiveReader):
     """Reader of one row per archive that says how the file ended."""
 
-    def read(self, partition: _File) -> Iterator[tuple]:
+    def read(self, partition: ArchiveFile) -> Iterator[tuple]:
         if partition.path:
             end: list[tuple] = []
             with archive_stream(self.root, partition.path) as raw:
@@ -170,7 +178,7 @@ class _EndReader(_Reader):
             yield (partition.rel, *end[0])
 
 
-class _FilteringReader(_Reader):
+class _FilteringReader(ArchiveReader):
     """Reader that also takes over record-type filters (Spark only accepts a
     reader with ``pushFilters`` when Python filter pushdown is enabled)."""
 
@@ -200,18 +208,19 @@ class WarcDataSource(DataSource):
         return END_SCHEMA if self.options.get("rows") == "ends" else WARC_SCHEMA
 
     def reader(self, schema: StructType) -> DataSourceReader:
+        kind = ArchiveReader
         if self.options.get("rows") == "ends":
-            return _EndReader(self.options["path"])
-        if self.options.get("pushdown", "false").lower() == "true":
-            return _FilteringReader(self.options["path"])
-        return _Reader(self.options["path"])
+            kind = _EndReader
+        elif self.options.get("pushdown", "false").lower() == "true":
+            kind = _FilteringReader
+        return kind(self.options["path"], json.loads(self.options.get("names", "null")))
 
 
-def read_warc(spark: SparkSession, root: str) -> DataFrame:
-    """All complete records of the archives below ``root``."""
+def read_warc(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    """All complete records of the archives below ``root``, or of the archives ``names`` there."""
     spark.dataSource.register(WarcDataSource)
     pushdown = spark.conf.get("spark.sql.python.filterPushdown.enabled", "false")
-    return spark.read.format("warc").option("pushdown", pushdown).load(qualified(spark, root))
+    return spark.read.format("warc").options(pushdown=pushdown, names=json.dumps(names)).load(qualified(spark, root))
 
 
 def read_archive_ends(spark: SparkSession, root: str) -> DataFrame:
