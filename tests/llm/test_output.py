@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import zlib
 from base64 import b32encode
 from collections import Counter, defaultdict
 from hashlib import sha1
@@ -11,7 +12,7 @@ from hashlib import sha1
 import pytest
 
 import corpus_pipeline
-from textmill.llm import mixing, sharding, warc
+from textmill.llm import mixing, queries, sharding, warc
 from textmill.session import read_table
 
 
@@ -31,6 +32,12 @@ def test_shards_are_even_and_random(docs, tmp_path):
     assert places("b", bucket_bytes=30_000) == got != places("c", bucket_bytes=30_000, seed=3)
 
 
+def test_sizes_and_checksums_of_shards(spark, table_docs):
+    texts = {r.doc_id: (r.text or "").encode() for r in table_docs.collect()}
+    rows = queries.shuffled_shards(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).collect()
+    assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {k: (len(t) + 1, zlib.crc32(t)) for k, t in texts.items()}
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(i, f"http://x.org/é {i}\r\n", ["<p>a</p>", None, "", "é" * i, "z" * 40_000][i % 5]) for i in range(60)]
     pages = spark.createDataFrame([*rows, (None, None, "<p>a</p>")], "page_id long, url string, html string")

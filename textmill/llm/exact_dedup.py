@@ -42,7 +42,7 @@ def exact_groups(
     Returns one row per input row: the id, ``keep_id`` (the longest original
     text of the group, then the smallest id), ``group_size``, ``kept`` and
     ``text_sha256`` of the content.  Null and blank texts are equal to the
-    empty text.  A null id stays only where its group has no other id.  Rows
+    empty text.  Of equally long texts, one with a null id stays only where there is no other.  Rows
     that repeat an id and its text are counted each and share one decision.
     Other columns of ``docs`` are ignored.  An empty table gives no rows.
     """

@@ -28,7 +28,7 @@ from xxhash import xxh3_128_digest
 from textmill.llm.graph import components
 from textmill.llm.keys import row_key, without_rows
 from textmill.llm.store import stored
-from textmill.llm.words import mixed_bits, run_hashes, word_hashes
+from textmill.llm.words import mixed_bits, parts, run_hashes, word_hashes
 
 # At a similarity of 0.8, 42 bands of 6 miss a pair with a probability of 3 in a million; sets of up to ten shingles,
 # whose registers depend on each other, up to 1 in 100,000.
@@ -113,8 +113,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for part in parts(batch, "text"):
                 sets = [shingles(text.as_py(), words) for text in part["text"]]
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], pa.array([len(s) for s in sets], pa.int64()),
@@ -131,13 +130,13 @@ def full_sets(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
 
     def texts_as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for part in parts(batch, "text"):
                 sets = [shingles(text.as_py(), words).view(np.int64) for text in part["text"]]
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
 
     texts = docs.join(ids, docs["id"] == ids["needed"], "left_semi")
-    return stored(texts.mapInArrow(texts_as_sets, "id long, shingles array<long>"), "near-sets").dropDuplicates(["id"])
+    # Stored without repeated ids, so that joins can divide the pairs of a document that has very many.
+    return stored(texts.mapInArrow(texts_as_sets, "id long, shingles array<long>").dropDuplicates(["id"]), "near-sets")
 
 
 def linked_in_blocks(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:

@@ -71,7 +71,7 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, lea
 
     tokens = stored(rows.mapInArrow(encoded, f"id {kind}, source string, n long, ids binary"), "pack-tokens")
     total = tokens.agg(F.sum("n")).first()[0] or 0
-    mix = F.xxhash64(F.lit(seed), "id", "n")
+    mix = F.xxhash64(F.lit(seed), "id", "ids")
     tokens = tokens.withColumn("mix", mix).withColumn("part", F.pmod("mix", F.lit(1 + total // part_tokens)))
 
     # What each partition starts with: its first sequence, and the credit that those before it leave.

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from textmill.llm.store import stored
 
 
-def with_ranges(rows: DataFrame, sizes: DataFrame, key: str, size: str, range_bytes: int, tie: Column) -> DataFrame:
-    """``rows`` with ``range``: numbered in order of ``key``, each of about ``range_bytes``.
+# Beyond this many, tasks take several ranges each, one after the other.
+MOST_TASKS = 20_000
+
+
+def with_ranges(rows: DataFrame, sizes: DataFrame, key: str, size: str, range_bytes: int, tie: Column) -> tuple[DataFrame, int]:
+    """``rows`` with ``range``, numbered in order of ``key``, each of about ``range_bytes``; and how many ranges there are.
 
     ``sizes`` has the key, size and ``tie`` of every row.  Rows that share a
     key stay together up to a range's size; beyond it they are cut in order of
@@ -42,4 +46,11 @@ def with_ranges(rows: DataFrame, sizes: DataFrame, key: str, size: str, range_by
     # Binary search for the last range that starts at or before the row.
     steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))] or [F.lit(1)])
     found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(firsts, at + step - 1) <= place, at + step).otherwise(at))
-    return rows.withColumn("range", (found - 1).cast("long"))
+    return rows.withColumn("range", (found - 1).cast("long")), len(cuts)
+
+
+def in_ranges(rows: DataFrame, sizes: DataFrame, key: str, size: str, range_bytes: int, tie: Column, order: tuple[str, ...]) -> DataFrame:
+    """``rows`` as ``with_ranges`` numbers them, each range whole in one task and sorted by ``order``."""
+    ranged, n_ranges = with_ranges(rows, sizes, key, size, range_bytes, tie)
+    dealt = ranged.repartitionById(max(1, min(n_ranges, MOST_TASKS)), F.pmod("range", F.lit(MOST_TASKS)).cast("int"))
+    return dealt.sortWithinPartitions("range", *order)

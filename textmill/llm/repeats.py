@@ -106,7 +106,8 @@ def without_repeats(docs: DataFrame, window: int = 20, range_bytes: int = 8 << 2
     words joined by blanks; ``with_text`` adds them as ``kept_text``.  Texts
     that are null, blank or shorter than a window lose nothing.  Null ids come
     first; rows that repeat an id count in the order of their texts.  Runs are
-    compared by 64-bit fingerprints within their group.
+    compared by 64-bit fingerprints within their group, which 16 more bits of
+    their first words decide.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
 
@@ -124,7 +125,7 @@ def without_repeats(docs: DataFrame, window: int = 20, range_bytes: int = 8 << 2
     groups = Groups(totals, group_suffixes)
 
     sizes = rows.select("id", F.octet_length("text").cast("long").alias("size"), F.col("text").alias("tie"))
-    ranged = with_ranges(rows, sizes, "id", "size", range_bytes, F.col("text")).select("range", "id", "text")
+    ranged = with_ranges(rows, sizes, "id", "size", range_bytes, F.col("text"))[0].select("range", "id", "text")
 
     def in_order(docs_of_range: pa.Table) -> pa.Table:
         return docs_of_range.sort_by([("id", "ascending"), ("text", "ascending")]) if docs_of_range.num_rows else docs_of_range

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from textmill.llm.files import Published, qualified, read_binary
 from textmill.llm.pieces import encoder
-from textmill.llm.ranges import with_ranges
+from textmill.llm.ranges import in_ranges
 from textmill.llm.store import stored
 
 # (ids per word, bits per id), from the widest slots to the narrowest.
@@ -141,7 +141,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, rang
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
     sizes = rows.select("id", F.octet_length("text").cast("long").alias("size"), F.col("text").alias("tie"))
-    ordered = with_ranges(rows, sizes, "id", "size", range_bytes, F.col("text")).repartition("range").sortWithinPartitions("range", "id", "text")
+    ordered = in_ranges(rows, sizes, "id", "size", range_bytes, F.col("text"), ("id", "text"))
     target = qualified(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill.llm.files import Published, qualified, read_binary
-from textmill.llm.ranges import with_ranges
+from textmill.llm.ranges import in_ranges
 from textmill.llm.store import stored
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -93,10 +93,8 @@ def write_archives(pages: DataFrame, folder: str, range_bytes: int = 128 << 20,
     both = marks.union(rows.select("id", F.lit(1), "url", "payload", F.lit(None).cast("long")))
     # Where a page id is divided, its marks go where their payloads go.
     digest = F.when(F.col("kind") == 0, F.col("payload")).otherwise(F.unhex(F.sha1("payload")))
-    ordered = (
-        with_ranges(both, contents.withColumnRenamed("digest", "tie"), "id", "size", range_bytes, digest)
-        .repartition("range").sortWithinPartitions("range", "id", "kind", "url", "payload")
-    )
+    sizes = contents.withColumnRenamed("digest", "tie")
+    ordered = in_ranges(both, sizes, "id", "size", range_bytes, digest, ("id", "kind", "url", "payload"))
     target = qualified(pages.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
