@@ -14,7 +14,7 @@ from tests.conftest import SMALL
 from textmill.functions.text import WS_CHARS
 from textmill.operators.archives import output_names
 from textmill.operators.classify import AS_SHIPPED, NAMED
-from textmill.operators.documents import derive_stop_lists
+from textmill.operators.documents import derive_stop_lists, revised_documents, source_good_text
 from textmill.operators.extract import classified_paragraphs, extract_pages, extract_responses
 from textmill.plans import jobs
 from textmill.plans.jobs import archive_extracts, run_incremental
@@ -180,3 +180,36 @@ def test_bucketed_top_words_equal_plain_ranking(spark):
         ranked = sorted(((-n, w) for (lg, w), n in counts.items() if lg == lang))[:20]
         want += [(lang, i + 1, w, -n) for i, (n, w) in enumerate(ranked)]
     assert got == want
+
+
+def test_good_documents_of_a_source_in_order(spark):
+    """Made-up documents with ids far apart; every third one has no stop words."""
+    texts = {i * i * 10**9: ("the " if i % 3 else "other ") * 80 + str(i) for i in range(60)}
+    docs = spark.createDataFrame([(k, "ab"[k % 4 > 0 or k > 10**12], t) for k, t in texts.items()], "doc_id long, source string, text string").repartition(7)
+    stops = spark.createDataFrame([("English", "the")], "lang string, word string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = source_good_text(revised_documents(docs, stops)).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sources = {r.doc_id: r.source for r in docs.collect()}
+    wanted = {s: "".join(texts[k] + " " for k in sorted(texts) if sources[k] == s and texts[k].startswith("the")) for s in set(sources.values())}
+    assert {r.source: (r.n_bytes, r.content) for r in found} == {s: (len(c), c) for s, c in wanted.items()}
+
+
+def test_labels_of_good_paragraphs(spark):
+    text = "the " * 80
+    page = f"<body><h2>{text}</h2><ul><li>{text}</li></ul><p>{text}</p><h3>bad one</h3></body>"
+    stops = spark.createDataFrame([("English", "the")], "lang string, word string")
+    found = classified_paragraphs(spark.createDataFrame([(1, page)], "page_id long, html string"), stops, NAMED)
+    assert [r.label for r in found.orderBy("para_idx").collect()] == ["h", "l", "p", None]
+
+
+def test_archives_off_the_listing_count_in_the_run_report(spark, tmp_path):
+    text = "the " * 80
+    payload = f"HTTP/1.1 200 OK\r\n\r\n<p>{text}</p>".encode()
+    rows = [("unlisted.warc.gz", i, "response", len(payload), payload) for i in range(3)]
+    spark.createDataFrame(rows, "archive_path string, record_pos long, warc_type string, content_length long, payload binary").write.parquet(f"{tmp_path}/warc_records.parquet")
+    spark.createDataFrame([("English", "the")], "lang string, word string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    (report,) = jobs.extract_bytes_per_archive(spark, str(tmp_path)).collect()
+    assert (report.archive_path, report.n_pages, report.extract_bytes) == ("unlisted.warc.gz", 3, 3 * len(text + " "))

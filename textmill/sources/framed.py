@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textmill.session import materialize
 from textmill.storage import opened, qualified
 
 # Files are split into parts of about this size.
@@ -75,7 +76,7 @@ def read_framed(spark: SparkSession, root: str, part_bytes: int = PART_BYTES) ->
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     # Only names and sizes are read here.
     below = F.substring_index("path", opened(top)[1] + "/", -1)
-    files = listed.select(below.alias("file"), F.col("length").alias("size")).where("size > 0").repartition("file")
+    files = listed.select(below.alias("file"), F.col("length").alias("size")).where("size > 0")
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,5 +107,6 @@ def read_framed(spark: SparkSession, root: str, part_bytes: int = PART_BYTES) ->
                             rows, held = [], 0
                     yield _batch(part["file"], rows)
 
-    found = files.mapInArrow(parts, "file string, start long, first long, stop long")
-    return found.repartition("file", "start").mapInArrow(texts, "file string, record_no long, n_bytes long, content string")
+    found = materialize(files.mapInArrow(parts, "file string, start long, first long, stop long"))
+    # One task for each part: its row is small, but not what it stands for.
+    return found.repartition(max(1, found.count()), "file", "start").mapInArrow(texts, "file string, record_no long, n_bytes long, content string")
