@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import ODD, SMALL
 from textmill.operators.records import reject_report
-from textmill.streaming.records import run_dedup, run_stage_counts, streaming_reject_counts
+from textmill.streaming.records import record_stream, run_dedup, run_stage_counts, streaming_reject_counts
 
 
 def _split_records(src_dir: str, dst_dir: str) -> tuple[str, str]:
@@ -64,6 +64,25 @@ def test_dedup_with_watermark_keeps_one_copy(spark, tmp_path):
     assert out.groupBy("record_id").count().where(F.col("count") > 1).count() == 0
 
 
+def _record_files(folder, n_files: int) -> None:
+    table = pq.read_table(os.path.join(ODD, "warc_records.parquet"))
+    size = -(-table.num_rows // n_files)
+    for k in range(n_files):
+        pq.write_table(table.slice(k * size, size), folder / f"warc_records{f'-{k}' * (k > 0)}.parquet")
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    _record_files(tmp_path, 5)
+    sizes = {}
+    for bytes_per_trigger in (1, 1 << 30):
+        batches = []
+        stream = record_stream(spark, str(tmp_path), bytes_per_trigger)
+        query = stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.count())).trigger(availableNow=True)
+        query.option("checkpointLocation", str(tmp_path / f"progress-{bytes_per_trigger}")).start().awaitTermination()
+        sizes[bytes_per_trigger] = batches
+    assert len(sizes[1]) == 5 and sizes[1 << 30] == [sum(sizes[1])]
+
+
 def test_rejected_records_are_kept_with_their_stage(spark, tmp_path):
     from textmill.operators.records import write_rejected
 

@@ -5,6 +5,9 @@ progress and state in a checkpoint below ``spark.checkpoint.dir`` (so a
 restart resumes without double counting), runs until the available input is
 consumed (``availableNow``), and returns the sink's content.
 
+A micro-batch takes files up to a total size, so that many small files don't
+make many batches, and a batch has work for every core.
+
 State: record-id dedup keeps one entry per id; for unbounded streams pass
 ``event_time_slack`` to bound it with a watermark on ``warc_date`` (copies
 of a record carry the same capture time).  The stage counts keep one row per
@@ -28,12 +31,12 @@ DEDUP_COLUMNS = ("record_id", "archive_path", "record_pos", "warc_type", "target
                  "content_length")
 
 
-def record_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The ``warc_records`` files of ``data_dir`` as a stream."""
+def record_stream(spark: SparkSession, data_dir: str, bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """The ``warc_records`` files of ``data_dir`` as a stream; a batch takes at least one file."""
     schema = read_table(spark, data_dir, "warc_records").schema
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .parquet(f"{data_dir}/warc_records*.parquet")
     )
 
