@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import ODD
+from textmill.plans.documents import framed_extract_read
 from textmill.sinks.framed import file_name_of, write_framed_outputs, write_framed_text
 from textmill.sources.framed import DamagedFrame, frames, read_framed
 from textmill.sinks.warc import _record_bytes, write_warc_files
@@ -135,6 +136,15 @@ def test_framed_files_read_back_whole_or_in_parts(spark, tmp_path, part_bytes):
     assert sorted(got, key=str) == sorted(((s, k, len(t.encode()), t) for s, k, t in texts), key=str)
 
 
+def test_sources_are_named_by_their_files(spark, tmp_path, capsys):
+    rows = [(k, source, f"text {k}") for k, source in enumerate(["a %+é/b", None, "null", "", ".", "of-", "a %+é/b"])]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    read = framed_extract_read(spark, str(tmp_path))
+    assert sorted((str(r.source), r.content) for r in read.collect()) == sorted((str(source), text) for _, source, text in rows)
+    read.explain()
+    assert "Join" not in capsys.readouterr().out  # a join could send all texts to the driver
+
+
 @pytest.mark.parametrize("data", [b"3\tab", b"x\ta\n", b"2\tab", b"2\tabc\n", b"1" * 30])
 def test_damaged_frames_are_errors(data):
     with pytest.raises(DamagedFrame):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from textmill.functions.text import framed_line
 from textmill.operators import documents as D
 from textmill.session import read_table, shared_folder, shared_scratch
-from textmill.sinks.framed import file_name_of, write_framed_outputs, write_framed_text
+from textmill.sinks.framed import file_name_of, value_of_file_name, write_framed_outputs, write_framed_text
 from textmill.sources.framed import read_framed
 
 # Unicode White_Space as a regex class, for the SQL statements.
@@ -63,10 +63,9 @@ FRAMED_EXTRACT_READ_SQL = """SELECT source, row_number() OVER (PARTITION BY sour
 def framed_extract_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts of each source's extract file, as read back from the files."""
     root = shared_scratch(spark, "source-extracts")
-    docs = _docs(spark, data_dir).select("source", file_name_of("source").alias("file"), "doc_id", "text")
+    docs = _docs(spark, data_dir).select(file_name_of("source").alias("file"), "doc_id", "text")
     write_framed_outputs(docs, root, "file", "text", order=("doc_id",))
-    files = docs.select("source", "file").distinct()
-    return read_framed(spark, root).join(files, "file").select("source", "record_no", "n_bytes", "content")
+    return read_framed(spark, root).select(value_of_file_name("file").alias("source"), "record_no", "n_bytes", "content")
 
 
 def framed_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:

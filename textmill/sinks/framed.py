@@ -99,6 +99,11 @@ def file_name_of(value: str) -> F.Column:
     return F.coalesce(named, F.lit("null"))
 
 
+def value_of_file_name(name: str) -> F.Column:
+    """The value that ``file_name_of`` made a file name for."""
+    return F.when(F.col(name) != "null", F.url_decode(F.substring(F.col(name), len("of-") + 1, F.length(name))))
+
+
 def write_framed_outputs(df: DataFrame, root: str, output: str, text: str = "content", order: tuple[str, ...] = ()) -> None:
     """One framed text file per value of ``output``, at that path below ``root``.
 
