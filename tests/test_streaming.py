@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pyarrow.parquet as pq
@@ -83,6 +84,14 @@ def test_small_files_share_a_batch(spark, tmp_path):
     assert len(sizes[1]) == 5 and sizes[1 << 30] == [sum(sizes[1])]
 
 
+def test_seen_ids_are_kept_on_disk(spark, tmp_path):
+    _record_files(tmp_path, 2)
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    run_dedup(spark, str(tmp_path), str(tmp_path / "job"))
+    assert glob.glob(str(tmp_path / "job/checkpoint/state/0/*/*.zip"))  # RocksDB's snapshots
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
 def test_rejected_records_are_kept_with_their_stage(spark, tmp_path):
     from textmill.operators.records import write_rejected
 

@@ -8,7 +8,8 @@ consumed (``availableNow``), and returns the sink's content.
 A micro-batch takes files up to a total size, so that many small files don't
 make many batches, and a batch has work for every core.
 
-State: record-id dedup keeps one entry per id; for unbounded streams pass
+State: record-id dedup keeps one entry per id, on disk, so that a batch costs
+what its own records cost; for unbounded streams pass
 ``event_time_slack`` to bound it with a watermark on ``warc_date`` (copies
 of a record carry the same capture time).  The stage counts keep one row per
 stage.  Main text needs no cross-record state: every micro-batch is run
@@ -19,6 +20,8 @@ own folder, so a replayed batch replaces its own output.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +32,8 @@ from textmill.session import read_table, shared_scratch
 
 DEDUP_COLUMNS = ("record_id", "archive_path", "record_pos", "warc_type", "target_uri", "warc_date",
                  "content_length")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def record_stream(spark: SparkSession, data_dir: str, bytes_per_trigger: int = 1 << 30) -> DataFrame:
@@ -48,6 +53,17 @@ def _run(query_builder, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started meanwhile keep their state in RocksDB; the default store copies all of it in memory with each batch."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def dedup_stream(stream: DataFrame, event_time_slack: str | None = None) -> DataFrame:
     """Pass each record id once."""
     s = stream.select(*DEDUP_COLUMNS)
@@ -66,7 +82,8 @@ def run_dedup(spark: SparkSession, source_dir: str, root: str, event_time_slack:
     out = os.path.join(root, "out")
     stream = dedup_stream(record_stream(spark, source_dir), event_time_slack)
     w = stream.writeStream.format("parquet").option("path", out).outputMode("append")
-    _run(w, os.path.join(root, "checkpoint"))
+    with state_on_disk(spark):
+        _run(w, os.path.join(root, "checkpoint"))
     return spark.read.parquet(out)
 
 
