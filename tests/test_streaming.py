@@ -84,6 +84,14 @@ def test_small_files_share_a_batch(spark, tmp_path):
     assert len(sizes[1]) == 5 and sizes[1 << 30] == [sum(sizes[1])]
 
 
+def test_counts_over_many_files_take_one_batch(spark, tmp_path):
+    _record_files(tmp_path, 4)
+    counts = run_stage_counts(spark, str(tmp_path), str(tmp_path / "job"))
+    records = spark.read.parquet(f"{ODD}/warc_records.parquet")
+    assert sorted(counts.collect()) == sorted(reject_report(records).select(*counts.columns).collect())
+    assert [os.path.basename(f) for f in glob.glob(str(tmp_path / "job/checkpoint/commits/*"))] == ["0"]
+
+
 def test_seen_ids_are_kept_on_disk(spark, tmp_path):
     _record_files(tmp_path, 2)
     before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
