@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from tests.conftest import SMALL
 from textmill import session
+from textmill.operators.classify import NAMED
+from textmill.operators.extract import classified_paragraphs
 from textmill.session import bounded_broadcast, materialize, shared_scratch, shuffle_partitions
 
 
@@ -27,3 +29,9 @@ def test_materialize_keeps_rows_and_cuts_lineage(spark):
 def test_scratch_folders_are_fresh(spark):
     a, b = shared_scratch(spark, "x"), shared_scratch(spark, "x")
     assert a != b
+
+
+def test_page_partitions_are_not_merged(spark):
+    pages = spark.createDataFrame([(k, f"<p>Text {k}</p>") for k in range(40)], "page_id long, html string")
+    stops = spark.createDataFrame([("English", "the")], "lang string, word string")
+    assert classified_paragraphs(pages, stops, NAMED).rdd.getNumPartitions() == shuffle_partitions(spark)

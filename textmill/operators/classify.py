@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions.text import WS, byte_length, pieces
 from textmill.operators.segment import NAMED_WALK, SHIPPED_WALK, WalkOptions
+from textmill.session import shuffle_partitions
 from textmill.sources.stopwords import DEFAULT_LANG
 
 GOOD, BAD, SHORT, NEARGOOD = "good", "bad", "short", "neargood"
@@ -123,6 +124,15 @@ def with_stopword_counts(df: DataFrame, keys: list[str], stop_words: DataFrame,
     return stopword_hits_by_join(df, keys, stop_words, lang, text)
 
 
+def whole_pages(paras: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``paras`` with all paragraphs of a page in one partition.
+
+    Windows over pages sort the texts several times and hold them in memory
+    meanwhile, so partitions are not merged by their small size in the shuffle.
+    """
+    return paras.repartition(shuffle_partitions(paras.sparkSession), *keys)
+
+
 def with_best_fitting_list(paras: DataFrame, stop_words: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``lang``, the stop list with the most hits in all paragraphs of a page, and ``n_pieces`` and ``stopword_count`` against it.
 
@@ -134,6 +144,7 @@ def with_best_fitting_list(paras: DataFrame, stop_words: DataFrame, keys: Sequen
         return paras.withColumns({"lang": F.lit(None).cast("string"), "n_pieces": piece_count(F.col("text")), "stopword_count": F.lit(0).cast("long")})
     for k, lang in enumerate(langs):
         paras = with_stopword_counts(paras, [*keys, "para_idx"], stop_words, lang).withColumnRenamed("stopword_count", f"_hits{k}")
+    paras = whole_pages(paras, keys)
     page = Window.partitionBy(*keys)
     fits = [F.struct((-F.sum(f"_hits{k}").over(page)).alias("order"), F.lit(lang).alias("lang"), F.col(f"_hits{k}").alias("hits"))
             for k, lang in enumerate(langs)]
@@ -175,7 +186,7 @@ def classify_paragraphs(paras: DataFrame, stop_words: DataFrame, preset: Preset,
     if lang is None:
         df = with_best_fitting_list(paras, stop_words, keys)
     else:
-        df = with_stopword_counts(paras, [*keys, "para_idx"], stop_words, lang)
+        df = whole_pages(with_stopword_counts(paras, [*keys, "para_idx"], stop_words, lang), keys)
     text = F.col("text")
     df = df.withColumn("length", byte_length(text))
     df = df.withColumn("stopword_density", density(F.col("stopword_count"), F.col("n_pieces")))

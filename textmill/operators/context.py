@@ -65,11 +65,12 @@ def revise(df: DataFrame, group: Sequence[str], order: str, cls: str = "cfclass"
         df = df.withColumn("_c1", c0)
 
     c1 = F.col("_c1")
+    # Lookups in the direction of the last sort come first, which saves a sort.
     df = neighbours(df, group, [order], {
-        "_p_gb": (F.when(_in(c1, GB), c1), False),
         "_n_gb": (F.when(_in(c1, GB), c1), True),
-        "_p_gbn": (F.when(_in(c1, GBN), c1), False),
         "_n_gbn": (F.when(_in(c1, GBN), c1), True),
+        "_p_gb": (F.when(_in(c1, GB), c1), False),
+        "_p_gbn": (F.when(_in(c1, GBN), c1), False),
     }, part)
     p_gb, n_gb = F.coalesce(F.col("_p_gb"), F.lit(BAD)), F.coalesce(F.col("_n_gb"), F.lit(BAD))
     p_gbn, n_gbn = F.coalesce(F.col("_p_gbn"), F.lit(BAD)), F.coalesce(F.col("_n_gbn"), F.lit(BAD))
