@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.conftest import SMALL
 from textmill.functions.text import WS_CHARS
 from textmill.operators.archives import output_names
-from textmill.operators.classify import AS_SHIPPED, NAMED
+from textmill.operators.classify import AS_SHIPPED, NAMED, with_list_hits
 from textmill.operators.documents import derive_stop_lists, revised_documents, source_good_text
 from textmill.operators.extract import classified_paragraphs, extract_pages, extract_responses
 from textmill.plans import jobs
@@ -213,3 +213,12 @@ def test_archives_off_the_listing_count_in_the_run_report(spark, tmp_path):
     spark.createDataFrame([("English", "the")], "lang string, word string").write.parquet(f"{tmp_path}/stop_words.parquet")
     (report,) = jobs.extract_bytes_per_archive(spark, str(tmp_path)).collect()
     assert (report.archive_path, report.n_pages, report.extract_bytes) == ("unlisted.warc.gz", 3, 3 * len(text + " "))
+
+
+def test_texts_are_split_once_for_all_stop_lists(spark, capsys):
+    stops = spark.createDataFrame([("English", "the"), ("German", "der"), ("German", "die")], "lang string, word string")
+    texts = spark.createDataFrame([(1, "the der\u00a0die"), (2, ""), (3, None)], "id long, text string")
+    counted = with_list_hits(texts, ["id"], stops, {"English": "en", "German": "de"})
+    assert sorted(tuple(r) for r in counted.select("id", "n_pieces", "en", "de").collect()) == [(1, 3, 1, 2), (2, 1, 0, 0), (3, None, None, None)]
+    counted.explain()
+    assert capsys.readouterr().out.count("split(") == 1

@@ -89,8 +89,13 @@ def stopword_hits(text: Column, words: list[str]) -> Column:
     one lookup; a word holding white space can never equal a piece, and the
     empty word matches the empty pieces between adjacent separators.
     """
-    hits = F.size(F.filter(pieces(text), lambda p: p.isin(*words))) if words else F.lit(0)
-    return F.when(text.isNotNull(), hits.cast("long"))
+    return listed_pieces(pieces(text), words)
+
+
+def listed_pieces(found: Column, words: list[str]) -> Column:
+    """How many of the pieces ``found`` are listed."""
+    hits = F.size(F.filter(found, lambda p: p.isin(*words))) if words else F.lit(0)
+    return F.when(found.isNotNull(), hits.cast("long"))
 
 
 def piece_count(text: Column) -> Column:
@@ -116,12 +121,20 @@ def stopword_hits_by_join(df: DataFrame, keys: list[str], stop_words: DataFrame,
 def with_stopword_counts(df: DataFrame, keys: list[str], stop_words: DataFrame,
                          lang: str = DEFAULT_LANG, text: str = "text") -> DataFrame:
     """Add ``n_pieces`` and ``stopword_count`` of ``text`` against one stop list."""
-    t = F.col(text)
-    words = stop_list_words(stop_words, lang)
-    df = df.withColumn("n_pieces", F.when(t.isNotNull(), piece_count(t)))
-    if words is not None:
-        return df.withColumn("stopword_count", stopword_hits(t, words))
-    return stopword_hits_by_join(df, keys, stop_words, lang, text)
+    return with_list_hits(df, keys, stop_words, {lang: "stopword_count"}, text)
+
+
+def with_list_hits(df: DataFrame, keys: list[str], stop_words: DataFrame, counts: dict[str, str], text: str = "text") -> DataFrame:
+    """Add ``n_pieces`` of ``text`` and its hits in several stop lists, in the columns that ``counts`` names; texts are split once."""
+    lists = {lang: stop_list_words(stop_words, lang) for lang in counts}
+    found = F.col("_pieces")
+    hits = {counts[lang]: listed_pieces(found, words) for lang, words in lists.items() if words is not None}
+    df = df.withColumn("_pieces", pieces(text)).withColumns(
+        {"n_pieces": F.when(found.isNotNull(), F.size(found).cast("long"))} | hits).drop("_pieces")
+    for lang, words in lists.items():
+        if words is None:
+            df = stopword_hits_by_join(df, keys, stop_words, lang, text).withColumnRenamed("stopword_count", counts[lang])
+    return df
 
 
 def whole_pages(paras: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -142,8 +155,7 @@ def with_best_fitting_list(paras: DataFrame, stop_words: DataFrame, keys: Sequen
     langs = [r["lang"] for r in stop_words.select("lang").distinct().collect()]  # one row per list
     if not langs:
         return paras.withColumns({"lang": F.lit(None).cast("string"), "n_pieces": piece_count(F.col("text")), "stopword_count": F.lit(0).cast("long")})
-    for k, lang in enumerate(langs):
-        paras = with_stopword_counts(paras, [*keys, "para_idx"], stop_words, lang).withColumnRenamed("stopword_count", f"_hits{k}")
+    paras = with_list_hits(paras, [*keys, "para_idx"], stop_words, {lang: f"_hits{k}" for k, lang in enumerate(langs)})
     paras = whole_pages(paras, keys)
     page = Window.partitionBy(*keys)
     fits = [F.struct((-F.sum(f"_hits{k}").over(page)).alias("order"), F.lit(lang).alias("lang"), F.col(f"_hits{k}").alias("hits"))
