@@ -6,6 +6,7 @@ from tests.conftest import SMALL
 from textmill import session
 from textmill.operators.classify import NAMED
 from textmill.operators.extract import classified_paragraphs
+from textmill.plans.jobs import captured_texts
 from textmill.session import bounded_broadcast, materialize, shared_scratch, shuffle_partitions
 
 
@@ -35,3 +36,12 @@ def test_page_partitions_are_not_merged(spark):
     pages = spark.createDataFrame([(k, f"<p>Text {k}</p>") for k in range(40)], "page_id long, html string")
     stops = spark.createDataFrame([("English", "the")], "lang string, word string")
     assert classified_paragraphs(pages, stops, NAMED).rdd.getNumPartitions() == shuffle_partitions(spark)
+
+
+def test_capture_partitions_are_not_merged(spark):
+    page = bytearray(b"HTTP/1.1 200 OK\r\n\r\n<p>Text</p>")
+    records = spark.createDataFrame(
+        [("a", k, "response", f"http://x/{k}", None, len(page), page) for k in range(40)],
+        "archive_path string, record_pos long, warc_type string, target_uri string, warc_date timestamp, content_length long, payload binary")
+    stops = spark.createDataFrame([("English", "the")], "lang string, word string")
+    assert captured_texts(records, stops).rdd.getNumPartitions() == shuffle_partitions(spark)
