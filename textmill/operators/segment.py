@@ -151,11 +151,14 @@ def rows_of_pages(pages: DataFrame, keys: Sequence[str], html: str, rows: Callab
             # A few pages at a time, so that a batch of long pages is never held as rows as a whole.
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
-                found, page = [], []
+                found, position, page = [], [], []
                 for k, html in enumerate(part["_html"]):
-                    found += [{"position": i, **row} for i, row in enumerate(rows(html.as_py()))]
-                    page += [k] * (len(found) - len(page))
-                made = pa.RecordBatch.from_pylist(found, types)
+                    found += rows(html.as_py())
+                    n_rows = len(found) - len(page)
+                    position += range(n_rows)
+                    page += [k] * n_rows
+                columns = {"position": position} | {name: [row[name] for row in found] for name in types.names[1:]}
+                made = pa.RecordBatch.from_pydict(columns, types)
                 yield pa.RecordBatch.from_arrays([*(part[k].take(pa.array(page, pa.int64())) for k in keys), *made.columns], names=out.names)
 
     return pages.mapInArrow(read, out)
