@@ -146,6 +146,26 @@ def test_columns_with_the_names_of_keys(spark):
     assert sorted(r.row_key for r in exact_dedup.drop_copies(docs).collect()) == ["x", "y", "z"]
 
 
+def test_no_texts_are_joined(spark):
+    """Also where the keys of dropped rows are too many to send to every task."""
+    docs = spark.createDataFrame([(i, f"{i % 7} " * 30) for i in range(60)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [drop(docs)._jdf.queryExecution().executedPlan().toString() for drop in (quality.drop_poor, exact_dedup.drop_copies)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [0, 1]
+    assert not any("SortMergeJoin" in plan for plan in plans)
+
+
+def test_copies_that_differ_in_other_columns(spark):
+    """Of rows equal in id and text, the first in order of the others stays."""
+    rows = [(1, "a b", "y"), (1, "a b", "x"), (1, "ab", "w"), (2, None, "v"), (2, "", "u")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(r.source for r in exact_dedup.drop_copies(docs).collect()) == ["v", "x"]
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(200, 200), (301, 300)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

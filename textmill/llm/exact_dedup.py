@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmill.llm.keys import row_key, without_rows
+from textmill.llm.keys import row_key
 from textmill.llm.store import stored
 
 WHITE_SPACE = (" ", "\t", "\n", "\x0b", "\f", "\r")
@@ -46,32 +46,13 @@ def exact_groups(
     that repeat an id and its text are counted each and share one decision.
     Other columns of ``docs`` are ignored.  An empty table gives no rows.
     """
-    joined = with_groups(docs, id_col, text_col, content_hash)
-    keep = F.when(F.col("size").isNull(), F.col("id")).otherwise(F.col("keep"))
-    return joined.select(
-        F.col("id").alias(id_col),
-        keep.alias("keep_id"),
-        F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
-        F.col("id").eqNullSafe(keep).alias("kept"),
-        F.lower(F.hex("sha")).alias("text_sha256"),
-    )
-
-
-def with_groups(docs: DataFrame, id_col: str, text_col: str, content_hash: Callable[[Column], Column], *key: Column) -> DataFrame:
-    """Each row's ``id`` and ``sha``; in groups of several rows also their ``size`` and the id to ``keep``.
-
-    With a ``key`` (a column of that name) also the row's key and, as
-    ``keep_key``, that of the row to keep.
-    """
-    more = ["key"] * len(key)
     rows = docs.select(
         F.col(id_col).alias("id"),
         F.char_length(F.coalesce(F.col(text_col), F.lit(""))).alias("n_chars"),
         content(F.col(text_col)).alias("content"),
-        *key,
     ).withColumn("hash", content_hash(F.col("content")))
     narrow = stored(
-        rows.select("id", "n_chars", *more, "hash", F.unhex(F.sha2("content", 256)).alias("sha")), "exact-dedup-hashes"
+        rows.select("id", "n_chars", "hash", F.unhex(F.sha2("content", 256)).alias("sha")), "exact-dedup-hashes"
     )
 
     # Equal contents merge before the shuffle, so a text with many copies is sent once per task.
@@ -82,28 +63,42 @@ def with_groups(docs: DataFrame, id_col: str, text_col: str, content_hash: Calla
     narrow = narrow.withColumn("variant", F.lit(""))
     if not collided.isEmpty():
         told_apart = rows.join(collided, "hash", "left_semi").select(
-            "id", "n_chars", *more, "hash", F.unhex(F.sha2("content", 256)).alias("sha"), F.col("content").alias("variant")
+            "id", "n_chars", "hash", F.unhex(F.sha2("content", 256)).alias("sha"), F.col("content").alias("variant")
         )
-        narrow = narrow.join(collided, "hash", "left_anti").select("id", "n_chars", *more, "hash", "sha", "variant").union(told_apart)
+        narrow = narrow.join(collided, "hash", "left_anti").select("id", "n_chars", "hash", "sha", "variant").union(told_apart)
 
     # The complement turns "smallest id" into "largest" and, unlike the negative, never overflows.
-    best = F.max(F.struct("n_chars", F.bitwise_not("id").alias("id"), *more))
+    best = F.max(F.struct("n_chars", F.bitwise_not("id").alias("id")))
     groups = stored(
         narrow.groupBy("hash", "variant")
-        .agg(F.count(F.lit(1)).alias("size"), F.bitwise_not(best["id"]).alias("keep"), *[best[c].alias(f"keep_{c}") for c in more])
+        .agg(F.count(F.lit(1)).alias("size"), F.bitwise_not(best["id"]).alias("keep"))
         .where("size > 1"),
         "exact-dedup-groups",
     )
-    return narrow.join(groups, ["hash", "variant"], "left")
+    joined = narrow.join(groups, ["hash", "variant"], "left")
+    keep = F.when(F.col("size").isNull(), F.col("id")).otherwise(F.col("keep"))
+    return joined.select(
+        F.col("id").alias(id_col),
+        keep.alias("keep_id"),
+        F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
+        F.col("id").eqNullSafe(keep).alias("kept"),
+        F.lower(F.hex("sha")).alias("text_sha256"),
+    )
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of every group of equal texts, all columns kept.
 
     The longest original text stays, then the smallest id; ids may be null or
-    repeat.
+    repeat.  Rows are grouped whole, and copies merge before the shuffle.
     """
-    rows = with_groups(docs, id_col, text_col, md5_bytes, row_key(docs, id_col, text_col).alias("key")).where("size > 1")
-    dropped = stored(rows.where("key <> keep_key").select("key"), "exact-dedup-dropped")
-    repeated = stored(rows.where("key = keep_key").groupBy("key").count().where("count > 1").select("key"), "exact-dedup-repeated")
-    return without_rows(docs, dropped, id_col, text_col, repeated)
+    text, key = docs[text_col], row_key(docs, id_col, text_col)
+    same = content(text)
+    # Rows equal in id and text are told apart by their other columns.
+    others = F.to_json(F.struct(*[F.when(text.isNotNull(), F.lit("")).alias(c) if c == text_col else docs[c] for c in docs.columns]))
+    rank = F.struct(
+        (-F.char_length(F.coalesce(text, F.lit("")))).alias("n_chars"), docs[id_col].isNull().alias("no_id"), docs[id_col].alias("id"),
+        F.bitwise_not(key["first"]).alias("first"), F.bitwise_not(key["second"]).alias("second"), others.alias("others"),
+    )
+    rows = docs.select(md5_bytes(same).alias("hash"), same.alias("content"), rank.alias("rank"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    return rows.groupBy("hash", "content").agg(F.min_by("row", "rank").alias("row")).select("row.*")

@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from textmill.llm.keys import row_key, without_rows
 from textmill.llm.store import stored
 from textmill.llm.words import run_hashes, word_hashes
 
@@ -110,8 +110,8 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
                 values = measures(part["text"].to_pylist())
                 yield pa.RecordBatch.from_arrays([part["id"], *(pa.array(c) for c in values.T.copy())], names=["id", *MEASURES])
 
-    kind = rows.schema["id"].dataType.simpleString()
-    table = stored(rows.mapInArrow(measured, f"id {kind}, " + ", ".join(f"{m} long" for m in MEASURES)), "quality-measures")
+    schema = StructType([rows.schema["id"], *(StructField(m, LongType()) for m in MEASURES)])
+    table = stored(rows.mapInArrow(measured, schema), "quality-measures")
 
     def vote(value: str, good: float, bad: float) -> Column:
         # A text without words or lines has no such value, and the rule abstains.
@@ -132,11 +132,10 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     )
 
 
-def drop_poor(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_poor(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without the documents of poor quality, all columns kept.
 
-    Each row is judged by its own text, also where ids are null or repeat.
+    Whole rows are stored beside their measures, so no text is shuffled.
     """
-    keyed = docs.select(row_key(docs, id_col, text_col).alias("key"), docs[text_col].alias("text"))
-    dropped = stored(quality(keyed, "key", "text").where(~F.col("kept")).select("key"), "quality-dropped")
-    return without_rows(docs, dropped, id_col, text_col)
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[text_col].alias("text"))
+    return quality(rows, "row", "text").where("kept").select("row.*")
