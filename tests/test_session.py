@@ -7,7 +7,7 @@ from textmill import session
 from textmill.operators.classify import NAMED
 from textmill.operators.extract import classified_paragraphs
 from textmill.plans.jobs import captured_texts
-from textmill.session import bounded_broadcast, materialize, shared_scratch, shuffle_partitions
+from textmill.session import bounded_broadcast, materialize, partitions_by_size, shared_scratch, shuffle_partitions
 
 
 def test_shuffle_partitions_at_least_one_per_core(spark):
@@ -45,3 +45,14 @@ def test_capture_partitions_are_not_merged(spark):
         "archive_path string, record_pos long, warc_type string, target_uri string, warc_date timestamp, content_length long, payload binary")
     stops = spark.createDataFrame([("English", "the")], "lang string, word string")
     assert captured_texts(records, stops).rdd.getNumPartitions() == shuffle_partitions(spark)
+
+
+def test_partitions_grow_with_the_input(spark):
+    pages = spark.createDataFrame([(k, "<p>Text</p>") for k in range(400)] + [(400, None)], "page_id long, html string")
+    stops = spark.createDataFrame([("English", "the")], "lang string, word string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with partitions_by_size(pages, "html", part_bytes=110):
+        assert classified_paragraphs(pages, stops, NAMED).rdd.getNumPartitions() == 40
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    with partitions_by_size(pages.limit(0), "html"):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before

@@ -23,7 +23,7 @@ from textmill.operators import records as R
 from textmill.operators.archives import EXTRACT_DIR, listed_paths, output_names
 from textmill.operators.classify import AS_SHIPPED, NAMED, Preset
 from textmill.operators.extract import classified_paragraphs, extract_pages, page_contents
-from textmill.session import read_table, shared_scratch
+from textmill.session import partitions_by_size, read_table, shared_scratch
 from textmill.sinks.framed import write_framed_outputs, write_framed_text
 from textmill.sinks.warc import write_warc_files
 from textmill.sources.warc import read_archive_ends, read_warc
@@ -61,8 +61,9 @@ def archive_text_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole job for multilingual crawls: main texts judged with the best-fitting stop list, one framed output per language."""
     root = shared_scratch(spark, "texts-by-language")
     table = os.path.join(root, "texts")
-    bodies = usable_bodies(read_table(spark, data_dir, "warc_records"))
-    texts_by_language(bodies, read_table(spark, data_dir, "stop_words")).write.parquet(table)
+    records = read_table(spark, data_dir, "warc_records")
+    with partitions_by_size(records, "payload"):
+        texts_by_language(usable_bodies(records), read_table(spark, data_dir, "stop_words")).write.parquet(table)
     texts = spark.read.parquet(table)
     write_framed_text(texts, os.path.join(root, "languages"), partition_by=("lang",))
     return texts
@@ -97,7 +98,8 @@ def archive_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = shared_scratch(spark, "archive-extracts")
     table = os.path.join(root, "extracts")
-    archive_extracts(spark, data_dir).write.parquet(table)
+    with partitions_by_size(read_table(spark, data_dir, "warc_records"), "payload"):
+        archive_extracts(spark, data_dir).write.parquet(table)
     extracts = spark.read.parquet(table)
     _write_outputs(extracts, os.path.join(root, "extract"))
     return extracts.select(*KEYS, F.concat(F.lit("extract/"), F.col("output")).alias("output_name"),
@@ -133,7 +135,9 @@ def latest_text_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each URL's latest capture that has any, written as a table and read back."""
     root = shared_scratch(spark, "latest-text")
     captures, latest_path = os.path.join(root, "captures"), os.path.join(root, "latest")
-    captured_texts(read_table(spark, data_dir, "warc_records"), read_table(spark, data_dir, "stop_words")).write.parquet(captures)
+    records = read_table(spark, data_dir, "warc_records")
+    with partitions_by_size(records, "payload"):
+        captured_texts(records, read_table(spark, data_dir, "stop_words")).write.parquet(captures)
     latest_texts(spark.read.parquet(captures)).write.parquet(latest_path)
     return spark.read.parquet(latest_path)
 

@@ -12,7 +12,7 @@ from textmill.functions.charsets import decoded, encoding_name
 from textmill.operators.ordered import PART, in_parts, neighbours, running_sum
 from textmill.operators.records import has_root, response_records
 from textmill.plans.jobs import KEYS, captured_texts, texts_by_language
-from textmill.session import read_table, shared_scratch
+from textmill.session import partitions_by_size, read_table, shared_scratch
 
 
 def text_versions(captures: DataFrame, n_parts: int | None = None) -> DataFrame:
@@ -45,7 +45,8 @@ def url_text_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(records.select("record_id", *KEYS), "record_id").where(place > F.col("first")).select(*KEYS)
     )
     once = records.join(later_copies, list(KEYS), "left_anti")
-    captured_texts(once, read_table(spark, data_dir, "stop_words")).write.parquet(table)
+    with partitions_by_size(records, "payload"):
+        captured_texts(once, read_table(spark, data_dir, "stop_words")).write.parquet(table)
     return text_versions(spark.read.parquet(table))
 
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+PARTITIONS_CONF = "spark.sql.shuffle.partitions"
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -57,10 +60,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     execution would merge the small shuffle blocks into too few tasks):
     the session's shuffle partitions, at least one per core.
     """
-    conf = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    conf = int(spark.conf.get(PARTITIONS_CONF, "200"))
     return max(conf, spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def partitions_by_size(df: DataFrame, column: str, part_bytes: int = 32 << 20) -> Iterator[None]:
+    """Jobs planned and run meanwhile have a shuffle partition for every ``part_bytes`` of ``column``, and no fewer than the session's.
+
+    What one task holds then stays the same however large the table is.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(PARTITIONS_CONF)
+    size = df.agg(F.sum(F.octet_length(column).cast("long"))).first()[0] or 0
+    conf.set(PARTITIONS_CONF, str(max(int(before), -(-size // part_bytes))))
+    try:
+        yield
+    finally:
+        conf.set(PARTITIONS_CONF, before)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
