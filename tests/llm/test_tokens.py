@@ -7,12 +7,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from textmill.llm import packing, token_counts, token_files
+from textmill.llm import packing, pieces, token_counts, token_files
 from textmill.llm.pieces import PieceEncoder
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -31,6 +32,25 @@ def test_pieces_encode_like_whole_texts(encoder, parts):
     assert encoder.encode(text.encode()) == encoder.whole(text)
 
 
+@settings(max_examples=300, deadline=None)
+@given(texts=st.lists(st.lists(st.one_of(PARTS, st.text(max_size=5)), max_size=12).map("".join), max_size=6), bytes_at_once=st.integers(1, 60))
+def test_texts_encoded_together(encoder, texts, bytes_at_once):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(pieces, "TEXTS_AT_ONCE", bytes_at_once)
+        patch.setattr(pieces, "PIECES_AT_ONCE", 3)
+        got = [ids.tobytes() for ids in encoder.encode_all(pa.array([text.encode() for text in texts], pa.binary()))]
+    assert got == [encoder.whole(text) for text in texts]
+
+
+def test_shared_pieces_are_encoded_once():
+    encoder, given_pieces = PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], BYTES)), []
+    encode_pieces = encoder.ids_of_pieces
+    encoder.ids_of_pieces = lambda found: given_pieces.extend(found) or encode_pieces(found)
+    texts = [f"text {k % 7} of the same words" for k in range(500)]
+    assert [ids.tobytes() for ids in encoder.encode_all(pa.array([text.encode() for text in texts]))] == list(map(encoder.whole, texts))
+    assert sorted(given_pieces) == sorted({piece for text in texts for piece in text.split()})
+
+
 @pytest.fixture(scope="module")
 def counter():
     return token_counts.PrefixCounter(os.path.join(os.environ["TOKENIZER_DIR"], BYTES))

@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import json
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -21,6 +24,8 @@ from tokenizers import Tokenizer
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # How many pieces a worker remembers before it lets go of those not used lately, and how many words inside pieces.
 PIECES_REMEMBERED, WORDS_REMEMBERED = 1 << 18, 1 << 18
+# How many different pieces are split into words at a time, and how many bytes of texts are looked through for pieces.
+PIECES_AT_ONCE, TEXTS_AT_ONCE = 20_000, 64 << 20
 LONGEST = 200
 LAST_LATIN = "\u024f"
 
@@ -121,6 +126,59 @@ class PieceEncoder(dict):
         except UnsafeCut:
             return self.at_safe_cuts(text.decode())
 
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each of the binary ``texts``, which must not be null.
+
+        A piece that many of the texts have is encoded once.
+        """
+        if not self.keeps_space:
+            yield from (np.frombuffer(self.encode(text.as_py()), self.dtype) for text in texts)
+            return
+        part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // TEXTS_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield from self.encode_together(texts.slice(start, end - start))
+
+    def encode_together(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, taken from those of the different pieces of all ``texts``."""
+        cut = pc.split_pattern(texts, b" ")
+        pieces = cut.flatten().dictionary_encode()
+        different = pieces.dictionary.cast(pa.string())
+        is_unsafe = pc.or_(pc.equal(different, ""), pc.not_equal(pc.utf8_trim_whitespace(different), different))
+        for token in self.special:
+            is_unsafe = pc.or_(is_unsafe, pc.match_substring(different, token))
+        different = pc.if_else(is_unsafe, "-", different).to_pylist()
+        unsafe, known = is_unsafe.to_numpy(zero_copy_only=False), self.ids_of_pieces(different)
+        places = pieces.indices.to_numpy()
+        found = known.take(pieces.indices)
+        ids, ends = found.flatten().to_numpy(), found.offsets.to_numpy()
+        n_unsafe = np.concatenate(([0], np.cumsum(unsafe[places])))
+        firsts = cut.offsets.to_numpy() - cut.offsets[0].as_py()
+        for text, first, after in zip(texts, firsts.tolist(), firsts[1:].tolist()):
+            if n_unsafe[after] > n_unsafe[first]:
+                yield np.frombuffer(self.encode(text.as_py()), self.dtype)
+            else:
+                # No blank stands before a text's first piece.
+                start = np.frombuffer(self.merged(different[places[first]]), self.dtype)
+                yield np.concatenate((start, ids[ends[first + 1] : ends[after]]))
+
+    def ids_of_pieces(self, pieces: list[str]) -> pa.ListArray:
+        """The ids of each piece with a blank before it; the pieces have no other blanks and neither start nor end in white space."""
+        lots = [pa.array(self.split(" " + " ".join(pieces[at : at + PIECES_AT_ONCE])), pa.string()) for at in range(0, len(pieces), PIECES_AT_ONCE)]
+        words = pa.chunked_array(lots, pa.string()).combine_chunks().dictionary_encode()
+        different = words.dictionary.cast(pa.binary()).to_pylist()
+        # The byte between the words is in no UTF-8 text.
+        letters = b"\xff".join(different).decode("latin-1").translate(self.letters).split(self.letters[0xFF])
+        ids, ends = array(self.code), [0]
+        for word in letters:
+            ids.extend([token.id for token in self.tokenize(word)])
+            ends.append(len(ids))
+        known = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, self.dtype)))
+        found = known.take(words.indices)
+        starts = np.array([word[0] == 0x20 for word in different], bool)[words.indices.to_numpy()]
+        offsets = found.offsets.to_numpy()[np.append(np.flatnonzero(starts), len(found))]
+        return pa.ListArray.from_arrays(pa.array(offsets), found.values)
+
     def at_safe_cuts(self, text: str) -> bytes:
         return b"".join(map(self.merged, self.safe_parts(text)))
 

@@ -148,12 +148,12 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, rang
         encode, end = encoder(tokenizer), np.array([end_id], np.uint32)
         files, at, out = [], None, None
         for batch in batches:
-            for number, doc, text in zip(batch["range"].to_pylist(), batch["id"].to_pylist(), batch["text"]):
+            for number, doc, ids in zip(batch["range"].to_pylist(), batch["id"].to_pylist(), encode.encode_all(batch["text"])):
                 if number != at:
                     if out:
                         files.append((f"{target}/{out.file.name}", at, out.close()))
                     at, out = number, TokenWriter(Published(target, f"tokens-{number:07d}.s8b"))
-                out.add(doc, np.concatenate((np.frombuffer(encode.encode(text.as_py()), encode.dtype).astype(np.uint32), end)))
+                out.add(doc, np.concatenate((ids, end), dtype=np.uint32))
         if out:
             files.append((f"{target}/{out.file.name}", at, out.close()))
         yield pa.RecordBatch.from_pylist([dict(zip(("file", "range", "n_ids"), f)) for f in files],
