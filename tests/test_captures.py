@@ -12,7 +12,7 @@ import pytest
 
 from textmill.functions.charsets import byte_table, decode, encoding_labels
 from textmill.plans.jobs import captured_texts, latest_texts
-from textmill.plans.texts import text_versions, with_declared_charset
+from textmill.plans.texts import text_versions, texts_captured_once, with_declared_charset
 from textmill.sinks.warc import write_warc_files
 from textmill.sources.captures import index_archives, placed_records, read_captures
 from textmill.sources.warc import read_warc
@@ -143,3 +143,14 @@ def test_which_charset_a_page_declares(spark):
     found = with_declared_charset(spark.createDataFrame(rows, SCHEMA)).orderBy("record_pos").collect()
     assert [(r.reject_reason, r.charset) for r in found] == [(reason, charset) for _, reason, charset in cases]
     assert bytes(found[0].body) == latin
+
+
+def test_copies_are_left_out_without_moving_payloads(spark):
+    text = page("the cat and the dog " * 20)
+    first, other = record("a", 1, text), record("b", 1, text)
+    later = [(archive, pos, first[2], *first[3:]) for archive, pos in (("a", 7), ("b", 0))]
+    stop_words = spark.createDataFrame([("English", "the"), ("English", "and")], "lang string, word string")
+    texts = texts_captured_once(spark.createDataFrame([*later, other, first], SCHEMA), stop_words)
+    assert sorted((r.archive_path, r.record_pos) for r in texts.collect()) == [("a", 1), ("b", 1)]
+    plan = texts._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan[plan.index("MapInArrow") :].partition("Scan")[0]

@@ -51,7 +51,8 @@ def http_header(text: Column) -> Column:
 
 def http_body(text: Column) -> Column:
     """Text after the first CR LF CR LF (null when there is none)."""
-    return F.get(F.split(text, HEADER_END, 2), F.lit(1))
+    end = F.instr(text, HEADER_END)
+    return F.when(end > 0, F.substring(text, end + len(HEADER_END), F.octet_length(text)))
 
 
 def reject_stage(payload: str = "payload", content_length: str = "content_length") -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 # NARROW NO-BREAK SPACE, MEDIUM MATHEMATICAL SPACE, IDEOGRAPHIC SPACE.
 WS_CLASS = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 WS = f"[{WS_CLASS}]"
+WS_BUT_BLANK = f"[{WS_CLASS.replace(' ', '')}]"
 # The same characters as a Python set, for checks on the driver.
 WS_CHARS = frozenset(
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000"
@@ -37,7 +38,8 @@ def byte_length(c: Column | str) -> Column:
 
 def pieces(c: Column | str) -> Column:
     """Split at every single white-space character, empty pieces kept."""
-    return F.split(col_(c), WS, -1)
+    # Splitting at one plain character takes no regular expression; most texts have blanks only.
+    return F.when(col_(c).rlike(WS_BUT_BLANK), F.split(col_(c), WS, -1)).otherwise(F.split(col_(c), " ", -1))
 
 
 def piece_count(c: Column | str) -> Column:

@@ -35,8 +35,10 @@ def classified_paragraphs(pages: DataFrame, stop_words: DataFrame, preset: Prese
     keys = list(keys)
     paras = paragraphs(pages, keys, preset.walk, html)
     classed = classify_paragraphs(paras, stop_words, preset, lang, keys)
-    revised = revise(classed, keys, "para_idx", heading="heading", length="length",
-                     max_heading_distance=preset.max_heading_distance)
+    # Sorting compares the hash first; keys such as paths often start alike.
+    hashed = classed.withColumn("_page", F.xxhash64(*keys))
+    revised = revise(hashed, ["_page", *keys], "para_idx", heading="heading", length="length",
+                     max_heading_distance=preset.max_heading_distance).drop("_page")
     return revised.withColumn(
         "label", F.when(F.col("finalclass") == GOOD, output_label(F.col("heading"), F.col("bullet")))
     )

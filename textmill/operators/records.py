@@ -129,10 +129,9 @@ def has_root(body: F.Column) -> F.Column:
     is not ASCII blank; an empty body, or one of only blanks, comments and
     declarations, has none.
     """
-    no_markup = F.regexp_replace(body, r"(?s)<!--.*?(-->|\z)|<[!?][^>]*(>|\z)", "")
-    has_element = no_markup.rlike(r"<[A-Za-z]")
-    has_text = F.regexp_replace(no_markup, r"[\t\n\f\r ]+", "") != ""
-    return has_element | has_text
+    blank = r"[\t\n\f\r ]"
+    # Reads only up to the first tag or text.
+    return body.rlike(rf"(?s)\A(?:{blank}++|<!--.*?(?:-->|\z)|<[!?][^>]*+(?:>|\z))*+(?!{blank}).")
 
 
 def rootless_bodies(bodies: DataFrame) -> DataFrame:

@@ -35,18 +35,26 @@ def text_versions(captures: DataFrame, n_parts: int | None = None) -> DataFrame:
                            *(f"first.{k}" for k in KEYS)).join(texts, list(KEYS)).drop(*KEYS)
 
 
-def url_text_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each URL's main text with when it was seen; records written twice count once."""
-    table = os.path.join(shared_scratch(spark, "text-history"), "captures")
-    records = read_table(spark, data_dir, "warc_records")
+def texts_captured_once(records: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``captured_texts`` of each record id's first record.
+
+    Later copies are left out by their texts: those are much smaller than the
+    payloads, which stay where they are read.
+    """
     place = F.struct(*KEYS)
     later_copies = (
         records.groupBy("record_id").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
         .join(records.select("record_id", *KEYS), "record_id").where(place > F.col("first")).select(*KEYS)
     )
-    once = records.join(later_copies, list(KEYS), "left_anti")
+    return captured_texts(records, stop_words).join(later_copies, list(KEYS), "left_anti")
+
+
+def url_text_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each URL's main text with when it was seen; records written twice count once."""
+    table = os.path.join(shared_scratch(spark, "text-history"), "captures")
+    records = read_table(spark, data_dir, "warc_records")
     with partitions_by_size(records, "payload"):
-        captured_texts(once, read_table(spark, data_dir, "stop_words")).write.parquet(table)
+        texts_captured_once(records, read_table(spark, data_dir, "stop_words")).write.parquet(table)
     return text_versions(spark.read.parquet(table))
 
 
