@@ -39,7 +39,7 @@ def byte_length(c: Column | str) -> Column:
 def pieces(c: Column | str) -> Column:
     """Split at every single white-space character, empty pieces kept."""
     # Splitting at one plain character takes no regular expression; most texts have blanks only.
-    return F.when(col_(c).rlike(WS_BUT_BLANK), F.split(col_(c), WS, -1)).otherwise(F.split(col_(c), " ", -1))
+    return F.split(col_(c), F.when(col_(c).rlike(WS_BUT_BLANK), F.lit(WS)).otherwise(F.lit(" ")), -1)
 
 
 def piece_count(c: Column | str) -> Column:
