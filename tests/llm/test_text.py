@@ -7,8 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from textmill.llm import quality, repeats
+from textmill.llm.store import stored
+from textmill.session import BATCH_BYTES_CONF
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -89,3 +92,12 @@ def test_empty_and_null_rows(no_docs, null_rows):
     assert {r.n_words for r in repeats.without_repeats(null_rows).collect()} == {0}
     assert [r.kept for r in quality.quality(null_rows).collect()] == [False] * 3
     assert quality.drop_poor(no_docs).columns == no_docs.columns
+
+
+def test_long_texts_come_in_small_batches(spark):
+    docs = spark.range(64, numPartitions=1).selectExpr("repeat('long text ', 1000) AS text")
+    rows = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [batch.num_rows]}) for batch in batches), "n long")
+    before = spark.conf.get(BATCH_BYTES_CONF)
+    sizes = [r.n for r in stored(rows, "batches", batch_bytes=40_000).collect()]
+    assert sum(sizes) == 64 and max(sizes) <= 5
+    assert spark.conf.get(BATCH_BYTES_CONF) == before

@@ -28,7 +28,7 @@ from xxhash import xxh3_128_digest
 from textmill.llm.graph import components
 from textmill.llm.keys import row_key, without_rows
 from textmill.llm.store import stored
-from textmill.llm.words import mixed_bits, parts, run_hashes, word_hashes
+from textmill.llm.words import PART_BYTES, mixed_bits, parts, run_hashes, word_hashes
 
 # At a similarity of 0.8, 42 bands of 6 miss a pair with a probability of 3 in a million; sets of up to ten shingles,
 # whose registers depend on each other, up to 1 in 100,000.
@@ -136,7 +136,7 @@ def full_sets(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
 
     texts = docs.join(ids, docs["id"] == ids["needed"], "left_semi")
     # Stored without repeated ids, so that joins can divide the pairs of a document that has very many.
-    return stored(texts.mapInArrow(texts_as_sets, "id long, shingles array<long>").dropDuplicates(["id"]), "near-sets")
+    return stored(texts.mapInArrow(texts_as_sets, "id long, shingles array<long>").dropDuplicates(["id"]), "near-sets", batch_bytes=PART_BYTES)
 
 
 def linked_in_blocks(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -216,7 +216,7 @@ def near_components(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     either text.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
-    every = stored(sketches(texts, words), "near-sketches")
+    every = stored(sketches(texts, words), "near-sketches", batch_bytes=PART_BYTES)
     linkable = every.where("n > 0 and id is not null")
     classes = stored(
         linkable.groupBy("digest").agg(F.min(F.struct("id", "n", "registers")).alias("first")).select("digest", "first.*"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from textmill.llm.store import stored
-from textmill.llm.words import run_hashes, word_hashes
+from textmill.llm.words import PART_BYTES, run_hashes, word_hashes
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
@@ -111,7 +111,7 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
                 yield pa.RecordBatch.from_arrays([part["id"], *(pa.array(c) for c in values.T.copy())], names=["id", *MEASURES])
 
     schema = StructType([rows.schema["id"], *(StructField(m, LongType()) for m in MEASURES)])
-    table = stored(rows.mapInArrow(measured, schema), "quality-measures")
+    table = stored(rows.mapInArrow(measured, schema), "quality-measures", batch_bytes=PART_BYTES)
 
     def vote(value: str, good: float, bad: float) -> Column:
         # A text without words or lines has no such value, and the rule abstains.

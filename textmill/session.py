@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 PARTITIONS_CONF = "spark.sql.shuffle.partitions"
+BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -80,6 +81,18 @@ def partitions_by_size(df: DataFrame, column: str, part_bytes: int = 32 << 20) -
         conf.set(PARTITIONS_CONF, before)
 
 
+@contextmanager
+def batches_by_size(spark: SparkSession, batch_bytes: int | None) -> Iterator[None]:
+    """Jobs run meanwhile pass rows to Python in batches of about ``batch_bytes``; None leaves the session's setting."""
+    before = spark.conf.get(BATCH_BYTES_CONF)
+    if batch_bytes:
+        spark.conf.set(BATCH_BYTES_CONF, str(batch_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES_CONF, before)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
