@@ -51,6 +51,22 @@ def test_shared_pieces_are_encoded_once():
     assert sorted(given_pieces) == sorted({piece for text in texts for piece in text.split()})
 
 
+def test_shared_words_are_encoded_once():
+    encoder, encoded = PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], WORDS)), []
+    tokenize = encoder.tokenize
+    encoder.tokenize = lambda word: encoded.append(word) or tokenize(word)
+    texts = [f"Text, text {'abcdefg'[k % 7]} of the same words." for k in range(500)]
+    assert [ids.tobytes() for ids in encoder.encode_all(pa.array([text.encode() for text in texts]))] == list(map(encoder.whole, texts))
+    assert sorted(encoded) == sorted({*"abcdefg,.", "text", "of", "the", "same", "words"})
+    # A worker that goes on to other work holds no words.
+    assert not encoder and not encoder.older and not encoder.word_ids
+
+
+def test_every_latin_character(encoder):
+    texts = [text for c in map(chr, range(0x260)) for text in (c, f"a{c}b {c}{c} 1{c}'S")]
+    assert [ids.tobytes() for ids in encoder.encode_all(pa.array([text.encode() for text in texts]))] == list(map(encoder.whole, texts))
+
+
 @pytest.fixture(scope="module")
 def counter():
     return token_counts.PrefixCounter(os.path.join(os.environ["TOKENIZER_DIR"], BYTES))

@@ -64,12 +64,12 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, lea
         encode = encoder(tokenizer)
         end = np.array([end_id], encode.dtype).tobytes()
         for batch in batches:
-            ids = [encode.encode(text.as_py()) + end for text in batch["text"]]
+            ids = [ids.tobytes() + end for ids in encode.encode_all(batch["text"])]
             sizes = [len(i) // encode.dtype.itemsize for i in ids]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["source"], pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())],
                                              names=["id", "source", "n", "ids"])
 
-    tokens = stored(rows.mapInArrow(encoded, f"id {kind}, source string, n long, ids binary"), "pack-tokens")
+    tokens = stored(rows.mapInArrow(encoded, f"id {kind}, source string, n long, ids binary"), "pack-tokens", batch_bytes=16 << 20)
     total = tokens.agg(F.sum("n")).first()[0] or 0
     mix = F.xxhash64(F.lit(seed), "id", "ids")
     tokens = tokens.withColumn("mix", mix).withColumn("part", F.pmod("mix", F.lit(1 + total // part_tokens)))

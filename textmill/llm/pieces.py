@@ -10,6 +10,7 @@ that of encoding the text in one call.
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,6 +29,7 @@ PIECES_REMEMBERED, WORDS_REMEMBERED = 1 << 18, 1 << 18
 PIECES_AT_ONCE, TEXTS_AT_ONCE = 20_000, 64 << 20
 LONGEST = 200
 LAST_LATIN = "\u024f"
+NOT_LATIN = f"[^\0-{LAST_LATIN}]"
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -40,6 +42,22 @@ def byte_alphabet() -> dict[int, str]:
     return {b: chr(b) for b in printed} | {b: chr(0x100 + n) for n, b in enumerate(others)}
 
 
+def latin_pattern(pattern: str) -> re.Pattern:
+    """``pattern`` for Latin text only, with its character classes written out, which ``re`` finds faster than ``regex`` finds classes."""
+    latin = "".join(map(chr, range(ord(LAST_LATIN) + 1)))
+    # Some of the lower-case forms lie further on.
+    latin = sorted({*latin, *latin.lower()})
+    for name in (r"\p{L}", r"\p{N}", r"\s"):
+        members = "".join(f"\\u{ord(c):04x}" for c in latin if regex.match(name, c))
+        pattern = pattern.replace(name, members)
+    return re.compile(pattern)
+
+
+def listed(values: pa.Array) -> list:
+    """Strings or bytes as a list, several times faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 class UnsafeCut(Exception):
     """White space beside the cut: the pieces depend on each other."""
 
@@ -62,6 +80,9 @@ class PieceEncoder(dict):
         self.keeps_space = splitter["type"] == "ByteLevel"
         pattern = BYTE_LEVEL_PATTERN if self.keeps_space else splitter["pretokenizers"][0]["pattern"]["Regex"]
         self.pattern = regex.compile(pattern)
+        # Stands before each piece where many are split at once; the pattern of a tokenizer that drops white space must find it too.
+        self.mark = " " if self.keeps_space else "\n"
+        self.marked_pattern = None if self.keeps_space else latin_pattern(f"{pattern}|\n")
         self.letters = str.maketrans(byte_alphabet())
         self.tokenize = self.tokenizer.model.tokenize
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
@@ -131,13 +152,29 @@ class PieceEncoder(dict):
 
         A piece that many of the texts have is encoded once.
         """
-        if not self.keeps_space:
-            yield from (np.frombuffer(self.encode(text.as_py()), self.dtype) for text in texts)
-            return
+        together = self.encode_together if self.keeps_space else self.encode_words_together
         part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // TEXTS_AT_ONCE
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
         for start, end in zip(cuts, cuts[1:]):
-            yield from self.encode_together(texts.slice(start, end - start))
+            yield from together(texts.slice(start, end - start))
+
+    def encode_words_together(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """As ``encode_together``, for a tokenizer that drops white space: no piece depends on its neighbours."""
+        cut = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        pieces = cut.flatten().dictionary_encode()
+        is_alone = pc.match_substring_regex(pieces.dictionary, NOT_LATIN)
+        for token in self.special:
+            is_alone = pc.or_(is_alone, pc.match_substring(pieces.dictionary, token))
+        known = self.ids_of_pieces(listed(pc.if_else(is_alone, "", pieces.dictionary)))
+        alone = np.flatnonzero(is_alone.to_numpy(zero_copy_only=False))
+        places = np.arange(len(known))
+        places[alone] = len(known) + np.arange(len(alone))
+        others = [np.frombuffer(self.merged(piece), self.dtype) for piece in pieces.dictionary.take(pa.array(alone)).to_pylist()]
+        known = pa.concat_arrays([known, pa.array(others, known.type)])
+        found = known.take(pa.array(places[pieces.indices.to_numpy()]))
+        ids, ends = found.flatten().to_numpy(), found.offsets.to_numpy()
+        firsts = ends[cut.offsets.to_numpy() - cut.offsets[0].as_py()].tolist()
+        yield from (ids[first:after] for first, after in zip(firsts, firsts[1:]))
 
     def encode_together(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, taken from those of the different pieces of all ``texts``."""
@@ -147,7 +184,7 @@ class PieceEncoder(dict):
         is_unsafe = pc.or_(pc.equal(different, ""), pc.not_equal(pc.utf8_trim_whitespace(different), different))
         for token in self.special:
             is_unsafe = pc.or_(is_unsafe, pc.match_substring(different, token))
-        different = pc.if_else(is_unsafe, "-", different).to_pylist()
+        different = listed(pc.if_else(is_unsafe, "-", different))
         unsafe, known = is_unsafe.to_numpy(zero_copy_only=False), self.ids_of_pieces(different)
         places = pieces.indices.to_numpy()
         found = known.take(pieces.indices)
@@ -163,22 +200,33 @@ class PieceEncoder(dict):
                 yield np.concatenate((start, ids[ends[first + 1] : ends[after]]))
 
     def ids_of_pieces(self, pieces: list[str]) -> pa.ListArray:
-        """The ids of each piece with a blank before it; the pieces have no other blanks and neither start nor end in white space."""
-        lots = [pa.array(self.split(" " + " ".join(pieces[at : at + PIECES_AT_ONCE])), pa.string()) for at in range(0, len(pieces), PIECES_AT_ONCE)]
+        """The ids of each piece; the pieces have no blanks and neither start nor end in white space.
+
+        A tokenizer that keeps white space takes each with a blank before it.
+        For one that drops it, pieces have no white space and are Latin.
+        """
+        lots = [pa.array(self.split_marked(pieces[at : at + PIECES_AT_ONCE]), pa.string()) for at in range(0, len(pieces), PIECES_AT_ONCE)]
         words = pa.chunked_array(lots, pa.string()).combine_chunks().dictionary_encode()
-        different = words.dictionary.cast(pa.binary()).to_pylist()
+        different = listed(words.dictionary.cast(pa.binary()))
         # The byte between the words is in no UTF-8 text.
         letters = b"\xff".join(different).decode("latin-1").translate(self.letters).split(self.letters[0xFF])
         ids, ends = array(self.code), [0]
+        dropped = None if self.keeps_space else self.mark.translate(self.letters)
         for word in letters:
-            ids.extend([token.id for token in self.tokenize(word)])
+            if word != dropped:
+                ids.extend([token.id for token in self.tokenize(word)])
             ends.append(len(ids))
         known = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, self.dtype)))
         found = known.take(words.indices)
-        starts = np.array([word[0] == 0x20 for word in different], bool)[words.indices.to_numpy()]
+        starts = np.array([word[0] == ord(self.mark) for word in different], bool)[words.indices.to_numpy()]
         offsets = found.offsets.to_numpy()[np.append(np.flatnonzero(starts), len(found))]
         return pa.ListArray.from_arrays(pa.array(offsets), found.values)
 
+    def split_marked(self, pieces: list[str]) -> list[str]:
+        """All ``pieces`` cut by the split pattern, the first word of each with the mark before it or as a word of its own."""
+        text = self.mark + self.mark.join(pieces)
+        return self.split(text) if self.keeps_space else self.marked_pattern.findall(text.lower())
+
     def at_safe_cuts(self, text: str) -> bytes:
         return b"".join(map(self.merged, self.safe_parts(text)))
 
